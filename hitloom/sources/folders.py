@@ -1,0 +1,42 @@
+"""File listings and small documents, on any file system that the session can reach."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly this path; Spark's readers treat every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern; none if the folder does not exist."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
+
+
+def write_document(spark: SparkSession, path: str, content: str) -> None:
+    """Write a small text file. An existing file is an error, not replaced."""
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content.encode())
+    finally:
+        stream.close()
+
+
+def read_document(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        raise FileNotFoundError(path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
