@@ -38,32 +38,35 @@ def first_failed_piece(line: str) -> str:
     return f"CASE WHEN coalesce(trim({line}), '') = '' THEN 'blank' {branches} ELSE '{last}' END"
 
 
-def request_fields(line: str) -> dict[str, str]:
-    """The nine request fields of a well-formed or recoverable line, by name.
+def split_steps(line: str) -> dict[str, str]:
+    """Columns that take a well-formed or recoverable line apart, each built on those before.
 
-    Once a line is known to fit, its delimiters locate the fields. Spark shares these few splits
-    between the fields, which is about four times as fast as a regular expression per field.
+    Once a line is known to fit, its delimiters locate the fields. These five splits are several
+    times as fast as a regular expression per field.
     """
-    tokens = f"split({line}, ' ', 4)"
-    around_bracket = rf"split(get({tokens}, 3), r'\]', 2)"
-    between_quotes = f"""split(get({around_bracket}, 1), '"', 7)"""
-    method_and_rest = f"split(get({between_quotes}, 1), ' ', 2)"
-    target_and_protocol = f"get({method_and_rest}, 1)"
-    protocol = f"substring_index({target_and_protocol}, ' ', -1)"
-    numbers = f"split(get({between_quotes}, 2), ' ')"
     return {
-        "client": f"get({tokens}, 0)",
-        "userid": f"get({tokens}, 2)",
-        "datetime": f"substr(get({around_bracket}, 0), 2)",
-        "method": f"get({method_and_rest}, 0)",
-        "request": f"substr({target_and_protocol}, 1, length({target_and_protocol}) - length({protocol}) - 1)",
-        "status": f"get({numbers}, 1)",
-        "size_in_bytes": f"try_cast(nullif(get({numbers}, 2), '-') AS BIGINT)",
-        "referer": f"coalesce(get({between_quotes}, 3), '-')",
-        "user_agent": f"coalesce(get({between_quotes}, 5), '-')",
+        "_tokens": f"split({line}, ' ', 4)",
+        "_time": r"split(get(_tokens, 3), r'\]', 2)",
+        "_quoted": """split(get(_time, 1), '"', 7)""",
+        "_words": "split(get(_quoted, 1), ' ')",
+        "_numbers": "split(get(_quoted, 2), ' ')",
     }
 
 
+# The nine request fields, over the columns of `split_steps`.
+REQUEST_FIELDS = {
+    "client": "get(_tokens, 0)",
+    "userid": "get(_tokens, 2)",
+    "datetime": "substr(get(_time, 0), 2)",
+    "method": "get(_words, 0)",
+    "request": "IF(size(_words) > 3, array_join(slice(_words, 2, size(_words) - 2), ' '), get(_words, 1))",
+    "status": "get(_numbers, 1)",
+    "size_in_bytes": "try_cast(IF(get(_numbers, 2) = '-', NULL, get(_numbers, 2)) AS BIGINT)",
+    "referer": "coalesce(get(_quoted, 3), '-')",
+    "user_agent": "coalesce(get(_quoted, 5), '-')",
+}
+
+
 def _starts_with(line: str, pieces: Iterable[str], then: str = "") -> str:
     # (?U) makes \S exclude Unicode white space too.
     pattern = "(?U)^" + " ".join(pieces) + then

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.functions.json_objects import object_entries
-from hitloom.functions.sql import aliased, named, text_array
+from hitloom.functions.sql import aliased, named
 from hitloom.geo.cache import CountryCache
-from hitloom.operators.ordering import number_rows
 from hitloom.sources.folders import matching_paths
 from hitloom.sources.scratch import checkpoint
 
@@ -21,13 +20,17 @@ def read_cache_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     A pattern that matches nothing gives a row with null content, and a file that is not UTF-8 one
     with empty content.
     """
-    present = [pattern for pattern in patterns if matching_paths(spark, pattern)]
-    absent = text_array(pattern for pattern in patterns if pattern not in present)
-    files = spark.sql(f"SELECT explode({absent}) AS path, timestamp(NULL) AS saved_at, string(NULL) AS content")
-    if present:
-        content = "coalesce(try_validate_utf8(string(content)), '')"
-        files = files.union(spark.read.load(present, "binaryFile").selectExpr("path", "modificationTime", content))
-    return number_rows(files, ["path"], "file_id").selectExpr("file_id", "path", "saved_at", "content")
+    matches = {pattern: matching_paths(spark, pattern) for pattern in patterns}
+    # Spark's scan passes over empty files, so the rows come from the listing.
+    exists = {path: bool(found) for pattern, found in matches.items() for path in found or [pattern]}
+    listing = [(file_id, path, exists[path]) for file_id, path in enumerate(sorted(exists))]
+    scanned = spark.read.load([pattern for pattern, found in matches.items() if found], "binaryFile")
+    content = "IF(present, coalesce(try_validate_utf8(string(content)), ''), NULL)"
+    return (
+        spark.createDataFrame(listing, "file_id BIGINT, path STRING, present BOOLEAN")
+        .join(scanned, "path", "left")
+        .selectExpr("file_id", "path", *aliased(saved_at="modificationTime", content=content))
+    )
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:

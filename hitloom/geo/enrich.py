@@ -11,7 +11,7 @@ from hitloom.sources.scratch import checkpoint
 
 def add_country_code(
     df: DataFrame,
-    resolver: Resolver,
+    resolver: Resolver | None,
     cache: CountryCache | None = None,
     ip: str = "client",
     name: str = "country_code",
@@ -19,8 +19,13 @@ def add_country_code(
     """Add each row's country, looking up each uncached address once. A null address gives null.
 
     The lookups happen now and are saved in `cache`, failures included, so reading the result never
-    repeats them. Without a cache nothing is kept for later runs.
+    repeats them. Without a cache nothing is kept for later runs. Without a resolver, uncached
+    addresses are `Unknown` for now and stay uncached.
     """
+    if resolver is None:
+        no_entries = df.selectExpr(f"{quoted(ip)} AS ip", "string(NULL) AS country_code").limit(0)
+        cached_or_unknown = f"IF(_cached OR {quoted(ip)} IS NULL, _country, '{UNKNOWN}')"
+        return _join_countries(df, cache.countries() if cache else no_entries, ip, name, cached_or_unknown)
     addresses = df.selectExpr(f"{quoted(ip)} AS ip").where("ip IS NOT NULL").distinct()
     if cache is None:
         countries = checkpoint(resolver(addresses).selectExpr("ip", "country_code"))

@@ -156,7 +156,7 @@ class _Cuts:
 
     def assign_ranges(self, df: DataFrame) -> DataFrame:
         """Add each row's range number by a binary search, unrolled into one expression per level."""
-        steps = {"_key": self._key()}
+        steps = {"_key": f"CAST({self._key()} AS {self._key_type()})"}
         node = "0"
         for level in reversed(range(len(self.keys).bit_length())):
             pivots = self._array(self.keys[2**level - 1 :: 2 ** (level + 1)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
-from hitloom.functions.log_format import is_recoverable, is_well_formed, request_fields
+from hitloom.functions.log_format import REQUEST_FIELDS, is_recoverable, is_well_formed, split_steps
 from hitloom.functions.log_time import instant
 from hitloom.functions.sql import aliased, quoted
 
@@ -19,7 +19,12 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ("seq",), lenient: bool
     Other lines are left out. `lenient` also takes plain common log format and spaces in the target.
     """
     fits = is_recoverable("line") if lenient else is_well_formed("line")
-    return lines.where(fits).selectExpr(*keep, *aliased(**request_fields("line")))
+    return split_lines(lines.where(fits), keep)
+
+
+def split_lines(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The request fields of lines that are known to fit the format."""
+    return lines.selectExpr(*keep, *aliased(**split_steps("line"))).selectExpr(*keep, *aliased(**REQUEST_FIELDS))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

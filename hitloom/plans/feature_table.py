@@ -38,7 +38,7 @@ _TEXTS = ("request", "referer", "user_agent")
 class Settings:
     """How to find countries, where to keep them between runs if anywhere, and when a session ends."""
 
-    resolver: Resolver
+    resolver: Resolver | None = None
     cache_path: str | None = None
     session_minutes: float = SESSION_MINUTES
 

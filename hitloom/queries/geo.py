@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.functions.sql import named
 from hitloom.geo import cache_files, enrich
 from hitloom.geo.networks import NetworkList
-from hitloom.geo.resolvers import LiveService, http_call
+from hitloom.geo.resolvers import TOKEN_VARIABLE, LiveService, http_call
 from hitloom.operators.parsing import parse_lines
 from hitloom.queries import shared_sql as sql
 from hitloom.queries.inputs import (
@@ -21,7 +21,6 @@ from hitloom.queries.inputs import (
 from hitloom.sources.datasets import load
 
 SERVICE_URL_SETTING = "spark.hitloom.geo.url"
-TOKEN_VARIABLE = "HITLOOM_GEO_TOKEN"
 
 
 def add_country_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame
 
 from hitloom.functions.folds import highest
-from hitloom.functions.log_format import first_failed_piece, is_well_formed, request_fields
+from hitloom.functions.log_format import first_failed_piece, is_well_formed
 from hitloom.functions.log_time import millis_between, seconds_between
-from hitloom.functions.sql import aliased, named
+from hitloom.functions.sql import named
 from hitloom.operators.ordering import Ordered
-from hitloom.operators.parsing import parse_times, rejected_lines, timed
+from hitloom.operators.parsing import parse_times, rejected_lines, split_lines, timed
 from hitloom.operators.sessions import slice_of
 from hitloom.sources.schemas import REQUESTS
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Reconcile each `log_file`: lines read, accepted, rejected and incomplete, its clients and its time span."""
-    fields = lines.selectExpr("log_file", f"IF({is_well_formed('line')}, line, NULL) AS line").selectExpr(
-        "log_file", *aliased(**request_fields("line"))
-    )
+    accepted = lines.selectExpr("log_file", f"IF({is_well_formed('line')}, line, NULL) AS line")
     return (
-        parse_times(fields)
+        parse_times(split_lines(accepted, keep=["log_file"]))
         .groupBy("log_file")
         .agg(
             *named(

@@ -24,6 +24,13 @@ def to_arrow(df: DataFrame) -> pa.Table:
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns or expressions, or all columns, as tuples sorted from the left."""
+    table = to_arrow(df.selectExpr(*columns) if columns else df)
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, order and types, and the same rows in any order."""
     actual, expected = to_arrow(df), connect(data_dir).sql(sql).to_arrow_table()
