@@ -49,18 +49,13 @@ def add_cached_country(
 def resolve_misses(requests: DataFrame, countries: DataFrame, resolver: Resolver) -> DataFrame:
     """Look up, now and once, each client that `countries` lacks: `ip`, `num_requests` and the answer."""
     addresses = requests.groupBy(*named(ip="client")).agg(*named(num_requests="count(*)"))
-    return checkpoint(resolver(addresses.join(_marked(countries), "ip", "left").where("_cached IS NULL").drop("_cached")))
+    return checkpoint(resolver(addresses.join(countries, "ip", "left_anti")))
 
 
 def lookups_per_file(requests: DataFrame, countries: DataFrame) -> DataFrame:
     """What each `log_file` costs in lookups, and how the cache grows, if files are enriched in name order."""
     visits = checkpoint(requests.groupBy("log_file", *named(ip="client")).agg(*named(requests="count(*)")))
-    first_visits = (
-        visits.groupBy("ip")
-        .agg(*named(log_file="min(log_file)"))
-        .join(_marked(countries), "ip", "left")
-        .where("_cached IS NULL")
-    )
+    first_visits = visits.groupBy("ip").agg(*named(log_file="min(log_file)")).join(countries, "ip", "left_anti")
     per_file = (
         visits.selectExpr("log_file", "requests", "1 AS addresses", "0 AS lookups")
         .union(first_visits.selectExpr("log_file", "0", "0", "1"))
@@ -74,12 +69,6 @@ def lookups_per_file(requests: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def _marked(countries: DataFrame) -> DataFrame:
-    # Catalyst would push an anti-join below the grouping by address, where one client can be a
-    # third of the rows. An outer join on this marker stays above it.
-    return countries.selectExpr("ip", "true AS _cached")
-
-
 def _join_countries(df: DataFrame, countries: DataFrame, ip: str, name: str, value: str) -> DataFrame:
     lookup = countries.selectExpr(f"ip AS {quoted(ip)}", "country_code AS _country", "true AS _cached")
     others = [quoted(column) for column in df.columns if column != name]

@@ -20,7 +20,7 @@ NO_PARENT = -1
 
 # PageRank's base node. Real nodes get a prefix, so none can have this name.
 _BASE = "''"
-_LINKS_PER_TASK = 2_000_000
+_LINKS_PER_TASK = 25_000
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
@@ -76,39 +76,42 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     A source's probabilities must sum to 1. A score is what flows in over links plus a base, an equal
     share of all that does not, so the scores sum to 1 even if some nodes have no outgoing link.
-
-    The base is carried as one more node, which links to wherever any node does. That makes an
-    iteration a single join and sum, with no total to fetch in between.
     """
-    links = checkpoint(
-        links.selectExpr(
-            *aliased(node="concat('+', source)", target="concat('+', target)", weight=f"{number(damping)} * probability")
-        )
-    )
-    nodes = links.selectExpr("explode(array(node, target)) AS node").distinct()
+    ends = aliased(node="concat('+', source)", target="concat('+', target)")
+    links = checkpoint(links.selectExpr(*ends, f"{number(damping)} * probability AS weight"))
+    nodes = checkpoint(links.selectExpr("explode(array(node, target)) AS node").distinct())
     node_count = nodes.count()
     if node_count == 0:
         return nodes.selectExpr("node", "0D AS score")
     share = number(1 / node_count)
+
+    # The base is carried as one more node: it flows wherever any score does, and shrinks by a share
+    # of all that flows. An iteration is then a single join and sum, with no total to fetch in between.
     weights = links.unionByName(links.groupBy("target").agg(*named(node=_BASE, weight="sum(weight)")))
+    weights = weights.unionByName(weights.groupBy("node").agg(*named(target=_BASE, weight=f"-sum(weight) * {share}")))
+    flows = _iterate(checkpoint(weights), share, iterations)
 
-    # The links are shuffled once, those of a busy source over many tasks; then only scores move.
-    spark, salts = links.sparkSession, salts_per_key(weights, ["node"])
-    tasks = max(spark.sparkContext.defaultParallelism, links.count() // _LINKS_PER_TASK)
+    [[base]] = flows.where(f"node = {_BASE}").select("flow").collect()
+    scores = aliased(node="substr(node, 2)", score=f"{number(base)} + coalesce(flow, 0)")
+    return nodes.join(flows, "node", "left").selectExpr(*scores)
+
+
+def _iterate(weights: DataFrame, share: str, iterations: int) -> DataFrame:
+    """Multiply by the weights repeatedly. They are shuffled once, a busy node's over many tasks."""
+    spark, salts = weights.sparkSession, salts_per_key(weights, ["node"])
+    tasks = min(1 + weights.count() // _LINKS_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = salted_rows(weights, salts, "target").repartition(tasks, "node", "_salt")
+    flows = spark.sql(f"SELECT {_BASE} AS node, {share} AS flow")
     with cached(placed.sortWithinPartitions("node", "_salt")) as placed:
-        flows = spark.sql(f"SELECT {_BASE} AS node, {share} AS flow")
         for iteration in range(1, iterations + 1):
             flows = (
                 placed.join(salted_lookup(flows, salts).hint("merge"), ["node", "_salt"])
-                .selectExpr(f"stack(2, target, flow * weight, {_BASE}, -flow * weight * {share}) AS (node, flow)")
-                .groupBy("node")
-                .agg(*named(flow=f"sum(flow) + IF(node = {_BASE}, {share}, 0)"))
+                .groupBy(*named(node="target"))
+                .agg(*named(flow=f"sum(flow * weight) + IF(target = {_BASE}, {share}, 0)"))
             )
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 flows = checkpoint(flows)
-    [[base]] = flows.where(f"node = {_BASE}").select("flow").collect()
-    return nodes.join(flows, "node", "left").selectExpr("substr(node, 2) AS node", f"{number(base)} + coalesce(flow, 0) AS score")
+    return flows
 
 
 def trace_to_roots(forest: DataFrame, chunk_size: int = 50_000) -> DataFrame:

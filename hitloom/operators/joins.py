@@ -10,7 +10,8 @@ from hitloom.functions.sql import quoted
 BROADCAST_SETTING = "spark.hitloom.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-_HOT_SHARE = 0.002
+_SAMPLED_SHARE = 0.01
+_HOT_KEYS = 256
 _MAX_SALTS = 4096
 _STREAM_SALTS = 16
 
@@ -46,15 +47,15 @@ def lookup_join(
 
 
 def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str:
-    """An expression for the number of tasks that share a key's rows."""
+    """An expression for the number of tasks that share a key's rows: many for the commonest keys, else 1."""
     if rows.isStreaming:
         # Nobody knows which keys of a stream will turn out frequent.
         return str(_STREAM_SALTS)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    # At most 1 / _HOT_SHARE values come back, among them all that exceed that share.
-    [[frequent]] = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], _HOT_SHARE).collect()
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(F.expr(key_hash)).count().where("count > 1")
+    commonest = [str(found) for found, _ in counts.orderBy(F.desc("count")).limit(_HOT_KEYS).collect()]
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    return f"IF({key_hash} IN ({', '.join(map(str, frequent))}), {salts}, 1)" if frequent else "1"
+    return f"IF({key_hash} IN ({', '.join(commonest)}), {salts}, 1)" if commonest else "1"
 
 
 def salted_rows(rows: DataFrame, salts: str, spread_by: str) -> DataFrame:

@@ -60,7 +60,7 @@ def read_log(spark: SparkSession, paths: str | Sequence[str], register_path: str
     register = Table(spark, register_path, FILE_BLOCKS)
     known = register.read()
     [[last_block]] = known.selectExpr(f"greatest(max(block), {after_seq // LINES_PER_BLOCK}L)").collect()
-    new_files = lines.select("log_file").distinct().join(known, "log_file", "left").where("block IS NULL")
+    new_files = lines.select("log_file").distinct().join(known, "log_file", "left_anti")
     register.append(new_files.selectExpr("log_file", f"{last_block} + row_number() OVER (ORDER BY log_file) AS block"))
     numbered = lookup_join(lines, register.read(), ["log_file"], spread_by="line_no")
     return numbered.selectExpr(f"block * {LINES_PER_BLOCK} + line_no AS seq", "log_file", "line")

@@ -7,12 +7,11 @@ from hitloom.functions.http import FAILED
 from hitloom.functions.log_time import MINUTE, floor_time
 from hitloom.functions.sql import aliased, named
 from hitloom.operators.parsing import parse_lines, timed
-from hitloom.sources.schemas import LONG, TEXT, TIME, columns
-from hitloom.sources.scratch import cached
+from hitloom.sources.schemas import BOOLEAN, LONG, TEXT, TIME, columns
 from hitloom.streaming.job import StreamJob
 
 FLOOD_REQUESTS = 30
-MINUTES = columns(client=TEXT, minute_start=TIME, num_requests=LONG, failed=LONG, alert_seq=LONG)
+MINUTES = columns(client=TEXT, minute_start=TIME, num_requests=LONG, failed=LONG, alert_seq=LONG, just_raised=BOOLEAN)
 RAISED = columns(client=TEXT, minute_start=TIME, alert_seq=LONG)
 
 _KEY = ["client", "minute_start"]
@@ -50,17 +49,16 @@ class FloodAlertStream(StreamJob):
                     num_requests="coalesce(num_requests, 0) + new_requests",
                     failed="coalesce(failed, 0) + new_failed",
                     alert_seq=f"coalesce(alert_seq, {crossing})",
-                    raised_now=f"{crossing} IS NOT NULL",
+                    just_raised=f"{crossing} IS NOT NULL",
                 ),
             )
         )
-        with cached(updated):
-            self.raised.append(updated.where("raised_now"), label)
-            self.minutes.upsert(updated, label)
+        written = self.minutes.read_commits([self.minutes.upsert(updated, label)])
+        self.raised.append(written.where("just_raised"), label)
 
     def result(self) -> DataFrame:
         """Every alert with its current counts."""
-        return self.minutes.read().where("alert_seq IS NOT NULL")
+        return self.minutes.read().where("alert_seq IS NOT NULL").drop("just_raised")
 
     def _count(self, batch: DataFrame) -> DataFrame:
         """Per client and minute, the batch's counts and the `first_seqs` that could reach the threshold."""

@@ -1,7 +1,8 @@
 """What all stream jobs share: their source, their checkpoint, and writing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,8 @@ class StreamJob(ABC):
     """A job that keeps tables under `folder` up to date. Started again there, it resumes.
 
     After a stop Spark delivers the unfinished batch once more. Every write carries the batch's
-    label, so a table that already has it is left alone. A job that reads its own tables must
-    therefore write last the one that its other writes depend on.
+    label, so a table that already has it is left alone. A write that needs a table as it
+    was before the batch must therefore come before that table's own.
     """
 
     output_mode = "append"
@@ -41,7 +42,8 @@ class StreamJob(ABC):
         writer = self.transform(lines).writeStream.outputMode(self.output_mode).foreachBatch(self._handle_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with _one_partition_per_core(self.spark):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     @abstractmethod
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -63,3 +65,20 @@ class StreamJob(ABC):
             # Counting runs the whole batch, which Spark's own state needs even if every write is skipped.
             if batch.count():
                 self.write(batch, f"batch-{batch_id}")
+
+
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Size the state of streams started in this block to the cluster, unless the session sets a size.
+
+    Spark's default of 200 partitions would cost 200 state files per batch on any cluster.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -79,7 +79,8 @@ class GapStream(StreamJob):
         latest = batch.groupBy("client").agg(*named(seq="max(seq)", datetime="max_by(datetime, seq)"))
         before = self.last_requests.read()
         last_of_all = first_rows(before, ["-seq"], 1).drop("place")
-        lead_in = before.join(latest, "client", "left_semi").unionByName(last_of_all).distinct()
+        # With these in front, the batch's first rows find their predecessors like any other row.
+        lead_in = before.join(latest, "client", "left_semi").unionByName(last_of_all)
         rows = batch.selectExpr("*", "true AS is_new").unionByName(lead_in.selectExpr("*", "false AS is_new"))
         with cached(rows):
             self.gaps.append(add_client_gap(add_request_gap(rows)).where("is_new"), label)

@@ -13,6 +13,7 @@ from tests import building
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and daylight saving shows up any dependence on local time.

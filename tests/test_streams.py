@@ -24,7 +24,7 @@ JOBS = [
     (SessionStream, [], "sessions", streams.LOG_SESSIONS_SQL),
     (TopSessionStream, [], "ranking", streams.SESSION_RANKING_SQL),
     (TrafficWindowStream, [inputs.cached_countries], "windows", streams.TRAFFIC_WINDOWS_SQL),
-    (FloodAlertStream, [], "minutes", streams.FLOOD_ALERTS_SQL),
+    (FloodAlertStream, [], "raised", streams.FLOOD_ALERTS_SQL),
     (ProfileStream, [], "profile", streams.METHOD_PROFILE_SQL),
 ]
 
