@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.geo.cache import CountryCache
+from hitloom.geo.cache_files import merge_cache_files, read_cache_files
 from hitloom.geo.networks import NetworkList
 from hitloom.geo.resolvers import TOKEN_VARIABLE, LiveService, http_call
 from hitloom.operators.profiling import profile, table_shape
@@ -16,7 +18,7 @@ from hitloom.plans.ingest import ingest_logs
 from hitloom.queries.catalog import all_queries
 from hitloom.reports.sessions import TOP_SESSIONS, requests_per_session, top_sessions
 from hitloom.session import build_session
-from hitloom.sources.stores import read_requests
+from hitloom.sources.stores import read_requests, read_unnumbered_chunks, request_store
 from hitloom.sources.tables import Table
 
 
@@ -32,6 +34,19 @@ def _ingest(arguments: argparse.Namespace) -> None:
     table_shape(requests.drop("seq")).show()
 
 
+def _import_chunks(arguments: argparse.Namespace) -> None:
+    store = request_store(_spark(), arguments.store)
+    if store.latest():
+        raise SystemExit(f"{arguments.store} is not empty; chunks can only be imported into a new store")
+    store.append(read_unnumbered_chunks(_spark(), arguments.chunks))
+    table_shape(store.read().drop("seq")).show()
+
+
+def _import_cache(arguments: argparse.Namespace) -> None:
+    report = merge_cache_files(CountryCache(_spark(), arguments.cache), read_cache_files(_spark(), arguments.files))
+    report.selectExpr("count(file_id) AS added", "count_if(distinct_values > 1) AS disputed").show()
+
+
 def _features(arguments: argparse.Namespace) -> None:
     features = feature_table.store_to_feature_table(_spark(), arguments.store, arguments.output, _settings(arguments))
     _summarize(features.rows)
@@ -87,6 +102,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--append", action="store_true", help="add to an existing store, or resume a stopped run")
     ingest.set_defaults(run=_ingest)
 
+    chunks = commands.add_parser("import-chunks", help="start a request store from Parquet chunks that lack seq")
+    chunks.add_argument("chunks", help="folder of chunks, numbered in log order")
+    chunks.add_argument("--store", required=True, help="new folder for the requests")
+    chunks.set_defaults(run=_import_chunks)
+
+    cache = commands.add_parser("import-cache", help="add JSON cache files to the country cache")
+    cache.add_argument("files", nargs="+", help="JSON files or glob patterns")
+    cache.add_argument("--cache", required=True, help="folder of the country cache")
+    cache.set_defaults(run=_import_cache)
+
     for name, run, purpose in (
         ("features", _features, "build the feature table, profile it and rank its sessions"),
         ("explore", _explore, "the same, with the method left as text"),

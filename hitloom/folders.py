@@ -1,7 +1,10 @@
 """File listings and small documents, on any file system that the session can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,33 +13,34 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern; none if the folder does not exist."""
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, last name first; none if the folder does not exist."""
     file_system, hadoop_path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
+    for status in reversed(file_system.globStatus(hadoop_path) or ()):
+        yield status.getPath().toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
 
 
 def write_document(spark: SparkSession, path: str, content: str) -> None:
     """Write a small text file. An existing file is an error, not replaced."""
     file_system, hadoop_path = _locate(spark, path)
-    stream = file_system.create(hadoop_path, False)
-    try:
+    with closing(file_system.create(hadoop_path, False)) as stream:
         stream.write(content.encode())
-    finally:
-        stream.close()
 
 
 def read_document(spark: SparkSession, path: str) -> str:
-    file_system, hadoop_path = _locate(spark, path)
-    if not file_system.exists(hadoop_path):
+    if not exists(spark, path):
         raise FileNotFoundError(path)
-    stream = file_system.open(hadoop_path)
-    try:
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    # PySpark has no file system API of its own, so this borrows Hadoop's from the JVM.
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.functions.sql import aliased
 from hitloom.geo.resolvers import ERROR, Resolver
+from hitloom.scratch import checkpoint
 from hitloom.sources.schemas import INT, LONG, TEXT, columns
-from hitloom.sources.scratch import checkpoint
-from hitloom.sources.tables import Table
+from hitloom.sources.tables import COMPACT_AFTER, NARROW_ROWS_PER_FILE, Table
 
 ENTRIES = columns(ip=TEXT, country_code=TEXT, added_in_run=INT, first_seq=LONG, replies_used=INT)
 RETRIES = 3
@@ -24,7 +24,7 @@ class CountryCache:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, ENTRIES, key=["ip"], rows_per_file=5_000_000, skip_damaged=True)
+        self.table = Table(spark, path, ENTRIES, ["ip"], NARROW_ROWS_PER_FILE, COMPACT_AFTER, skip_damaged=True)
 
     def entries(self) -> DataFrame:
         return self.table.read()

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.folders import matching_paths
 from hitloom.functions.json_objects import object_entries
 from hitloom.functions.sql import aliased, named
 from hitloom.geo.cache import CountryCache
-from hitloom.sources.folders import matching_paths
-from hitloom.sources.scratch import checkpoint
+from hitloom.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ def read_cache_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     A pattern that matches nothing gives a row with null content, and a file that is not UTF-8 one
     with empty content.
     """
-    matches = {pattern: matching_paths(spark, pattern) for pattern in patterns}
+    matches = {pattern: list(matching_paths(spark, pattern)) for pattern in patterns}
     # Spark's scan passes over empty files, so the rows come from the listing.
     exists = {path: bool(found) for pattern, found in matches.items() for path in found or [pattern]}
     listing = [(file_id, path, exists[path]) for file_id, path in enumerate(sorted(exists))]

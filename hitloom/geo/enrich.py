@@ -6,7 +6,7 @@ from hitloom.functions.sql import named, quoted
 from hitloom.geo.cache import CountryCache
 from hitloom.geo.resolvers import UNKNOWN, Resolver
 from hitloom.operators.joins import lookup_join
-from hitloom.sources.scratch import checkpoint
+from hitloom.scratch import checkpoint
 
 
 def add_country_code(

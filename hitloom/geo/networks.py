@@ -8,7 +8,7 @@ from hitloom.functions.addresses import hex_digits, prefix_key
 from hitloom.functions.sql import aliased, named, quoted
 from hitloom.geo.resolvers import UNKNOWN
 from hitloom.operators.joins import lookup_join
-from hitloom.sources.scratch import checkpoint
+from hitloom.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,12 @@ class NetworkList:
             .selectExpr("*", f"{prefix_key('_digits', '_bits')} AS _prefix")
         )
         columns = [quoted(name) for name in addresses.columns]
+        found = aliased(network="_best.network", country_code=f"IF(_best IS NULL, '{UNKNOWN}', _best.country_code)")
         return (
             lookup_join(candidates, prefixes.selectExpr("_prefix", "_match.*"), ["_prefix"], spread_by="ip")
             .groupBy(*columns)
             .agg(*named(_best="max_by(struct(network, country_code), bits)"))
-            .selectExpr(*columns, "_best.network", f"IF(_best IS NULL, '{UNKNOWN}', _best.country_code) AS country_code")
+            .selectExpr(*columns, *found)
         )
 
     def _by_prefix(self) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitloom.folders import read_document, write_document
 from hitloom.functions.sql import aliased, named, number, quoted, text, text_array
 from hitloom.operators.features import FittedFeatures
-from hitloom.sources.folders import read_document, write_document
-from hitloom.sources.scratch import checkpoint
+from hitloom.scratch import checkpoint
 
 MAX_LABELS = 1_000
 

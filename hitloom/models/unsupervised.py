@@ -15,7 +15,7 @@ from hitloom.models.traffic_features import SESSION_FEATURES, session_behaviour
 from hitloom.operators.features import minmax_scale
 from hitloom.operators.sessions import SESSION_MINUTES
 from hitloom.reports.sessions import session_shares
-from hitloom.sources.scratch import checkpoint
+from hitloom.scratch import checkpoint
 
 
 def cluster_sessions(

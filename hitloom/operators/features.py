@@ -15,10 +15,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
+from hitloom.folders import read_document, write_document
 from hitloom.functions.missing import value_or_null
 from hitloom.functions.sql import aliased, named, number, quoted, text, text_array
 from hitloom.operators.cleaning import require_columns
-from hitloom.sources.folders import read_document, write_document
 
 MAX_CATEGORIES = 10_000
 
@@ -88,7 +88,9 @@ class FittedFeatures:
     def labels(self) -> list[str]:
         """`<column>_<value>` for each indicator in order, with `nan` for a missing value."""
         return [
-            f"{name}_{'nan' if value is None else value}" for name, values in self.categories.items() for value in values
+            f"{name}_{'nan' if value is None else value}"
+            for name, values in self.categories.items()
+            for value in values
         ]
 
     def pack(self, encoded: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from hitloom.functions.sql import aliased, named, number
 from hitloom.operators.joins import lookup_join, salted_lookup, salted_rows, salts_per_key
-from hitloom.sources.scratch import cached, checkpoint, materialize
+from hitloom.scratch import cached, checkpoint, materialize
 
 NO_PARENT = -1
 
@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = 50) -> DataF
     """
     levels = []
     for step in count():
-        contracted = edges.orderBy("a", "b").mapInPandas(_contraction(step, batches_per_chunk), "node STRING, root STRING")
+        contract = _contraction(step, batches_per_chunk)
+        contracted = edges.orderBy("a", "b").mapInPandas(contract, "node STRING, root STRING")
         # A node has at most one row per chunk, however many edges it has.
         by_node = "OVER (PARTITION BY node ORDER BY root)"
         level = materialize(
@@ -114,7 +115,7 @@ def _iterate(weights: DataFrame, share: str, iterations: int) -> DataFrame:
     return flows
 
 
-def trace_to_roots(forest: DataFrame, chunk_size: int = 50_000) -> DataFrame:
+def trace_to_roots(forest: DataFrame, chunk_size: int = 20_000) -> DataFrame:
     """Add each row's `root_seq` and its `depth` below that root.
 
     Rows have a `seq`, a unique `position` from 0, and their `parent`'s position or NO_PARENT.

@@ -19,9 +19,10 @@ from hitloom.functions.folds import Fold, total
 from hitloom.functions.sql import aliased, named, quoted, text
 
 RANGES_SETTING = "spark.hitloom.orderRanges"
-ROWS_PER_RANGE = 20_000
 MAX_RANGES = 32_768
 
+_SMALL_RANGE, _LARGE_RANGE = 500, 20_000
+_RANGES_PER_TASK = 8
 _SAMPLES_PER_RANGE = 8
 _RANGE = "_range"
 _JSON_OPTIONS = """map(
@@ -100,6 +101,8 @@ class Ordered:
             .agg(*named(**partials))
             .selectExpr(_RANGE, *aliased(**at_end))
             .selectExpr(_RANGE, *(f"lag({name}) OVER (ORDER BY {_RANGE}) AS _before{name}" for name in at_end))
+            # Knowing the key to be unique lets Catalyst drop this whole branch where no result is used.
+            .dropDuplicates([_RANGE])
         )
 
     def _window(self, per_group: bool = False) -> str:
@@ -183,9 +186,11 @@ class _Cuts:
 
 
 def _range_count(df: DataFrame, row_count: int) -> int:
-    spark = df.sparkSession
-    by_size = max(4 * spark.sparkContext.defaultParallelism, row_count // ROWS_PER_RANGE)
-    return min(int(spark.conf.get(RANGES_SETTING, str(by_size))), MAX_RANGES)
+    """Ranges reach tasks by hashing, so each task needs several for its load to even out."""
+    settings = df.sparkSession.conf
+    for_balance = _RANGES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+    wanted = min(max(for_balance, row_count // _LARGE_RANGE), 2 + row_count // _SMALL_RANGE)
+    return min(int(settings.get(RANGES_SETTING, str(wanted))), MAX_RANGES)
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "row_index") -> DataFrame:

@@ -11,10 +11,13 @@ from hitloom.functions.folds import total
 from hitloom.functions.missing import value_or_null
 from hitloom.functions.sql import aliased, named, number, text, text_array
 from hitloom.operators.ordering import Ordered
-from hitloom.sources.scratch import checkpoint
+from hitloom.scratch import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# One task merges a whole-table sketch from those of all partitions, so their number needs a bound.
+MAX_PARTIAL_SKETCHES = 8_192
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     return df.selectExpr("count(*) AS row_count", f"{len(df.columns)} AS column_count")
@@ -95,7 +98,7 @@ def describe_approx(df: DataFrame, pcts: Sequence[int] = (25, 50, 75, 95, 99), a
         for place in places
         for index, pct in enumerate(pcts)
     )
-    return _aggregate_into_rows(values, rows)
+    return _aggregate_into_rows(values.coalesce(MAX_PARTIAL_SKETCHES), rows)
 
 
 def correlations(df: DataFrame) -> DataFrame:
@@ -124,7 +127,8 @@ def correlations(df: DataFrame) -> DataFrame:
 
 def profile(df: DataFrame) -> DataFrame:
     """`table_info` with the statistics of `describe`, which are null for other than numeric columns."""
-    return table_info(df).join(F.broadcast(describe(df).drop("n")), "column_name", "left")
+    info = table_info(df).selectExpr("* EXCEPT (non_null)", "non_null")
+    return info.join(F.broadcast(describe(df).drop("n")), "column_name", "left")
 
 
 def category_drift(stored: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:

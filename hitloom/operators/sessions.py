@@ -15,7 +15,7 @@ from hitloom.functions.log_time import seconds_between
 from hitloom.functions.sql import named
 from hitloom.operators.joins import lookup_join
 from hitloom.operators.parsing import timed
-from hitloom.sources.scratch import checkpoint
+from hitloom.scratch import checkpoint
 
 SESSION_MINUTES = 20
 DURATION = seconds_between("session_start", "session_end")

@@ -9,6 +9,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitloom.geo.cache import CountryCache
 from hitloom.geo.enrich import add_country_code
@@ -20,7 +21,7 @@ from hitloom.operators.profiling import table_info
 from hitloom.operators.sessions import SESSION_MINUTES
 from hitloom.plans.ingest import Log, ingest_logs
 from hitloom.reports.sessions import requests_per_session, top_sessions
-from hitloom.sources.scratch import materialize
+from hitloom.scratch import materialize
 from hitloom.sources.stores import read_requests
 from hitloom.sources.tables import Table
 
@@ -28,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 SCALED = (REQUEST_GAP, SESSION_GAP, "size_in_bytes")
 ENCODED = ("method",)
-REMOVED = ("userid", "client")
+IDENTIFYING = ("userid", "client")
 
 # Most of a row's bytes, and no step looks at more than whether they are there.
 _TEXTS = ("request", "referer", "user_agent")
@@ -100,27 +101,31 @@ def add_gaps(requests: DataFrame) -> DataFrame:
     return add_session_gap(add_request_gap(requests))
 
 
+def flag_texts(requests: DataFrame) -> DataFrame:
+    """Replace each long text by a flag that is null where it is. That keeps sorts narrow and cleaning the same."""
+    return requests.withColumns({name: F.expr(f"IF({name} IS NULL, NULL, true)") for name in _TEXTS})
+
+
 def _ingest(spark: SparkSession, log: Log, output_dir: str) -> DataFrame:
     return ingest_logs(spark, log, f"{output_dir}/requests", f"{output_dir}/rejects")
 
 
 def _enrich_and_clean(requests: DataFrame, settings: Settings) -> DataFrame:
-    """The cleaned table with a flag in place of each long text, which keeps the sorts narrow."""
+    """The cleaned table, with flags in place of its long texts."""
     cache = CountryCache(requests.sparkSession, settings.cache_path) if settings.cache_path else None
-    slim = (f"IF({name} IS NULL, NULL, true) AS {name}" if name in _TEXTS else name for name in requests.columns)
     return (
-        requests.selectExpr(*slim)
+        requests.transform(flag_texts)
         .transform(add_request_gap)
         .transform(add_sessions, settings.session_minutes)
         .transform(add_country_code, settings.resolver, cache)
         .transform(drop_incomplete_rows)
-        .transform(drop_columns, *REMOVED, "client_session_no")
+        .transform(drop_columns, *IDENTIFYING, "client_session_no")
         .selectExpr("* EXCEPT (session_global_id)", "session_global_id")
     )
 
 
 def _prepare(requests: DataFrame, settings: Settings) -> DataFrame:
-    """Compute the cleaned table once, for fitting and for output, and report its shape and gaps in it."""
+    """Compute the cleaned table once, for fitting and for output, and report its shape and missing values."""
     cleaned = materialize(_enrich_and_clean(requests, settings), "cleaned")
     info = table_info(cleaned.drop("seq")).collect()
     missing = {column.column_name: column.row_count - column.non_null for column in info}

@@ -23,8 +23,8 @@ def ingest_logs(spark: SparkSession, log: Log, store_path: str, rejects_path: st
     already there, so a stopped run is resumed by running it again.
     """
     store, rejects = request_store(spark, store_path), quarantine(spark, rejects_path)
-    for table in () if append else (store, rejects):
-        if table.commits():
+    for table in (store, rejects):
+        if not append and table.latest():
             raise FileExistsError(f"{table.path} holds the output of an earlier run; append to it or use a new path")
     lines = log if isinstance(log, DataFrame) else _read_files(log, store)
     run_together(
@@ -46,7 +46,7 @@ def not_yet_in(rows: DataFrame, table: Table) -> DataFrame:
     Only the stretch of the table that overlaps the rows is read. That is next to nothing for a new
     log, which then passes without a shuffle.
     """
-    if not table.commits():
+    if table.latest() is None:
         return rows
     [[first, last]] = rows.selectExpr("min(seq)", "max(seq)").collect()
     if first is None:

@@ -6,10 +6,10 @@ from hitloom.functions.log_format import is_recoverable
 from hitloom.functions.sql import aliased, named
 from hitloom.operators.parsing import parse_lines, rejected_lines
 from hitloom.plans.ingest import not_yet_in
+from hitloom.scratch import checkpoint
 from hitloom.session import run_together
 from hitloom.sources.schemas import BOOLEAN, LONG, PAST_REJECTS, TEXT, columns
-from hitloom.sources.scratch import checkpoint
-from hitloom.sources.tables import Table
+from hitloom.sources.tables import COMPACT_AFTER, Table
 
 HISTORY = columns(seq=LONG, line=TEXT, reason=TEXT, past_copies=LONG, rejected_now=BOOLEAN)
 
@@ -18,12 +18,13 @@ class RejectHistory:
     """A stored table with one record per rejected log line."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, HISTORY, key=["seq"])
+        self.table = Table(spark, path, HISTORY, key=["seq"], compact_after=COMPACT_AFTER)
 
     def start_from(self, past_rejects: DataFrame) -> None:
-        """Begin the history with rejects that piled up over runs, counting each line's `past_copies`."""
-        records = past_rejects.groupBy("seq", "line", "reason").agg(*named(past_copies="count(*)"))
-        self.table.replace(records.selectExpr("*", "false AS rejected_now"), label="start")
+        """Unless the history exists, begin it with rejects that piled up over runs, counting their `past_copies`."""
+        if self.table.latest() is None:
+            records = past_rejects.groupBy("seq", "line", "reason").agg(*named(past_copies="count(*)"))
+            self.table.append(records.selectExpr("*", "false AS rejected_now"))
 
     def merge(self, lines: DataFrame) -> None:
         """Mark a log's malformed lines as `rejected_now`. A line on record keeps its text and reason."""

@@ -12,8 +12,9 @@ from hitloom.operators.parsing import parse_lines, parse_times
 from hitloom.operators.sessions import EXTENT, SESSION_MINUTES, link_pieces, session_pieces, summarize_sessions
 from hitloom.plans.ingest import not_yet_in
 from hitloom.sources.schemas import LONG, TEXT, TIME, columns
-from hitloom.sources.tables import REMOVED, Commit, Table
+from hitloom.sources.tables import COMPACT_AFTER, NARROW_ROWS_PER_FILE, REMOVED, Commit, Table
 
+SESSION_KEY = ("client", "session_start")
 COUNTED = columns(seq=LONG, client=TEXT, datetime=TIME, size_in_bytes=LONG)
 SESSIONS = columns(
     client=TEXT,
@@ -64,8 +65,8 @@ class SessionTable:
     _AS_OLD = ("* EXCEPT (new_requests, old_sessions)", "0L AS new_requests", "1L AS old_sessions")
 
     def __init__(self, spark: SparkSession, folder: str, idle_minutes: float = SESSION_MINUTES):
-        self.sessions = Table(spark, f"{folder}/sessions", SESSIONS, key=["client", "session_start"])
-        self.ledger = Table(spark, f"{folder}/counted", COUNTED, key=["seq"], rows_per_file=5_000_000)
+        self.sessions = Table(spark, f"{folder}/sessions", SESSIONS, SESSION_KEY, NARROW_ROWS_PER_FILE, COMPACT_AFTER)
+        self.ledger = Table(spark, f"{folder}/counted", COUNTED, ["seq"], NARROW_ROWS_PER_FILE)
         self.idle_minutes = idle_minutes
 
     def add_requests(self, requests: DataFrame) -> None:
@@ -92,5 +93,6 @@ class SessionTable:
         if commit.number == 0:
             changes = summarize_sessions(requests, self.idle_minutes, self._MEASURES).selectExpr(*self._AS_OLD)
         else:
-            changes = session_changes(self.read().selectExpr(*self._AS_OLD), requests, self.idle_minutes, self._MEASURES)
+            stored = self.read().selectExpr(*self._AS_OLD)
+            changes = session_changes(stored, requests, self.idle_minutes, self._MEASURES)
         self.sessions.upsert(changes, label=str(commit.number))

@@ -6,8 +6,8 @@ from hitloom.operators.profiling import profile
 from hitloom.plans import feature_table as job
 from hitloom.queries import shared_sql as sql
 from hitloom.queries.inputs import log_lines, recorded_service, working_cache
+from hitloom.scratch import materialize, scratch_path
 from hitloom.sources.datasets import table_path
-from hitloom.sources.scratch import materialize, scratch_path
 
 
 def _settings(spark: SparkSession, data_dir: str) -> job.Settings:
@@ -68,8 +68,7 @@ def log_to_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape, column order, types, filled counts and statistics of the raw log's feature table."""
     lines, folder = log_lines(spark, data_dir), scratch_path(spark, "ingest")
     features = job.log_to_feature_table(spark, lines, folder, _settings(spark, data_dir))
-    shape = ["column_name", "column_no", "data_type", "row_count", "column_count"]
-    return profile(materialize(features.rows.drop("seq"), "features")).selectExpr(*shape, f"* EXCEPT ({', '.join(shape)})")
+    return profile(materialize(features.rows.drop("seq"), "features"))
 
 
 FEATURE_PROFILE_SQL = f"""

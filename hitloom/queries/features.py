@@ -7,11 +7,11 @@ from hitloom.operators import cleaning, profiling
 from hitloom.operators.features import FittedFeatures
 from hitloom.operators.gaps import add_request_gap
 from hitloom.operators.parsing import parse_times
-from hitloom.plans.feature_table import ENCODED, REMOVED, SCALED, add_gaps
+from hitloom.plans.feature_table import ENCODED, IDENTIFYING, SCALED, add_gaps, flag_texts
 from hitloom.queries import shared_sql as sql
 from hitloom.queries.inputs import cached_countries, new_requests, stored_requests
+from hitloom.scratch import checkpoint, materialize, scratch_path
 from hitloom.sources.datasets import load
-from hitloom.sources.scratch import checkpoint, materialize, scratch_path
 
 CATEGORICAL = ("method", "status", "country_code")
 
@@ -48,7 +48,7 @@ SELECT seq, row_number() OVER (ORDER BY seq) - 1 AS row_index FROM stored_reques
 
 def drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests without the columns that say who made them."""
-    return cleaning.drop_columns(stored_requests(spark, data_dir), *REMOVED)
+    return cleaning.drop_columns(stored_requests(spark, data_dir), *IDENTIFYING)
 
 
 ANONYMOUS_REQUESTS_SQL = "SELECT * EXCLUDE (userid, client) FROM stored_requests"
@@ -56,7 +56,7 @@ ANONYMOUS_REQUESTS_SQL = "SELECT * EXCLUDE (userid, client) FROM stored_requests
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percentage of missing values in each column of the enriched requests, before cleaning."""
-    enriched = _located(add_request_gap(stored_requests(spark, data_dir)), data_dir)
+    enriched = _located(add_request_gap(flag_texts(stored_requests(spark, data_dir))), data_dir)
     return profiling.missing_value_report(enriched.drop("seq"))
 
 

@@ -11,9 +11,9 @@ from hitloom.plans import ingest, rejects
 from hitloom.queries import shared_sql as sql
 from hitloom.queries.inputs import log_lines, new_requests, stored_requests, working_store
 from hitloom.reports import log_quality
+from hitloom.scratch import scratch_path
 from hitloom.sources import stores
 from hitloom.sources.datasets import load, table_path
-from hitloom.sources.scratch import scratch_path
 
 
 def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,8 @@ WHERE seq NOT IN (SELECT seq FROM stored_requests)"""
 def parse_log_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged time with the instant it stands for and its UTC offset; both null if unreadable."""
     offset = f"IF(instant IS NULL, NULL, {offset_minutes('datetime')}) AS offset_minutes"
-    return parse_times(stored_requests(spark, data_dir), into="instant").selectExpr("seq", "datetime", "instant", offset)
+    requests = parse_times(stored_requests(spark, data_dir), into="instant")
+    return requests.selectExpr("seq", "datetime", "instant", offset)
 
 
 INSTANTS_SQL = f"""

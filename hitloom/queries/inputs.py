@@ -7,8 +7,8 @@ from hitloom.geo.resolvers import RecordedService
 from hitloom.models.classifier import Classifier, Examples
 from hitloom.models.traffic_features import REQUEST_FEATURES, add_verdicts
 from hitloom.operators.parsing import parse_lines
+from hitloom.scratch import scratch_path
 from hitloom.sources.datasets import load
-from hitloom.sources.scratch import scratch_path
 from hitloom.sources.stores import request_store
 from hitloom.sources.tables import Table
 

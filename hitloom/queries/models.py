@@ -20,7 +20,7 @@ from hitloom.models.traffic_features import (
 )
 from hitloom.models.tuning import cross_validate
 from hitloom.queries.inputs import client_labels, new_requests, saved_request_classifier, stored_requests
-from hitloom.sources.scratch import checkpoint, scratch_path
+from hitloom.scratch import checkpoint, scratch_path
 
 logger = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from hitloom.queries import shared_sql as sql
 from hitloom.queries.inputs import cached_countries, log_lines, stored_requests
 from hitloom.reports import sessions as reports
 from hitloom.reports.sketches import session_quantiles
-from hitloom.sources.scratch import scratch_path
+from hitloom.scratch import scratch_path
 from hitloom.sources.tables import Table
 
 CLIENT_TIME_ORDER = ("client", "datetime", "seq")

@@ -26,7 +26,8 @@ def with_instants(requests: str) -> str:
     """`datetime` as a UTC timestamp or null, beside the `logged` text and its `offset_minutes`."""
     return f"""(
     WITH pieces AS (
-        SELECT *, regexp_extract(datetime, '{_TIME_PATTERN}', ['d', 'mon', 'y', 'h', 'mi', 's', 'sign', 'oh', 'om']) AS t
+        SELECT *,
+               regexp_extract(datetime, '{_TIME_PATTERN}', ['d', 'mon', 'y', 'h', 'mi', 's', 'sign', 'oh', 'om']) AS t
         FROM {requests}),
     clocks AS (
         SELECT *,

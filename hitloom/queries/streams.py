@@ -12,7 +12,7 @@ from hitloom.queries.inputs import (
     saved_request_classifier,
     working_cache,
 )
-from hitloom.sources.scratch import scratch_path
+from hitloom.scratch import scratch_path
 from hitloom.streaming.aggregates import ProfileStream, ScoringStream, TrafficWindowStream
 from hitloom.streaming.alerts import FloodAlertStream
 from hitloom.streaming.job import StreamJob

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.queries import shared_sql as sql
 from hitloom.queries.inputs import cached_countries, stored_requests
 from hitloom.reports import clients, navigation, sketches, traffic
-from hitloom.sources.scratch import scratch_path
+from hitloom.scratch import scratch_path
 from hitloom.sources.tables import Table
 
 SITE = "https://shop.example"

@@ -12,7 +12,7 @@ from hitloom.operators.graphs import connected_components
 from hitloom.operators.joins import lookup_join
 from hitloom.operators.parsing import timed
 from hitloom.operators.sessions import EXTENT, SESSION_MINUTES, link_pieces, slice_of
-from hitloom.sources.scratch import checkpoint
+from hitloom.scratch import checkpoint
 
 
 def client_activity(requests: DataFrame, client: str) -> DataFrame:
@@ -92,7 +92,7 @@ def visitor_groups(requests: DataFrame) -> DataFrame:
     """
     uses = checkpoint(requests.select("client", "userid").distinct())
     # The prefixes keep an account apart from a client of the same name.
-    edges = uses.where(f"NOT {ANONYMOUS}").selectExpr("concat('account ', userid) AS a", "concat('client ', client) AS b")
+    edges = uses.where(f"NOT {ANONYMOUS}").selectExpr("'account ' || userid AS a", "'client ' || client AS b")
     members = connected_components(edges).selectExpr(
         "component", "IF(startswith(node, 'client '), substr(node, length('client ') + 1), NULL) AS client"
     )

@@ -11,7 +11,7 @@ from hitloom.operators.joins import lookup_join
 from hitloom.operators.ordering import Ordered
 from hitloom.operators.parsing import parse_times
 from hitloom.operators.sessions import SESSION_MINUTES, attach_sessions
-from hitloom.sources.scratch import checkpoint, materialize
+from hitloom.scratch import checkpoint, materialize
 
 
 def path_transitions(requests: DataFrame, idle_minutes: float = SESSION_MINUTES) -> DataFrame:
@@ -19,8 +19,8 @@ def path_transitions(requests: DataFrame, idle_minutes: float = SESSION_MINUTES)
 
     Images and other files keep a session going but are not steps of their own.
     """
-    pages = parse_times(requests.selectExpr("seq", "client", "datetime", f"{PATH} AS to_path").where(is_page("to_path")))
-    ordered = Ordered.of(pages, ["datetime", "seq", "to_path"], group_by=["client"])
+    pages = requests.selectExpr("seq", "client", "datetime", f"{PATH} AS to_path").where(is_page("to_path"))
+    ordered = Ordered.of(parse_times(pages), ["datetime", "seq", "to_path"], group_by=["client"])
     steps = ordered.previous(from_path="to_path", from_time="datetime").rows()
     links = checkpoint(
         attach_sessions(steps, requests, idle_minutes)
@@ -35,7 +35,7 @@ def path_transitions(requests: DataFrame, idle_minutes: float = SESSION_MINUTES)
 
 def path_rank(requests: DataFrame, idle_minutes: float = SESSION_MINUTES) -> DataFrame:
     """Each page's PageRank `score` in the graph of `path_transitions`."""
-    links = path_transitions(requests, idle_minutes).selectExpr("from_path AS source", "to_path AS target", "probability")
+    links = path_transitions(requests, idle_minutes).withColumnsRenamed({"from_path": "source", "to_path": "target"})
     return page_rank(links).withColumnRenamed("node", "path")
 
 

@@ -15,7 +15,7 @@ from hitloom.operators.gaps import SESSION_GAP, add_session_gap, mark_breaks
 from hitloom.operators.ordering import first_rows, first_rows_per_group
 from hitloom.operators.parsing import timed
 from hitloom.operators.sessions import DURATION, SESSION_MINUTES, attach_sessions, merge_pieces, summarize_sessions
-from hitloom.sources.scratch import checkpoint
+from hitloom.scratch import checkpoint
 
 TOP_SESSIONS = 50
 BUSIEST_FIRST = ("-num_requests", "client", "session_start")

@@ -3,17 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hitloom.functions.log_time import utc_date
 from hitloom.functions.sql import aliased, named, number, quoted, text
 from hitloom.geo.enrich import add_cached_country
 from hitloom.operators.parsing import timed
+from hitloom.operators.profiling import MAX_PARTIAL_SKETCHES
 from hitloom.operators.sessions import DURATION, SESSION_MINUTES, summarize_sessions
 
 # A sketch keeps 2^14 hashes, 128 KB at most, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_CANDIDATE_MARGIN = 0.8
+
 
 def daily_audience_sketches(requests: DataFrame, countries: DataFrame) -> DataFrame:
     """Per UTC day and country, `num_requests` and a theta sketch of the `clients`, fit for storing.
@@ -51,11 +53,12 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], share: float = 0.005) -
     A first pass finds a few hundred candidates per column in bounded memory, missing none. A second
     counts only those, so the `estimate` is in fact exact and almost nothing is shuffled.
     """
-    hashes = df.selectExpr(*(f"xxhash64({quoted(name)}) AS c{place}" for place, name in enumerate(columns)))
-    [candidates] = hashes.freqItems(hashes.columns, 0.8 * share).collect()
+    hashes = [f"xxhash64({quoted(name)})" for name in columns]
+    hashed = df.selectExpr(*(f"{value} AS c{place}" for place, value in enumerate(hashes)))
+    [candidates] = hashed.coalesce(MAX_PARTIAL_SKETCHES).freqItems(hashed.columns, _CANDIDATE_MARGIN * share).collect()
     cells = [
-        f"{text(name)}, IF(xxhash64({quoted(name)}) IN ({', '.join(map(str, found or ['NULL']))}), string({quoted(name)}), NULL)"
-        for name, found in zip(columns, candidates)
+        f"{text(name)}, IF({value} IN ({', '.join(map(str, found)) or 'NULL'}), string({quoted(name)}), NULL)"
+        for name, value, found in zip(columns, hashes, candidates)
     ]
     total_rows = df.count()
     return (
@@ -63,7 +66,7 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], share: float = 0.005) -
         .where("item IS NOT NULL")
         .groupBy("column_name", "item")
         .agg(*named(estimate="count(*)", total_rows=f"{total_rows}L"))
-        .where(F.expr(f"try_divide(estimate, total_rows) >= {number(share)}"))
+        .where(f"try_divide(estimate, total_rows) >= {number(share)}")
     )
 
 

@@ -26,14 +26,13 @@ def country_daily_traffic(requests: DataFrame, countries: DataFrame) -> DataFram
     client_days = (
         timed(requests)
         .groupBy("client", *named(log_day=utc_date("datetime")))
-        .agg(*named(requests="count(*)", bytes=f"sum({BYTES})", failures=f"count_if({FAILED})"))
+        .agg(*named(hits="count(*)", bytes=f"sum({BYTES})", failed=f"count_if({FAILED})"))
     )
+    totals = named(num_requests="sum(hits)", client_count="count(*)", total_bytes="sum(bytes)", failed="sum(failed)")
     return (
         add_cached_country(client_days, countries)
         .groupBy("log_day", "country_code")
-        .agg(
-            *named(num_requests="sum(requests)", client_count="count(*)", total_bytes="sum(bytes)", failed="sum(failures)")
-        )
+        .agg(*totals)
         .selectExpr("*", "num_requests / sum(num_requests) OVER (PARTITION BY log_day) AS day_share")
     )
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitloom.sources.folders import escape_glob
+from hitloom.folders import escape_glob
 
 
 def shared_folder(spark: SparkSession) -> str:

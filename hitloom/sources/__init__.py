@@ -1 +1 @@
-"""Reading and writing: log files, Parquet tables and the cluster's shared scratch folder."""
+"""Reading and writing: log files, Parquet tables and their columns."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.functions.sql import aliased, named
 from hitloom.operators.joins import lookup_join
+from hitloom.scratch import checkpoint, materialize
 from hitloom.sources.schemas import LONG, TEXT, columns
-from hitloom.sources.scratch import checkpoint, materialize
 from hitloom.sources.tables import Table
 
 FILE_BLOCKS = columns(log_file=TEXT, block=LONG)

@@ -3,9 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hitloom.folders import escape_glob, matching_paths
 from hitloom.functions.log_time import instant, utc_date
-from hitloom.sources.folders import escape_glob
+from hitloom.operators.joins import lookup_join
+from hitloom.scratch import checkpoint
+from hitloom.sources.log_files import LINES_PER_BLOCK
 from hitloom.sources.schemas import REJECTS, REQUESTS
 from hitloom.sources.tables import ROWS_PER_FILE, Table
 
@@ -22,12 +26,26 @@ def quarantine(spark: SparkSession, path: str) -> Table:
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Read a request store, or any folder of Parquet chunks, as one table with checked columns."""
-    table = Table(spark, path)
-    if any(commit.number >= 0 for commit in table.commits()):
-        return checked_requests(table.read())
+    if any(matching_paths(spark, f"{escape_glob(path)}/commit=*")):
+        return checked_requests(Table(spark, path).read())
     return checked_requests(spark.read.option("mergeSchema", True).parquet(escape_glob(path)))
 
 
+def read_unnumbered_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet chunks of requests that another tool stored without `seq`, and give them one.
+
+    The log's order is taken to be that of the rows within a chunk, and that of the last number in
+    the chunks' names, so `part_250000` comes before `part_1000000`.
+    """
+    unnumbered = StructType([field for field in REQUESTS if field.name != "seq"])
+    chunks = spark.read.schema(unnumbered).parquet(escape_glob(path))
+    rows = chunks.selectExpr("*", "_metadata.file_name AS chunk", "_metadata.row_index AS row_no")
+    number = r"try_cast(regexp_extract(chunk, r'(\d+)\D*$') AS BIGINT)"
+    blocks = rows.select("chunk").distinct().selectExpr("*", f"row_number() OVER (ORDER BY {number}, chunk) AS block")
+    numbered = lookup_join(rows, checkpoint(blocks), ["chunk"], spread_by="row_no")
+    return numbered.selectExpr(f"block * {LINES_PER_BLOCK} + row_no AS seq", *unnumbered.names)
+
+
 def checked_requests(df: DataFrame) -> DataFrame:
     """The request columns of `df`. Raises ValueError naming each that is absent or of another type."""
     found = dict(df.dtypes)

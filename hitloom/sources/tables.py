@@ -1,22 +1,25 @@
 """Parquet tables that can be appended to and updated, and that a stopped job cannot corrupt.
 
-Every write goes to a new subfolder, `commit=<number>.<kind>.<label>.<random>`, and counts only
-once Spark has marked it with `_SUCCESS`. A half-written folder is never read, and nothing is
-overwritten or deleted. A table has one writer at a time.
+A plain append is not enough: Spark's next write to a folder also publishes the finished tasks of a
+job that died there. So every write goes to a new subfolder, `commit=<number>.<kind>.<label>.<random>`,
+and counts only once Spark has marked it with `_SUCCESS`. Nothing is overwritten or deleted. A table
+has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import dropwhile, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from hitloom.folders import escape_glob, exists, matching_paths
 from hitloom.functions.sql import quoted
-from hitloom.sources.folders import escape_glob, matching_paths
 
 ROWS_PER_FILE = 250_000
+NARROW_ROWS_PER_FILE = 5_000_000
+COMPACT_AFTER = 32
 
 REMOVED = "_removed"
 _NUMBER = "_commit"
@@ -37,13 +40,13 @@ class Commit:
 class Table:
     """The table in the folder `path`, which need not exist yet.
 
-    Each kind of write takes an optional `label` without dots or slashes, and is skipped if a
-    commit with that label exists. That makes the replay of a stream batch harmless.
+    Each kind of write takes an optional `label` without dots or slashes, and is skipped if the
+    latest commit has that label. That makes the replay of a stream batch harmless.
 
     Attributes:
-        schema: The columns. Without it, they are those of the data written last with `replace`.
-        key: The columns that identify a row, never null. Needed for `upsert`.
-        compact_after: How many upserts may pile up before they are folded into a full copy.
+        schema: The columns. Without it they are read from the files, and there can be no upserts.
+        key: The columns that identify a row, never null. Needed for upserts.
+        compact_after: If set, how many commits may pile up before they are folded into a full copy.
         skip_damaged: Read past damaged files; only for data that can be rebuilt, such as a cache.
     """
 
@@ -52,83 +55,99 @@ class Table:
     schema: StructType | None = None
     key: Sequence[str] = ()
     rows_per_file: int = ROWS_PER_FILE
-    compact_after: int = 32
+    compact_after: int | None = None
     skip_damaged: bool = False
 
+    def latest(self) -> Commit | None:
+        return next(self._newest_first(), None)
+
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first. Parquet files lying directly in the folder come first."""
-        root = escape_glob(self.path)
-        loose_files = f"{root}/[^._]*.parquet"
-        commits = [Commit(-1, _APPEND, "", loose_files)] if matching_paths(self.spark, loose_files) else []
-        for marker in matching_paths(self.spark, f"{root}/commit=*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            number, kind, label, _ = name.removeprefix("commit=").split(".")
-            commits.append(Commit(int(number), kind, label, f"{root}/{name}"))
-        return commits
+        """The writes that make up the table, oldest first: the last full copy and all after it."""
+        live = []
+        for commit in self._newest_first():
+            live.append(commit)
+            if commit.kind == _REPLACE:
+                break
+        return live[::-1]
+
+    def superseded(self) -> list[Commit]:
+        """The writes that no new read needs, for the operator's retention job."""
+        older = dropwhile(lambda commit: commit.kind != _REPLACE, self._newest_first())
+        return list(older)[1:]
 
     def next_number(self) -> int:
-        """The number that the next commit will get."""
-        return _next_number(self.commits())
+        """The number that the next commit will get; they count from 0."""
+        latest = self.latest()
+        return latest.number + 1 if latest else 0
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the result."""
-        live = _live(self.commits())
-        plain = list(takewhile(lambda commit: commit.kind != _UPSERT, live))
-        rows = self._scan(plain, self.schema)
-        if len(plain) == len(live):
+        commits = self.commits()
+        plain = list(takewhile(lambda commit: commit.kind != _UPSERT, commits))
+        rows = self.read_commits(plain)
+        if plain == commits:
             return rows
-        changes = self._latest_changes(live[len(plain) :])
+        changes = self._latest_changes(commits[len(plain) :])
         untouched = rows.join(changes, list(self.key), "left_anti")
         return changes.where(f"NOT {REMOVED}").drop(REMOVED).unionByName(untouched)
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given writes added."""
+        """The rows that the given writes were given."""
         return self._scan(commits, self.schema)
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
         """Add rows whose keys the table does not hold."""
-        commits = self.commits()
-        after_upsert = bool(commits) and commits[-1].kind == _UPSERT
-        return self.upsert(rows, label) if after_upsert else self._commit(commits, rows, _APPEND, label)
+        latest = self.latest()
+        # Rows that follow an upsert must outrank its removals.
+        if latest and latest.kind == _UPSERT:
+            return self.upsert(rows, label)
+        return self._commit(rows, _APPEND, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> Commit:
         """Insert or replace rows, one per key. Rows with a true `REMOVED` column delete their key."""
-        commits = self.commits()
-        if sum(commit.kind == _UPSERT for commit in _live(commits)) >= self.compact_after:
-            commits.append(self.compact())
+        self._require_key()
         if REMOVED not in rows.columns:
             rows = rows.selectExpr("*", f"false AS {REMOVED}")
-        if not commits:
-            return self._commit(commits, rows.where(f"NOT {REMOVED}"), _APPEND, label)
-        return self._commit(commits, rows, _UPSERT, label)
+        if self.latest() is None:
+            return self._commit(rows.where(f"NOT {REMOVED}"), _APPEND, label)
+        return self._commit(rows, _UPSERT, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make `rows` the whole content. Readers see the old content until the new one is complete."""
-        return self._commit(self.commits(), rows, _REPLACE, label)
+        return self._commit(rows, _REPLACE, label)
 
     def compact(self) -> Commit:
         """Rewrite the table as one commit, so that reads have fewer files and nothing to merge."""
-        commits = self.commits()
-        return self._write(commits, self.read(), _REPLACE, commits[-1].label if commits else "")
+        latest = self.latest()
+        return self._write(self.read(), _REPLACE, latest.label if latest else "")
 
-    def superseded(self) -> list[Commit]:
-        """The commits that no new read needs, for the operator's retention job."""
-        commits = self.commits()
-        return commits[: len(commits) - len(_live(commits))]
-
-    def _commit(self, commits: list[Commit], rows: DataFrame, kind: str, label: str) -> Commit:
-        earlier = [commit for commit in commits if label and commit.label == label]
-        return earlier[0] if earlier else self._write(commits, rows, kind, label)
-
-    def _write(self, commits: list[Commit], rows: DataFrame, kind: str, label: str) -> Commit:
-        number = _next_number(commits)
+    def _newest_first(self) -> Iterator[Commit]:
+        root = escape_glob(self.path)
+        for folder in matching_paths(self.spark, f"{root}/commit=*"):
+            if exists(self.spark, f"{folder}/_SUCCESS"):
+                number, kind, label, _ = folder.rpartition("commit=")[2].split(".")
+                yield Commit(int(number), kind, label, escape_glob(folder))
+        # Parquet files that lie directly in the folder were there before any commit.
+        loose_files = f"{root}/[^._]*.parquet"
+        if any(matching_paths(self.spark, loose_files)):
+            yield Commit(-1, _APPEND, "", loose_files)
+
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> Commit:
+        if label and (latest := self.latest()) and latest.label == label:
+            return latest
+        if self.compact_after and kind != _REPLACE and len(self.commits()) > self.compact_after:
+            self.compact()
+        return self._write(rows, kind, label)
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
+        number = self.next_number()
         if self.schema is not None:
             bookkeeping = [REMOVED, f"{number}L AS {_NUMBER}"] if kind == _UPSERT else []
             rows = rows.selectExpr(*(_typed(quoted(field.name), field) for field in self.schema), *bookkeeping)
-        name = f"commit={number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/commit={number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
-        return Commit(number, kind, label, f"{escape_glob(self.path)}/{name}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return Commit(number, kind, label, escape_glob(folder))
 
     def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
         if commits:
@@ -139,6 +158,7 @@ class Table:
         return self.spark.sql(f"SELECT {', '.join(_typed('NULL', field) for field in schema)} WHERE false")
 
     def _latest_changes(self, upserts: Sequence[Commit]) -> DataFrame:
+        self._require_key()
         schema = StructType([*self.schema, StructField(REMOVED, BooleanType()), StructField(_NUMBER, LongType())])
         changes = self._scan(upserts, schema)
         if len(upserts) > 1:
@@ -146,15 +166,9 @@ class Table:
             changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
         return changes.drop("_age", _NUMBER)
 
-
-def _live(commits: list[Commit]) -> list[Commit]:
-    """The last full copy and everything after it."""
-    start = max((place for place, commit in enumerate(commits) if commit.kind == _REPLACE), default=0)
-    return commits[start:]
-
-
-def _next_number(commits: list[Commit]) -> int:
-    return commits[-1].number + 1 if commits else 0
+    def _require_key(self) -> None:
+        if self.schema is None or not self.key:
+            raise ValueError(f"upserts in {self.path} need the table's schema and key")
 
 
 def _typed(value: str, field: StructField) -> str:

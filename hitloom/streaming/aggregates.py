@@ -45,10 +45,11 @@ class TrafficWindowStream(StreamJob):
         self.window = F.window("datetime", length, step)
 
     def transform(self, lines: DataFrame) -> DataFrame:
+        counts = named(num_requests="count(*)", total_bytes=f"sum({BYTES})", server_errors=f"count_if({SERVER_ERROR})")
         return (
             add_cached_country(timed(parse_lines(lines)), self.countries)
             .groupBy(self.window, "country_code")
-            .agg(*named(num_requests="count(*)", total_bytes=f"sum({BYTES})", server_errors=f"count_if({SERVER_ERROR})"))
+            .agg(*counts)
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )
 

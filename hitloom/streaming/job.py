@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hitloom.sources.folders import escape_glob
+from hitloom.folders import escape_glob
+from hitloom.scratch import cached
 from hitloom.sources.schemas import LINES
-from hitloom.sources.scratch import cached
-from hitloom.sources.tables import Table
+from hitloom.sources.tables import COMPACT_AFTER, NARROW_ROWS_PER_FILE, Table
 
 
 def arriving_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,7 +58,9 @@ class StreamJob(ABC):
         """What the tables say now."""
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, key)
+        """One of the job's tables. One with a `key` takes upserts and is compacted now and then."""
+        compact_after = COMPACT_AFTER if key else None
+        return Table(self.spark, f"{self.folder}/{name}", schema, key, NARROW_ROWS_PER_FILE, compact_after)
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -79,7 +79,8 @@ def line(row: tuple, log_file: str = "a.log") -> tuple:
     """The row of the line table that parses back into the given request."""
     seq, client, userid, time, method, target, status, size, referer, agent = row
     size = "-" if size is None else size
-    return seq, log_file, f'{client} - {userid} [{time}] "{method} {target} HTTP/1.1" {status} {size} "{referer}" "{agent}"'
+    text = f'{client} - {userid} [{time}] "{method} {target} HTTP/1.1" {status} {size} "{referer}" "{agent}"'
+    return seq, log_file, text
 
 
 def arrow_table(schema: StructType | str, rows: list[tuple]) -> pa.Table:

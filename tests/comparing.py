@@ -17,6 +17,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return connect(data_dir).sql(sql).fetchall()
+
+
 def to_arrow(df: DataFrame) -> pa.Table:
     """The rows, with instants as UTC clock times like DuckDB's."""
     table = df.toArrow()

@@ -12,7 +12,7 @@ from hitloom.reports.sessions import sample_sessions
 from hitloom.reports.sketches import daily_audience_sketches, rolling_audience
 from hitloom.sources.datasets import load
 from hitloom.sources.schemas import COUNTRIES, REQUESTS
-from tests.comparing import connect, rows_of
+from tests.comparing import connect, rows_of, sql_rows
 
 
 @pytest.fixture(params=["medium_site", "awkward_site", "empty_site"])
@@ -30,7 +30,7 @@ def assert_near_rank(estimate: float | None, values: list[float], pct: int, erro
 
 
 def test_percentiles_of_sizes_and_gaps(spark, site):
-    exact = connect(site).sql(f"SELECT {', '.join(sql.NUMBERS)} FROM {sql.with_gaps('stored_requests')}").to_arrow_table()
+    exact = connect(site).sql(f"SELECT * FROM {sql.with_gaps('stored_requests')}").to_arrow_table()
     found = rows_of(features.describe_approx(spark, site))
     assert [row[:2] for row in found] == [(name, pct) for name in sql.NUMBERS for pct in (25, 50, 75, 95, 99)]
     for name, pct, count, estimate in found:
@@ -42,7 +42,7 @@ def test_percentiles_of_sizes_and_gaps(spark, site):
 def test_percentiles_of_session_length(spark, site):
     located = sql.with_cached_country(sql.sessions("stored_requests"))
     query = f"SELECT country_code, list(duration_s), list(num_requests) FROM {located} GROUP BY country_code"
-    exact = {country: lengths for country, *lengths in connect(site).sql(query).fetchall()}
+    exact = {country: lengths for country, *lengths in sql_rows(site, query)}
     found = rows_of(sessions.session_quantiles_approx(spark, site))
     assert [row[:2] for row in found] == [(country, pct) for country in sorted(exact) for pct in (50, 90, 99)]
     for country, pct, count, *estimates in found:
@@ -65,12 +65,13 @@ def test_heavy_hitters(spark, site):
 def test_small_audiences_are_exact(spark, site):
     located = sql.with_cached_country(sql.timed("stored_requests"))
     clients = defaultdict(list)
-    for day, country, client in connect(site).sql(f"SELECT datetime::DATE, country_code, client FROM {located}").fetchall():
+    for day, country, client in sql_rows(site, f"SELECT datetime::DATE, country_code, client FROM {located}"):
         clients[day, country].append(client)
     expected = []
     for (day, country), seen in clients.items():
         week = [key for key in clients if key[1] == country and timedelta(0) <= day - key[0] <= timedelta(6)]
-        expected.append((day, country, len(seen), len(set(seen)), len({client for key in week for client in clients[key]})))
+        in_week = {client for key in week for client in clients[key]}
+        expected.append((day, country, len(seen), len(set(seen)), len(in_week)))
     assert rows_of(traffic.distinct_clients_approx(spark, site)) == sorted(expected)
 
 
@@ -82,17 +83,17 @@ def test_large_audiences_are_close_and_ignore_repeats(spark, frame):
         "timestamp_seconds(id div 100000 * 86400) AS datetime",
     )
     once, repeated = (
-        rows_of(rolling_audience(daily_audience_sketches(df, frame(COUNTRIES, []))), "log_day", "day_clients", "span_clients")
+        rows_of(rolling_audience(daily_audience_sketches(df, frame(COUNTRIES, []))), "span_clients", "day_clients")
         for df in (requests, requests.union(requests).repartition(7))
     )
     assert once == repeated
-    assert [row[1:] for row in once] == [pytest.approx((100_000, span), rel=0.05) for span in (100_000, 150_000, 200_000)]
+    assert once == [pytest.approx((span, 100_000), rel=0.05) for span in (100_000, 150_000, 200_000)]
 
 
 def test_a_sample_holds_about_a_tenth_of_the_sessions_each_whole(spark, site):
     size = "count(*) OVER (PARTITION BY client, session_start)"
-    steps = connect(site).sql(f"SELECT seq, client, datetime, session_start, {size} FROM {sql.session_steps('stored_requests')}")
-    everything = steps.fetchall()
+    steps = sql.session_steps("stored_requests")
+    everything = sql_rows(site, f"SELECT seq, client, datetime, session_start, {size} FROM {steps}")
     sample = rows_of(sessions.session_sample(spark, site))
     chosen, available = ({(row[1], row[3]) for row in rows} for rows in (sample, everything))
     assert abs(len(chosen) - 0.1 * len(available)) <= 1.5 * math.sqrt(len(available)) + 1

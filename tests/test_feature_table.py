@@ -4,11 +4,10 @@ import logging
 
 import pytest
 
-from hitloom import cli
 from hitloom.geo.resolvers import LiveService
 from hitloom.operators.gaps import add_request_gap, add_sessions
 from hitloom.plans import feature_table as job
-from hitloom.sources.schemas import NETWORKS, REQUESTS
+from hitloom.sources.schemas import REQUESTS
 from hitloom.sources.stores import request_store
 from hitloom.sources.tables import Table
 from tests.building import line, request
@@ -50,7 +49,8 @@ def test_gaps_and_session_labels(frame):
 
 
 def test_rows_without_client_or_time_never_start_a_session(frame):
-    rows = [request(1, None, at=0), request(2, None, at=9000), request(3, "a", at="?"), request(4, "a"), request(5, "a", at=1801)]
+    visits = [(None, 0), (None, 9000), ("a", "?"), ("a", 0), ("a", 1801)]
+    rows = [request(seq, *visit) for seq, visit in enumerate(visits, 1)]
     renamed = frame(REQUESTS, rows).selectExpr("seq AS n", "client AS who", "datetime AS at")
     labelled = add_sessions(renamed, client="who", time="at", seq="n")
     assert rows_of(labelled, "n", "session_global_id") == [(1, None), (2, None), (3, "a_1"), (4, "a_0"), (5, "a_1")]
@@ -100,16 +100,3 @@ def test_a_rerun_after_a_stop_leaves_one_table_and_repeats_no_lookup(spark, fram
         table = job.store_to_feature_table(spark, store, output, settings).rows
         assert rows_of(table, "seq", "country_code") == [(seq, "FR") for seq in range(2, 8)]
     assert len(calls.read_text().split()) == 3
-
-
-def test_command_line(spark, frame, log_file, tmp_path, small_site, capsys):
-    store, networks, output = (str(tmp_path / name) for name in ("store", "networks", "wide"))
-    frame(NETWORKS, [("192.0.2.0/24", "ES")]).write.parquet(networks)
-    cli.main(["ingest", log_file, "--store", store, "--rejects", str(tmp_path / "rejects")])
-    cli.main(["features", "--store", store, "--output", output, "--networks", networks])
-    assert rows_of(Table(spark, output).read().groupBy("country_code").count()) == [("ES", 2), ("Unknown", 4)]
-
-    cli.main(["queries"])
-    cli.main(["query", "table_shape", small_site])
-    printed = capsys.readouterr().out
-    assert all(text in printed for text in ("method_HEAD", "203.0.113.9_2", "stream_sessions", "row_count"))

@@ -57,8 +57,9 @@ def test_describe_agrees_with_numpy(frame):
 
 
 def test_correlations_use_the_rows_that_have_both_values(frame):
-    df = frame("b double, a long, c double", [(2.0, 1, 0.1), (4.0, 2, 0.1), (6.0, 3, 0.1), (NAN, 9, None), (None, None, 5.0)])
-    assert rows_of(profiling.correlations(df)) == [("a", "b", 3, pytest.approx(1)), ("a", "c", 3, None), ("b", "c", 3, None)]
+    rows = [(2.0, 1, 0.1), (4.0, 2, 0.1), (6.0, 3, 0.1), (NAN, 9, None), (None, None, 5.0)]
+    pairs = profiling.correlations(frame("b double, a long, c double", rows))
+    assert rows_of(pairs) == [("a", "b", 3, pytest.approx(1)), ("a", "c", 3, None), ("b", "c", 3, None)]
 
 
 def test_scaling(mixed):
@@ -75,7 +76,7 @@ def test_scaling_extreme_and_empty_columns(frame):
 def test_encoding(mixed):
     encoded = one_hot_encode(mixed, ["m"])
     assert encoded.columns == ["m_GET", "m_POST", "m_nan", "id", "x", "k"]
-    assert rows_of(encoded, "id", "m_GET", "m_POST", "m_nan") == [(1, 0, 1, 0), (2, 0, 1, 0), (3, 1, 0, 0), (4, 0, 0, 1)]
+    assert rows_of(encoded, "id", *encoded.columns[:3]) == [(1, 0, 1, 0), (2, 0, 1, 0), (3, 1, 0, 0), (4, 0, 0, 1)]
 
 
 def test_numbers_are_encoded_in_numeric_order(frame):

@@ -116,7 +116,7 @@ def test_http_call_sends_the_token_and_ignores_the_status():
     assert sent.get_header("Authorization") == "Bearer made-up-token"
 
 
-def test_live_lookup_uses_the_configured_service_and_otherwise_the_recorded_one(spark, configure, monkeypatch, tmp_path):
+def test_live_lookup_calls_a_service_only_if_one_is_configured(spark, configure, monkeypatch, tmp_path):
     tables = {
         "stored_requests": [request(seq, client) for seq, client in enumerate(["a", "a", "b", "cached"])],
         "geo_cache": [("cached", None)],
@@ -133,11 +133,11 @@ def test_live_lookup_uses_the_configured_service_and_otherwise_the_recorded_one(
 
 def test_only_whole_valid_json_objects_have_entries(frame):
     valid = ["{}", ' \n{"a": "\\u00e9\\n", "": null, "A ": "x"}\t', '{"a": "1", "a": "2"}', '{"a": "}, {"}']
-    invalid = [
-        *(None, "", " ", "null", "7", '"text"', "[]", '[{"a": "b"}]', '{"a": "b"', '{"a": "b",}', "{a: 1}", "{'a': 'b'}"),
-        *('{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": {"b": }}', "/* */ {}", "\N{BYTE ORDER MARK}{}"),
-        *("{} x", "{} {}", "{}, {}", "{}]", '{}, {"": null}]', '{"a": "'),
-    ]
+    no_objects = [None, "", " ", "null", "7", '"text"', "[]", '[{"a": "b"}]']
+    cut_or_followed = ['{"a": "', '{"a": "b"', "{} x", "{} {}", "{}, {}", "{}]", '{}, {"": null}]']
+    dialects = ['{"a": "b",}', "{a: 1}", "{'a': 'b'}", '{"a": NaN}', "/* */ {}", "\N{BYTE ORDER MARK}{}"]
+    bad_values = ['{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": {"b": }}']
+    invalid = no_objects + cut_or_followed + dialects + bad_values
     documents = frame("id long, document string", list(enumerate(valid + invalid)))
     found = [entries for _, entries in rows_of(documents, "id", object_entries("document"))]
     pairs = [[(entry["key"], entry["value"]) for entry in entries] for entries in found[: len(valid)]]
@@ -174,11 +174,7 @@ def test_merging_the_same_files_again_changes_no_value(frame, cache):
 def longest_prefix(client: str, networks: list[tuple]) -> tuple:
     """The best network for a client, by trying them all."""
     address = address_or_none(client)
-    matches = [
-        (-bits, network, code)
-        for start, bits, network, code in networks
-        if address and start.version == address.version and (int(start) ^ int(address)) >> (start.max_prefixlen - bits) == 0
-    ]
+    matches = [(-block.prefixlen, network, code) for block, network, code in networks if address and address in block]
     return min(matches)[1:] if matches else (None, "Unknown")
 
 
@@ -195,18 +191,20 @@ def usable(networks: list[tuple]) -> list[tuple]:
         text, _, bits = network.partition("/")
         start = address_or_none(text)
         if start and bits.isascii() and bits.isdigit() and int(bits) <= start.max_prefixlen:
-            found.append((start, int(bits), network, code))
+            found.append((ipaddress.ip_network(network, strict=False), network, code))
     return found
 
 
 def test_longest_prefix_match_on_odd_addresses(frame, no_broadcasts):
     rng = random.Random(3)
-    pieces = ["", "", "0", "1", "db8", "FFFF", "00a", "12345", "g"]
-    clients = {":".join(rng.choices(pieces[rng.choice([0, 2]) : rng.choice([7, 9])], k=rng.randint(2, 10))) for _ in range(1500)}
-    clients |= {".".join(rng.choices(["0", "10", "129", "255", "256", "01"], k=rng.choice([3, 4, 4, 5]))) for _ in range(400)}
+    groups, octets = ["0", "1", "db8", "FFFF", "00a"], ["0", "10", "129", "255", "256", "01"]
+    alphabets = [groups, [*groups, "", ""], [*groups, "", "12345", "g"]]
+    clients = {":".join(rng.choices(rng.choice(alphabets), k=rng.randint(2, 10))) for _ in range(1500)}
+    clients |= {".".join(rng.choices(octets, k=rng.choice([3, 4, 4, 5]))) for _ in range(400)}
     clients |= {"", "::", "1:2:3:4:5:6:7::", "::1.2.3.4", "::1%eth0", " 10.0.0.0", "10.0.0.0\n", "host.example"}
-    networks = {f"{rng.choice(sorted(clients))}/{rng.randint(1, rng.choice([34, 130]))}": rng.choice(["ES", None]) for _ in range(600)}
-    networks |= {"::/0": "V6", "0::/0": "TIE", "10.0.0.0": "X", "10.0.0.0/": "X", "10.0.0.0/8/8": "X", "10.0.0.0/-1": "X"}
+    starts = rng.choices(sorted(clients), k=600)
+    networks = {f"{start}/{rng.randint(1, rng.choice([34, 130]))}": rng.choice(["ES", None]) for start in starts}
+    networks |= {"::/0": "V6", "0::/0": "TIE", **{f"10.0.0.0{length}": "X" for length in ("", "/", "/8/8", "/-1")}}
 
     resolved = NetworkList(frame(NETWORKS, list(networks.items())))(frame("ip string", [(ip,) for ip in clients]))
     listed = usable(list(networks.items()))

@@ -8,7 +8,7 @@ import pytest
 from hitloom.operators.graphs import NO_PARENT, connected_components, page_rank, trace_to_roots
 from hitloom.queries import shared_sql, traffic
 from tests.building import SITE
-from tests.comparing import connect, rows_of
+from tests.comparing import connect, rows_of, sql_rows
 
 on_each_site = pytest.mark.parametrize("site_name", ["small_site", "awkward_site", "empty_site"])
 
@@ -49,7 +49,7 @@ def test_components_of_long_chains_and_hubs_in_tiny_chunks(frame, configure, no_
 @on_each_site
 def test_visitor_groups(spark, request, site_name):
     site = request.getfixturevalue(site_name)
-    uses = connect(site).sql("SELECT DISTINCT client, userid FROM stored_requests").fetchall()
+    uses = sql_rows(site, "SELECT DISTINCT client, userid FROM stored_requests")
     expected = []
     for group in components([(client, client if userid == "-" else (userid,)) for client, userid in uses]):
         clients = [member for member in group if isinstance(member, str)]
@@ -66,7 +66,7 @@ def test_page_rank_with_dead_ends_loops_and_unlinked_sources(frame):
 @on_each_site
 def test_path_rank(spark, request, site_name):
     site = request.getfixturevalue(site_name)
-    links = connect(site).sql(f"SELECT from_path, to_path, probability FROM ({traffic.PATH_TRANSITIONS_SQL})").fetchall()
+    links = sql_rows(site, f"SELECT from_path, to_path, probability FROM ({traffic.PATH_TRANSITIONS_SQL})")
     assert dict(rows_of(traffic.path_rank(spark, site))) == pytest.approx(ranks(links, 20), rel=1e-10)
 
 

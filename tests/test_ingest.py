@@ -98,7 +98,8 @@ def test_a_second_recovery_inserts_nothing(spark, frame, paths):
     store = request_store(spark, paths[0])
     store.append(frame(REQUESTS, [request(1)]))
     spaced = [request(seq, request="/two words") for seq in (1, 2)]
-    rejects = frame(PAST_REJECTS, [(row[0], line(row)[2], "no_match") for row in spaced * 2] + [(3, "junk", "no_match")] * 2)
+    texts = {1: line(spaced[0])[2], 2: line(spaced[1])[2], 3: "junk"}
+    rejects = frame(PAST_REJECTS, [(seq, text, "no_match") for seq, text in texts.items()] * 2)
 
     assert rows_of(recover_rejects(rejects, store, paths[1])) == [spaced[1]]
     assert recover_rejects(rejects, store, paths[1]).isEmpty()

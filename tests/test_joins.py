@@ -22,10 +22,11 @@ def test_size_is_measured(frame, configure):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salting_changes_no_row(skewed, lookup, no_broadcasts, how):
-    assert rows_of(lookup_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how), "seq", "key", "value")
+    expected = rows_of(skewed.join(lookup, "key", how), "seq", "key", "value")
+    assert rows_of(lookup_join(skewed, lookup, ["key"], how)) == expected
 
 
 def test_a_hot_key_is_spread_over_tasks(skewed, lookup, no_broadcasts, configure):
     configure("spark.sql.adaptive.enabled", False)
-    tasks = lookup_join(skewed, lookup, ["key"]).selectExpr("value", "spark_partition_id() AS task").groupBy("task").count()
+    tasks = lookup_join(skewed, lookup, ["key"]).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(size for _, size in tasks.collect()) < 30_000 / 5

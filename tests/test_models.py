@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from hitloom.models.classifier import Classifier, Examples, Features, train_and_test
 from hitloom.queries import models, streams
 from hitloom.queries import shared_sql as sql
-from tests.comparing import connect, rows_of
+from tests.comparing import connect, rows_of, sql_rows
 
 SHAPES = Features(numeric={"size": "size"}, categorical={"colour": "colour"})
 SCHEMA = "id long, size double, colour string, kind string"
 VERDICTS = """(
     SELECT client, arg_max(label, label_id) AS label, max(label_id) AS label_id
     FROM client_labels WHERE label IS NOT NULL GROUP BY client)"""
+EXAMPLES = f"stored_requests JOIN {VERDICTS} USING (client)"
 
 
 @pytest.fixture
@@ -76,8 +77,8 @@ def test_scoring_works_in_a_session_that_has_observed_metrics(shapes):
 
 def test_request_classifier(spark, medium_site):
     matrix = rows_of(models.model_train(spark, medium_site))
-    totals = f"SELECT label, count(*) FILTER (label_id % 5 = 0) FROM stored_requests JOIN {VERDICTS} USING (client) GROUP BY 1"
-    for label, total in connect(medium_site).sql(totals).fetchall():
+    totals = f"SELECT label, count(*) FILTER (label_id % 5 = 0) FROM {EXAMPLES} GROUP BY label"
+    for label, total in sql_rows(medium_site, totals):
         own = [cell for cell in matrix if cell[0] == label]
         assert len(own) == 3 and {cell[3] for cell in own} == {total} == {sum(cell[2] for cell in own)}
     assert np.mean([n / total for label, prediction, n, total in matrix if label == prediction]) >= 0.6
@@ -86,7 +87,7 @@ def test_request_classifier(spark, medium_site):
 def test_every_line_of_a_new_log_is_classified(spark, medium_site):
     scored = rows_of(models.model_save_load_predict(spark, medium_site))
     lines = f"SELECT seq, client, label FROM {sql.ACCEPTED} LEFT JOIN {VERDICTS} USING (client) ORDER BY seq"
-    assert [row[:3] for row in scored] == connect(medium_site).sql(lines).fetchall()
+    assert [row[:3] for row in scored] == sql_rows(medium_site, lines)
     assert all(0 <= row[4] <= 1 for row in scored)
     assert mean_recall([row[2:4] for row in scored]) >= 0.6
 
@@ -106,9 +107,8 @@ def test_stream_judgements_are_the_majority_of_batch_predictions(spark, medium_s
 
 def test_tuning(spark, medium_site):
     report = models.model_tuning(spark, medium_site).collect()
-    examples = connect(medium_site).sql(f"SELECT label_id % 3, label FROM stored_requests JOIN {VERDICTS} USING (client)")
-    folds, labels = map(Counter, zip(*examples.fetchall()))
-    sizes = [(setting, fold, folds.total() - folds[fold], folds[fold]) for setting in (1, 2, 3, 4) for fold in (0, 1, 2)]
+    folds, labels = map(Counter, zip(*sql_rows(medium_site, f"SELECT label_id % 3, label FROM {EXAMPLES}")))
+    sizes = [(number, fold, folds.total() - folds[fold], folds[fold]) for number in range(1, 5) for fold in range(3)]
     assert sorted((row.setting_no, row.fold, row.train_rows, row.test_rows) for row in report) == sizes
     assert len({row.params for row in report}) == 4
 
@@ -120,7 +120,7 @@ def test_tuning(spark, medium_site):
 def test_failed_request_classifier(spark, medium_site):
     scored = rows_of(models.failed_request_classifier(spark, medium_site))
     held_out = "SELECT seq, status[1] IN ('4', '5') FROM stored_requests WHERE seq % 5 = 0 ORDER BY seq"
-    assert [row[:2] for row in scored] == connect(medium_site).sql(held_out).fetchall()
+    assert [row[:2] for row in scored] == sql_rows(medium_site, held_out)
     assert all(prediction == (chance > 0.5) for _, _, chance, prediction in scored)
     assert share_ranked_above(*([row[2] for row in scored if row[1] == failed] for failed in (True, False))) >= 0.7
 

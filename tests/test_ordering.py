@@ -16,7 +16,8 @@ def rows() -> list[tuple]:
     rng = random.Random(1)
     groups = ["hot"] * 4 + [None, "", "a", "Z", "😀", "￮", "it's", "${x}"]
     times = [None, *(START + timedelta(microseconds=step) for step in range(5))]
-    return [(2**62 + seq, rng.choice(groups), rng.choice(times), rng.choice([None, *range(-5, 9)])) for seq in range(300)]
+    values = [None, *range(-5, 9)]
+    return [(2**62 + seq, rng.choice(groups), rng.choice(times), rng.choice(values)) for seq in range(300)]
 
 
 @pytest.mark.parametrize("ranges", [1, 2, 7, 64, 5000])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from hitloom.operators.ordering import RANGES_SETTING
 from hitloom.queries import feature_tables, features, geo, ingest, sessions, streams, traffic
 from tests.comparing import assert_matches_sql
 
@@ -86,7 +87,8 @@ def test_on_ordinary_traffic(spark, small_site, query, sql):
 
 
 @every_query
-def test_on_awkward_traffic_without_broadcasts(spark, awkward_site, no_broadcasts, query, sql):
+def test_on_awkward_traffic_without_broadcasts(spark, awkward_site, no_broadcasts, configure, query, sql):
+    configure(RANGES_SETTING, 40)
     assert_matches_sql(query(spark, awkward_site), sql, awkward_site)
 
 

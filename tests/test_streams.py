@@ -78,9 +78,10 @@ def test_an_alert_is_raised_once_and_its_counts_stay_current(spark, frame, tmp_p
 def test_gaps_reach_across_a_batch_of_rejects_in_a_running_stream(spark, frame, tmp_path):
     job, inbox = GapStream(spark, str(tmp_path)), str(tmp_path / "inbox")
     Path(inbox).mkdir()
+    arrivals = [line(request(1, "a", 10)), line(request(2, "b", 15)), (3, "a.log", None), line(request(4, "a", 12))]
     query = job.start(arriving_lines(spark, inbox))
     try:
-        for row in (line(request(1, "a", 10)), line(request(2, "b", 15)), (3, "a.log", None), line(request(4, "a", 12))):
+        for row in arrivals:
             frame(LINES, [row]).coalesce(1).write.mode("append").parquet(inbox)
             query.processAllAvailable()
     finally:
