@@ -26,7 +26,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("hitloom").setLevel(logging.INFO)
-    arguments.run(arguments)
+    try:
+        arguments.run(arguments)
+    except (FileExistsError, FileNotFoundError) as problem:
+        raise SystemExit(str(problem)) from problem
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
@@ -77,7 +80,9 @@ def _summarize(table: DataFrame) -> None:
 
 
 def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    if SparkSession.getActiveSession() is None:
+        build_session().sparkContext.setLogLevel("ERROR")
+    return SparkSession.active()
 
 
 def _settings(arguments: argparse.Namespace) -> feature_table.Settings:

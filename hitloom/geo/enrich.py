@@ -62,6 +62,7 @@ def lookups_per_file(requests: DataFrame, countries: DataFrame) -> DataFrame:
         .groupBy("log_file")
         .agg(*named(num_requests="sum(requests)", addresses="sum(addresses)", lookups="sum(lookups)"))
     )
+    # The window sees one row per file, however large the files are.
     return per_file.selectExpr(
         "*",
         "(num_requests - lookups) / num_requests AS hit_rate",

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hitloom.functions.folds import Fold, total
 from hitloom.functions.http import BYTES
@@ -14,7 +15,6 @@ from hitloom.plans.ingest import not_yet_in
 from hitloom.sources.schemas import LONG, TEXT, TIME, columns
 from hitloom.sources.tables import COMPACT_AFTER, NARROW_ROWS_PER_FILE, REMOVED, Commit, Table
 
-SESSION_KEY = ("client", "session_start")
 COUNTED = columns(seq=LONG, client=TEXT, datetime=TIME, size_in_bytes=LONG)
 SESSIONS = columns(
     client=TEXT,
@@ -27,6 +27,12 @@ SESSIONS = columns(
 )
 
 
+def session_store(spark: SparkSession, path: str, schema: StructType) -> Table:
+    """A table of sessions, laid out so that an update reads only the files with recent ones."""
+    key, layout = ["client", "session_start"], ["session_end", "client"]
+    return Table(spark, path, schema, key, NARROW_ROWS_PER_FILE, COMPACT_AFTER, cluster_by=layout)
+
+
 def session_changes(
     stored: DataFrame, requests: DataFrame, idle_minutes: float, measures: Mapping[str, Fold]
 ) -> DataFrame:
@@ -65,7 +71,7 @@ class SessionTable:
     _AS_OLD = ("* EXCEPT (new_requests, old_sessions)", "0L AS new_requests", "1L AS old_sessions")
 
     def __init__(self, spark: SparkSession, folder: str, idle_minutes: float = SESSION_MINUTES):
-        self.sessions = Table(spark, f"{folder}/sessions", SESSIONS, SESSION_KEY, NARROW_ROWS_PER_FILE, COMPACT_AFTER)
+        self.sessions = session_store(spark, f"{folder}/sessions", SESSIONS)
         self.ledger = Table(spark, f"{folder}/counted", COUNTED, ["seq"], NARROW_ROWS_PER_FILE)
         self.idle_minutes = idle_minutes
 

@@ -47,6 +47,7 @@ class Table:
         schema: The columns. Without it they are read from the files, and there can be no upserts.
         key: The columns that identify a row, never null. Needed for upserts.
         compact_after: If set, how many commits may pile up before they are folded into a full copy.
+        cluster_by: Columns to sort that copy by, so that filters on them skip most of its files.
         skip_damaged: Read past damaged files; only for data that can be rebuilt, such as a cache.
     """
 
@@ -56,6 +57,7 @@ class Table:
     key: Sequence[str] = ()
     rows_per_file: int = ROWS_PER_FILE
     compact_after: int | None = None
+    cluster_by: Sequence[str] = ()
     skip_damaged: bool = False
 
     def latest(self) -> Commit | None:
@@ -118,8 +120,10 @@ class Table:
 
     def compact(self) -> Commit:
         """Rewrite the table as one commit, so that reads have fewer files and nothing to merge."""
-        latest = self.latest()
-        return self._write(self.read(), _REPLACE, latest.label if latest else "")
+        rows, latest = self.read(), self.latest()
+        if self.cluster_by:
+            rows = rows.orderBy(*map(quoted, self.cluster_by))
+        return self._write(rows, _REPLACE, latest.label if latest else "")
 
     def _newest_first(self) -> Iterator[Commit]:
         root = escape_glob(self.path)

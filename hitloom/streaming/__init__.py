@@ -1,5 +1,5 @@
 """Structured Streaming jobs over arriving log lines.
 
-No job sets a watermark: a late line counts however late it is, and results equal those of the batch
-jobs whatever the batch sizes and restarts.
+By default no job sets a watermark: a late line counts however late it is, and results equal those of
+the batch jobs whatever the batch sizes and restarts.
 """

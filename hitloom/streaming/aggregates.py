@@ -27,7 +27,11 @@ JUDGEMENTS = columns(client=TEXT, num_requests=LONG, prediction=TEXT, votes=LONG
 
 
 class TrafficWindowStream(StreamJob):
-    """Requests, bytes and server errors per country, in sliding windows of the requests' own times."""
+    """Requests, bytes and server errors per country, in sliding windows of the requests' own times.
+
+    Every window stays open unless `give_up_after` is set, for instance to "3 days". Spark then
+    forgets older windows and ignores lines for them.
+    """
 
     output_mode = "update"
 
@@ -38,16 +42,21 @@ class TrafficWindowStream(StreamJob):
         countries: DataFrame,
         length: str = "10 minutes",
         step: str = "5 minutes",
+        give_up_after: str | None = None,
     ):
         super().__init__(spark, folder)
         self.windows = self.table("windows", WINDOWS, key=["window_start", "country_code"])
         self.countries = countries
         self.window = F.window("datetime", length, step)
+        self.give_up_after = give_up_after
 
     def transform(self, lines: DataFrame) -> DataFrame:
+        requests = timed(parse_lines(lines))
+        if self.give_up_after:
+            requests = requests.withWatermark("datetime", self.give_up_after)
         counts = named(num_requests="count(*)", total_bytes=f"sum({BYTES})", server_errors=f"count_if({SERVER_ERROR})")
         return (
-            add_cached_country(timed(parse_lines(lines)), self.countries)
+            add_cached_country(requests, self.countries)
             .groupBy(self.window, "country_code")
             .agg(*counts)
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")

@@ -28,7 +28,7 @@ class FloodAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: int = FLOOD_REQUESTS):
         super().__init__(spark, folder)
         self.raised = self.table("raised", RAISED)
-        self.minutes = self.table("minutes", MINUTES, key=_KEY)
+        self.minutes = self.table("minutes", MINUTES, key=_KEY, cluster_by=["minute_start", "client"])
         self.threshold = threshold
 
     def transform(self, lines: DataFrame) -> DataFrame:

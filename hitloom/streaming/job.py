@@ -57,10 +57,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the tables say now."""
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, schema: StructType, key: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Table:
         """One of the job's tables. One with a `key` takes upserts and is compacted now and then."""
         compact_after = COMPACT_AFTER if key else None
-        return Table(self.spark, f"{self.folder}/{name}", schema, key, NARROW_ROWS_PER_FILE, compact_after)
+        return Table(self.spark, f"{self.folder}/{name}", schema, key, NARROW_ROWS_PER_FILE, compact_after, cluster_by)
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

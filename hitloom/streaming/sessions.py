@@ -11,7 +11,7 @@ from hitloom.functions.http import BYTES
 from hitloom.operators.ordering import first_rows
 from hitloom.operators.parsing import parse_lines, timed
 from hitloom.operators.sessions import SESSION_MINUTES
-from hitloom.plans.session_table import SESSION_KEY, session_changes
+from hitloom.plans.session_table import session_changes, session_store
 from hitloom.reports.sessions import BUSIEST_FIRST, TOP_SESSIONS
 from hitloom.sources.schemas import INT, LONG, TEXT, TIME, columns
 from hitloom.streaming.job import StreamJob
@@ -34,7 +34,7 @@ class SessionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, idle_minutes: float = SESSION_MINUTES):
         super().__init__(spark, folder)
-        self.sessions = self.table("sessions", SESSIONS, SESSION_KEY)
+        self.sessions = session_store(spark, f"{folder}/sessions", SESSIONS)
         self.idle_minutes = idle_minutes
 
     def transform(self, lines: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hitloom.queries import inputs, streams
-from hitloom.sources.schemas import LINES
+from hitloom.sources.schemas import COUNTRIES, LINES
 from hitloom.streaming.aggregates import ProfileStream, TrafficWindowStream
 from hitloom.streaming.alerts import FloodAlertStream
 from hitloom.streaming.job import StreamJob, arriving_lines
+from hitloom.streaming.replay import replay
 from hitloom.streaming.requests import CountryStream, GapStream, IngestStream
 from hitloom.streaming.sessions import SessionStream, TopSessionStream
 from tests.building import line, request
@@ -88,3 +89,24 @@ def test_gaps_reach_across_a_batch_of_rejects_in_a_running_stream(spark, frame,
         query.stop()
     gaps = rows_of(job.result(), "seq", "datetime_delta_ms", "client_delta_ms")
     assert gaps == [(1, None, None), (2, 5000, None), (4, -3000, 2000)]
+
+
+@pytest.mark.parametrize(("give_up_after", "counted"), [(None, 3), ("1 hour", 2)])
+def test_very_late_lines_count_unless_a_limit_is_set(spark, frame, tmp_path, give_up_after, counted):
+    job = TrafficWindowStream(spark, str(tmp_path), frame(COUNTRIES, []), give_up_after=give_up_after)
+    for seq, second in enumerate([90_000, 90_001, 0]):
+        run(job, frame(LINES, [line(request(seq, at=second))]))
+    assert rows_of(job.result(), "sum(num_requests) / 2") == [(counted,)]
+
+
+@pytest.mark.parametrize(
+    ("job_class", "sql"),
+    [(SessionStream, streams.LOG_SESSIONS_SQL), (FloodAlertStream, streams.FLOOD_ALERTS_SQL)],
+    ids=["sessions", "alerts"],
+)
+def test_many_small_batches_with_compaction(spark, awkward_site, tmp_path, monkeypatch, job_class, sql):
+    monkeypatch.setattr("hitloom.streaming.job.COMPACT_AFTER", 2)
+    monkeypatch.setattr("hitloom.plans.session_table.COMPACT_AFTER", 2)
+    result = replay(inputs.log_lines(spark, awkward_site), job_class(spark, str(tmp_path)), batches=8)
+    assert_matches_sql(result, sql, awkward_site)
+    assert any(tmp_path.glob("*/commit=*.replace.*"))

@@ -18,7 +18,8 @@ PAIRS = columns(key=LONG, value=TEXT)
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "odd [name] {x}"), PAIRS, key=["key"], rows_per_file=2, compact_after=3)
+    path = str(tmp_path / "odd [name] {x}")
+    return Table(spark, path, PAIRS, key=["key"], rows_per_file=2, compact_after=3, cluster_by=["value"])
 
 
 def test_an_absent_table_is_empty(table):
