@@ -46,6 +46,12 @@ def add_cached_country(
     return _join_countries(df, countries, ip, name, f"IF({known}, _country, '{UNKNOWN}')")
 
 
+def locate_summaries(summaries: DataFrame, countries: DataFrame) -> DataFrame:
+    """Like `add_cached_country`, for aggregates such as sessions, of which even a busy `client` has few."""
+    located = summaries.join(countries.selectExpr("ip AS client", "country_code"), "client", "left")
+    return located.selectExpr(*summaries.columns, f"coalesce(country_code, '{UNKNOWN}') AS country_code")
+
+
 def resolve_misses(requests: DataFrame, countries: DataFrame, resolver: Resolver) -> DataFrame:
     """Look up, now and once, each client that `countries` lacks: `ip`, `num_requests` and the answer."""
     addresses = requests.groupBy(*named(ip="client")).agg(*named(num_requests="count(*)"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hitloom.functions.json_objects import object_entries
-from hitloom.operators.ordering import first_rows_per_group
+from hitloom.operators.ranking import first_rows_per_group
 
 UNKNOWN = "Unknown"
 ERROR = "Error"

@@ -62,10 +62,22 @@ class Examples:
     features: Features
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str, features: Features, part: str = "0") -> Examples:
-        """Take the rows whose `label` expression is not null. `part` says how they will be split."""
-        keys = named(label=f"CAST({label} AS STRING)", part=part, **features.expressions())
-        counts = rows.where(f"({label}) IS NOT NULL").groupBy(*keys).agg(*named(copies="count(*)"))
+    def of(
+        cls, rows: DataFrame, label: str, features: Features, part: str = "0", labelled_by: DataFrame | None = None
+    ) -> Examples:
+        """Take the rows whose `label` expression is not null. The `part` expression says how they will be split.
+
+        With `labelled_by`, both are over that table instead, which is matched on the columns it shares
+        with `rows`. Rows are counted before that join, so their texts are never shuffled.
+        """
+        if labelled_by is None:
+            counted = rows.selectExpr("*", *aliased(**features.expressions(), _copies="1"))
+        else:
+            keys = [name for name in labelled_by.columns if name in rows.columns]
+            alike = rows.groupBy(*keys, *named(**features.expressions())).agg(*named(_copies="count(*)"))
+            counted = alike.join(labelled_by, keys)
+        groups = [*named(label=f"CAST({label} AS STRING)", part=part), *features.expressions()]
+        counts = counted.where(f"({label}) IS NOT NULL").groupBy(*groups).agg(*named(copies="sum(_copies)"))
         return cls(checkpoint(counts), features)
 
     def where(self, condition: str) -> Examples:
@@ -155,15 +167,9 @@ class Classifier:
 
 
 def train_and_test(
-    rows: DataFrame,
-    label: str,
-    features: Features,
-    held_out: str,
-    estimator: Estimator | None = None,
-    balance: bool = True,
+    examples: Examples, estimator: Estimator | None = None, balance: bool = True
 ) -> tuple[Classifier, DataFrame]:
-    """Train on the rows that do not meet `held_out`; return the model and the others' confusion matrix."""
-    examples = Examples.of(rows, label, features, part=held_out)
+    """Hold out the examples whose `part` is true, train on the rest, and return model and confusion matrix."""
     classifier = Classifier.train(examples.where("NOT part"), estimator, balance)
     return classifier, confusion_matrix(classifier.test(examples.where("part")), list(examples.label_sizes()))
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from hitloom.functions.http import FAILED, NO_REFERER, PATH, is_page
 from hitloom.functions.sql import named
 from hitloom.models.classifier import Features
-from hitloom.operators.joins import lookup_join
 from hitloom.operators.sessions import SESSION_MINUTES
 from hitloom.reports.sessions import session_shares
 
@@ -71,11 +70,7 @@ def session_behaviour(requests: DataFrame, idle_minutes: float = SESSION_MINUTES
     return session_shares(requests.selectExpr("*", f"{_AGENT_KIND} AS agent_kind"), _SESSION_SHARES, idle_minutes)
 
 
-def add_verdicts(rows: DataFrame, client_labels: DataFrame, spread_by: str = "seq") -> DataFrame:
-    """Add the `label` and `label_id` of each client's latest decided verdict; null if it has none."""
-    verdicts = (
-        client_labels.where("label IS NOT NULL")
-        .groupBy("client")
-        .agg(*named(label="max_by(label, label_id)", label_id="max(label_id)"))
-    )
-    return lookup_join(rows, verdicts, ["client"], spread_by=spread_by)
+def latest_verdicts(client_labels: DataFrame) -> DataFrame:
+    """Each `client` with the `label` and `label_id` of its latest decided verdict."""
+    decided = client_labels.where("label IS NOT NULL")
+    return decided.groupBy("client").agg(*named(label="max_by(label, label_id)", label_id="max(label_id)"))

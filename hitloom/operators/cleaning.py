@@ -1,13 +1,11 @@
 """Removing incomplete rows and unwanted columns from any table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from hitloom.functions.folds import rows_where
 from hitloom.functions.missing import is_floating, value_or_null
 from hitloom.functions.sql import quoted
-from hitloom.operators.ordering import Ordered
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
@@ -22,21 +20,14 @@ def drop_columns(df: DataFrame, *columns: str) -> DataFrame:
     return df.drop(*columns)
 
 
-def drop_incomplete_rows(df: DataFrame, number_by: Sequence[str] = (), finite: bool = False) -> DataFrame:
-    """Remove the rows that have a null or NaN in any column.
+def drop_incomplete_rows(df: DataFrame, finite: bool = False) -> DataFrame:
+    """Remove the rows that have a null or NaN in any column; with `finite`, an infinite value too.
 
-    Args:
-        number_by: If given, add `row_index`, which numbers the survivors from 0 in this order.
-        finite: Also remove rows with an infinite value, which would spoil scaling.
+    Use `ordering.number_rows` to number the survivors.
     """
     if not isinstance(df, DataFrame):
         raise TypeError(f"expected a Spark DataFrame, got {type(df).__name__}")
     checks = [f"{value_or_null(field)} IS NOT NULL" for field in df.schema]
     if finite:
         checks += [f"abs({quoted(field.name)}) < double('inf')" for field in df.schema if is_floating(field)]
-    complete = " AND ".join(checks)
-    if not number_by:
-        return df.where(complete)
-    # Filtering last keeps the checks out of the passes that count and sample the table.
-    counted = Ordered.of(df, number_by).running({"_survivors": rows_where(complete)})
-    return counted.derive(row_index="_survivors - 1").rows().where(complete).drop("_survivors")
+    return df.where(" AND ".join(checks))

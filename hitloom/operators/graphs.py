@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from hitloom.functions.sql import aliased, named, number
 from hitloom.operators.joins import lookup_join, salted_lookup, salted_rows, salts_per_key
 from hitloom.scratch import cached, checkpoint, materialize
+from hitloom.session import shuffle_partitions
 
 NO_PARENT = -1
 
@@ -100,7 +101,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def _iterate(weights: DataFrame, share: str, iterations: int) -> DataFrame:
     """Multiply by the weights repeatedly. They are shuffled once, a busy node's over many tasks."""
     spark, salts = weights.sparkSession, salts_per_key(weights, ["node"])
-    tasks = min(1 + weights.count() // _LINKS_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(1 + weights.count() // _LINKS_PER_TASK, shuffle_partitions(spark))
     placed = salted_rows(weights, salts, "target").repartition(tasks, "node", "_salt")
     flows = spark.sql(f"SELECT {_BASE} AS node, {share} AS flow")
     with cached(placed.sortWithinPartitions("node", "_salt")) as placed:

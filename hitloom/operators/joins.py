@@ -1,44 +1,52 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions.sql import quoted
+from hitloom.session import shuffle_partitions
 
-BROADCAST_SETTING = "spark.hitloom.broadcastBytes"
-BROADCAST_BYTES = 32 * 1024 * 1024
-
+# A key is hot if it is among the commonest in a sample and stands for this many rows or more.
+_HOT_ROWS = 2_000
+_MAX_HOT_KEYS = 256
 _SAMPLED_SHARE = 0.01
-_HOT_KEYS = 256
-_MAX_SALTS = 4096
+_MAX_SALTS = 4_096
 _STREAM_SALTS = 16
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table of flat columns and say whether it is small enough to broadcast."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
+    """Measure a table of flat columns against `max_bytes`, by default `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark's own check goes by an estimate, which is far off for aggregated or filtered tables.
+    """
+    limit = max_bytes or _broadcast_limit(df.sparkSession)
     widths = [
         f"16 + coalesce(octet_length({quoted(name)}), 0)" if data_type in ("string", "binary") else "8"
         for name, data_type in df.dtypes
     ]
-    [[size]] = df.selectExpr(f"coalesce(sum(8L + {' + '.join(widths)}), 0)").collect()
-    return size <= limit
+    return limit > 0 and df.selectExpr(f"coalesce(sum(8L + {' + '.join(widths)}), 0)").collect()[0][0] <= limit
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", spread_by: str = "seq"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    spread_by: str = "seq",
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a table with at most one row per key; `how` is `left` or `inner`.
 
-    A lookup table that measures small is broadcast. Otherwise the rows of each frequent key are
-    spread over many tasks by the SQL expression `spread_by`, and that key's lookup row is copied
-    to each of them. The lookup table is read twice, so it should be stored or cheap.
+    A lookup table that measures small is broadcast. Otherwise the rows of each hot key are spread
+    over many tasks by the SQL expression `spread_by`, and that key's lookup row is copied to each
+    of them. Either side may be read twice, so both should be stored or cheap.
     """
     keys = list(on)
     columns = [*rows.columns, *(name for name in lookup.columns if name not in keys)]
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, max_bytes):
         joined = rows.join(F.broadcast(lookup), keys, how)
     else:
         salts = salts_per_key(rows, keys)
@@ -47,15 +55,16 @@ def lookup_join(
 
 
 def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str:
-    """An expression for the number of tasks that share a key's rows: many for the commonest keys, else 1."""
+    """An expression for the number of tasks that share a key's rows: many for a hot key, else 1."""
     if rows.isStreaming:
-        # Nobody knows which keys of a stream will turn out frequent.
+        # Nobody knows which keys of a stream will turn out hot.
         return str(_STREAM_SALTS)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(F.expr(key_hash)).count().where("count > 1")
-    commonest = [str(found) for found, _ in counts.orderBy(F.desc("count")).limit(_HOT_KEYS).collect()]
-    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    return f"IF({key_hash} IN ({', '.join(commonest)}), {salts}, 1)" if commonest else "1"
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(F.expr(key_hash)).count()
+    commonest = counts.where(f"count >= {_HOT_ROWS * _SAMPLED_SHARE}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    hot = ", ".join(str(found) for found, _ in commonest.collect())
+    salts = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    return f"IF({key_hash} IN ({hot}), {salts}, 1)" if hot else "1"
 
 
 def salted_rows(rows: DataFrame, salts: str, spread_by: str) -> DataFrame:
@@ -66,3 +75,9 @@ def salted_rows(rows: DataFrame, salts: str, spread_by: str) -> DataFrame:
 def salted_lookup(lookup: DataFrame, salts: str) -> DataFrame:
     """Repeat each row once for each of its key's salts."""
     return lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

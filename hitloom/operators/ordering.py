@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions.folds import Fold, total
 from hitloom.functions.sql import aliased, named, quoted, text
+from hitloom.session import shuffle_partitions
 
 RANGES_SETTING = "spark.hitloom.orderRanges"
 MAX_RANGES = 32_768
@@ -63,19 +64,13 @@ class Ordered:
     ) -> Ordered:
         """Add aggregates up to and including each row, from the start of the table or of its group."""
         overall, per_group = overall or {}, per_group or {}
-        so_far = "ROWS UNBOUNDED PRECEDING"
-        within_range = {
-            **{name: f"{fold.of_rows()} OVER ({self._window()} {so_far})" for name, fold in overall.items()},
-            **{name: f"{fold.of_rows()} OVER ({self._window(True)} {so_far})" for name, fold in per_group.items()},
-        }
         continues_group = self._in_group_of_cut(f"{_RANGE} - 1")
-        combined = {
-            **{name: fold.of_pair(name, f"_before{name}") for name, fold in overall.items()},
-            **{
-                name: fold.of_pair(name, f"IF({continues_group}, _before{name}, NULL)")
-                for name, fold in per_group.items()
-            },
-        }
+        within_range, combined = {}, {}
+        for name, fold in {**overall, **per_group}.items():
+            grouped = name in per_group
+            before_range = f"IF({continues_group}, _before{name}, NULL)" if grouped else f"_before{name}"
+            within_range[name] = f"{fold.of_rows()} OVER ({self._window(grouped)} ROWS UNBOUNDED PRECEDING)"
+            combined[name] = fold.of_pair(name, before_range)
         frame = (
             self.frame.selectExpr("*", *aliased(**within_range))
             .join(F.broadcast(self._before_each_range(overall, per_group)), _RANGE, "left")
@@ -144,7 +139,7 @@ class _Cuts:
         cuts = cls(parts)
 
         row_count = columns.count()
-        ranges = _range_count(df, row_count)
+        ranges = _range_count(df.sparkSession, row_count)
         sample_size = ranges * _SAMPLES_PER_RANGE
         sample = (
             columns.sample(min(1.0, sample_size / max(row_count, 1)), seed=0)
@@ -158,7 +153,10 @@ class _Cuts:
         return replace(cuts, keys=list(dict.fromkeys(evenly_spaced)))
 
     def assign_ranges(self, df: DataFrame) -> DataFrame:
-        """Add each row's range number by a binary search, unrolled into one expression per level."""
+        """Add each row's range number by a binary search, unrolled into one expression per level.
+
+        Do not filter on that number: Catalyst would inline the levels, doubling the expression with each.
+        """
         steps = {"_key": f"CAST({self._key()} AS {self._key_type()})"}
         node = "0"
         for level in reversed(range(len(self.keys).bit_length())):
@@ -185,42 +183,14 @@ class _Cuts:
         return f"CAST({parsed} AS array<{self._key_type()}>)"
 
 
-def _range_count(df: DataFrame, row_count: int) -> int:
+def _range_count(spark: SparkSession, row_count: int) -> int:
     """Ranges reach tasks by hashing, so each task needs several for its load to even out."""
-    settings = df.sparkSession.conf
-    for_balance = _RANGES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+    for_balance = _RANGES_PER_TASK * shuffle_partitions(spark)
     wanted = min(max(for_balance, row_count // _LARGE_RANGE), 2 + row_count // _SMALL_RANGE)
-    return min(int(settings.get(RANGES_SETTING, str(wanted))), MAX_RANGES)
+    return min(int(spark.conf.get(RANGES_SETTING, str(wanted))), MAX_RANGES)
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "row_index") -> DataFrame:
     """Add each row's place in the whole table, from 0 and without holes."""
     counted = Ordered.of(df, order_by).running({"_count": total("1")})
     return counted.derive(**{name: "_count - 1"}).rows().drop("_count")
-
-
-def first_rows(df: DataFrame, order_by: Sequence[str], count: int, name: str = "place", start: int = 1) -> DataFrame:
-    """The first `count` rows, numbered from `start`. A leading `-` sorts a column descending."""
-    order = [
-        F.desc_nulls_last(quoted(column[1:])) if column.startswith("-") else F.asc_nulls_last(quoted(column))
-        for column in order_by
-    ]
-    place = f"row_number() OVER (ORDER BY {_sort_order(order_by)}) + {start - 1}"
-    return df.orderBy(*order).limit(count).selectExpr(f"{place} AS {quoted(name)}", "*")
-
-
-def first_rows_per_group(df: DataFrame, group: str, order_by: Sequence[str], count: int) -> DataFrame:
-    """The first `count` rows of each group, with their `place` from 1.
-
-    Spark applies a limit of up to `spark.sql.optimizer.windowGroupLimitThreshold` rows before the
-    shuffle, so no task gets a large group whole.
-    """
-    place = f"row_number() OVER (PARTITION BY {quoted(group)} ORDER BY {_sort_order(order_by)})"
-    return df.selectExpr("*", f"{place} AS place").where(f"place <= {count:d}")
-
-
-def _sort_order(order_by: Sequence[str]) -> str:
-    return ", ".join(
-        f"{quoted(column.removeprefix('-'))} {'DESC' if column.startswith('-') else 'ASC'} NULLS LAST"
-        for column in order_by
-    )

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from hitloom.functions.folds import total
 from hitloom.functions.missing import value_or_null
-from hitloom.functions.sql import aliased, named, number, text, text_array
+from hitloom.functions.sql import aliased, named, number, quoted, text, text_array
 from hitloom.operators.ordering import Ordered
 from hitloom.scratch import checkpoint
 
@@ -131,23 +131,19 @@ def profile(df: DataFrame) -> DataFrame:
     return info.join(F.broadcast(describe(df).drop("n")), "column_name", "left")
 
 
-def category_drift(stored: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Compare how often each value of `columns` occurs in two tables.
+def category_drift(stored: DataFrame, new: DataFrame, columns: Sequence[str], copies: str = "1") -> DataFrame:
+    """Compare how often each value of `columns` occurs in two tables, each row counting `copies` times.
 
     `distance` is a column's total variation distance: 0 for equal shares, 1 for no common value.
     Shares and distance are null if a side has no rows.
     """
-    cells = ", ".join(f"{text(name)}, CAST(c{place} AS STRING)" for place, name in enumerate(columns))
-    stored_cells, new_cells = (
-        _by_position(side.select(*columns)).selectExpr(
-            f"stack({len(columns)}, {cells}) AS (column_name, category)", f"{is_new} AS is_new"
-        )
-        for side, is_new in ((stored, False), (new, True))
-    )
+    cells = ", ".join(f"{text(name)}, CAST({quoted(name)} AS STRING)" for name in columns)
+    unpivoted = f"stack({len(columns)}, {cells}) AS (column_name, category)"
     counts = checkpoint(
-        stored_cells.union(new_cells)
+        stored.selectExpr(unpivoted, f"{copies} AS stored_count", "0 AS new_count")
+        .union(new.selectExpr(unpivoted, "0", copies))
         .groupBy("column_name", "category")
-        .agg(*named(stored_count="count_if(NOT is_new)", new_count="count_if(is_new)"))
+        .agg(*named(stored_count="sum(stored_count)", new_count="sum(new_count)"))
     )
     sizes = counts.groupBy("column_name").agg(*named(stored_rows="sum(stored_count)", new_rows="sum(new_count)"))
     shares = counts.join(F.broadcast(sizes), "column_name").selectExpr(

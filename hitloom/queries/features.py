@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitloom.geo.enrich import add_cached_country
+from hitloom.geo.enrich import add_cached_country, locate_summaries
 from hitloom.operators import cleaning, profiling
 from hitloom.operators.features import FittedFeatures
 from hitloom.operators.gaps import add_request_gap
-from hitloom.operators.parsing import parse_times
+from hitloom.operators.ordering import number_rows
+from hitloom.operators.parsing import timed
 from hitloom.plans.feature_table import ENCODED, IDENTIFYING, SCALED, add_gaps, flag_texts
 from hitloom.queries import shared_sql as sql
 from hitloom.queries.inputs import cached_countries, new_requests, stored_requests
@@ -26,9 +27,9 @@ def _located(requests: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests with no missing value, country included, numbered from 0 in client and time order."""
-    requests = parse_times(_located(stored_requests(spark, data_dir), data_dir))
-    complete = cleaning.drop_incomplete_rows(requests, number_by=["client", "datetime", "seq"])
-    return complete.selectExpr("seq", "row_index", "* EXCEPT (seq, row_index)")
+    complete = cleaning.drop_incomplete_rows(timed(_located(stored_requests(spark, data_dir), data_dir)))
+    numbered = number_rows(materialize(complete, "complete"), ["client", "datetime", "seq"])
+    return numbered.selectExpr("seq", "row_index", "* EXCEPT (seq, row_index)")
 
 
 COMPLETE_REQUESTS_SQL = f"""
@@ -39,7 +40,8 @@ WHERE size_in_bytes IS NOT NULL AND country_code IS NOT NULL"""
 
 def renumber_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the complete stored requests from 0 in log order, closing the holes in `seq`."""
-    return cleaning.drop_incomplete_rows(stored_requests(spark, data_dir), number_by=["seq"]).select("seq", "row_index")
+    complete = cleaning.drop_incomplete_rows(stored_requests(spark, data_dir))
+    return number_rows(checkpoint(complete.select("seq")), ["seq"])
 
 
 LOG_ORDER_NUMBERS_SQL = """
@@ -195,10 +197,11 @@ FROM (SELECT *, (SELECT list(DISTINCT event_type ORDER BY event_type) FROM compl
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the new log's categories with the store's, to see whether fitted encodings still suit it."""
-    countries = cached_countries(spark, data_dir)
-    stored = add_cached_country(stored_requests(spark, data_dir), countries)
-    new = add_cached_country(new_requests(spark, data_dir), countries)
-    return profiling.category_drift(stored, new, CATEGORICAL)
+    stored, new = (
+        locate_summaries(requests.groupBy("client", "method", "status").count(), cached_countries(spark, data_dir))
+        for requests in (stored_requests(spark, data_dir), new_requests(spark, data_dir))
+    )
+    return profiling.category_drift(stored, new, CATEGORICAL, copies="count")
 
 
 CATEGORY_DRIFT_SQL = f"""

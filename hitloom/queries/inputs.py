@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.geo.cache import CountryCache
 from hitloom.geo.resolvers import RecordedService
 from hitloom.models.classifier import Classifier, Examples
-from hitloom.models.traffic_features import REQUEST_FEATURES, add_verdicts
+from hitloom.models.traffic_features import REQUEST_FEATURES, latest_verdicts
 from hitloom.operators.parsing import parse_lines
 from hitloom.scratch import scratch_path
 from hitloom.sources.datasets import load
@@ -30,8 +30,8 @@ def cached_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "geo_cache")
 
 
-def client_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "client_labels")
+def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_verdicts(load(spark, data_dir, "client_labels"))
 
 
 def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
@@ -52,9 +52,13 @@ def working_store(spark: SparkSession, data_dir: str) -> Table:
     return store
 
 
+def request_examples(spark: SparkSession, data_dir: str, part: str = "0") -> Examples:
+    """The stored requests of clients with a verdict."""
+    return Examples.of(stored_requests(spark, data_dir), "label", REQUEST_FEATURES, part, verdicts(spark, data_dir))
+
+
 def saved_request_classifier(spark: SparkSession, data_dir: str) -> Classifier:
-    """Train on all stored requests of clients with a verdict, save the model, and return it loaded again."""
-    labelled = add_verdicts(stored_requests(spark, data_dir), client_labels(spark, data_dir))
+    """Train on all request examples, save the model, and return it loaded again."""
     folder = scratch_path(spark, "models")
-    Classifier.train(Examples.of(labelled, "label", REQUEST_FEATURES)).save(spark, folder, "requests")
+    Classifier.train(request_examples(spark, data_dir)).save(spark, folder, "requests")
     return Classifier.load(spark, folder, "requests")

@@ -11,15 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.functions.http import FAILED
 from hitloom.models import unsupervised
 from hitloom.models.classifier import Classifier, Examples, train_and_test
-from hitloom.models.traffic_features import (
-    REQUEST_FEATURES,
-    SENT_FEATURES,
-    SESSION_FEATURES,
-    add_verdicts,
-    session_behaviour,
-)
+from hitloom.models.traffic_features import SENT_FEATURES, SESSION_FEATURES, session_behaviour
 from hitloom.models.tuning import cross_validate
-from hitloom.queries.inputs import client_labels, new_requests, saved_request_classifier, stored_requests
+from hitloom.operators.joins import lookup_join
+from hitloom.queries.inputs import new_requests, request_examples, saved_request_classifier, stored_requests, verdicts
 from hitloom.scratch import checkpoint, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -29,27 +24,22 @@ FOLDS = 3
 TUNED_SETTINGS = tuple({"regParam": strength, "maxIter": 15} for strength in (0.001, 0.01, 0.1, 1.0))
 
 
-def _labelled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_verdicts(stored_requests(spark, data_dir), client_labels(spark, data_dir))
-
-
 def model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier that tells human, crawler and scanner requests apart; return its confusion matrix."""
-    _, matrix = train_and_test(_labelled_requests(spark, data_dir), "label", REQUEST_FEATURES, HELD_OUT)
+    _, matrix = train_and_test(request_examples(spark, data_dir, part=HELD_OUT))
     return matrix
 
 
 def model_save_load_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every request of the new log with a model that was trained on the store, saved and loaded."""
     scored = saved_request_classifier(spark, data_dir).predict(new_requests(spark, data_dir))
-    labelled = add_verdicts(scored, client_labels(spark, data_dir))
+    labelled = lookup_join(scored, verdicts(spark, data_dir), ["client"])
     return labelled.select("seq", "client", "label", "prediction", "probability")
 
 
 def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate four strengths of regularisation for the request classifier, and save the best model."""
-    labelled = _labelled_requests(spark, data_dir)
-    examples = Examples.of(labelled, "label", REQUEST_FEATURES, part=f"pmod(label_id, {FOLDS})")
+    examples = request_examples(spark, data_dir, part=f"pmod(label_id, {FOLDS})")
     best, report = cross_validate(examples, FOLDS, LogisticRegression, TUNED_SETTINGS)
     best.save(spark, scratch_path(spark, "models"), "tuned-requests")
     return report
@@ -58,7 +48,7 @@ def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_request_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from what the client sent whether a request will fail, for the held-out fifth of the store."""
     requests, held_out = stored_requests(spark, data_dir), "seq % 5 = 0"
-    classifier, matrix = train_and_test(requests, FAILED, SENT_FEATURES, held_out, balance=False)
+    classifier, matrix = train_and_test(Examples.of(requests, FAILED, SENT_FEATURES, part=held_out), balance=False)
     for cell in matrix.collect():
         logger.info("held out: %d requests with failed=%s were predicted %s", cell.n, cell.label, cell.prediction)
     chance = "IF(prediction = 'true', probability, 1 - probability)"
@@ -68,8 +58,8 @@ def failed_request_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify whole sessions as human, crawler or scanner from their behaviour."""
-    behaviour = checkpoint(session_behaviour(stored_requests(spark, data_dir)))
-    sessions = add_verdicts(behaviour, client_labels(spark, data_dir), spread_by="session_start")
+    behaviour = session_behaviour(stored_requests(spark, data_dir))
+    sessions = checkpoint(behaviour.join(verdicts(spark, data_dir), "client", "left"))
     classifier = Classifier.train(Examples.of(sessions.where(f"NOT {HELD_OUT}"), "label", SESSION_FEATURES))
     classifier.save(spark, scratch_path(spark, "models"), "sessions")
     return classifier.predict(sessions).selectExpr(
@@ -85,5 +75,5 @@ def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each session is; its client's verdict is shown beside the score but plays no part."""
     scores = unsupervised.score_anomalies(stored_requests(spark, data_dir))
-    labelled = add_verdicts(scores, client_labels(spark, data_dir), spread_by="session_start")
+    labelled = scores.join(verdicts(spark, data_dir), "client", "left")
     return labelled.select("client", "session_start", "num_requests", "label", "score")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.operators.gaps import REQUEST_GAP, SESSION_GAP, add_request_gap, add_session_gap, add_sessions
-from hitloom.operators.ordering import first_rows, number_rows
+from hitloom.operators.ordering import number_rows
 from hitloom.operators.parsing import parse_times
+from hitloom.operators.ranking import first_rows
 from hitloom.plans.session_table import SessionTable
 from hitloom.queries import shared_sql as sql
 from hitloom.queries.inputs import cached_countries, log_lines, stored_requests

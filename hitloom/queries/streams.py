@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitloom.models.traffic_features import add_verdicts
 from hitloom.queries import shared_sql as sql
 from hitloom.queries.inputs import (
     cached_countries,
-    client_labels,
     log_lines,
     recorded_service,
     saved_request_classifier,
+    verdicts,
     working_cache,
 )
 from hitloom.scratch import scratch_path
@@ -115,5 +114,5 @@ FROM {sql.with_instants(sql.ACCEPTED)} GROUP BY method"""
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a saved request classifier to arriving lines and keep a running judgement of each client."""
     judgements = _replay(spark, data_dir, ScoringStream, saved_request_classifier(spark, data_dir))
-    labelled = add_verdicts(judgements, client_labels(spark, data_dir), spread_by="client")
+    labelled = judgements.join(verdicts(spark, data_dir), "client", "left")
     return labelled.select("client", "num_requests", "label", "prediction", "votes")

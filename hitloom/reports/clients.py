@@ -7,7 +7,7 @@ from hitloom.functions.folds import rows_where, total
 from hitloom.functions.http import ANONYMOUS, BYTES, FAILED
 from hitloom.functions.log_time import HOUR, utc_date
 from hitloom.functions.sql import aliased, named
-from hitloom.geo.enrich import add_cached_country
+from hitloom.geo.enrich import locate_summaries
 from hitloom.operators.graphs import connected_components
 from hitloom.operators.joins import lookup_join
 from hitloom.operators.parsing import timed
@@ -52,7 +52,7 @@ def client_profile(requests: DataFrame, countries: DataFrame, idle_minutes: floa
         .groupBy("client")
         .agg(*named(agents="count(*)", main_agent="min(struct(-uses, user_agent)).user_agent"))
     )
-    profile = add_cached_country(activity.join(agents, "client"), countries)
+    profile = locate_summaries(activity.join(agents, "client"), countries)
     return profile.selectExpr("client", "country_code", "* EXCEPT (client, country_code)")
 
 

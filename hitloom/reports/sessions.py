@@ -9,11 +9,11 @@ from hitloom.functions.folds import Fold, highest, lowest, rows_where, total
 from hitloom.functions.http import BYTES, FAILED, NO_REFERER
 from hitloom.functions.log_time import HOUR, floor_time
 from hitloom.functions.sql import aliased, named, number
-from hitloom.geo.enrich import add_cached_country
+from hitloom.geo.enrich import locate_summaries
 from hitloom.operators.features import minmax_scale
 from hitloom.operators.gaps import SESSION_GAP, add_session_gap, mark_breaks
-from hitloom.operators.ordering import first_rows, first_rows_per_group
 from hitloom.operators.parsing import timed
+from hitloom.operators.ranking import first_rows, first_rows_per_group
 from hitloom.operators.sessions import DURATION, SESSION_MINUTES, attach_sessions, merge_pieces, summarize_sessions
 from hitloom.scratch import checkpoint
 
@@ -48,14 +48,14 @@ def session_summary(requests: DataFrame, countries: DataFrame, idle_minutes: flo
         "total_bytes",
         *aliased(entry_request="entry.request", entry_referer="entry.referer", exit_request="exit.request"),
     )
-    return add_cached_country(sessions, countries)
+    return locate_summaries(sessions, countries)
 
 
 def top_sessions_per_country(
     requests: DataFrame, countries: DataFrame, count: int = TOP_SESSIONS, idle_minutes: float = SESSION_MINUTES
 ) -> DataFrame:
     """The busiest sessions of each country, each with its share of that country's requests."""
-    sessions = checkpoint(add_cached_country(summarize_sessions(requests, idle_minutes), countries))
+    sessions = checkpoint(locate_summaries(summarize_sessions(requests, idle_minutes), countries))
     totals = sessions.groupBy("country_code").agg(*named(country_requests="sum(num_requests)"))
     ranked = first_rows_per_group(sessions, "country_code", BUSIEST_FIRST, count).join(totals, "country_code")
     share = "num_requests / country_requests AS country_share"

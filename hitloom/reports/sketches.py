@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hitloom.functions.log_time import utc_date
 from hitloom.functions.sql import aliased, named, number, quoted, text
-from hitloom.geo.enrich import add_cached_country
+from hitloom.geo.enrich import locate_summaries
 from hitloom.operators.parsing import timed
 from hitloom.operators.profiling import MAX_PARTIAL_SKETCHES
 from hitloom.operators.sessions import DURATION, SESSION_MINUTES, summarize_sessions
@@ -23,11 +23,12 @@ def daily_audience_sketches(requests: DataFrame, countries: DataFrame) -> DataFr
     Unlike a HyperLogLog estimate, a theta estimate depends only on the set of clients, not on their
     order or repeats, and it is exact for small sets.
     """
+    client_days = timed(requests).groupBy("client", *named(log_day=utc_date("datetime"))).agg(*named(hits="count(*)"))
     return (
-        add_cached_country(timed(requests), countries)
-        .groupBy(*named(log_day=utc_date("datetime")), "country_code")
+        locate_summaries(client_days, countries)
+        .groupBy("log_day", "country_code")
         # The sketch would skip an empty string, but not its hash.
-        .agg(*named(num_requests="count(*)", clients=f"theta_sketch_agg(xxhash64(client), {SKETCH_BITS})"))
+        .agg(*named(num_requests="sum(hits)", clients=f"theta_sketch_agg(xxhash64(client), {SKETCH_BITS})"))
     )
 
 
@@ -82,7 +83,7 @@ def session_quantiles(
     lengths = {"duration_s": DURATION, "num_requests": "num_requests"}
     estimates = {name: f"percentile_approx(double({value}), {shares}, {accuracy:d})" for name, value in lengths.items()}
     return (
-        add_cached_country(summarize_sessions(requests, idle_minutes), countries)
+        locate_summaries(summarize_sessions(requests, idle_minutes), countries)
         .groupBy("country_code")
         .agg(*named(sessions="count(*)", **estimates))
         .selectExpr("*", f"posexplode(array({', '.join(map(str, pcts))})) AS (place, pct)")

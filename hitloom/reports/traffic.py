@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from hitloom.functions.http import BYTES, CLIENT_ERROR, FAILED, PATH, SERVER_ERROR
 from hitloom.functions.log_time import DAY, HOUR, floor_time, utc_date
 from hitloom.functions.sql import named
-from hitloom.geo.enrich import add_cached_country
-from hitloom.operators.ordering import first_rows_per_group
+from hitloom.geo.enrich import locate_summaries
 from hitloom.operators.parsing import timed
+from hitloom.operators.ranking import first_rows_per_group
 
 _VOLUME = {"num_requests": "count(*)", "client_count": "count(DISTINCT client)", "total_bytes": f"sum({BYTES})"}
 
@@ -30,7 +30,7 @@ def country_daily_traffic(requests: DataFrame, countries: DataFrame) -> DataFram
     )
     totals = named(num_requests="sum(hits)", client_count="count(*)", total_bytes="sum(bytes)", failed="sum(failed)")
     return (
-        add_cached_country(client_days, countries)
+        locate_summaries(client_days, countries)
         .groupBy("log_day", "country_code")
         .agg(*totals)
         .selectExpr("*", "num_requests / sum(num_requests) OVER (PARTITION BY log_day) AS day_share")

@@ -1,4 +1,8 @@
-"""Text log files as one sequence of numbered lines."""
+"""Text log files as one sequence of numbered lines.
+
+The lines are never sorted or shuffled. Those of one input split get consecutive ids as they are
+read, so one row per split is enough to turn ids into line numbers.
+"""
 
 from collections.abc import Sequence
 
@@ -13,17 +17,45 @@ from hitloom.sources.tables import Table
 FILE_BLOCKS = columns(log_file=TEXT, block=LONG)
 LINES_PER_BLOCK = 2**38
 
+# Enough for a row per split of some 200 TB. Broadcasting that is far cheaper than shuffling the log.
+MAX_LISTING_BYTES = 256 * 1024 * 1024
+
+_LOG_FILE = "url_decode(replace(_uri, '+', '%2B')) AS log_file"
+
 
 def scan_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files, folders or glob patterns into `log_file`, `line_no`, `log_no` and `line`.
 
     `line_no` counts from 1 within a file, and `log_no` over all files in the order of their
     paths. Neither depends on how Spark splits the files. Bytes that are not UTF-8 become U+FFFD.
+    """
+    lines, splits = _scan(spark, paths)
+    numbered = _with_offsets(lines, splits, "_to_line_no", "_to_log_no")
+    return numbered.selectExpr(_LOG_FILE, "_id + _to_line_no AS line_no", "_id + _to_log_no AS log_no", "line")
 
-    The lines are never sorted. Those of one split get consecutive ids as they are read, so one row
-    per split is enough to turn ids into line numbers.
+
+def read_log(spark: SparkSession, paths: str | Sequence[str], register_path: str, after_seq: int = 0) -> DataFrame:
+    """Read log files as a table of lines, giving each line the same `seq` in every run.
+
+    The table at `register_path` reserves a block of numbers for each file it has seen. New files get
+    the next blocks beyond `after_seq`, in the order of their paths. A file may gain lines between
+    runs, but its path must not be used for another file later.
     """
-    scanned = spark.read.text(paths).selectExpr(
+    lines, splits = _scan(spark, paths)
+    register = Table(spark, register_path, FILE_BLOCKS)
+    known = register.read()
+    [[last_block]] = known.selectExpr(f"greatest(max(block), {after_seq // LINES_PER_BLOCK}L)").collect()
+    new_files = splits.select("log_file").distinct().join(known, "log_file", "left_anti")
+    register.append(new_files.selectExpr("log_file", f"{last_block} + row_number() OVER (ORDER BY log_file) AS block"))
+
+    to_seq = f"block * {LINES_PER_BLOCK} + _to_line_no AS _to_seq"
+    numbered = _with_offsets(lines, splits.join(register.read(), "log_file"), to_seq)
+    return numbered.selectExpr("_id + _to_seq AS seq", _LOG_FILE, "line")
+
+
+def _scan(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines with their ids, and for each split what to add to an id to get the line's numbers."""
+    scanned = spark.read.text(paths if isinstance(paths, str) else list(paths)).selectExpr(
         *aliased(
             _uri="_metadata.file_path",
             _split="_metadata.file_block_start",
@@ -33,34 +65,14 @@ def scan_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     )
     # Another scan could pack the splits differently and hand out other ids.
     lines = materialize(scanned, "lines")
-    splits = (
-        lines.groupBy("_uri", "_split")
-        .agg(*named(_lines="count(*)", _last_id="max(_id)"))
-        .selectExpr("*", "url_decode(replace(_uri, '+', '%2B')) AS log_file")
-        .selectExpr(
-            "_uri",
-            "_split",
-            "log_file",
-            "sum(_lines) OVER (ORDER BY log_file, _split) - _last_id AS _to_log_no",
-            "sum(_lines) OVER (PARTITION BY log_file ORDER BY _split) - _last_id AS _to_line_no",
-        )
+    splits = lines.groupBy("_uri", "_split").agg(*named(_lines="count(*)", _last_id="max(_id)"))
+    offsets = aliased(
+        _to_log_no="sum(_lines) OVER (ORDER BY log_file, _split) - _last_id",
+        _to_line_no="sum(_lines) OVER (PARTITION BY log_file ORDER BY _split) - _last_id",
     )
-    numbered = lookup_join(lines, checkpoint(splits), ["_uri", "_split"], spread_by="_id")
-    return numbered.selectExpr("log_file", "_id + _to_line_no AS line_no", "_id + _to_log_no AS log_no", "line")
+    return lines, checkpoint(splits.selectExpr("*", _LOG_FILE).selectExpr("*", *offsets))
 
 
-def read_log(spark: SparkSession, paths: str | Sequence[str], register_path: str, after_seq: int = 0) -> DataFrame:
-    """Read log files as a table of lines, giving each line the same `seq` in every run.
-
-    The table at `register_path` reserves a block of numbers for each file it has seen. New files get
-    the next blocks beyond `after_seq`, in the order of their paths. A file may grow between runs,
-    but its path must not be used for another file later.
-    """
-    lines = scan_log_files(spark, paths)
-    register = Table(spark, register_path, FILE_BLOCKS)
-    known = register.read()
-    [[last_block]] = known.selectExpr(f"greatest(max(block), {after_seq // LINES_PER_BLOCK}L)").collect()
-    new_files = lines.select("log_file").distinct().join(known, "log_file", "left_anti")
-    register.append(new_files.selectExpr("log_file", f"{last_block} + row_number() OVER (ORDER BY log_file) AS block"))
-    numbered = lookup_join(lines, register.read(), ["log_file"], spread_by="line_no")
-    return numbered.selectExpr(f"block * {LINES_PER_BLOCK} + line_no AS seq", "log_file", "line")
+def _with_offsets(lines: DataFrame, splits: DataFrame, *offsets: str) -> DataFrame:
+    key = ["_uri", "_split"]
+    return lookup_join(lines, splits.selectExpr(*key, *offsets), key, spread_by="_id", max_bytes=MAX_LISTING_BYTES)

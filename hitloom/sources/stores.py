@@ -9,7 +9,7 @@ from hitloom.folders import escape_glob, matching_paths
 from hitloom.functions.log_time import instant, utc_date
 from hitloom.operators.joins import lookup_join
 from hitloom.scratch import checkpoint
-from hitloom.sources.log_files import LINES_PER_BLOCK
+from hitloom.sources.log_files import LINES_PER_BLOCK, MAX_LISTING_BYTES
 from hitloom.sources.schemas import REJECTS, REQUESTS
 from hitloom.sources.tables import ROWS_PER_FILE, Table
 
@@ -42,7 +42,7 @@ def read_unnumbered_chunks(spark: SparkSession, path: str) -> DataFrame:
     rows = chunks.selectExpr("*", "_metadata.file_name AS chunk", "_metadata.row_index AS row_no")
     number = r"try_cast(regexp_extract(chunk, r'(\d+)\D*$') AS BIGINT)"
     blocks = rows.select("chunk").distinct().selectExpr("*", f"row_number() OVER (ORDER BY {number}, chunk) AS block")
-    numbered = lookup_join(rows, checkpoint(blocks), ["chunk"], spread_by="row_no")
+    numbered = lookup_join(rows, checkpoint(blocks), ["chunk"], spread_by="row_no", max_bytes=MAX_LISTING_BYTES)
     return numbered.selectExpr(f"block * {LINES_PER_BLOCK} + row_no AS seq", *unnumbered.names)
 
 

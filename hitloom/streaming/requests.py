@@ -7,8 +7,8 @@ from hitloom.geo.cache import CountryCache
 from hitloom.geo.resolvers import Resolver
 from hitloom.operators.gaps import add_client_gap, add_request_gap
 from hitloom.operators.joins import lookup_join
-from hitloom.operators.ordering import first_rows
 from hitloom.operators.parsing import parse_lines, parse_times, rejected_lines
+from hitloom.operators.ranking import first_rows
 from hitloom.scratch import cached
 from hitloom.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, columns
 from hitloom.sources.stores import quarantine, request_store

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.functions.folds import lowest, total
 from hitloom.functions.http import BYTES
-from hitloom.operators.ordering import first_rows
 from hitloom.operators.parsing import parse_lines, timed
+from hitloom.operators.ranking import first_rows
 from hitloom.operators.sessions import SESSION_MINUTES
 from hitloom.plans.session_table import session_changes, session_store
 from hitloom.reports.sessions import BUSIEST_FIRST, TOP_SESSIONS

@@ -103,7 +103,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     new = _requests(rng, first_seq=2**60, count=500, first_second=9_000, methods=["GET", "GET", "PATCH", "POST"])
     lines = [line(row, f"part-{'abBé'[place // 150]}.log") for place, row in enumerate(stored[-5:] + new)]
     lines = [(seq, name, _damaged(rng, text) if rng.random() < 0.15 else text) for seq, name, text in lines]
-    lines.append((2**61, "only rejects.log", None))
+    lines += [(2**61, "only rejects.log", None), (2**61 + 1, "_../" + "long" * 70, "\N{BYTE ORDER MARK}marked")]
 
     near_misses = [(seq + 2**59, _damaged(rng, text), "no_match") for seq, _, text in map(line, stored[:60])]
     overlapping = [(seq, _damaged(rng, line(stored[0])[2]), "older") for seq, _, _ in lines[:80]]

@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from hitloom.operators.joins import BROADCAST_SETTING
 from hitloom.session import build_session
 from tests import building
 
@@ -13,8 +12,6 @@ from tests import building
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
-        # On tables this small, the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -67,7 +64,8 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def no_broadcasts(configure) -> None:
-    """Makes every lookup table count as too large to broadcast, as on a big site."""
-    configure(BROADCAST_SETTING, -1)
+def no_broadcasts(configure, monkeypatch) -> None:
+    """Makes lookup tables count as too large to broadcast and repeated keys as hot, as on a big site."""
+    monkeypatch.setattr("hitloom.operators.joins._SAMPLED_SHARE", 0.5)
+    monkeypatch.setattr("hitloom.operators.joins._HOT_ROWS", 10)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

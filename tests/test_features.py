@@ -6,6 +6,7 @@ import pytest
 from hitloom.operators import profiling
 from hitloom.operators.cleaning import drop_columns, drop_incomplete_rows
 from hitloom.operators.features import FittedFeatures, minmax_scale, one_hot_encode
+from hitloom.operators.ordering import number_rows
 from tests.comparing import rows_of
 
 NAN = float("nan")
@@ -21,7 +22,7 @@ def mixed(frame):
 def test_null_and_nan_are_both_missing(frame, missing):
     df = frame("`a.1` double, b float, c string", [(1.0, 4.0, ""), (2.0, missing, "NaN"), (missing, 6.0, "-")])
     assert rows_of(drop_incomplete_rows(df)) == [(1.0, 4.0, "")]
-    assert rows_of(drop_incomplete_rows(df, number_by=["b"])) == [(1.0, 4.0, "", 0)]
+    assert rows_of(number_rows(drop_incomplete_rows(df), ["b"])) == [(1.0, 4.0, "", 0)]
     assert rows_of(profiling.missing_value_report(df)) == [("a.1", 1, 33.33), ("b", 1, 33.33), ("c", 0, 0.0)]
 
 

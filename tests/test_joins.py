@@ -1,6 +1,6 @@
 import pytest
 
-from hitloom.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join
+from hitloom.operators.joins import fits_broadcast, lookup_join
 from tests.comparing import rows_of
 
 
@@ -15,7 +15,7 @@ def lookup(spark):
 
 
 def test_size_is_measured(frame, configure):
-    configure(BROADCAST_SETTING, 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", "1KB")
     assert fits_broadcast(frame("text string", [("x" * 900,)]))
     assert not fits_broadcast(frame("text string", [("x" * 900,), (None,), ("é" * 50,)]))
 
@@ -26,7 +26,8 @@ def test_salting_changes_no_row(skewed, lookup, no_broadcasts, how):
     assert rows_of(lookup_join(skewed, lookup, ["key"], how)) == expected
 
 
-def test_a_hot_key_is_spread_over_tasks(skewed, lookup, no_broadcasts, configure):
+def test_a_hot_key_is_spread_over_tasks(skewed, lookup, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     tasks = lookup_join(skewed, lookup, ["key"]).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(size for _, size in tasks.collect()) < 30_000 / 5

@@ -55,7 +55,8 @@ def test_a_loaded_model_predicts_like_the_original(spark, frame, shapes, tmp_pat
 def test_held_out_rows_shape_neither_model_nor_encoding(frame, shapes):
     held_out = frame(SCHEMA, [(-1, 1.0, "red", "plum"), (-2, 1.0, "red", "plum"), (-3, 1.0, "blue", "fig")])
     unlabelled = frame(SCHEMA, [(99, 500.0, "green", None)])
-    classifier, matrix = train_and_test(shapes.union(held_out).union(unlabelled), "kind", SHAPES, held_out="id < 0")
+    examples = Examples.of(shapes.union(held_out).union(unlabelled), "kind", SHAPES, part="id < 0")
+    classifier, matrix = train_and_test(examples)
     assert classifier.labels == ["apple", "plum"]
     assert classifier.fitted.bounds == {"feature_size": [0, 4]}
     cells = rows_of(matrix)

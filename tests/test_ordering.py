@@ -6,7 +6,8 @@ from datetime import timedelta
 import pytest
 
 from hitloom.functions.folds import highest, lowest, total
-from hitloom.operators.ordering import RANGES_SETTING, Ordered, first_rows, first_rows_per_group, number_rows
+from hitloom.operators.ordering import RANGES_SETTING, Ordered, number_rows
+from hitloom.operators.ranking import first_rows, first_rows_per_group
 from tests.building import START
 from tests.comparing import rows_of
 
