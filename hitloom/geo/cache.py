@@ -1,7 +1,10 @@
 """The address-to-country cache that runs share, so that each address is looked up once."""
 
+import logging
+from dataclasses import replace
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.functions.sql import aliased
@@ -10,6 +13,8 @@ from hitloom.scratch import checkpoint
 from hitloom.sources.schemas import INT, LONG, TEXT, columns
 from hitloom.sources.tables import COMPACT_AFTER, NARROW_ROWS_PER_FILE, Table
 
+logger = logging.getLogger(__name__)
+
 ENTRIES = columns(ip=TEXT, country_code=TEXT, added_in_run=INT, first_seq=LONG, replies_used=INT)
 RETRIES = 3
 
@@ -19,12 +24,14 @@ class CountryCache:
 
     Besides its `country_code`, an entry records the save that added it (`added_in_run`, from 0), the
     request that caused its lookup if known (`first_seq`), and how many replies its last retry read
-    (`replies_used`). An absent cache is empty, and entries in damaged files are looked up again.
-    A failed save raises.
+    (`replies_used`). An absent cache is empty, and entries in files that are damaged when the cache
+    is opened are looked up again. A failed save raises.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, ENTRIES, ["ip"], NARROW_ROWS_PER_FILE, COMPACT_AFTER, skip_damaged=True)
+        self.table = Table(spark, path, ENTRIES, ["ip"], NARROW_ROWS_PER_FILE, COMPACT_AFTER)
+        if self.table.latest():
+            self._repair_if_damaged()
 
     def entries(self) -> DataFrame:
         return self.table.read()
@@ -58,6 +65,17 @@ class CountryCache:
             pending = answers.where(failing)
         self.table.upsert(reduce(DataFrame.unionByName, settled, pending))
 
+    def _repair_if_damaged(self) -> None:
+        # Skipping bad files on every read would let one that recovers bring back addresses that
+        # were added again in the meantime, and a doubled entry doubles its client's requests.
+        try:
+            self.entries().selectExpr("max(xxhash64(*))").collect()
+        except Py4JJavaError as failure:
+            if "FAILED_READ_FILE" not in str(failure):
+                raise
+            logger.warning("the country cache in %s is damaged; keeping the entries that can be read", self.table.path)
+            replace(self.table, skip_damaged=True).compact()
+
     def _save(self, new_entries: DataFrame) -> None:
         first_seq = "first_seq" if "first_seq" in new_entries.columns else "NULL"
         history = aliased(added_in_run=str(self.table.next_number()), first_seq=first_seq, replies_used="0")

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from hitloom.functions.json_objects import object_entries
 from hitloom.operators.ranking import first_rows_per_group
 
+# The codes for a reply without a country and for no usable reply; the longest wait for a reply, and
+# the pause between two calls.
 UNKNOWN = "Unknown"
 ERROR = "Error"
 TIMEOUT_MS = 5_000
 PAUSE_SECONDS = 0.005
+
 TOKEN_VARIABLE = "HITLOOM_GEO_TOKEN"
 
 

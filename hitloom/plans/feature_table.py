@@ -37,11 +37,19 @@ _TEXTS = ("request", "referer", "user_agent")
 
 @dataclass(frozen=True)
 class Settings:
-    """How to find countries, where to keep them between runs if anywhere, and when a session ends."""
+    """How the job runs.
+
+    Attributes:
+        resolver: Looks up uncached addresses. Without one, they are `Unknown`.
+        cache_path: Where countries are kept between runs. Without it, they are not.
+        session_minutes: The idle limit that ends a session.
+        resume: Add the log to what an earlier or stopped run has ingested, instead of refusing to.
+    """
 
     resolver: Resolver | None = None
     cache_path: str | None = None
     session_minutes: float = SESSION_MINUTES
+    resume: bool = False
 
 
 @dataclass(frozen=True)
@@ -54,12 +62,12 @@ class FeatureTable:
 
 def log_to_explore_table(spark: SparkSession, log: Log, output_dir: str, settings: Settings) -> DataFrame:
     """Ingest a log into `output_dir` and return its `explore_table`."""
-    return explore_table(_ingest(spark, log, output_dir), settings)
+    return explore_table(_ingest(spark, log, output_dir, settings), settings)
 
 
 def log_to_feature_table(spark: SparkSession, log: Log, output_dir: str, settings: Settings) -> FeatureTable:
     """Ingest a log into `output_dir` and return its `feature_table`."""
-    return feature_table(_ingest(spark, log, output_dir), settings)
+    return feature_table(_ingest(spark, log, output_dir, settings), settings)
 
 
 def log_to_top_sessions(spark: SparkSession, log: Log, output_dir: str, settings: Settings) -> DataFrame:
@@ -68,7 +76,7 @@ def log_to_top_sessions(spark: SparkSession, log: Log, output_dir: str, settings
     The count of every session is written to `output_dir`/session_counts.
     """
     counts = Table(spark, f"{output_dir}/session_counts")
-    counts.replace(requests_per_session(_enrich_and_clean(_ingest(spark, log, output_dir), settings)))
+    counts.replace(requests_per_session(_enrich_and_clean(_ingest(spark, log, output_dir, settings), settings)))
     return top_sessions(counts.read())
 
 
@@ -106,8 +114,8 @@ def flag_texts(requests: DataFrame) -> DataFrame:
     return requests.withColumns({name: F.expr(f"IF({name} IS NULL, NULL, true)") for name in _TEXTS})
 
 
-def _ingest(spark: SparkSession, log: Log, output_dir: str) -> DataFrame:
-    return ingest_logs(spark, log, f"{output_dir}/requests", f"{output_dir}/rejects")
+def _ingest(spark: SparkSession, log: Log, output_dir: str, settings: Settings) -> DataFrame:
+    return ingest_logs(spark, log, f"{output_dir}/requests", f"{output_dir}/rejects", append=settings.resume)
 
 
 def _enrich_and_clean(requests: DataFrame, settings: Settings) -> DataFrame:

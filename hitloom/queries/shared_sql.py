@@ -4,7 +4,7 @@ FIELDS = "client, userid, datetime, method, request, status, size_in_bytes, refe
 BYTES = "sum(coalesce(size_in_bytes, 0))::BIGINT"
 FAILED = "count(*) FILTER (status[1] IN ('4', '5'))"
 
-# A run of anything but Unicode white space.
+# A run of anything but Unicode white space; a combined-format line, strict and lenient; a logged time.
 TOKEN = r"[^\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 _HEAD = rf'^({TOKEN}) {TOKEN} ({TOKEN}) \[([^\]]+)\] "([A-Z]+) '
 LINE_PATTERN = _HEAD + r'([^ "]*) HTTP/[0-9.]+" ([0-9]{3}) ([0-9]+|-)( "([^"]*)" "([^"]*))'

@@ -48,7 +48,7 @@ class Table:
         key: The columns that identify a row, never null. Needed for upserts.
         compact_after: If set, how many commits may pile up before they are folded into a full copy.
         cluster_by: Columns to sort that copy by, so that filters on them skip most of its files.
-        skip_damaged: Read past damaged files; only for data that can be rebuilt, such as a cache.
+        skip_damaged: Read past damaged files; only for salvaging data that can be rebuilt.
     """
 
     spark: SparkSession

@@ -76,8 +76,10 @@ def test_explore_table_keeps_the_method_and_drops_rows_that_lack_a_text(frame):
     assert rows_of(table, "seq") == [(seq,) for seq in range(2, 8)]
 
 
-def test_ranking_leaves_out_the_first_request_and_keeps_all_counts(spark, log_file, tmp_path):
-    ranking = job.log_to_top_sessions(spark, log_file, str(tmp_path / "out"), job.Settings())
+def test_a_resumed_ranking_leaves_out_the_first_request_and_keeps_all_counts(spark, log_file, tmp_path):
+    with stop_before_writing("session_counts"), pytest.raises(Stopped):
+        job.log_to_top_sessions(spark, log_file, str(tmp_path / "out"), job.Settings())
+    ranking = job.log_to_top_sessions(spark, log_file, str(tmp_path / "out"), job.Settings(resume=True))
     others = ["192.0.2.1_0", "192.0.2.1_1", "198.51.100.7_1", "198.51.100.7_2"]
     assert rows_of(ranking) == [(1, "203.0.113.9_2", 2), *((place, name, 1) for place, name in enumerate(others, 2))]
     assert Table(spark, str(tmp_path / "out" / "session_counts")).read().count() == 5

@@ -78,10 +78,19 @@ def test_without_a_resolver_misses_are_unknown_and_not_saved(visits, cache):
     assert rows_of(cache.countries()) == CACHED
 
 
-def test_a_damaged_cache_reads_as_empty(cache):
-    for path in Path(cache.table.path).rglob("*.parquet"):
-        path.write_bytes(b"deliberately damaged")
-    assert cache.countries().collect() == []
+def test_a_damaged_cache_keeps_what_is_readable_and_never_doubles_an_entry(spark, frame, cache):
+    intact = {path: path.read_bytes() for path in Path(cache.table.path).rglob("*.parquet")}
+    cache.add(frame(COUNTRIES, LOOKED_UP))
+    for path in intact:
+        # Damage made up for the test.
+        path.write_bytes(b"not a table")
+    reopened = CountryCache(spark, cache.table.path)
+    assert rows_of(reopened.countries()) == LOOKED_UP
+
+    reopened.add(frame(COUNTRIES, CACHED))
+    for path, content in intact.items():
+        path.write_bytes(content)
+    assert rows_of(reopened.countries()) == CACHED + LOOKED_UP
 
 
 def test_a_failed_save_is_reported(spark, frame, tmp_path):
