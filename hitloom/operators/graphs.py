@@ -4,15 +4,14 @@ Functions that run on executors are nested, because Spark ships those whole and
 not have this package installed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hitloom.functions.sql import aliased, named, number
+from hitloom.functions.sql import aliased, named, number, quoted
 from hitloom.operators.joins import lookup_join, salted_lookup, salted_rows, salts_per_key
 from hitloom.scratch import cached, checkpoint, materialize
 from hitloom.session import shuffle_partitions
@@ -28,21 +27,18 @@ _ITERATIONS_PER_CHECKPOINT = 4
 def connected_components(edges: DataFrame, batches_per_chunk: int = 50) -> DataFrame:
     """Give each `node` of the undirected text edges (`a`, `b`) a `component`: one of its members.
 
-    Each step contracts chunks of at most `batches_per_chunk` Arrow batches on their own. A node met
+    Each step solves chunks of at most `batches_per_chunk` Arrow batches on their own. A node met
     in several chunks ties their roots together, and those ties are the next, far smaller, graph.
     Roots are picked at random, so even a long chain takes a logarithmic number of steps. Put the
     end with more neighbours in `a`.
     """
     levels = []
     for step in count():
-        contract = _contraction(step, batches_per_chunk)
-        contracted = edges.orderBy("a", "b").mapInPandas(contract, "node STRING, root STRING")
+        roots = _roots_within_chunks(edges, step, batches_per_chunk)
         # A node has at most one row per chunk, however many edges it has.
         by_node = "OVER (PARTITION BY node ORDER BY root)"
-        level = materialize(
-            contracted.selectExpr("*", f"first(root) {by_node} AS component", f"row_number() {by_node} AS place"),
-            "components",
-        )
+        choice = aliased(component=f"first(root) {by_node}", place=f"row_number() {by_node}")
+        level = materialize(roots.selectExpr("*", *choice), "components")
         levels.append(level.where("place = 1").select("node", "component"))
         ties = level.where("root != component")
         if ties.isEmpty():
@@ -57,20 +53,29 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = 50) -> DataF
     return components
 
 
-def _contraction(seed: int, batches_per_chunk: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _roots_within_chunks(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+    """For each chunk of edges, every `node` in it and the `root` of its component within that chunk."""
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_per_chunk)):
-            ends, nodes = pd.factorize(pd.concat(chunk)[["a", "b"]].to_numpy().ravel())
-            shuffled = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"))
-            a, b = np.argsort(shuffled)[ends].reshape(-1, 2).T
+            # Number the nodes in the order of their lots, so the lowest number is a random member.
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
+            lots = np.empty(len(ends.dictionary), np.int64)
+            lots[ends.indices] = np.concatenate([batch[f"lot_{end}"] for end in "ab" for batch in chunk])
+            by_lot = np.argsort(lots)
+            nodes = ends.dictionary.take(by_lot)
+            a, b = np.argsort(by_lot)[ends.indices].reshape(2, -1)
+
+            # Hang the higher root of each edge under the lower, flatten the trees, and repeat.
             root = np.arange(len(nodes))
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
                 while (root != root[root]).any():
                     root = root[root]
-            yield pd.DataFrame({"node": nodes[shuffled], "root": nodes[shuffled][root]})
+            yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    return contract
+    with_lots = edges.orderBy("a", "b").selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS lot_{end}" for end in "ab"))
+    return with_lots.mapInArrow(find_roots, "node STRING, root STRING")
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -125,6 +130,7 @@ def trace_to_roots(forest: DataFrame, chunk_size: int = 20_000) -> DataFrame:
     """
 
     def follow_within_chunk(chunk: pa.Table) -> pa.Table:
+        # Each row climbs to `top`, its last ancestor in the chunk; that one's parent is its `_next`.
         chunk = chunk.sort_by("position")
         position, parent = chunk["position"].to_numpy(), chunk["parent"].to_numpy()
         inside = np.isin(parent, position)
@@ -142,6 +148,7 @@ def trace_to_roots(forest: DataFrame, chunk_size: int = 20_000) -> DataFrame:
     chunks = forest.selectExpr("*", f"position div {chunk_size:d} AS _chunk").groupBy("_chunk")
     traced = materialize(chunks.applyInArrow(follow_within_chunk, schema).drop("_chunk"), "chains")
 
+    # Relays are the rows at which chains enter a chunk. They are few, and are finished first.
     unfinished = f"_next != {NO_PARENT}"
     reached = checkpoint(traced.where(unfinished).selectExpr("_next AS position").distinct())
     relays = materialize(lookup_join(traced, reached, ["position"], "inner"), "relays")
@@ -153,9 +160,10 @@ def trace_to_roots(forest: DataFrame, chunk_size: int = 20_000) -> DataFrame:
 def _jump(rows: DataFrame, relays: DataFrame) -> DataFrame:
     """Extend each row's chain by the chain of the relay that it has reached."""
     onward = relays.selectExpr(*aliased(_root="root_seq", _depth="depth", _beyond="_next"), "position AS _next")
-    return lookup_join(rows, onward, ["_next"]).selectExpr(
-        *rows.columns[:-3],
-        *aliased(
-            root_seq="coalesce(_root, root_seq)", depth="depth + coalesce(_depth, 0)", _next="coalesce(_beyond, _next)"
-        ),
-    )
+    extended = {
+        "root_seq": "coalesce(_root, root_seq)",
+        "depth": "depth + coalesce(_depth, 0)",
+        "_next": "coalesce(_beyond, _next)",
+    }
+    columns = aliased(**{name: extended.get(name, quoted(name)) for name in rows.columns})
+    return lookup_join(rows, onward, ["_next"]).selectExpr(*columns)

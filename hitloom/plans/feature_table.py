@@ -83,11 +83,13 @@ def log_to_top_sessions(spark: SparkSession, log: Log, output_dir: str, settings
 def store_to_feature_table(spark: SparkSession, store_path: str, table_path: str, settings: Settings) -> FeatureTable:
     """Build the feature table of stored requests, write it to `table_path` and return it read back.
 
-    Running it again, also after a stop, gives one complete table and repeats no saved lookup.
+    Its bounds and categories are saved beside it, as `_fitted-<commit number>.json`. Running the job
+    again, also after a stop, gives one complete table and repeats no saved lookup.
     """
     features = feature_table(read_requests(spark, store_path), settings)
     table = Table(spark, table_path)
-    table.replace(features.rows)
+    commit = table.replace(features.rows)
+    features.fitted.save(spark, f"{table_path}/_fitted-{commit.number}.json")
     return FeatureTable(table.read(), features.fitted)
 
 
@@ -142,4 +144,6 @@ def _prepare(requests: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _restore_texts(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
-    return cleaned.drop(*_TEXTS).join(requests.select("seq", *_TEXTS), "seq").selectExpr(*cleaned.columns)
+    # Texts compress so well that Spark could take them for small enough to broadcast.
+    texts = requests.select("seq", *_TEXTS).hint("merge")
+    return cleaned.drop(*_TEXTS).join(texts, "seq").selectExpr(*cleaned.columns)

@@ -3,9 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hitloom.operators.joins import fits_broadcast
 from hitloom.operators.parsing import parse_lines, rejected_lines
 from hitloom.session import run_together
 from hitloom.sources.log_files import read_log
@@ -43,16 +41,20 @@ def quarantine_rejects(lines: DataFrame, rejects: Table) -> None:
 def not_yet_in(rows: DataFrame, table: Table) -> DataFrame:
     """The rows whose `seq` the table lacks.
 
-    Only the stretch of the table that overlaps the rows is read. That is next to nothing for a new
-    log, which then passes without a shuffle.
+    Only the stretch of the log that both cover is joined. The rest, which is all of a new log,
+    passes without a shuffle, and Parquet statistics skip the rest of the table.
     """
     if table.latest() is None:
         return rows
+    known = table.read().select("seq").where(_stretch_of(rows))
+    shared = _stretch_of(known)
+    return rows.where(f"NOT ({shared})").unionByName(rows.where(shared).join(known, "seq", "left_anti"))
+
+
+def _stretch_of(rows: DataFrame) -> str:
+    """A condition that holds from the rows' first `seq` to their last."""
     [[first, last]] = rows.selectExpr("min(seq)", "max(seq)").collect()
-    if first is None:
-        return rows
-    known = table.read().select("seq").where(f"seq BETWEEN {first} AND {last}")
-    return rows.join(F.broadcast(known) if fits_broadcast(known) else known, "seq", "left_anti")
+    return "false" if first is None else f"seq BETWEEN {first} AND {last}"
 
 
 def _read_files(paths: str | Sequence[str], store: Table) -> DataFrame:

@@ -1,5 +1,6 @@
 """How jobs run: the shape of their plans, and where they keep intermediate results."""
 
+import re
 from unittest import mock
 
 import pytest
@@ -8,6 +9,10 @@ from hitloom.operators.gaps import add_sessions
 from hitloom.plans.ingest import not_yet_in
 from hitloom.queries import feature_tables, inputs, sessions, traffic
 from hitloom.scratch import shared_folder
+from hitloom.sources.schemas import REQUESTS
+from hitloom.sources.stores import request_store
+from tests.building import request
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -42,14 +47,19 @@ def test_rankings_are_cut_before_their_shuffle(spark, small_site, plan_of):
     assert "row_number(), 20, Partial" in plan_of(traffic.top_paths_daily(spark, small_site))
 
 
-def test_a_new_log_is_not_shuffled_to_find_what_is_stored(spark, small_site, plan_of):
-    plan = plan_of(not_yet_in(inputs.log_lines(spark, small_site), inputs.working_store(spark, small_site)))
-    assert "Exchange hashpartitioning" not in plan and "GreaterThanOrEqual(seq" in plan
+def test_only_the_stored_stretch_of_a_log_is_joined(spark, frame, tmp_path, no_broadcasts, plan_of):
+    store = request_store(spark, str(tmp_path))
+    store.append(frame(REQUESTS, [request(seq) for seq in (1, 5, 7)]))
+    assert "Exchange" not in plan_of(not_yet_in(spark.range(8, 100).toDF("seq"), store))
 
+    overlapping = not_yet_in(spark.range(3, 10).toDF("seq"), store)
+    assert rows_of(overlapping) == [(3,), (4,), (6,), (8,), (9,)]
+    assert re.search(r">= 5\) AND \(\S+ <= 7\)", plan_of(overlapping))
 
-def test_the_feature_table_needs_no_python_and_no_cross_join(spark, small_site, no_broadcasts, plan_of):
+
+def test_texts_rejoin_the_feature_table_by_a_plain_shuffle(spark, small_site, plan_of):
     plan = plan_of(feature_tables.log_to_feature_table(spark, small_site))
-    assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoop", "SinglePartition"))
+    assert not any(node in plan for node in ("Python", "CartesianProduct", "Broadcast", "SinglePartition"))
 
 
 def test_a_cluster_must_name_its_shared_folder():

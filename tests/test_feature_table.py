@@ -5,6 +5,7 @@ import logging
 import pytest
 
 from hitloom.geo.resolvers import LiveService
+from hitloom.operators.features import FittedFeatures
 from hitloom.operators.gaps import add_request_gap, add_sessions
 from hitloom.plans import feature_table as job
 from hitloom.sources.schemas import REQUESTS
@@ -102,3 +103,4 @@ def test_a_rerun_after_a_stop_leaves_one_table_and_repeats_no_lookup(spark, fram
         table = job.store_to_feature_table(spark, store, output, settings).rows
         assert rows_of(table, "seq", "country_code") == [(seq, "FR") for seq in range(2, 8)]
     assert len(calls.read_text().split()) == 3
+    assert FittedFeatures.load(spark, f"{output}/_fitted-1.json").bounds["size_in_bytes"] == [0, 1000]

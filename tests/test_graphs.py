@@ -46,6 +46,11 @@ def test_components_of_long_chains_and_hubs_in_tiny_chunks(frame, configure, no_
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(edges)))
 
 
+def test_names_that_differ_only_after_a_nul_stay_apart(frame):
+    nodes = connected_components(frame("a string, b string", [("x\0one", "p"), ("x\0two", "q")]))
+    assert rows_of(nodes, "count(*)", "count(DISTINCT component)") == [(4, 2)]
+
+
 @on_each_site
 def test_visitor_groups(spark, request, site_name):
     site = request.getfixturevalue(site_name)
