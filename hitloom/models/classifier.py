@@ -54,8 +54,8 @@ class Features:
 class Examples:
     """Labelled rows, with those that look alike to the model counted once, as `copies`.
 
-    Training on weighted rows gives the same model as on the copies. With coarse features, billions
-    of requests shrink to thousands of rows in one pass, and only those are iterated over.
+    The model is trained with the counts as weights. With coarse features, billions of requests
+    shrink to thousands of rows in one pass, and only those are iterated over.
     """
 
     counts: DataFrame
@@ -148,6 +148,7 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> Classifier:
+        """Restore what `save` wrote; the training data is not needed."""
         path = f"{folder}/{name}"
         description = json.loads(read_document(spark, f"{path}/classifier.json"))
         return cls(
@@ -170,7 +171,7 @@ def train_and_test(
     examples: Examples, estimator: Estimator | None = None, balance: bool = True
 ) -> tuple[Classifier, DataFrame]:
     """Hold out the examples whose `part` is true, train on the rest, and return model and confusion matrix."""
-    classifier = Classifier.train(examples.where("NOT part"), estimator, balance)
+    classifier = Classifier.train(examples.where("part IS NOT TRUE"), estimator, balance)
     return classifier, confusion_matrix(classifier.test(examples.where("part")), list(examples.label_sizes()))
 
 

@@ -20,6 +20,7 @@ MAX_PARTIAL_SKETCHES = 8_192
 
 
 def table_shape(df: DataFrame) -> DataFrame:
+    """One row with the table's `row_count` and `column_count`."""
     return df.selectExpr("count(*) AS row_count", f"{len(df.columns)} AS column_count")
 
 

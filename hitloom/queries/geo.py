@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.functions.sql import named
 from hitloom.geo import cache_files, enrich
+from hitloom.geo.cache import CountryCache
 from hitloom.geo.networks import NetworkList
 from hitloom.geo.resolvers import TOKEN_VARIABLE, LiveService, http_call
 from hitloom.operators.parsing import parse_lines
@@ -62,8 +63,9 @@ def geo_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_cache_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache after two runs have added to it, one over the store and one over the new log."""
-    resolver, cache = recorded_service(spark, data_dir), working_cache(spark, data_dir)
+    resolver, path = recorded_service(spark, data_dir), working_cache(spark, data_dir).table.path
     for requests in (stored_requests(spark, data_dir), new_requests(spark, data_dir)):
+        cache = CountryCache(spark, path)
         cache.fill(requests.selectExpr("client AS ip").distinct(), resolver)
     return cache.entries().select("ip", "country_code", "added_in_run")
 

@@ -14,6 +14,7 @@ from hitloom.reports import log_quality
 from hitloom.scratch import scratch_path
 from hitloom.sources import stores
 from hitloom.sources.datasets import load, table_path
+from hitloom.sources.day_store import DayStore
 
 
 def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +153,8 @@ SELECT seq, logged AS datetime, r.datetime AS instant, offset_minutes FROM {sql.
 
 def store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the request store with one folder per day, and summarise each day as read back."""
-    path = scratch_path(spark, "days")
-    stores.write_by_day(stored_requests(spark, data_dir), path)
+    store = DayStore(spark, scratch_path(spark, "days"))
+    store.write(stored_requests(spark, data_dir))
     summary = named(
         row_count="count(*)",
         first_seq="min(seq)",
@@ -161,7 +162,7 @@ def store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         total_bytes=f"sum({BYTES})",
         file_count="count(DISTINCT _metadata.file_name)",
     )
-    return stores.read_days(spark, path).groupBy("log_day").agg(*summary)
+    return store.read().groupBy("log_day").agg(*summary)
 
 
 DAY_TOTALS_SQL = f"""

@@ -13,6 +13,7 @@ _TIME_PATTERN = r"^(\d\d?)/([A-Za-z]{3})/(\d{4}):(\d\d):([0-5]\d):([0-5]\d) (?:Z
 
 
 def parsed(lines: str, pattern: str = LINE_PATTERN) -> str:
+    """The request fields of the lines that match `pattern`."""
     return f"""(
     SELECT * EXCLUDE (line, f), f.client, f.userid, f.datetime, f.method, f.request, f.status,
            try_cast(nullif(f.size, '-') AS BIGINT) AS size_in_bytes,
@@ -43,6 +44,7 @@ def with_instants(requests: str) -> str:
 
 
 def timed(requests: str) -> str:
+    """The requests with a readable time."""
     return f"(FROM {with_instants(requests)} WHERE datetime IS NOT NULL)"
 
 
@@ -72,6 +74,7 @@ def session_steps(requests: str, idle_minutes: int = 20) -> str:
 
 
 def sessions(requests: str, idle_minutes: int = 20) -> str:
+    """One row per session."""
     return f"""(
     SELECT client, session_start, max(datetime) AS session_end,
            date_diff('second', session_start, max(datetime)) AS duration_s,
@@ -81,6 +84,7 @@ def sessions(requests: str, idle_minutes: int = 20) -> str:
 
 
 def with_cached_country(rows: str, keep_nulls: bool = False) -> str:
+    """The rows with their client's cached country, or `Unknown`."""
     missing = "g.ip IS NULL" if keep_nulls else "g.country_code IS NULL"
     return f"""(
     SELECT r.*, if({missing}, 'Unknown', g.country_code) AS country_code
@@ -88,6 +92,7 @@ def with_cached_country(rows: str, keep_nulls: bool = False) -> str:
 
 
 def with_resolved_country(rows: str) -> str:
+    """The rows with their client's cached country, or what the service's first reply gives."""
     return f"""(
     SELECT r.*, CASE WHEN g.ip IS NOT NULL THEN g.country_code WHEN a.ip IS NULL THEN 'Error'
                      ELSE a.country_code END AS country_code

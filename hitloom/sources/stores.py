@@ -1,26 +1,23 @@
-"""The request store, its day-by-day form, and the quarantine of rejected lines."""
-
-from datetime import date
+"""The request store and the quarantine of rejected lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hitloom.folders import escape_glob, matching_paths
-from hitloom.functions.log_time import instant, utc_date
 from hitloom.operators.joins import lookup_join
 from hitloom.scratch import checkpoint
 from hitloom.sources.log_files import LINES_PER_BLOCK, MAX_LISTING_BYTES
 from hitloom.sources.schemas import REJECTS, REQUESTS
-from hitloom.sources.tables import ROWS_PER_FILE, Table
-
-UNKNOWN_DAY = "unknown"
+from hitloom.sources.tables import Table
 
 
 def request_store(spark: SparkSession, path: str) -> Table:
+    """Parsed requests, one row per `seq`, in files of at most 250,000 rows."""
     return Table(spark, path, REQUESTS, key=["seq"])
 
 
 def quarantine(spark: SparkSession, path: str) -> Table:
+    """Malformed lines as they were logged, one row per `seq`."""
     return Table(spark, path, REJECTS, key=["seq"])
 
 
@@ -57,24 +54,3 @@ def checked_requests(df: DataFrame) -> DataFrame:
     if problems:
         raise ValueError("not a request table: " + "; ".join(problems))
     return df.selectExpr(*REQUESTS.names)
-
-
-def write_by_day(requests: DataFrame, path: str, replace_days: bool = False) -> None:
-    """Write requests into one `log_day=` folder per UTC date, `unknown` for unreadable times.
-
-    An existing store is an error unless `replace_days` is set. Spark then swaps in the days that
-    `requests` holds and leaves the others alone.
-    """
-    log_day = f"coalesce(CAST({utc_date(instant('datetime'))} AS STRING), '{UNKNOWN_DAY}')"
-    # Rebalancing gathers a day's rows into few files, and splits a large day over many tasks.
-    by_day = checked_requests(requests).selectExpr("*", f"{log_day} AS log_day").hint("rebalance", "log_day")
-    writer = by_day.write.partitionBy("log_day").option("maxRecordsPerFile", ROWS_PER_FILE)
-    if replace_days:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
-def read_days(spark: SparkSession, path: str, between: tuple[date, date] | None = None) -> DataFrame:
-    """Read a day-by-day store; with `between`, only the folders of those dates, both included."""
-    days = spark.read.schema(f"{REQUESTS.toDDL()}, log_day STRING").parquet(escape_glob(path))
-    return days if between is None else days.where(days.log_day.between(*map(date.isoformat, between)))

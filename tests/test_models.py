@@ -9,8 +9,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hitloom.models.classifier import Classifier, Examples, Features, train_and_test
+from hitloom.plans.feature_table import SCALED, Settings, feature_table
 from hitloom.queries import models, streams
 from hitloom.queries import shared_sql as sql
+from hitloom.queries.inputs import stored_requests
 from tests.comparing import connect, rows_of, sql_rows
 
 SHAPES = Features(numeric={"size": "size"}, categorical={"colour": "colour"})
@@ -76,6 +78,13 @@ def test_scoring_works_in_a_session_that_has_observed_metrics(shapes):
     assert len(Classifier.train(Examples.of(shapes, "kind", SHAPES)).predict(shapes.repartition(2)).collect()) == 40
 
 
+def test_the_wide_feature_table_can_be_trained_on(spark, small_site):
+    table = feature_table(stored_requests(spark, small_site), Settings())
+    features = Features(numeric={name: name for name in [*table.fitted.labels(), *SCALED]})
+    _, matrix = train_and_test(Examples.of(table.rows, "method_GET = 1", features, part="seq % 5 = 0"))
+    assert [n == total > 0 for _, _, n, total in rows_of(matrix)] == [True, False, False, True]
+
+
 def test_request_classifier(spark, medium_site):
     matrix = rows_of(models.model_train(spark, medium_site))
     totals = f"SELECT label, count(*) FILTER (label_id % 5 = 0) FROM {EXAMPLES} GROUP BY label"

@@ -85,6 +85,8 @@ def test_gaps_reach_across_a_batch_of_rejects_in_a_running_stream(spark, frame,
         for row in arrivals:
             frame(LINES, [row]).coalesce(1).write.mode("append").parquet(inbox)
             query.processAllAvailable()
+        # One wait may end on a listing that began before the file was there.
+        query.processAllAvailable()
     finally:
         query.stop()
     gaps = rows_of(job.result(), "seq", "datetime_delta_ms", "client_delta_ms")

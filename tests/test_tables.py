@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
+from hitloom.sources.day_store import DayStore
 from hitloom.sources.schemas import LONG, REQUESTS, TEXT, columns
-from hitloom.sources.stores import read_days, read_requests, request_store, write_by_day
+from hitloom.sources.stores import read_requests, request_store
 from hitloom.sources.tables import REMOVED, Table
 from tests.building import arrow_table, request
 from tests.comparing import rows_of
+from tests.stopping import Stopped, stop_before_writing
 
 PAIRS = columns(key=LONG, value=TEXT)
 
@@ -86,11 +87,24 @@ def test_wrong_request_columns_are_named(spark, frame, tmp_path):
 
 
 def test_writing_a_day_again_replaces_only_that_day(spark, frame, tmp_path):
-    path = str(tmp_path / "days")
-    write_by_day(frame(REQUESTS, [request(1, at=3599), request(2, at=3600), request(3, at="never")]), path)
+    store = DayStore(spark, str(tmp_path))
+    store.write(frame(REQUESTS, [request(1, at=3599), request(2, at=3600), request(3, at="never")]))
+    first_files = set(tmp_path.rglob("*.parquet"))
+
     corrected = frame(REQUESTS, [request(4, at=7200)])
-    with pytest.raises(AnalysisException):
-        write_by_day(corrected, path)
-    write_by_day(corrected, path, replace_days=True)
-    assert rows_of(read_days(spark, path), "seq", "log_day") == [(1, "2024-03-09"), (3, "unknown"), (4, "2024-03-10")]
-    assert rows_of(read_days(spark, path, between=(date(2024, 3, 10), date(2024, 3, 31))), "seq") == [(4,)]
+    with stop_before_writing("_days"), pytest.raises(Stopped):
+        store.write(corrected)
+    assert rows_of(store.read(), "seq") == [(1,), (2,), (3,)]
+
+    store.write(corrected)
+    assert rows_of(store.read(), "seq", "log_day") == [(1, "2024-03-09"), (3, "unknown"), (4, "2024-03-10")]
+    assert first_files < set(tmp_path.rglob("*.parquet"))
+
+
+def test_a_range_of_days_is_read_without_opening_the_others(spark, frame, tmp_path):
+    store = DayStore(spark, str(tmp_path))
+    store.write(frame(REQUESTS, [request(1, at=0), request(2, at=3600), request(3, at="never")]))
+    for path in tmp_path.glob("log_day=2024-03-09/*/*.parquet"):
+        # Damage made up for the test.
+        path.write_bytes(b"not a table")
+    assert rows_of(store.read(between=(date(2024, 3, 10), date(2024, 3, 31)))) == [(*request(2, at=3600), "2024-03-10")]
