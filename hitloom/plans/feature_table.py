@@ -31,7 +31,7 @@ SCALED = (REQUEST_GAP, SESSION_GAP, "size_in_bytes")
 ENCODED = ("method",)
 IDENTIFYING = ("userid", "client")
 
-# Most of a row's bytes, and no step looks at more than whether they are there.
+# These hold most of a row's bytes, and the steps only need to know whether they are null.
 _TEXTS = ("request", "referer", "user_agent")
 
 

@@ -112,3 +112,16 @@ def test_many_small_batches_with_compaction(spark, awkward_site, tmp_path, monke
     result = replay(inputs.log_lines(spark, awkward_site), job_class(spark, str(tmp_path)), batches=8)
     assert_matches_sql(result, sql, awkward_site)
     assert any(tmp_path.glob("*/commit=*.replace.*"))
+
+
+def test_state_is_sized_to_the_cluster_unless_the_session_says_otherwise(spark, frame, configure, tmp_path):
+    def state_partitions(name: str) -> int:
+        run(ProfileStream(spark, str(tmp_path / name)), frame(LINES, [line(request(1))]))
+        return len(list((tmp_path / name).glob("checkpoint/state/0/[0-9]*")))
+
+    setting = "spark.sql.shuffle.partitions"
+    configure(setting, 3)
+    assert state_partitions("set") == 3
+    spark.conf.unset(setting)
+    assert state_partitions("unset") == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting, None) is None
