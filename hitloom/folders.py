@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system, for readers other than Spark's."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def write_document(spark: SparkSession, path: str, content: str) -> None:
     """Write a small text file. An existing file is an error, not replaced."""
     file_system, hadoop_path = _locate(spark, path)

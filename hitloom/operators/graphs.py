@@ -21,27 +21,28 @@ NO_PARENT = -1
 # PageRank's base node. Real nodes get a prefix, so none can have this name.
 _BASE = "''"
 _LINKS_PER_TASK = 25_000
+_EDGES_PER_TASK = 250_000
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
 def connected_components(edges: DataFrame, batches_per_chunk: int = 50) -> DataFrame:
-    """Give each `node` of the undirected text edges (`a`, `b`) a `component`: one of its members.
+    """Give each `node` of the undirected edges (`a`, `b`) a `component`: one of its members.
 
     Each step solves chunks of at most `batches_per_chunk` Arrow batches on their own. A node met
     in several chunks ties their roots together, and those ties are the next, far smaller, graph.
     Roots are picked at random, so even a long chain takes a logarithmic number of steps. Put the
-    end with more neighbours in `a`.
+    end with more neighbours in `a`. The edges are read more than once, so they should be stored.
     """
-    levels = []
+    levels, edge_count = [], edges.count()
     for step in count():
-        roots = _roots_within_chunks(edges, step, batches_per_chunk)
+        roots = _roots_within_chunks(edges, 1 + edge_count // _EDGES_PER_TASK, step, batches_per_chunk)
         # A node has at most one row per chunk, however many edges it has.
         by_node = "OVER (PARTITION BY node ORDER BY root)"
         choice = aliased(component=f"first(root) {by_node}", place=f"row_number() {by_node}")
         level = materialize(roots.selectExpr("*", *choice), "components")
         levels.append(level.where("place = 1").select("node", "component"))
         ties = level.where("root != component")
-        if ties.isEmpty():
+        if not (edge_count := ties.count()):
             break
         edges = ties.selectExpr("component AS a", "root AS b").distinct()
 
@@ -53,7 +54,7 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = 50) -> DataF
     return components
 
 
-def _roots_within_chunks(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+def _roots_within_chunks(edges: DataFrame, tasks: int, seed: int, batches_per_chunk: int) -> DataFrame:
     """For each chunk of edges, every `node` in it and the `root` of its component within that chunk."""
 
     def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +75,11 @@ def _roots_within_chunks(edges: DataFrame, seed: int, batches_per_chunk: int) ->
                     root = root[root]
             yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    with_lots = edges.orderBy("a", "b").selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS lot_{end}" for end in "ab"))
-    return with_lots.mapInArrow(find_roots, "node STRING, root STRING")
+    # Small chunks would contract little, and so take many more steps.
+    ordered = edges.orderBy("a", "b").coalesce(tasks)
+    with_lots = ordered.selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS lot_{end}" for end in "ab"))
+    node_type = edges.schema["a"].dataType.simpleString()
+    return with_lots.mapInArrow(find_roots, f"node {node_type}, root {node_type}")
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
