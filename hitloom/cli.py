@@ -4,22 +4,24 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.geo.cache import CountryCache
 from hitloom.geo.cache_files import merge_cache_files, read_cache_files
 from hitloom.geo.networks import NetworkList
-from hitloom.geo.resolvers import TOKEN_VARIABLE, LiveService, http_call
-from hitloom.operators.profiling import profile, table_shape
+from hitloom.geo.resolvers import PAUSE_SECONDS, TOKEN_VARIABLE, LiveService, http_call
+from hitloom.operators.profiling import table_shape
 from hitloom.operators.sessions import SESSION_MINUTES
 from hitloom.plans import feature_table
 from hitloom.plans.ingest import ingest_logs
+from hitloom.plans.whole_job import run_whole_job
 from hitloom.queries.catalog import all_queries
 from hitloom.reports.sessions import TOP_SESSIONS, requests_per_session, top_sessions
 from hitloom.session import build_session
+from hitloom.sources.log_register import rotation_order
 from hitloom.sources.stores import read_requests, read_unnumbered_chunks, request_store
-from hitloom.sources.tables import Table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,8 +34,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(str(problem)) from problem
 
 
+def _run(arguments: argparse.Namespace) -> None:
+    settings = replace(_settings(arguments), resume=arguments.append, file_order=arguments.order)
+    outputs = run_whole_job(_spark(), arguments.logs, arguments.output, settings)
+    outputs.preview.show(truncate=30)
+    _summarize(outputs.features, outputs.ranking)
+    outputs.report.show(truncate=False, vertical=True)
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
-    requests = ingest_logs(_spark(), arguments.logs, arguments.store, arguments.rejects, arguments.append)
+    paths = arguments.store, arguments.rejects
+    requests = ingest_logs(_spark(), arguments.logs, *paths, arguments.append, arguments.order, arguments.closed)
     table_shape(requests.drop("seq")).show()
 
 
@@ -51,14 +62,10 @@ def _import_cache(arguments: argparse.Namespace) -> None:
 
 
 def _features(arguments: argparse.Namespace) -> None:
-    features = feature_table.store_to_feature_table(_spark(), arguments.store, arguments.output, _settings(arguments))
-    _summarize(features.rows)
-
-
-def _explore(arguments: argparse.Namespace) -> None:
-    table = Table(_spark(), arguments.output)
-    table.replace(feature_table.explore_table(read_requests(_spark(), arguments.store), _settings(arguments)))
-    _summarize(table.read())
+    requests = read_requests(_spark(), arguments.store)
+    features = feature_table.feature_table(requests, _settings(arguments), arguments.encode)
+    feature_table.write_feature_table(features, arguments.output)
+    _summarize(features, top_sessions(requests_per_session(features.cleaned)))
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -74,9 +81,9 @@ def _list_queries(arguments: argparse.Namespace) -> None:
         print(f"{name:27}{query.__doc__.splitlines()[0]}")
 
 
-def _summarize(table: DataFrame) -> None:
-    profile(table.drop("seq")).orderBy("column_no").show(len(table.columns), truncate=False)
-    top_sessions(requests_per_session(table)).show(TOP_SESSIONS, truncate=False)
+def _summarize(features: feature_table.FeatureTable, ranking: DataFrame) -> None:
+    features.profile().orderBy("column_no").show(len(features.rows.columns), truncate=False)
+    ranking.show(TOP_SESSIONS, truncate=False)
 
 
 def _spark() -> SparkSession:
@@ -90,7 +97,7 @@ def _settings(arguments: argparse.Namespace) -> feature_table.Settings:
     if arguments.service_url:
         if TOKEN_VARIABLE not in os.environ:
             raise SystemExit(f"--service-url needs the service's token in {TOKEN_VARIABLE}")
-        resolver = LiveService(http_call(arguments.service_url, os.environ[TOKEN_VARIABLE]))
+        resolver = LiveService(http_call(arguments.service_url, os.environ[TOKEN_VARIABLE]), arguments.pause)
     elif arguments.networks:
         resolver = NetworkList(_spark().read.parquet(arguments.networks))
     return feature_table.Settings(resolver, arguments.cache, arguments.session_minutes)
@@ -100,11 +107,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hitloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
+    run = commands.add_parser("run", help="the whole job: from text logs to the feature table and its reports")
+    _add_log_arguments(run)
+    run.add_argument("--output", required=True, help="folder for all that the job writes")
+    _add_job_arguments(run)
+    run.set_defaults(run=_run)
+
     ingest = commands.add_parser("ingest", help="parse text logs into a request store")
-    ingest.add_argument("logs", nargs="+", help="log files, folders or glob patterns")
+    _add_log_arguments(ingest)
     ingest.add_argument("--store", required=True, help="folder for the requests")
     ingest.add_argument("--rejects", required=True, help="folder for malformed lines")
-    ingest.add_argument("--append", action="store_true", help="add to an existing store, or resume a stopped run")
+    ingest.add_argument("--closed", action="store_true", help="with --append, take an unterminated last line too")
     ingest.set_defaults(run=_ingest)
 
     chunks = commands.add_parser("import-chunks", help="start a request store from Parquet chunks that lack seq")
@@ -117,19 +130,15 @@ def _parser() -> argparse.ArgumentParser:
     cache.add_argument("--cache", required=True, help="folder of the country cache")
     cache.set_defaults(run=_import_cache)
 
-    for name, run, purpose in (
-        ("features", _features, "build the feature table, profile it and rank its sessions"),
-        ("explore", _explore, "the same, with the method left as text"),
+    for name, encode, purpose in (
+        ("features", feature_table.ENCODED, "build the feature table of a store, profile it and rank its sessions"),
+        ("explore", (), "the same, with the method left as text"),
     ):
         command = commands.add_parser(name, help=purpose)
         command.add_argument("--store", required=True, help="folder of stored requests")
         command.add_argument("--output", required=True, help="folder for the table")
-        command.add_argument("--cache", help="folder of the country cache; without it, lookups are not kept")
-        command.add_argument("--session-minutes", type=float, default=SESSION_MINUTES, help="idle limit of a session")
-        source = command.add_mutually_exclusive_group()
-        source.add_argument("--service-url", help=f"geolocation service, with {{ip}} in it; token in {TOKEN_VARIABLE}")
-        source.add_argument("--networks", help="Parquet table of networks and their countries, to resolve offline")
-        command.set_defaults(run=run)
+        _add_job_arguments(command)
+        command.set_defaults(run=_features, encode=encode)
 
     query = commands.add_parser("query", help="run a ready-made query over a site's tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the `queries` command")
@@ -139,3 +148,19 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("queries", help="list the ready-made queries").set_defaults(run=_list_queries)
     return parser
+
+
+def _add_log_arguments(command: argparse.ArgumentParser) -> None:
+    rotated = "read access.log.2 before access.log.1 and access.log, instead of going by path"
+    command.add_argument("logs", nargs="+", help="log files, folders or quoted glob patterns, oldest first")
+    command.add_argument("--rotated", dest="order", action="store_const", const=rotation_order, help=rotated)
+    command.add_argument("--append", action="store_true", help="add to an existing store, or resume a stopped run")
+
+
+def _add_job_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--cache", help="folder of the country cache, which keeps lookups between runs")
+    command.add_argument("--session-minutes", type=float, default=SESSION_MINUTES, help="idle limit of a session")
+    command.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds between calls to the service")
+    source = command.add_mutually_exclusive_group()
+    source.add_argument("--service-url", help=f"geolocation service, with {{ip}} in it; token in {TOKEN_VARIABLE}")
+    source.add_argument("--networks", help="Parquet table of networks and their countries, to resolve offline")

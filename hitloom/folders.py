@@ -3,11 +3,20 @@
 import re
 from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class FileStatus(NamedTuple):
+    """A file's size in bytes, and the time of its last change in milliseconds since 1970."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path; Spark's readers treat every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -25,6 +34,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def file_status(spark: SparkSession, path: str) -> FileStatus | None:
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    status = file_system.getFileStatus(hadoop_path)
+    return FileStatus(path, status.getLen(), status.getModificationTime())
+
+
+def last_byte(spark: SparkSession, file: FileStatus) -> int:
+    file_system, hadoop_path = _locate(spark, file.path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        stream.seek(file.size - 1)
+        return stream.readUnsignedByte()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder. An existing target is an error, not replaced."""
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as a URI that names its file system, for readers other than Spark's."""
     file_system, hadoop_path = _locate(spark, path)

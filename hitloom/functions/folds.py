@@ -24,6 +24,8 @@ class Fold(NamedTuple):
 
     def of_partials(self, column: str) -> str:
         """The aggregate over a column of partial results."""
+        if self.function == "try_sum":
+            return f"IF(count({column}) = count(*), try_sum({column}), NULL)"
         return f"{self.function}({column})"
 
     def of_pair(self, left: str, right: str) -> str:
@@ -35,6 +37,11 @@ def total(value: str) -> Fold:
     return Fold("sum", value)
 
 
+def total_or_null(value: str) -> Fold:
+    """The sum of values that are never null or negative, or null if it does not fit their type."""
+    return Fold("try_sum", value)
+
+
 def rows_where(condition: str) -> Fold:
     return Fold("sum", f"IF({condition}, 1, 0)")
 

@@ -1,7 +1,11 @@
 """Facts about one request, as expressions over the columns of the request table."""
 
+from hitloom.functions.folds import total_or_null
+
+# Logged sizes can be absurd. A total beyond 64 bits is null, and stops no job.
+TOTAL_BYTES = total_or_null("coalesce(size_in_bytes, 0)")
+
 ANONYMOUS = "userid = '-'"
-BYTES = "coalesce(size_in_bytes, 0)"
 CLIENT_ERROR = "startswith(status, '4')"
 SERVER_ERROR = "startswith(status, '5')"
 FAILED = f"({CLIENT_ERROR} OR {SERVER_ERROR})"

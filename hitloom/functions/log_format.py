@@ -29,6 +29,11 @@ def is_recoverable(line: str) -> str:
     return _starts_with(line, head, rf"(?:\z| {PIECES['referer']} {PIECES['agent']})")
 
 
+def names_client_and_time(line: str) -> str:
+    """True if the line begins like a well-formed one, up to its time."""
+    return _starts_with(line, [PIECES["identity"], PIECES["time"]])
+
+
 def first_failed_piece(line: str) -> str:
     """For a malformed line: `blank`, or the name of the first piece that does not fit."""
     *checked, last = PIECES

@@ -19,6 +19,11 @@ def instant(logged: str) -> str:
     return f"IF({logged} RLIKE {text(LOG_TIME_SHAPE)}, try_to_timestamp({logged}, {text(LOG_TIME_FORMAT)}), NULL)"
 
 
+def utc_instant(clock: str) -> str:
+    """The timestamp at which a UTC clock shows this time without a zone. A cast would use the session's zone."""
+    return f"timestamp_seconds(CAST({clock} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(20, 6)))"
+
+
 def offset_minutes(logged: str) -> str:
     """Minutes east of UTC of a logged time that is known to be readable."""
     hhmm = f"try_cast(translate(substring_index({logged}, ' ', -1), 'Z:', '0') AS INT)"

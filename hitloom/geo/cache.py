@@ -1,6 +1,7 @@
 """The address-to-country cache that runs share, so that each address is looked up once."""
 
 import logging
+import math
 from dataclasses import replace
 from functools import reduce
 
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.functions.sql import aliased
 from hitloom.geo.resolvers import ERROR, Resolver
 from hitloom.scratch import checkpoint
+from hitloom.sources.keyed_tables import BUCKETS, KeyedTable, by_hash
 from hitloom.sources.schemas import INT, LONG, TEXT, columns
-from hitloom.sources.tables import COMPACT_AFTER, NARROW_ROWS_PER_FILE, Table
 
 logger = logging.getLogger(__name__)
 
@@ -25,45 +26,61 @@ class CountryCache:
     Besides its `country_code`, an entry records the save that added it (`added_in_run`, from 0), the
     request that caused its lookup if known (`first_seq`), and how many replies its last retry read
     (`replies_used`). An absent cache is empty, and entries in files that are damaged when the cache
-    is opened are looked up again. A failed save raises.
+    is opened are looked up again. A failed save raises. A new cache is divided into `buckets` by
+    address, so that a few addresses can be found without reading it all.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, ENTRIES, ["ip"], NARROW_ROWS_PER_FILE, COMPACT_AFTER)
-        if self.table.latest():
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self.table = KeyedTable(spark, path, ENTRIES, ["ip"], by_hash("ip", buckets))
+        if self.table.next_number():
             self._repair_if_damaged()
 
     def entries(self) -> DataFrame:
         return self.table.read()
 
+    def entries_of(self, addresses: DataFrame) -> DataFrame:
+        """The entries of `addresses`, one row per `ip`."""
+        return self.table.find(addresses.select("ip"))
+
     def countries(self) -> DataFrame:
         return self.entries().selectExpr("ip", "country_code")
 
     def add(self, countries: DataFrame) -> None:
         """Save those of `countries`, one row per `ip`, that the cache lacks."""
-        self._save(self.misses(countries))
+        self._save(self.misses(countries), self.table.next_number())
 
     def misses(self, addresses: DataFrame) -> DataFrame:
         """The rows of `addresses` whose `ip` has no entry."""
         return addresses.join(self.entries(), "ip", "left_anti")
 
-    def fill(self, addresses: DataFrame, resolver: Resolver) -> None:
-        """Look up and save those of `addresses`, one row per `ip`, that the cache lacks."""
-        self._save(resolver(self.misses(addresses)))
+    def fill(self, addresses: DataFrame, resolver: Resolver) -> DataFrame:
+        """Look up and save those of `addresses`, one row per `ip`, that the cache lacks. Returns their entries."""
+        return self.resolve(self.misses(addresses), resolver)
+
+    def resolve(self, misses: DataFrame, resolver: Resolver) -> DataFrame:
+        """Look up and save addresses that are known to have no entry, and return their new entries.
+
+        A slow resolver is asked in rounds. Each round is saved, so a stop loses one round's calls at most.
+        """
+        run = self.table.next_number()
+        for addresses in _rounds(misses, resolver):
+            self._save(resolver(addresses), run)
+        return self.table.written_since(run)
 
     def retry_errors(self, resolver: Resolver, attempts: int = RETRIES) -> None:
         """Look up the addresses cached as `Error` again, each until it gives something else."""
         failing = f"country_code <=> '{ERROR}'"
-        pending = self.entries().where(failing).selectExpr("* EXCEPT (replies_used)", "0 AS replies_used")
-        settled = []
-        for attempt in range(1, attempts + 1):
-            answers = resolver(pending.drop("country_code"), attempt)
-            used = "replies_used + CAST(replied AS INT)" if "replied" in answers.columns else "replies_used + 1"
-            # The checkpoint keeps the two uses below from asking the service twice.
-            answers = checkpoint(answers.selectExpr(*ENTRIES.names[:-1], f"{used} AS replies_used"))
-            settled.append(answers.where(f"NOT {failing}"))
-            pending = answers.where(failing)
-        self.table.upsert(reduce(DataFrame.unionByName, settled, pending))
+        errors = self.entries().where(failing).selectExpr("* EXCEPT (replies_used)", "0 AS replies_used")
+        for pending in _rounds(errors, resolver):
+            settled = []
+            for attempt in range(1, attempts + 1):
+                answers = resolver(pending.drop("country_code"), attempt)
+                used = "replies_used + CAST(replied AS INT)" if "replied" in answers.columns else "replies_used + 1"
+                # The checkpoint keeps the two uses below from asking the service twice.
+                answers = checkpoint(answers.selectExpr(*ENTRIES.names[:-1], f"{used} AS replies_used"))
+                settled.append(answers.where(f"NOT {failing}"))
+                pending = answers.where(failing)
+            self.table.upsert(reduce(DataFrame.unionByName, settled, pending))
 
     def _repair_if_damaged(self) -> None:
         # Skipping bad files on every read would let one that recovers bring back addresses that
@@ -76,7 +93,15 @@ class CountryCache:
             logger.warning("the country cache in %s is damaged; keeping the entries that can be read", self.table.path)
             replace(self.table, skip_damaged=True).compact()
 
-    def _save(self, new_entries: DataFrame) -> None:
+    def _save(self, new_entries: DataFrame, run: int) -> None:
         first_seq = "first_seq" if "first_seq" in new_entries.columns else "NULL"
-        history = aliased(added_in_run=str(self.table.next_number()), first_seq=first_seq, replies_used="0")
-        self.table.append(new_entries.selectExpr("ip", "country_code", *history))
+        history = aliased(added_in_run=str(run), first_seq=first_seq, replies_used="0")
+        self.table.insert(new_entries.selectExpr("ip", "country_code", *history))
+
+
+def _rounds(addresses: DataFrame, resolver: Resolver) -> list[DataFrame]:
+    if not (round_size := getattr(resolver, "round_size", None)):
+        return [addresses]
+    addresses = checkpoint(addresses)
+    count = math.ceil(addresses.count() / round_size)
+    return [addresses.where(f"pmod(hash(ip), {count}) = {number}") for number in range(count)]

@@ -1,11 +1,13 @@
 """Ways to ask a geolocation service about a table of addresses."""
 
 import json
+import threading
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -24,12 +26,16 @@ PAUSE_SECONDS = 0.005
 
 TOKEN_VARIABLE = "HITLOOM_GEO_TOKEN"
 
+# Calls are paced as if a second were this long, so that one that starts a little late crowds no other.
+_PACED_SECOND = 1.05
+
 
 class Resolver(Protocol):
     """Adds `country_code` to a table with one row per `ip`, keeping its rows and columns.
 
     `attempt` is 1 for an address's first lookup and rises with each retry. A resolver may add a
-    boolean `replied`, false where it had no reply to read.
+    boolean `replied`, false where it had no reply to read. A slow one has a `round_size`: about how many
+    addresses to give it before its answers are saved.
     """
 
     def __call__(self, addresses: DataFrame, attempt: int = 1) -> DataFrame: ...
@@ -51,31 +57,46 @@ class RecordedService:
 class LiveService:
     """Calls a function once per address on the executors, at a pace that holds for the whole cluster.
 
-    A call that raises gives `Error` for its address alone. Spark repeats the calls of a task that
-    it retries or runs speculatively.
+    A call that raises or outlasts the timeout gives `Error` for its address alone. Spark repeats the
+    calls of a task that it retries or runs speculatively.
 
     Attributes:
         call: Takes an address and returns the reply, as JSON text or as a mapping.
-        pause_seconds: The least average time between two calls; the default allows 200 a second.
-        workers: How many tasks make calls. Each keeps `workers * pause_seconds` between its own.
+        pause_seconds: No second holds more than 1 / `pause_seconds` calls; by default, 200.
+        workers: How many tasks make calls at most. Each gets a whole number of every second's calls.
+        timeout_seconds: The longest wait for a whole call, however it spends that time.
+        round_size: See `Resolver`. The default takes some four minutes.
     """
 
     call: Callable[[str], str | Mapping]
     pause_seconds: float = PAUSE_SECONDS
     workers: int = 16
+    timeout_seconds: float = TIMEOUT_MS / 1000
+    round_size: int = 50_000
+
+    def pace(self) -> tuple[int, float]:
+        """The number of tasks that make calls, and the seconds from one call of a task to its next."""
+        if not self.pause_seconds:
+            return self.workers, 0.0
+        per_second = max(int(1 / self.pause_seconds), 1)
+        workers = min(self.workers, per_second)
+        return workers, max(_PACED_SECOND / (per_second // workers), self.pause_seconds)
 
     def __call__(self, addresses: DataFrame, attempt: int = 1) -> DataFrame:
-        call, interval = self.call, self.workers * self.pause_seconds
+        call, timeout, (workers, interval) = self.call, self.timeout_seconds, self.pace()
 
         # Nested functions are shipped whole, so executors need not have this package installed.
         def ask(ip: str) -> tuple[int, str | None]:
-            started = time.monotonic()
-            try:
-                reply = call(ip)
-                body = reply if isinstance(reply, str) else json.dumps(reply)
-            except Exception:
-                body = None
-            elapsed = time.monotonic() - started
+            def fetch() -> None:
+                with suppress(Exception):
+                    reply = call(ip)
+                    bodies.append(reply if isinstance(reply, str) else json.dumps(reply))
+
+            started, bodies = time.monotonic(), [None]
+            caller = threading.Thread(target=fetch, daemon=True)
+            caller.start()
+            caller.join(timeout)
+            elapsed, body = time.monotonic() - started, bodies[-1]
             time.sleep(max(0.0, interval - elapsed))
             return int(elapsed * 1000), body
 
@@ -87,7 +108,7 @@ class LiveService:
                 yield batch.append_column("elapsed_ms", waits).append_column("body", bodies)
 
         schema = f"{addresses.schema.toDDL()}, elapsed_ms BIGINT, body STRING"
-        return read_replies(addresses.repartition(self.workers).mapInArrow(ask_all, schema))
+        return read_replies(addresses.repartition(workers).mapInArrow(ask_all, schema))
 
 
 def http_call(url_template: str, token: str) -> Callable[[str], str]:

@@ -16,8 +16,6 @@ from hitloom.functions.sql import aliased, named, number, quoted, text, text_arr
 from hitloom.operators.features import FittedFeatures
 from hitloom.scratch import checkpoint
 
-MAX_LABELS = 1_000
-
 # What a missing number becomes; scaled training values lie within [0, 1].
 _MISSING = "-1D"
 _COLUMNS = {
@@ -86,20 +84,20 @@ class Examples:
 
     def label_sizes(self) -> dict[str, int]:
         """The number of examples of each label, in label order."""
-        sizes = self.counts.groupBy("label").sum("copies").orderBy("label").limit(MAX_LABELS + 1).collect()
-        if len(sizes) > MAX_LABELS:
-            raise ValueError(f"more than {MAX_LABELS} different labels")
-        return dict(sizes)
+        return dict(sorted(self.counts.groupBy("label").sum("copies").collect()))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model with all it needs to score new rows: features, bounds, categories and labels."""
+    """A fitted model with all it needs to score new rows: features, bounds, categories and labels.
+
+    One that had no examples to learn from has no labels and no model, and predicts null.
+    """
 
     features: Features
     fitted: FittedFeatures
     labels: Sequence[str]
-    model: Model
+    model: Model | None
 
     @classmethod
     def train(cls, examples: Examples, estimator: Estimator | None = None, balance: bool = True) -> Classifier:
@@ -110,11 +108,18 @@ class Classifier:
                 weights, with its training parameters set. Logistic regression by default.
             balance: Give each label the same total weight, so that rare ones are not ignored.
         """
-        sizes = examples.label_sizes()
-        if not sizes:
+        classifier = cls.train_on_any(examples, estimator, balance)
+        if not classifier.labels:
             raise ValueError("there are no labelled examples to train on")
-        features = examples.features
+        return classifier
+
+    @classmethod
+    def train_on_any(cls, examples: Examples, estimator: Estimator | None = None, balance: bool = True) -> Classifier:
+        """Like `train`, but having no examples is no error, so a scheduled job survives an empty day."""
+        sizes, features = examples.label_sizes(), examples.features
         fitted = FittedFeatures.fit(examples.counts, features.numeric_columns, features.categorical_columns)
+        if not sizes:
+            return cls(features, fitted, [], None)
 
         mean_size = sum(sizes.values()) / len(sizes)
         weights = ", ".join(number(mean_size / size if balance else 1) for size in sizes.values())
@@ -139,10 +144,12 @@ class Classifier:
     def save(self, spark: SparkSession, folder: str, name: str) -> str:
         """Save under a name that `folder` does not hold yet, and return the path."""
         path = f"{folder}/{name}"
-        self.model.write().save(f"{path}/model")
-        self.fitted.save(spark, f"{path}/fitted_features.json")
+        self.fitted.save(spark, f"{path}/fitted_features")
+        if self.model:
+            self.model.write().save(f"{path}/model")
         # Written last: a save that was cut short cannot be loaded.
-        description = {"features": asdict(self.features), "labels": self.labels, "model": type(self.model).__name__}
+        model_class = self.model and type(self.model).__name__
+        description = {"features": asdict(self.features), "labels": self.labels, "model": model_class}
         write_document(spark, f"{path}/classifier.json", json.dumps(description, indent=1))
         return path
 
@@ -153,12 +160,14 @@ class Classifier:
         description = json.loads(read_document(spark, f"{path}/classifier.json"))
         return cls(
             Features(**description["features"]),
-            FittedFeatures.load(spark, f"{path}/fitted_features.json"),
+            FittedFeatures.load(spark, f"{path}/fitted_features"),
             description["labels"],
-            getattr(classification, description["model"]).load(f"{path}/model"),
+            description["model"] and getattr(classification, description["model"]).load(f"{path}/model"),
         )
 
     def _score(self, with_features: DataFrame) -> DataFrame:
+        if not self.model:
+            return with_features.selectExpr("*", *aliased(probability=number(None), prediction=text(None)))
         scored = self.model.transform(_with_vectors(with_features, self.fitted))
         return scored.withColumn("_chances", vector_to_array(F.expr("_chances"))).selectExpr(
             "*",
@@ -171,7 +180,7 @@ def train_and_test(
     examples: Examples, estimator: Estimator | None = None, balance: bool = True
 ) -> tuple[Classifier, DataFrame]:
     """Hold out the examples whose `part` is true, train on the rest, and return model and confusion matrix."""
-    classifier = Classifier.train(examples.where("part IS NOT TRUE"), estimator, balance)
+    classifier = Classifier.train_on_any(examples.where("part IS NOT TRUE"), estimator, balance)
     return classifier, confusion_matrix(classifier.test(examples.where("part")), list(examples.label_sizes()))
 
 
@@ -179,19 +188,19 @@ def confusion_matrix(tested: DataFrame, labels: Sequence[str]) -> DataFrame:
     """For each `label` and `prediction` among `labels`: `n`, zero included, and the label's `label_total`."""
     names = text_array(labels)
     every_label = tested.sparkSession.sql(f"SELECT explode({names}) AS label, 0L AS copies")
-    cells = ", ".join(f"sum(IF(prediction = {text(label)}, copies, 0))" for label in labels)
     return (
-        tested.unionByName(every_label, allowMissingColumns=True)
-        .groupBy("label")
-        .agg(*named(cells=f"map_from_arrays({names}, array({cells}))", label_total="sum(copies)"))
-        .selectExpr("label", "explode(cells) AS (prediction, n)", "label_total")
+        tested.unionByName(every_label.selectExpr("*", f"explode({names}) AS prediction"), allowMissingColumns=True)
+        .groupBy("label", "prediction")
+        .agg(*named(n="sum(copies)"))
+        .selectExpr("*", "sum(n) OVER (PARTITION BY label) AS label_total")
+        .where("prediction IS NOT NULL")
     )
 
 
 def _with_vectors(with_features: DataFrame, fitted: FittedFeatures) -> DataFrame:
     numbers = ", ".join(f"coalesce({quoted(name)}, {_MISSING})" for name in fitted.bounds)
     values = F.expr(f"concat(indicators, array({numbers}))")
-    return fitted.pack(fitted.apply(with_features)).withColumn("_vector", array_to_vector(values))
+    return fitted.pack(fitted.scale(with_features)).withColumn("_vector", array_to_vector(values))
 
 
 def _without_summary(model: Model) -> Model:

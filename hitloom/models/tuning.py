@@ -60,4 +60,4 @@ def cross_validate(
         "try_divide(correct, test_rows) AS accuracy",
         f"setting_no = {best} AS chosen",
     )
-    return Classifier.train(examples, algorithm(**settings[best - 1]), balance=False), report
+    return Classifier.train_on_any(examples, algorithm(**settings[best - 1]), balance=False), report

@@ -9,56 +9,53 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
-from hitloom.folders import read_document, write_document
+from hitloom.folders import escape_glob, read_document, write_document
 from hitloom.functions.missing import value_or_null
-from hitloom.functions.sql import aliased, named, number, quoted, text, text_array
+from hitloom.functions.sql import aliased, named, number, quoted
+from hitloom.operators.categories import CATEGORIES, Categories
 from hitloom.operators.cleaning import require_columns
+from hitloom.operators.ordering import number_rows
+from hitloom.scratch import materialize
+from hitloom.sources.schemas import conformed, no_rows
 
-MAX_CATEGORIES = 10_000
+# Up to this many categories are numbered in one task, and more in parallel.
+_FEW_CATEGORIES = 100_000
 
 
 @dataclass(frozen=True)
 class FittedFeatures:
-    """Bounds and categories learned from one table, to be applied to it or to later ones.
+    """Bounds and categories learned from one table of `row_count` rows, to be applied to it or to later ones.
 
     Attributes:
         bounds: The minimum and maximum of each column to scale; both None if it had no values.
-        categories: The values of each column to encode, as text, ascending, with missing last.
+        categories: The values of the columns to encode.
     """
 
     bounds: Mapping[str, Sequence[float | None]]
-    categories: Mapping[str, Sequence[str | None]]
+    categories: Categories
+    row_count: int
 
     @classmethod
-    def fit(
-        cls,
-        df: DataFrame,
-        scale: Sequence[str] = (),
-        encode: Sequence[str] = (),
-        max_categories: int = MAX_CATEGORIES,
-    ) -> FittedFeatures:
-        """Learn everything in one pass. More than `max_categories` indicator columns is an error."""
+    def fit(cls, df: DataFrame, scale: Sequence[str] = (), encode: Sequence[str] = ()) -> FittedFeatures:
+        """Learn everything in one pass. No category is left out, however many there are."""
         require_columns(df, [*scale, *encode])
         if wrong := [name for name in scale if not isinstance(df.schema[name].dataType, NumericType)]:
             raise TypeError(f"only numeric columns can be scaled, not {', '.join(wrong)}")
-        groups = _extremes_per_category(df, scale, encode).limit(max_categories + 1).collect()
-        if len(groups) > max_categories:
-            raise ValueError(f"{', '.join(encode)} would need more than {max_categories} indicator columns")
-
-        bounds = {}
-        for place, name in enumerate(scale):
-            seen = [value for group in groups for value in group.extremes[place] if value is not None]
-            bounds[name] = [min(seen, default=None), max(seen, default=None)]
-        categories = {name: [] for name in encode}
-        for group in groups if encode else ():
-            categories[encode[group.place]].append(group.category)
-        return cls(bounds, categories)
+        groups = _extremes_per_category(df, scale, encode)
+        groups = materialize(groups, "categories") if encode else groups
+        [[extremes, counts, row_count]] = groups.selectExpr(
+            f"array({', '.join(f'array(min(low{place}), max(high{place}))' for place in range(len(scale)))})",
+            f"array({', '.join(f'count_if(column_no = {place})' for place in range(len(encode)))})",
+            "coalesce(sum(IF(column_no = 0, rows, 0)), 0)",
+        ).collect()
+        table = _numbered(groups, len(encode), sum(counts)) if encode else no_rows(df.sparkSession, CATEGORIES)
+        return cls(dict(zip(scale, extremes)), Categories(dict(zip(encode, counts)), table), row_count)
 
     def scale(self, df: DataFrame) -> DataFrame:
         """Map the fitted range to [0, 1], without clipping. Scaled columns come first; missing stays null."""
@@ -72,14 +69,14 @@ class FittedFeatures:
         They are named by `labels`. Where two names would clash, as `x_a` and `x_A` do in Spark,
         the later one gets a numeric suffix.
         """
-        require_columns(df, self.categories)
         indicators = [
-            f"IF(CAST({value_or_null(df.schema[name])} AS STRING) <=> {text(value)}, 1D, 0D)"
-            for name, values in self.categories.items()
-            for value in values
+            f"IF(hot_places[{column}] = {place}, 1D, 0D)"
+            for column, places in enumerate(self.categories.places())
+            for place in places
         ]
-        others = [name for name in df.columns if name not in self.categories]
-        return df.selectExpr(*indicators, *map(quoted, others)).toDF(*_distinct_names(self.labels(), others), *others)
+        others = [name for name in df.columns if name not in self.categories.counts]
+        encoded = self.categories.locate(df).selectExpr(*indicators, *map(quoted, others))
+        return encoded.toDF(*_distinct_names(self.labels(), others), *others)
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Indicator columns first, then the scaled columns, then the rest."""
@@ -87,40 +84,36 @@ class FittedFeatures:
 
     def labels(self) -> list[str]:
         """`<column>_<value>` for each indicator in order, with `nan` for a missing value."""
-        return [
-            f"{name}_{'nan' if value is None else value}"
-            for name, values in self.categories.items()
-            for value in values
-        ]
+        return self.categories.labels()
 
-    def pack(self, encoded: DataFrame) -> DataFrame:
-        """Give an encoded table a schema that does not depend on the data.
+    def pack(self, df: DataFrame) -> DataFrame:
+        """Encode into a schema that does not depend on the data, without building the wide one.
 
-        The indicator columns become the array `indicators`. `hot_places` and `hot_columns` hold, for
-        each encoded column, the zero-based place and the label of the indicator that is 1.0, if any.
+        The fitted columns give way to the array `indicators`. `hot_places` and `hot_columns` hold, for each
+        of them, the zero-based place and the label of the indicator that is 1.0, if any. Where only those
+        two are used, a row costs the same with any number of categories.
         """
-        slots = [f"_indicator{place}" for place in range(len(self.labels()))]
+        return self.categories.locate(df).selectExpr(f"{self.categories.indicators()} AS indicators", "*")
+
+    def pack_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Like `pack`, for a table that begins with the indicator columns."""
+        slots = [f"_indicator{place}" for place in range(self.categories.width)]
         others = encoded.columns[len(slots) :]
-        hot_places, start = [], 0
-        for values in self.categories.values():
-            own = f"slice(indicators, {start + 1}, {len(values)})"
-            hot_places.append(f"CAST(nullif(array_position({own}, 1D), 0) + {start - 1} AS INT)")
-            start += len(values)
-        hot_columns = [f"get({text_array(self.labels())}, hot_places[{index}])" for index in range(len(hot_places))]
-        packed = aliased(
-            indicators=f"CAST(array({', '.join(slots)}) AS ARRAY<DOUBLE>)",
-            hot_places=f"array({', '.join(hot_places)})",
-            hot_columns=f"array({', '.join(hot_columns)})",
-        )
-        return encoded.toDF(*slots, *others).selectExpr(*packed, *map(quoted, others))
+        indicators = f"CAST(array({', '.join(slots)}) AS ARRAY<DOUBLE>) AS indicators"
+        gathered = encoded.toDF(*slots, *others).selectExpr(indicators, *map(quoted, others))
+        return self.categories.locate_indicators(gathered)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the bounds and categories as a new JSON file."""
-        write_document(spark, path, json.dumps(asdict(self), indent=1))
+        """Write the bounds and the table of categories to a new folder."""
+        self.categories.table.write.parquet(f"{path}/categories")
+        description = {"bounds": self.bounds, "counts": self.categories.counts, "row_count": self.row_count}
+        write_document(spark, f"{path}/fit.json", json.dumps(description, indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedFeatures:
-        return cls(**json.loads(read_document(spark, path)))
+        description = json.loads(read_document(spark, f"{path}/fit.json"))
+        table = spark.read.schema(CATEGORIES).parquet(f"{escape_glob(path)}/categories")
+        return cls(description["bounds"], Categories(description["counts"], table), description["row_count"])
 
 
 def minmax_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -134,27 +127,36 @@ def one_hot_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _extremes_per_category(df: DataFrame, scale: Sequence[str], encode: Sequence[str]) -> DataFrame:
-    """The extremes of the `scale` columns for each value of each `encode` column, in category order."""
-    numbers = [f"CAST({value_or_null(df.schema[name])} AS DOUBLE)" for name in scale]
-    pairs = ", ".join(f"array(min({value}), max({value}))" for value in numbers)
-    aggregates = named(extremes=f"array({pairs})", rows="count(*)")
+    """The `rows` and the extremes of the `scale` columns, for each value of each `encode` column."""
+    aggregates = {"rows": "count(*)"}
+    for place, name in enumerate(scale):
+        value = f"CAST({value_or_null(df.schema[name])} AS DOUBLE)"
+        aggregates |= {f"low{place}": f"min({value})", f"high{place}": f"max({value})"}
     if not encode:
-        return df.agg(*aggregates)
-    # Each column keeps its own slot, and so its own type and sort order.
-    slots = [f"_value{place}" for place in range(len(encode))]
+        return df.selectExpr("0 AS column_no", *aliased(**aggregates))
     cells = [
         f"{place}, {', '.join(value_or_null(df.schema[name]) if name == own else 'NULL' for name in encode)}"
         for place, own in enumerate(encode)
     ]
-    category = f"coalesce({', '.join(f'CAST({slot} AS STRING)' for slot in slots)})"
-    return (
-        df.selectExpr("*", f"stack({len(encode)}, {', '.join(cells)}) AS (_place, {', '.join(slots)})")
-        .groupBy("_place", *slots)
-        .agg(*aggregates)
-        .selectExpr("*", "_place AS place", f"{category} AS category", f"{category} IS NULL AS missing")
-        .orderBy("missing", *slots)
-        .selectExpr("place", "category", "extremes")
-    )
+    slots = _slots(len(encode))
+    stacked = df.selectExpr("*", f"stack({len(encode)}, {', '.join(cells)}) AS (_column_no, {', '.join(slots)})")
+    return stacked.groupBy(*named(column_no="_column_no"), *slots).agg(*named(**aggregates))
+
+
+def _slots(count: int) -> list[str]:
+    """Each encoded column keeps its values in a slot of its own, and so its own type and sort order."""
+    return [f"_value{place}" for place in range(count)]
+
+
+def _numbered(groups: DataFrame, column_count: int, size: int) -> DataFrame:
+    slots = _slots(column_count)
+    groups = groups.selectExpr("*", f"coalesce({', '.join(f'CAST({slot} AS STRING)' for slot in slots)}) AS category")
+    if size > _FEW_CATEGORIES:
+        numbered = number_rows(groups, ["column_no", *slots], "place")
+    else:
+        order = ", ".join(f"{name} NULLS LAST" for name in ("column_no", *slots))
+        numbered = groups.coalesce(1).selectExpr("*", f"row_number() OVER (ORDER BY {order}) - 1 AS place")
+    return materialize(conformed(numbered, CATEGORIES), "categories")
 
 
 def _scaled(value: str, low: float | None, high: float | None) -> str:

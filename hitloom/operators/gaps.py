@@ -1,11 +1,14 @@
-"""The time between requests, and the session labels that follow from it. Every row is kept."""
+"""The time between requests, and the session labels that follow from it.
+
+Every row is kept, and running a step again replaces its columns. A `sample` is as for `Ordered.of`.
+"""
 
 from pyspark.sql import DataFrame
 
 from hitloom.functions.folds import rows_where
 from hitloom.functions.log_time import millis_between
-from hitloom.functions.sql import aliased, number, quoted
-from hitloom.operators.ordering import Ordered
+from hitloom.functions.sql import number, quoted
+from hitloom.operators.ordering import Ordered, RowSample
 from hitloom.operators.parsing import parse_times
 
 REQUEST_GAP = "datetime_delta_ms"
@@ -14,13 +17,15 @@ SESSION_GAP = "datetime_delta_ms_in_session"
 DEFAULT_IDLE_MINUTES = 30
 
 
-def add_request_gap(df: DataFrame, name: str = REQUEST_GAP, time: str = "datetime", seq: str = "seq") -> DataFrame:
+def add_request_gap(
+    df: DataFrame, name: str = REQUEST_GAP, time: str = "datetime", seq: str = "seq", sample: RowSample | None = None
+) -> DataFrame:
     """Add the milliseconds since the row logged just before, whoever made it; `time` becomes a timestamp.
 
     The gap is negative for rows logged out of order, and null on the first row and next to an
     unreadable time.
     """
-    ordered = Ordered.of(parse_times(df, time), [seq, time])
+    ordered = Ordered.of(parse_times(df, time), [seq, time], sample=sample)
     return _with_gap(ordered, time, name).rows().drop("_previous")
 
 
@@ -52,29 +57,37 @@ def add_sessions(
     client: str = "client",
     time: str = "datetime",
     seq: str = "seq",
+    sample: RowSample | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Label each request with its session, which ends when its client is idle for over `idle_minutes`.
 
     Adds the gap of `add_session_gap` and two labels. `client_session_no` counts the client's
     sessions from 0. `session_global_id` is `<client>_<n>`, where n counts the breaks of all clients
     up to this row in client and time order, so it shifts when other clients' rows are added.
-    Requests with an unreadable time join their client's last session.
+    Requests with an unreadable time join their client's last session. For `stored`, see `Ordered.running`.
     """
     breaks = rows_where("_break")
-    counted = mark_breaks(df, idle_minutes, client, time, seq).running({"_all": breaks}, per_group={"_own": breaks})
-    labels = aliased(session_global_id=f"concat({quoted(client)}, '_', _all)", client_session_no="_own")
-    return counted.rows().selectExpr(*map(quoted, df.columns), *labels, SESSION_GAP)
+    marked = mark_breaks(df, idle_minutes, client, time, seq, sample)
+    counted = marked.running({"_all": breaks}, per_group={"_own": breaks}, stored=stored)
+    labels = {"session_global_id": f"concat({quoted(client)}, '_', _all)", "client_session_no": "_own"}
+    return counted.derive(**labels).rows().selectExpr(*map(quoted, dict.fromkeys([*df.columns, *labels, SESSION_GAP])))
 
 
 def mark_breaks(
-    df: DataFrame, idle_minutes: float, client: str = "client", time: str = "datetime", seq: str = "seq"
+    df: DataFrame,
+    idle_minutes: float,
+    client: str = "client",
+    time: str = "datetime",
+    seq: str = "seq",
+    sample: RowSample | None = None,
 ) -> Ordered:
     """Put requests in client and time order, for calculations along sessions.
 
     Adds the client's `_previous` time, the `_idle_ms` since then, whether that is a `_break`
     between two of its sessions, and the gap within the session.
     """
-    ordered = _with_gap(Ordered.of(parse_times(df, time), [time, seq], group_by=[client]), time, "_idle_ms")
+    ordered = _with_gap(Ordered.of(parse_times(df, time), [time, seq], [client], sample), time, "_idle_ms")
     too_long = f"IF({quoted(client)} IS NULL, NULL, _idle_ms > {number(idle_minutes * 60_000)})"
     return ordered.derive(_break=f"coalesce({too_long}, false)", **{SESSION_GAP: f"IF(NOT {too_long}, _idle_ms, 0)"})
 

@@ -14,7 +14,6 @@ _HOT_ROWS = 2_000
 _MAX_HOT_KEYS = 256
 _SAMPLED_SHARE = 0.01
 _MAX_SALTS = 4_096
-_STREAM_SALTS = 16
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
@@ -37,28 +36,37 @@ def lookup_join(
     how: str = "left",
     spread_by: str = "seq",
     max_bytes: int | None = None,
+    hot_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows` to a table with at most one row per key; `how` is `left` or `inner`.
 
     A lookup table that measures small is broadcast. Otherwise the rows of each hot key are spread
     over many tasks by the SQL expression `spread_by`, and that key's lookup row is copied to each
     of them. Either side may be read twice, so both should be stored or cheap.
+
+    `hot_by` names those of the keys that decide what is hot, where one value of theirs makes many hot keys.
     """
     keys = list(on)
     columns = [*rows.columns, *(name for name in lookup.columns if name not in keys)]
     if fits_broadcast(lookup, max_bytes):
         joined = rows.join(F.broadcast(lookup), keys, how)
     else:
-        salts = salts_per_key(rows, keys)
+        salts = salts_per_key(rows, hot_by or keys)
         joined = salted_rows(rows, salts, spread_by).join(salted_lookup(lookup, salts), [*keys, "_salt"], how)
     return joined.selectExpr(*map(quoted, columns))
 
 
+def matching_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `table` that agree with one of `keys` in all its columns. Few keys spare `table` a shuffle."""
+    matched = table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+    return matched.selectExpr(*map(quoted, table.columns))
+
+
 def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str:
     """An expression for the number of tasks that share a key's rows: many for a hot key, else 1."""
     if rows.isStreaming:
-        # Nobody knows which keys of a stream will turn out hot.
-        return str(_STREAM_SALTS)
+        # A stream cannot be sampled. Join its batches instead, or their totals, to have hot keys spread.
+        return "1"
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(F.expr(key_hash)).count()
     commonest = counts.where(f"count >= {_HOT_ROWS * _SAMPLED_SHARE}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)

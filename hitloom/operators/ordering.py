@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.folds import Fold, total
 from hitloom.functions.sql import aliased, named, quoted, text
+from hitloom.scratch import checkpoint, materialize
 from hitloom.session import shuffle_partitions
 
 RANGES_SETTING = "spark.hitloom.orderRanges"
@@ -31,6 +32,24 @@ _JSON_OPTIONS = """map(
     'timeZone', 'UTC')"""
 
 
+@dataclass(frozen=True)
+class RowSample:
+    """Enough rows of a table to cut any of its orders into so many `ranges`."""
+
+    rows: DataFrame
+    ranges: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> RowSample:
+        row_count = df.count()
+        ranges = _range_count(df.sparkSession, row_count)
+        return cls(df.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(row_count, 1)), seed=0), ranges)
+
+    def stored(self) -> RowSample:
+        """Draw the rows now, so that several orders share one pass over the table."""
+        return replace(self, rows=materialize(self.rows, "sample"))
+
+
 @dataclass(frozen=True)
 class Ordered:
     """A table in a fixed order, cut into ranges. Build it with `Ordered.of`, finish with `rows`."""
@@ -41,13 +60,16 @@ class Ordered:
     order_by: Sequence[str]
 
     @classmethod
-    def of(cls, df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> Ordered:
+    def of(
+        cls, df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (), sample: RowSample | None = None
+    ) -> Ordered:
         """Order `df` by the `group_by` columns, then by `order_by` ascending with nulls last.
 
-        Together the columns should identify a row. `df` is counted and sampled right away, so it
-        must give the same rows each time it is read.
+        Together the columns should identify a row. Unless a `sample` of its rows is given, `df` is counted
+        and sampled right away. It must give the same rows each time it is read.
         """
-        cuts = _Cuts.sample(df, group_by, order_by)
+        sample = sample or RowSample.of(df.selectExpr(*map(quoted, [*group_by, *order_by])))
+        cuts = _Cuts.among(sample, group_by, order_by)
         return cls(cuts.assign_ranges(df), cuts, group_by, order_by)
 
     def previous(self, **columns: str) -> Ordered:
@@ -56,13 +78,21 @@ class Ordered:
         return self.derive(**{new: f"IF({same_group}, {self._lag(name)}, NULL)" for new, name in columns.items()})
 
     def derive(self, **expressions: str) -> Ordered:
-        """Add row-level columns."""
-        return replace(self, frame=self.frame.selectExpr("*", *aliased(**expressions)))
+        """Add row-level columns. One that the table has already is replaced where it stands."""
+        columns = {name: quoted(name) for name in self.frame.columns} | expressions
+        return replace(self, frame=self.frame.selectExpr(*aliased(**columns)))
 
     def running(
-        self, overall: Mapping[str, Fold] | None = None, per_group: Mapping[str, Fold] | None = None
+        self,
+        overall: Mapping[str, Fold] | None = None,
+        per_group: Mapping[str, Fold] | None = None,
+        stored: bool = False,
     ) -> Ordered:
-        """Add aggregates up to and including each row, from the start of the table or of its group."""
+        """Add aggregates up to and including each row, from the start of the table or of its group.
+
+        The sorted rows are needed twice. Spark shares their shuffle only if they hold no other columns than
+        the aggregates use; otherwise have them `stored`, which computes them once, now.
+        """
         overall, per_group = overall or {}, per_group or {}
         continues_group = self._in_group_of_cut(f"{_RANGE} - 1")
         within_range, combined = {}, {}
@@ -71,17 +101,22 @@ class Ordered:
             before_range = f"IF({continues_group}, _before{name}, NULL)" if grouped else f"_before{name}"
             within_range[name] = f"{fold.of_rows()} OVER ({self._window(grouped)} ROWS UNBOUNDED PRECEDING)"
             combined[name] = fold.of_pair(name, before_range)
-        frame = (
-            self.frame.selectExpr("*", *aliased(**within_range))
-            .join(F.broadcast(self._before_each_range(overall, per_group)), _RANGE, "left")
-            .selectExpr(*map(quoted, self.frame.columns), *aliased(**combined))
-        )
+        frame = self.frame.selectExpr("*", *aliased(**within_range))
+        if stored:
+            frame = materialize(frame, "ordered")
+            before = checkpoint(self._before_each_range(frame, overall, per_group))
+        else:
+            before = self._before_each_range(self.frame, overall, per_group)
+        frame = frame.join(F.broadcast(before), _RANGE, "left")
+        frame = frame.selectExpr(*map(quoted, self.frame.columns), *aliased(**combined))
         return replace(self, frame=frame)
 
     def rows(self) -> DataFrame:
         return self.frame.drop(_RANGE)
 
-    def _before_each_range(self, overall: Mapping[str, Fold], per_group: Mapping[str, Fold]) -> DataFrame:
+    def _before_each_range(
+        self, frame: DataFrame, overall: Mapping[str, Fold], per_group: Mapping[str, Fold]
+    ) -> DataFrame:
         """The aggregates as they stand when each range begins; at most MAX_RANGES rows."""
         # Only the group that closes a range can continue in the next.
         in_last_group = self._in_group_of_cut(_RANGE)
@@ -92,7 +127,7 @@ class Ordered:
             partials[name] = fold.of_partials(f"IF({in_last_group}, {fold.value}, NULL)")
             at_end[name] = f"{fold.of_partials(name)} OVER (PARTITION BY {last_group} ORDER BY {_RANGE})"
         return (
-            self.frame.groupBy(_RANGE)
+            frame.groupBy(_RANGE)
             .agg(*named(**partials))
             .selectExpr(_RANGE, *aliased(**at_end))
             .selectExpr(_RANGE, *(f"lag({name}) OVER (ORDER BY {_RANGE}) AS _before{name}" for name in at_end))
@@ -129,8 +164,8 @@ class _Cuts:
     keys: Sequence[str] = ()
 
     @classmethod
-    def sample(cls, df: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> _Cuts:
-        columns = df.selectExpr(*map(quoted, [*group_by, *order_by]))
+    def among(cls, sample: RowSample, group_by: Sequence[str], order_by: Sequence[str]) -> _Cuts:
+        columns = sample.rows.selectExpr(*map(quoted, [*group_by, *order_by]))
         parts = {}
         for name, data_type in columns.dtypes:
             if name in order_by:
@@ -138,18 +173,14 @@ class _Cuts:
             parts[quoted(name)] = data_type
         cuts = cls(parts)
 
-        row_count = columns.count()
-        ranges = _range_count(df.sparkSession, row_count)
-        sample_size = ranges * _SAMPLES_PER_RANGE
-        sample = (
-            columns.sample(min(1.0, sample_size / max(row_count, 1)), seed=0)
-            .selectExpr(f"{cuts._key()} AS key")
+        keys = (
+            columns.selectExpr(f"{cuts._key()} AS key")
             .orderBy("key")
-            .limit(2 * sample_size)
+            .limit(2 * sample.ranges * _SAMPLES_PER_RANGE)
             .selectExpr(f"to_json(CAST(key AS {cuts._key_type(portable=True)}), {_JSON_OPTIONS})")
             .collect()
         )
-        evenly_spaced = (sample[len(sample) * place // ranges][0] for place in range(1, ranges) if sample)
+        evenly_spaced = (keys[len(keys) * place // sample.ranges][0] for place in range(1, sample.ranges) if keys)
         return replace(cuts, keys=list(dict.fromkeys(evenly_spaced)))
 
     def assign_ranges(self, df: DataFrame) -> DataFrame:

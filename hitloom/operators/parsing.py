@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 from hitloom.functions.log_format import REQUEST_FIELDS, is_recoverable, is_well_formed, split_steps
-from hitloom.functions.log_time import instant
+from hitloom.functions.log_time import instant, utc_instant
 from hitloom.functions.sql import aliased, quoted
 
 NO_MATCH = "no_match"
@@ -35,7 +35,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def parse_times(df: DataFrame, column: str = "datetime", into: str | None = None, strict: bool = False) -> DataFrame:
     """Turn logged times into timestamps, in place or `into` a new column.
 
-    An unreadable time becomes null, or fails the job if `strict`. Timestamps pass through.
+    An unreadable time becomes null, or fails the job if `strict`. Timestamps pass through, and those
+    without a zone are read as UTC.
     """
     source = quoted(column)
     converted = _as_instant(df, column)
@@ -56,6 +57,8 @@ def _as_instant(df: DataFrame, column: str) -> str:
     data_type = df.schema[column].dataType
     if isinstance(data_type, TimestampType):
         return quoted(column)
+    if isinstance(data_type, TimestampNTZType):
+        return utc_instant(quoted(column))
     if isinstance(data_type, StringType):
         return instant(quoted(column))
     raise TypeError(f"{column} must hold logged times or timestamps, not {data_type.simpleString()}")

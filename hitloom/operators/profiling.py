@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 from hitloom.functions.folds import total
 from hitloom.functions.missing import value_or_null
 from hitloom.functions.sql import aliased, named, number, quoted, text, text_array
+from hitloom.operators.categories import Categories
 from hitloom.operators.ordering import Ordered
 from hitloom.scratch import checkpoint
 
@@ -132,6 +133,32 @@ def profile(df: DataFrame) -> DataFrame:
     return info.join(F.broadcast(describe(df).drop("n")), "column_name", "left")
 
 
+def profile_encoded(df: DataFrame, categories: Categories, row_count: int) -> DataFrame:
+    """The `profile` that `df` would have once the `categories` fitted on its `row_count` rows are encoded.
+
+    An indicator's statistics all follow from its number of ones, so the wide table is not built.
+    """
+    others = profile(df.drop(*categories.counts))
+    column_count = len(df.columns) - len(categories.counts) + categories.width
+    zeros, last = f"({row_count} - rows)", f"{row_count - 1}D"
+    statistics = aliased(
+        column_name="label",
+        column_no="place + 1",
+        data_type="'double'",
+        row_count=f"{row_count}L",
+        non_null=f"{row_count}L",
+        mean=f"try_divide(rows, {row_count})",
+        std=f"sqrt(try_divide(double(rows) * {zeros}, {row_count} * {last}))",
+        **{
+            name: f"least(greatest({number(share)} * {last} - {zeros} + 1, 0), 1)"
+            for name, share in {"min_value": 0, **QUARTILES, "max_value": 1}.items()
+        },
+    )
+    shifted = others.withColumn("column_no", F.col("column_no") + categories.width)
+    together = shifted.unionByName(categories.labelled().selectExpr(*statistics), allowMissingColumns=True)
+    return together.withColumn("column_count", F.lit(column_count))
+
+
 def category_drift(stored: DataFrame, new: DataFrame, columns: Sequence[str], copies: str = "1") -> DataFrame:
     """Compare how often each value of `columns` occurs in two tables, each row counting `copies` times.
 

@@ -34,10 +34,14 @@ def summarize_sessions(
     return merge_pieces(session_pieces(requests, idle_minutes, measures), idle_minutes, measures)
 
 
+def slice_width(idle_minutes: float) -> int:
+    """In microseconds."""
+    return max(int(idle_minutes * 60_000_000), 1)
+
+
 def slice_of(time: str, idle_minutes: float) -> str:
     """An expression that identifies the slice in which `time` falls."""
-    width = max(int(idle_minutes * 60_000_000), 1)
-    return f"unix_micros({time}) - pmod(unix_micros({time}), {width})"
+    return f"unix_micros({time}) - pmod(unix_micros({time}), {slice_width(idle_minutes)})"
 
 
 def session_pieces(requests: DataFrame, idle_minutes: float, measures: Mapping[str, Fold] | None = None) -> DataFrame:
@@ -74,6 +78,23 @@ def merge_pieces(
     return grouped.agg(*named(**{name: fold.of_partials(name) for name, fold in folds.items()})).drop("merged_start")
 
 
+def sessions_by_slice(requests: DataFrame, idle_minutes: float) -> DataFrame:
+    """For each `client` and `_slice` with a request: `session_start`, `session_end` and `session_requests`."""
+    whole_session = "OVER (PARTITION BY client, merged_start)"
+    return link_pieces(session_pieces(requests, idle_minutes), idle_minutes).selectExpr(
+        "client",
+        f"{slice_of('session_start', idle_minutes)} AS _slice",
+        "merged_start AS session_start",
+        f"max(session_end) {whole_session} AS session_end",
+        f"sum(num_requests) {whole_session} AS session_requests",
+    )
+
+
+def join_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    """Join rows to a stored `sessions_by_slice`. A busy client is hot in all its slices, however many they are."""
+    return lookup_join(rows, slices, ["client", "_slice"], "inner", hot_by=["client"]).drop("_slice")
+
+
 def attach_sessions(
     rows: DataFrame, requests: DataFrame, idle_minutes: float = SESSION_MINUTES, where: str = "true"
 ) -> DataFrame:
@@ -81,11 +102,5 @@ def attach_sessions(
 
     Only rows of sessions that meet `where`, a condition on `client` and those two columns, are kept.
     """
-    pieces = link_pieces(session_pieces(requests, idle_minutes), idle_minutes).selectExpr(
-        "client",
-        f"{slice_of('session_start', idle_minutes)} AS _slice",
-        "merged_start AS session_start",
-        "sum(num_requests) OVER (PARTITION BY client, merged_start) AS session_requests",
-    )
     sliced = rows.selectExpr("*", f"{slice_of('datetime', idle_minutes)} AS _slice")
-    return lookup_join(sliced, checkpoint(pieces.where(where)), ["client", "_slice"], "inner").drop("_slice")
+    return join_slices(sliced, checkpoint(sessions_by_slice(requests, idle_minutes).drop("session_end").where(where)))

@@ -3,6 +3,9 @@
 The order of the steps matters. Gaps and sessions are worked out before incomplete rows go, so a
 dropped row still shapes its neighbours' values, and the log's first request, which has no gap, is
 always dropped. Bounds and categories are fitted afterwards, on the rows that remain.
+
+The steps need few of a request's bytes. They run once on a narrow table, which is stored, and from
+which fitting, profile, ranking and report are all drawn. Only the wide table joins the texts back.
 """
 
 import logging
@@ -14,14 +17,16 @@ from pyspark.sql import functions as F
 from hitloom.geo.cache import CountryCache
 from hitloom.geo.enrich import add_country_code
 from hitloom.geo.resolvers import Resolver
-from hitloom.operators.cleaning import drop_columns, drop_incomplete_rows
+from hitloom.operators.cleaning import drop_incomplete_rows
 from hitloom.operators.features import FittedFeatures
 from hitloom.operators.gaps import REQUEST_GAP, SESSION_GAP, add_request_gap, add_session_gap, add_sessions
-from hitloom.operators.profiling import table_info
+from hitloom.operators.ordering import RowSample
+from hitloom.operators.parsing import parse_times
+from hitloom.operators.profiling import profile_encoded
 from hitloom.operators.sessions import SESSION_MINUTES
 from hitloom.plans.ingest import Log, ingest_logs
 from hitloom.reports.sessions import requests_per_session, top_sessions
-from hitloom.scratch import materialize
+from hitloom.sources.log_register import FileOrder
 from hitloom.sources.stores import read_requests
 from hitloom.sources.tables import Table
 
@@ -30,9 +35,10 @@ logger = logging.getLogger(__name__)
 SCALED = (REQUEST_GAP, SESSION_GAP, "size_in_bytes")
 ENCODED = ("method",)
 IDENTIFYING = ("userid", "client")
+# These pass through unchanged. They hold most of a row's bytes, and the steps only ask whether they are null.
+TEXTS = ("request", "status", "referer", "user_agent")
 
-# These hold most of a row's bytes, and the steps only need to know whether they are null.
-_TEXTS = ("request", "referer", "user_agent")
+_CLEANED = ("seq", "datetime", "method", *TEXTS, "country_code", "session_global_id", *SCALED)
 
 
 @dataclass(frozen=True)
@@ -44,66 +50,125 @@ class Settings:
         cache_path: Where countries are kept between runs. Without it, they are not.
         session_minutes: The idle limit that ends a session.
         resume: Add the log to what an earlier or stopped run has ingested, instead of refusing to.
+        file_order: The order of text files, as for `ingest_logs`.
     """
 
     resolver: Resolver | None = None
     cache_path: str | None = None
     session_minutes: float = SESSION_MINUTES
     resume: bool = False
+    file_order: FileOrder | None = None
 
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """The wide table, and the bounds and categories that later logs need in order to match it."""
+    """The result of the steps, and the bounds and categories that later logs need in order to match it.
+
+    Attributes:
+        enriched: The narrow table of all `requests`, before cleaning.
+        written: The wide table as read back, if it was stored.
+    """
 
-    rows: DataFrame
+    requests: DataFrame
+    enriched: DataFrame
     fitted: FittedFeatures
+    written: DataFrame | None = None
+
+    @property
+    def cleaned(self) -> DataFrame:
+        return drop_incomplete_rows(self.enriched)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The wide table: one indicator column per category, then the scaled columns, then the rest."""
+        return self.widen(self.cleaned) if self.written is None else self.written
+
+    def widen(self, cleaned: DataFrame) -> DataFrame:
+        """The wide form of some of the cleaned rows."""
+        return self.fitted.apply(self._with_texts(cleaned))
+
+    def packed(self) -> DataFrame:
+        """The table with its indicators as one array; see `FittedFeatures.pack`."""
+        if self.written is not None:
+            return self.fitted.pack_encoded(self.written)
+        return self.fitted.pack(self.fitted.scale(self._with_texts(self.cleaned)))
+
+    def profile(self) -> DataFrame:
+        """The profile of the wide table without `seq`. Cleaning has shown the texts to be filled, so none is read."""
+        filled = self.cleaned.withColumns({name: F.lit("") for name in TEXTS}).select(*_CLEANED[1:])
+        return profile_encoded(self.fitted.scale(filled), self.fitted.categories, self.fitted.row_count)
+
+    def _with_texts(self, cleaned: DataFrame) -> DataFrame:
+        # Texts compress so well that Spark could take them for small enough to broadcast.
+        return cleaned.join(self.requests.select("seq", *TEXTS).hint("merge"), "seq").selectExpr(*_CLEANED)
 
 
 def log_to_explore_table(spark: SparkSession, log: Log, output_dir: str, settings: Settings) -> DataFrame:
     """Ingest a log into `output_dir` and return its `explore_table`."""
-    return explore_table(_ingest(spark, log, output_dir, settings), settings)
+    return explore_table(ingest_into(spark, log, output_dir, settings), settings)
 
 
 def log_to_feature_table(spark: SparkSession, log: Log, output_dir: str, settings: Settings) -> FeatureTable:
     """Ingest a log into `output_dir` and return its `feature_table`."""
-    return feature_table(_ingest(spark, log, output_dir, settings), settings)
+    return feature_table(ingest_into(spark, log, output_dir, settings), settings)
 
 
 def log_to_top_sessions(spark: SparkSession, log: Log, output_dir: str, settings: Settings) -> DataFrame:
-    """Ingest a log into `output_dir` and rank its sessions by their complete requests.
+    """Ingest a log into `output_dir` and rank its sessions by their complete requests."""
+    enriched = enrich(ingest_into(spark, log, output_dir, settings), settings)
+    return rank_sessions(drop_incomplete_rows(enriched), output_dir)
 
-    The count of every session is written to `output_dir`/session_counts.
-    """
-    counts = Table(spark, f"{output_dir}/session_counts")
-    counts.replace(requests_per_session(_enrich_and_clean(_ingest(spark, log, output_dir, settings), settings)))
+
+def rank_sessions(cleaned: DataFrame, output_dir: str) -> DataFrame:
+    """The busiest sessions. The count of every session is written to `output_dir`/session_counts."""
+    counts = Table(cleaned.sparkSession, f"{output_dir}/session_counts")
+    counts.replace(requests_per_session(cleaned))
     return top_sessions(counts.read())
 
 
 def store_to_feature_table(spark: SparkSession, store_path: str, table_path: str, settings: Settings) -> FeatureTable:
-    """Build the feature table of stored requests, write it to `table_path` and return it read back.
+    """Build the feature table of stored requests and write it to `table_path`.
 
-    Its bounds and categories are saved beside it, as `_fitted-<commit number>.json`. Running the job
-    again, also after a stop, gives one complete table and repeats no saved lookup.
+    Running the job again, also after a stop, gives one complete table and repeats no saved lookup.
     """
-    features = feature_table(read_requests(spark, store_path), settings)
-    table = Table(spark, table_path)
-    commit = table.replace(features.rows)
-    features.fitted.save(spark, f"{table_path}/_fitted-{commit.number}.json")
-    return FeatureTable(table.read(), features.fitted)
+    return write_feature_table(feature_table(read_requests(spark, store_path), settings), table_path)
+
+
+def write_feature_table(features: FeatureTable, path: str) -> FeatureTable:
+    """Store the wide table, with its bounds and categories beside it in `_fitted-<commit number>`."""
+    rows = features.rows
+    table = Table(rows.sparkSession, path)
+    commit = table.replace(rows)
+    features.fitted.save(rows.sparkSession, f"{path}/_fitted-{commit.number}")
+    written = rows.sparkSession.read.schema(rows.schema).parquet(commit.files)
+    return FeatureTable(features.requests, features.enriched, features.fitted, written)
 
 
 def explore_table(requests: DataFrame, settings: Settings) -> DataFrame:
     """Enriched, complete requests with both gaps and the size scaled to [0, 1]; `method` stays text."""
-    cleaned = _prepare(requests, settings)
-    return FittedFeatures.fit(cleaned, scale=SCALED).scale(_restore_texts(cleaned, requests))
+    return feature_table(requests, settings, encode=()).rows
 
 
-def feature_table(requests: DataFrame, settings: Settings) -> FeatureTable:
+def feature_table(requests: DataFrame, settings: Settings, encode: tuple[str, ...] = ENCODED) -> FeatureTable:
     """The `explore_table` with `method` replaced by one leading indicator column per method."""
-    cleaned = _prepare(requests, settings)
-    fitted = FittedFeatures.fit(cleaned, scale=SCALED, encode=ENCODED)
-    return FeatureTable(fitted.apply(_restore_texts(cleaned, requests)), fitted)
+    enriched = enrich(requests, settings)
+    fitted = FittedFeatures.fit(drop_incomplete_rows(enriched), scale=SCALED, encode=encode)
+    logger.info("after cleaning: %d rows, %d columns, no missing values", fitted.row_count, len(_CLEANED) - 1)
+    return FeatureTable(requests, enriched, fitted)
+
+
+def enrich(requests: DataFrame, settings: Settings) -> DataFrame:
+    """Compute every request's country, gaps and session now. `texts` is null if a column that is left out is."""
+    cache = CountryCache(requests.sparkSession, settings.cache_path) if settings.cache_path else None
+    texts = f"IF({' OR '.join(f'{name} IS NULL' for name in ('userid', *TEXTS))}, NULL, true) AS texts"
+    narrow = requests.selectExpr("seq", "client", "datetime", "method", "size_in_bytes", texts)
+    sample = RowSample.of(parse_times(requests.select("seq", "client", "datetime"))).stored()
+    return (
+        add_country_code(narrow, settings.resolver, cache)
+        .transform(add_request_gap, sample=sample)
+        .transform(add_sessions, settings.session_minutes, sample=sample, stored=True)
+        .drop("client_session_no")
+    )
 
 
 def add_gaps(requests: DataFrame) -> DataFrame:
@@ -113,37 +178,9 @@ def add_gaps(requests: DataFrame) -> DataFrame:
 
 def flag_texts(requests: DataFrame) -> DataFrame:
     """Replace each long text by a flag that is null where it is. That keeps sorts narrow and cleaning the same."""
-    return requests.withColumns({name: F.expr(f"IF({name} IS NULL, NULL, true)") for name in _TEXTS})
-
-
-def _ingest(spark: SparkSession, log: Log, output_dir: str, settings: Settings) -> DataFrame:
-    return ingest_logs(spark, log, f"{output_dir}/requests", f"{output_dir}/rejects", append=settings.resume)
-
-
-def _enrich_and_clean(requests: DataFrame, settings: Settings) -> DataFrame:
-    """The cleaned table, with flags in place of its long texts."""
-    cache = CountryCache(requests.sparkSession, settings.cache_path) if settings.cache_path else None
-    return (
-        requests.transform(flag_texts)
-        .transform(add_request_gap)
-        .transform(add_sessions, settings.session_minutes)
-        .transform(add_country_code, settings.resolver, cache)
-        .transform(drop_incomplete_rows)
-        .transform(drop_columns, *IDENTIFYING, "client_session_no")
-        .selectExpr("* EXCEPT (session_global_id)", "session_global_id")
-    )
-
-
-def _prepare(requests: DataFrame, settings: Settings) -> DataFrame:
-    """Compute the cleaned table once, for fitting and for output, and report its shape and missing values."""
-    cleaned = materialize(_enrich_and_clean(requests, settings), "cleaned")
-    info = table_info(cleaned.drop("seq")).collect()
-    missing = {column.column_name: column.row_count - column.non_null for column in info}
-    logger.info("after cleaning: %d rows, %d columns, missing values %s", info[0].row_count, len(info), missing)
-    return cleaned
+    return requests.withColumns({name: F.expr(f"IF({name} IS NULL, NULL, true)") for name in TEXTS})
 
 
-def _restore_texts(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
-    # Texts compress so well that Spark could take them for small enough to broadcast.
-    texts = requests.select("seq", *_TEXTS).hint("merge")
-    return cleaned.drop(*_TEXTS).join(texts, "seq").selectExpr(*cleaned.columns)
+def ingest_into(spark: SparkSession, log: Log, output_dir: str, settings: Settings) -> DataFrame:
+    paths = f"{output_dir}/requests", f"{output_dir}/rejects"
+    return ingest_logs(spark, log, *paths, append=settings.resume, order=settings.file_order, closed=True)

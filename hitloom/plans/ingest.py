@@ -1,12 +1,14 @@
 """From a raw log to the request store and the quarantine."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.operators.ordering import number_rows
 from hitloom.operators.parsing import parse_lines, rejected_lines
 from hitloom.session import run_together
-from hitloom.sources.log_files import read_log
+from hitloom.sources.log_register import FileOrder, LogRegister
 from hitloom.sources.stores import quarantine, request_store
 from hitloom.sources.tables import Table
 
@@ -14,25 +16,45 @@ from hitloom.sources.tables import Table
 Log = DataFrame | str | Sequence[str]
 
 
-def ingest_logs(spark: SparkSession, log: Log, store_path: str, rejects_path: str, append: bool = False) -> DataFrame:
+def ingest_logs(
+    spark: SparkSession,
+    log: Log,
+    store_path: str,
+    rejects_path: str,
+    append: bool = False,
+    order: FileOrder | None = None,
+    closed: bool = False,
+) -> DataFrame:
     """Store a log's well-formed lines as requests, quarantine the rest, and return the store read back.
 
     Output of an earlier run is an error unless `append` is set. Appending skips lines whose `seq` is
     already there, so a stopped run is resumed by running it again.
+
+    Text files are sorted by the key `order`, such as `rotation_order`. Without one they are taken as given, and
+    by name within a folder or pattern. Between appends they may grow, be renamed and be replaced. An append
+    leaves a last line without its terminator for a later run, unless the files are said to be `closed`.
     """
     store, rejects = request_store(spark, store_path), quarantine(spark, rejects_path)
     for table in (store, rejects):
         if not append and table.latest():
             raise FileExistsError(f"{table.path} holds the output of an earlier run; append to it or use a new path")
-    lines = log if isinstance(log, DataFrame) else _read_files(log, store)
-    run_together(
-        spark,
-        lambda: store.append(parse_lines(not_yet_in(lines, store))),
-        lambda: quarantine_rejects(lines, rejects),
-    )
+
+    with _lines_of(log, store, rejects, order, growing=append and not closed) as lines:
+        run_together(
+            spark,
+            lambda: store.append(parse_lines(not_yet_in(lines, store))),
+            lambda: quarantine_rejects(lines, rejects),
+        )
     return store.read()
 
 
+def ingested_lines(spark: SparkSession, store_path: str, rejects_path: str) -> DataFrame:
+    """Store and quarantine together, by `log_no` from 1: each line's request fields, or else the `line` itself."""
+    rejected = quarantine(spark, rejects_path).read().select("seq", "line")
+    lines = request_store(spark, store_path).read().unionByName(rejected, allowMissingColumns=True)
+    return number_rows(lines, ["seq"]).selectExpr("row_index + 1 AS log_no", "* EXCEPT (seq, row_index)")
+
+
 def quarantine_rejects(lines: DataFrame, rejects: Table) -> None:
     """Add the malformed lines to the quarantine, each once however often they are seen."""
     rejects.append(rejected_lines(not_yet_in(lines, rejects)))
@@ -57,6 +79,18 @@ def _stretch_of(rows: DataFrame) -> str:
     return "false" if first is None else f"seq BETWEEN {first} AND {last}"
 
 
-def _read_files(paths: str | Sequence[str], store: Table) -> DataFrame:
-    [[last_seq]] = store.read().selectExpr("coalesce(max(seq), 0)").collect()
-    return read_log(store.spark, paths, f"{store.path}/_log_files", after_seq=last_seq)
+def _lines_of(
+    log: Log, store: Table, rejects: Table, order: FileOrder | None, growing: bool
+) -> AbstractContextManager[DataFrame]:
+    if isinstance(log, DataFrame):
+        return nullcontext(log)
+
+    def withdraw(seqs: Sequence[int]) -> None:
+        # This rewrites a table, but is only needed if a file that was taken for closed has grown.
+        cut_short = f"seq IN ({', '.join(map(str, seqs))})"
+        for table in (store, rejects):
+            if not table.read().where(cut_short).isEmpty():
+                table.replace(table.read().where(f"NOT {cut_short}"))
+
+    [[last_seq]] = store.read().select("seq").union(rejects.read().select("seq")).selectExpr("max(seq)").collect()
+    return LogRegister(store.spark, f"{store.path}/_log_files", withdraw).reading(log, last_seq or 0, order, growing)

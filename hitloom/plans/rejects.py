@@ -8,8 +8,9 @@ from hitloom.operators.parsing import parse_lines, rejected_lines
 from hitloom.plans.ingest import not_yet_in
 from hitloom.scratch import checkpoint
 from hitloom.session import run_together
+from hitloom.sources.keyed_tables import KeyedTable
 from hitloom.sources.schemas import BOOLEAN, LONG, PAST_REJECTS, TEXT, columns
-from hitloom.sources.tables import COMPACT_AFTER, Table
+from hitloom.sources.tables import Table
 
 HISTORY = columns(seq=LONG, line=TEXT, reason=TEXT, past_copies=LONG, rejected_now=BOOLEAN)
 
@@ -18,13 +19,13 @@ class RejectHistory:
     """A stored table with one record per rejected log line."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, HISTORY, key=["seq"], compact_after=COMPACT_AFTER)
+        self.table = KeyedTable(spark, path, HISTORY, key=["seq"])
 
     def start_from(self, past_rejects: DataFrame) -> None:
         """Unless the history exists, begin it with rejects that piled up over runs, counting their `past_copies`."""
-        if self.table.latest() is None:
+        if self.table.next_number() == 0:
             records = past_rejects.groupBy("seq", "line", "reason").agg(*named(past_copies="count(*)"))
-            self.table.append(records.selectExpr("*", "false AS rejected_now"))
+            self.table.insert(records.selectExpr("*", "false AS rejected_now"))
 
     def merge(self, lines: DataFrame) -> None:
         """Mark a log's malformed lines as `rejected_now`. A line on record keeps its text and reason."""
@@ -49,7 +50,7 @@ def recover_rejects(rejects: DataFrame, store: Table, still_rejected_path: str)
     each, to `still_rejected_path`. Returns the inserted requests.
     """
     lines = checkpoint(rejects.selectExpr(*PAST_REJECTS.names).distinct())
-    still_rejected = Table(store.spark, still_rejected_path, PAST_REJECTS, key=["seq"])
+    still_rejected = Table(store.spark, still_rejected_path, PAST_REJECTS)
     inserted, _ = run_together(
         store.spark,
         lambda: store.append(not_yet_in(parse_lines(lines, lenient=True), store)),

@@ -1,5 +1,6 @@
 """A stored table of sessions that new and late requests extend, merge and add to."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitloom.functions.folds import Fold, total
-from hitloom.functions.http import BYTES
+from hitloom.functions.http import TOTAL_BYTES
+from hitloom.functions.log_time import DAY
 from hitloom.functions.sql import named
 from hitloom.operators.parsing import parse_lines, parse_times
 from hitloom.operators.sessions import EXTENT, SESSION_MINUTES, link_pieces, session_pieces, summarize_sessions
 from hitloom.plans.ingest import not_yet_in
+from hitloom.sources.keyed_tables import REMOVED, KeyedTable, by_day
 from hitloom.sources.schemas import LONG, TEXT, TIME, columns
-from hitloom.sources.tables import COMPACT_AFTER, NARROW_ROWS_PER_FILE, REMOVED, Commit, Table
+from hitloom.sources.tables import NARROW_ROWS_PER_FILE, Commit, Table
 
+SESSION_DAY = by_day("session_start")
 COUNTED = columns(seq=LONG, client=TEXT, datetime=TIME, size_in_bytes=LONG)
 SESSIONS = columns(
     client=TEXT,
@@ -27,25 +31,44 @@ SESSIONS = columns(
 )
 
 
-def session_store(spark: SparkSession, path: str, schema: StructType) -> Table:
-    """A table of sessions, laid out so that an update reads only the files with recent ones."""
-    key, layout = ["client", "session_start"], ["session_end", "client"]
-    return Table(spark, path, schema, key, NARROW_ROWS_PER_FILE, COMPACT_AFTER, cluster_by=layout)
+def session_store(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+    """A table of sessions by the day on which they start, which knows when each day's last one ends."""
+    key, reach = ["client", "session_start"], "unix_micros(session_end)"
+    return KeyedTable(spark, path, schema, key, SESSION_DAY, reach, cluster_by=["session_end"])
+
+
+def sessions_within_reach(store: KeyedTable, requests: DataFrame, idle_minutes: float) -> DataFrame:
+    """The stored sessions that `requests`, whose times are parsed, could extend.
+
+    Each day of the requests counts on its own, so a very late line opens its own day but none in between.
+    """
+    if not (last_ends := store.reaches()):
+        return store.read()
+    idle = math.ceil(idle_minutes * 60_000_000)
+    bounds = named(first=f"min(unix_micros(datetime)) - {idle}", last=f"max(unix_micros(datetime)) + {idle}")
+    spans = requests.where("datetime IS NOT NULL").groupBy(F.expr(by_day("datetime"))).agg(*bounds).collect()
+    days = {
+        day
+        for day, last_end in last_ends.items()
+        if any(day * DAY * 1_000_000 <= span.last and last_end >= span.first for span in spans)
+    }
+    overlaps = " OR ".join(
+        f"session_end >= timestamp_micros({span.first}) AND session_start <= timestamp_micros({span.last})"
+        for span in spans
+    )
+    clients = requests.select("client").distinct()
+    return store.read(days, lambda rows: rows.where(overlaps).join(clients, "client", "left_semi"))
 
 
 def session_changes(
-    stored: DataFrame, requests: DataFrame, idle_minutes: float, measures: Mapping[str, Fold]
+    within_reach: DataFrame, requests: DataFrame, idle_minutes: float, measures: Mapping[str, Fold]
 ) -> DataFrame:
-    """What to upsert into `stored` sessions so that they cover `requests`, whose times are parsed.
+    """What to upsert so that the stored sessions cover `requests`, whose times are parsed.
 
-    Stored sessions within reach are treated as pieces and merged with the new ones. The result holds
+    The `sessions_within_reach` are treated as pieces and merged with the new ones. The result holds
     each new or changed session, and a REMOVED row for each stored one that was absorbed by an
     earlier start. Old requests are never read.
     """
-    earliest = requests.selectExpr(f"min(datetime) - make_dt_interval(0, 0, 0, {idle_minutes * 60})").scalar()
-    within_reach = stored.where(F.col("session_end") >= earliest).join(
-        requests.select("client").distinct(), "client", "left_semi"
-    )
     pieces = session_pieces(requests, idle_minutes, measures).selectExpr("*", "true AS is_new")
     linked = link_pieces(pieces.unionByName(within_reach.selectExpr("*", "false AS is_new")), idle_minutes)
 
@@ -67,12 +90,12 @@ class SessionTable:
     `new_requests` and `old_sessions` say what the last update that touched a session made it from.
     """
 
-    _MEASURES = {"total_bytes": total(BYTES), "new_requests": total("1"), "old_sessions": total("0")}
+    _MEASURES = {"total_bytes": TOTAL_BYTES, "new_requests": total("1"), "old_sessions": total("0")}
     _AS_OLD = ("* EXCEPT (new_requests, old_sessions)", "0L AS new_requests", "1L AS old_sessions")
 
     def __init__(self, spark: SparkSession, folder: str, idle_minutes: float = SESSION_MINUTES):
         self.sessions = session_store(spark, f"{folder}/sessions", SESSIONS)
-        self.ledger = Table(spark, f"{folder}/counted", COUNTED, ["seq"], NARROW_ROWS_PER_FILE)
+        self.ledger = Table(spark, f"{folder}/counted", COUNTED, NARROW_ROWS_PER_FILE)
         self.idle_minutes = idle_minutes
 
     def add_requests(self, requests: DataFrame) -> None:
@@ -89,7 +112,7 @@ class SessionTable:
     def _count(self, new_requests: DataFrame) -> None:
         self.ledger.append(parse_times(new_requests))
         # A stop between the two writes leaves a ledger commit that the next call applies.
-        applied = max((int(commit.label) for commit in self.sessions.commits()), default=-1)
+        applied = int(self.sessions.last_label() or -1)
         for commit in self.ledger.commits():
             if commit.number > applied:
                 self._apply(commit)
@@ -99,6 +122,6 @@ class SessionTable:
         if commit.number == 0:
             changes = summarize_sessions(requests, self.idle_minutes, self._MEASURES).selectExpr(*self._AS_OLD)
         else:
-            stored = self.read().selectExpr(*self._AS_OLD)
+            stored = sessions_within_reach(self.sessions, requests, self.idle_minutes).selectExpr(*self._AS_OLD)
             changes = session_changes(stored, requests, self.idle_minutes, self._MEASURES)
         self.sessions.upsert(changes, label=str(commit.number))

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitloom.operators.profiling import profile
 from hitloom.plans import feature_table as job
+from hitloom.plans.feature_store import FeatureStore
+from hitloom.plans.whole_job import run_whole_job
 from hitloom.queries import shared_sql as sql
-from hitloom.queries.inputs import log_lines, recorded_service, working_cache
-from hitloom.scratch import materialize, scratch_path
+from hitloom.queries.inputs import log_lines, recorded_service, stored_requests, working_cache
+from hitloom.scratch import scratch_path
 from hitloom.sources.datasets import table_path
 
+_UNPACKED = "* EXCEPT (seq, indicators, hot_places, hot_columns)"
+_COMPLETE = "datetime_delta_ms IS NOT NULL AND size_in_bytes IS NOT NULL AND country_code IS NOT NULL"
+
 
 def _settings(spark: SparkSession, data_dir: str) -> job.Settings:
     return job.Settings(recorded_service(spark, data_dir), cache_path=working_cache(spark, data_dir).table.path)
@@ -16,8 +20,7 @@ def _settings(spark: SparkSession, data_dir: str) -> job.Settings:
 
 def _packed(features: job.FeatureTable) -> DataFrame:
     """The indicator columns depend on the data, so they are returned as one array and the hot one's name."""
-    rest = "* EXCEPT (seq, indicators, hot_places, hot_columns)"
-    return features.fitted.pack(features.rows).selectExpr("seq", "hot_columns[0] AS hot_column", "indicators", rest)
+    return features.packed().selectExpr("seq", "hot_columns[0] AS hot_column", "indicators", _UNPACKED)
 
 
 def _explore_table_sql(requests: str) -> str:
@@ -25,7 +28,7 @@ def _explore_table_sql(requests: str) -> str:
     SELECT seq, {sql.SCALED_NUMBERS}, datetime, method, request, status, referer, user_agent, country_code,
            session_global_id
     FROM {sql.with_resolved_country(sql.with_gaps(requests, 20))}
-    WHERE datetime_delta_ms IS NOT NULL AND size_in_bytes IS NOT NULL AND country_code IS NOT NULL"""
+    WHERE {_COMPLETE}"""
 
 
 def _feature_table_sql(requests: str) -> str:
@@ -67,8 +70,7 @@ STORE_FEATURE_TABLE_SQL = _feature_table_sql("stored_requests")
 def log_to_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape, column order, types, filled counts and statistics of the raw log's feature table."""
     lines, folder = log_lines(spark, data_dir), scratch_path(spark, "ingest")
-    features = job.log_to_feature_table(spark, lines, folder, _settings(spark, data_dir))
-    return profile(materialize(features.rows.drop("seq"), "features"))
+    return job.log_to_feature_table(spark, lines, folder, _settings(spark, data_dir)).profile()
 
 
 FEATURE_PROFILE_SQL = f"""
@@ -104,3 +106,49 @@ LOG_TOP_SESSIONS_SQL = f"""
 SELECT row_number() OVER (ORDER BY count(*) DESC, session_global_id)::INT AS place, session_global_id,
        count(*) AS num_requests
 FROM ({EXPLORE_TABLE_SQL}) GROUP BY session_global_id QUALIFY place <= 50"""
+
+
+def log_to_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole main job on the raw log, and account for every line and lookup in one row."""
+    lines, folder = log_lines(spark, data_dir), scratch_path(spark, "job")
+    return run_whole_job(spark, lines, folder, _settings(spark, data_dir)).report
+
+
+RUN_REPORT_SQL = f"""
+WITH enriched AS (
+    SELECT *, CASE WHEN datetime IS NULL THEN 'time' WHEN datetime_delta_ms IS NULL THEN 'gap'
+                   WHEN size_in_bytes IS NULL THEN 'size' WHEN country_code IS NULL THEN 'country'
+                   ELSE 'kept' END AS fate,
+           client NOT IN (SELECT ip FROM geo_cache) AS looked_up
+    FROM {sql.with_resolved_country(sql.with_gaps(sql.ACCEPTED, 20))}),
+top AS (SELECT count(*) AS n FROM enriched WHERE fate = 'kept' GROUP BY session_global_id ORDER BY n DESC LIMIT 50)
+SELECT (SELECT count(*) FROM access_log) AS line_count, (SELECT count(*) FROM {sql.REJECTED}) AS rejected,
+       count(*) FILTER (fate = 'time') AS dropped_time, count(*) FILTER (fate = 'gap') AS dropped_gap,
+       count(*) FILTER (fate = 'size') AS dropped_size, count(*) FILTER (fate = 'country') AS dropped_country,
+       count(*) FILTER (fate = 'kept') AS feature_rows,
+       (10 + count(DISTINCT method) FILTER (fate = 'kept'))::INT AS feature_columns,
+       count(DISTINCT client) FILTER (looked_up) AS lookups,
+       count(DISTINCT client) FILTER (looked_up AND country_code = 'Error') AS failed_lookups,
+       count(DISTINCT session_global_id) AS sessions,
+       count(DISTINCT session_global_id) FILTER (fate = 'kept') AS kept_sessions,
+       (SELECT coalesce(sum(n), 0)::BIGINT FROM top) AS top_requests,
+       coalesce((list(seq ORDER BY client, datetime, seq) FILTER (fate = 'kept'))[1:5], []) AS preview
+FROM enriched"""
+
+
+def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored requests' feature table, update it with the new log, and read it back."""
+    store = FeatureStore(spark, scratch_path(spark, "feature-store"), _settings(spark, data_dir))
+    store.start_from(stored_requests(spark, data_dir))
+    store.add_log(log_lines(spark, data_dir))
+    packed = store.fitted().pack_encoded(store.read())
+    return packed.selectExpr("seq", "indicators", "hot_places[0] IS NULL AS unseen_method", _UNPACKED)
+
+
+UPDATED_FEATURES_SQL = f"""
+WITH cleaned AS (FROM {sql.with_resolved_country(sql.with_gaps("stored_requests", 20))} WHERE {_COMPLETE}),
+fitted AS {sql.fitted("cleaned")}
+SELECT seq, {sql.FITTED_FEATURES}, datetime, request, status, referer, user_agent, country_code, client, session_start,
+       is_new
+FROM (SELECT *, (SELECT fitted FROM fitted) AS f
+      FROM {sql.with_resolved_country(sql.session_steps(sql.STORE_AFTER_INGEST))} WHERE {_COMPLETE})"""

@@ -139,8 +139,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode method, status and country, and give each request the names and places of its three hot columns."""
     requests = _located(stored_requests(spark, data_dir), data_dir).select("seq", *CATEGORICAL)
     fitted = FittedFeatures.fit(requests, encode=CATEGORICAL)
-    width = f"{len(fitted.labels())} AS width"
-    return fitted.pack(fitted.encode(requests)).selectExpr("seq", width, "hot_columns", "hot_places")
+    return fitted.pack(requests).selectExpr("seq", f"{fitted.categories.width} AS width", "hot_columns", "hot_places")
 
 
 HOT_COLUMNS_SQL = f"""
@@ -157,25 +156,18 @@ FROM placed GROUP BY seq"""
 
 def apply_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale and encode the new log with bounds and categories that were fitted on the store and saved."""
-    path = f"{scratch_path(spark, 'fitted')}.json"
+    path = scratch_path(spark, "fitted")
     FittedFeatures.fit(add_gaps(stored_requests(spark, data_dir)), SCALED, ENCODED).save(spark, path)
 
     fitted = FittedFeatures.load(spark, path)
     needed = new_requests(spark, data_dir).select("seq", "client", "datetime", "method", "size_in_bytes")
-    packed = fitted.pack(fitted.apply(add_gaps(materialize(needed, "requests"))))
+    packed = fitted.pack(fitted.scale(add_gaps(materialize(needed, "requests"))))
     return packed.selectExpr("seq", "indicators", "hot_places[0] IS NULL AS unseen_method", *SCALED)
 
 
 APPLIED_FEATURES_SQL = f"""
-WITH fitted AS (
-    SELECT coalesce(list(DISTINCT method ORDER BY method), []) AS methods,
-           [{", ".join(f"min({name})::DOUBLE" for name in sql.NUMBERS)}] AS low,
-           [{", ".join(f"coalesce(nullif(max({name})::DOUBLE - min({name}), 0), 1)" for name in sql.NUMBERS)}] AS span
-    FROM {sql.with_gaps("stored_requests")})
-SELECT seq, [(m = method)::DOUBLE FOR m IN f.methods] AS indicators, method NOT IN f.methods AS unseen_method,
-       (datetime_delta_ms - f.low[1]) / f.span[1] AS datetime_delta_ms,
-       (datetime_delta_ms_in_session - f.low[2]) / f.span[2] AS datetime_delta_ms_in_session,
-       (size_in_bytes - f.low[3]) / f.span[3] AS size_in_bytes
+WITH fitted AS {sql.fitted(sql.with_gaps("stored_requests"))}
+SELECT seq, {sql.FITTED_FEATURES}
 FROM (SELECT *, (SELECT fitted FROM fitted) AS f FROM {sql.with_gaps(sql.ACCEPTED)})"""
 
 
@@ -184,7 +176,7 @@ def clean_scale_encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = cleaning.drop_incomplete_rows(load(spark, data_dir, "events"), finite=True)
     events = cleaning.drop_columns(complete, "props")
     fitted = FittedFeatures.fit(events, scale=["value"], encode=["event_type"])
-    packed = fitted.pack(fitted.apply(events))
+    packed = fitted.pack(fitted.scale(events))
     return packed.selectExpr("hot_columns[0] AS hot_column", "indicators", "value", "event_id", "ts", "user_id")
 
 

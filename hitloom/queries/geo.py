@@ -53,11 +53,13 @@ def geo_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The session setting `spark.hitloom.geo.url` is the service's address, with `{ip}` in it, and the
     variable HITLOOM_GEO_TOKEN holds the token. Without that setting no address leaves the cluster:
-    the recorded replies answer instead. `answered_by` says which it was.
+    the recorded replies answer instead. `answered_by` says which it was. Live answers are saved to a
+    copy of the cache as they come.
     """
     url = spark.conf.get(SERVICE_URL_SETTING, None)
     resolver = LiveService(http_call(url, os.environ[TOKEN_VARIABLE])) if url else recorded_service(spark, data_dir)
-    misses = enrich.resolve_misses(stored_requests(spark, data_dir), cached_countries(spark, data_dir), resolver)
+    clients = stored_requests(spark, data_dir).groupBy(*named(ip="client")).agg(*named(num_requests="count(*)"))
+    misses = clients.join(working_cache(spark, data_dir).fill(clients.select("ip"), resolver), "ip")
     return misses.selectExpr("ip", "num_requests", "country_code", f"'{'live' if url else 'recorded'}' AS answered_by")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.functions.http import BYTES
+from hitloom.functions.http import TOTAL_BYTES
 from hitloom.functions.log_time import offset_minutes
 from hitloom.functions.sql import named
 from hitloom.operators.parsing import parse_times
@@ -114,6 +114,27 @@ SELECT CASE WHEN line IS NULL OR regexp_full_match(line, ' *') THEN 'blank'
 FROM checked GROUP BY kind"""
 
 
+def reject_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace rejected lines, attack attempts among them, to the client and session they came from."""
+    return log_quality.attribute_rejects(log_lines(spark, data_dir))
+
+
+ATTRIBUTED_REJECTS_SQL = rf"""
+WITH heads AS (
+    SELECT seq, nullif(regexp_extract(line, head, 1), '') AS client, regexp_extract(line, head, 2) AS datetime
+    FROM (SELECT *, '^({sql.TOKEN}) {sql.TOKEN} {sql.TOKEN} \[([^\]]+)\]' AS head FROM {sql.REJECTED})),
+rejects AS (SELECT seq, client, datetime FROM {sql.with_instants("heads")}),
+distances AS (
+    SELECT seq, session_start, num_requests AS session_requests,
+           greatest(date_diff('second', datetime, session_start), date_diff('second', session_end, datetime), 0)
+               AS distance_s
+    FROM rejects JOIN {sql.sessions(sql.ACCEPTED)} USING (client) WHERE datetime IS NOT NULL),
+nearest AS (
+    FROM distances WHERE distance_s <= 1200
+    QUALIFY row_number() OVER (PARTITION BY seq ORDER BY distance_s, session_start) = 1)
+FROM rejects LEFT JOIN nearest USING (seq)"""
+
+
 def reject_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log's rejects into the piled-up reject history, leaving one record per line."""
     history = rejects.RejectHistory(spark, scratch_path(spark, "reject-history"))
@@ -159,7 +180,7 @@ def store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         row_count="count(*)",
         first_seq="min(seq)",
         last_seq="max(seq)",
-        total_bytes=f"sum({BYTES})",
+        total_bytes=TOTAL_BYTES.of_rows(),
         file_count="count(DISTINCT _metadata.file_name)",
     )
     return store.read().groupBy("log_day").agg(*summary)

@@ -38,9 +38,9 @@ def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(load(spark, data_dir, "geo_replies"))
 
 
-def working_cache(spark: SparkSession, data_dir: str) -> CountryCache:
-    """A copy of the country cache that a query may change."""
-    cache = CountryCache(spark, scratch_path(spark, "country-cache"))
+def working_cache(spark: SparkSession, data_dir: str, buckets: int = 1) -> CountryCache:
+    """A copy of the country cache that a query may change. One that is read whole gains nothing from `buckets`."""
+    cache = CountryCache(spark, scratch_path(spark, "country-cache"), buckets)
     cache.add(cached_countries(spark, data_dir))
     return cache
 
@@ -60,5 +60,5 @@ def request_examples(spark: SparkSession, data_dir: str, part: str = "0") -> Exa
 def saved_request_classifier(spark: SparkSession, data_dir: str) -> Classifier:
     """Train on all request examples, save the model, and return it loaded again."""
     folder = scratch_path(spark, "models")
-    Classifier.train(request_examples(spark, data_dir)).save(spark, folder, "requests")
+    Classifier.train_on_any(request_examples(spark, data_dir)).save(spark, folder, "requests")
     return Classifier.load(spark, folder, "requests")

@@ -60,7 +60,7 @@ def session_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify whole sessions as human, crawler or scanner from their behaviour."""
     behaviour = session_behaviour(stored_requests(spark, data_dir))
     sessions = checkpoint(behaviour.join(verdicts(spark, data_dir), "client", "left"))
-    classifier = Classifier.train(Examples.of(sessions.where(f"NOT {HELD_OUT}"), "label", SESSION_FEATURES))
+    classifier = Classifier.train_on_any(Examples.of(sessions.where(f"NOT {HELD_OUT}"), "label", SESSION_FEATURES))
     classifier.save(spark, scratch_path(spark, "models"), "sessions")
     return classifier.predict(sessions).selectExpr(
         "client", "session_start", "label", f"{HELD_OUT} AS held_out", "prediction", "probability"

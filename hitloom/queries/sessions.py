@@ -11,7 +11,8 @@ from hitloom.queries import shared_sql as sql
 from hitloom.queries.inputs import cached_countries, log_lines, stored_requests
 from hitloom.reports import sessions as reports
 from hitloom.reports.sketches import session_quantiles
-from hitloom.scratch import scratch_path
+from hitloom.scratch import materialize, scratch_path
+from hitloom.sources.datasets import load
 from hitloom.sources.tables import Table
 
 CLIENT_TIME_ORDER = ("client", "datetime", "seq")
@@ -42,6 +43,34 @@ SESSION_LABELS_SQL = f"""
 SELECT seq, client, datetime, session_global_id, client_session_no, datetime_delta_ms_in_session FROM {_LABELLED}"""
 
 
+def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps and sessions of `events`, whose times have no zone, at a 30-minute limit and then redone at 20."""
+    order = ["event_id", "ts", "user_id"]
+    # Rows may be equal in all three columns. Once stored, their numbers order them alike for both gaps.
+    numbered = materialize(number_rows(load(spark, data_dir, "events").select(*order), order, "seq"), "events")
+    events = numbered.selectExpr("*", "string(user_id) AS user", "ts AS time")
+    for idle_minutes in (30, 20):
+        events = add_sessions(add_request_gap(events, time="time"), idle_minutes, client="user", time="time")
+    return events.select("event_id", "user_id", "ts", REQUEST_GAP, "session_global_id", SESSION_GAP)
+
+
+EVENT_SESSIONS_SQL = """
+WITH numbered AS (
+    SELECT event_id, user_id, ts, user_id::VARCHAR AS client, epoch_us(ts) AS micros,
+           row_number() OVER (ORDER BY event_id, ts NULLS LAST, user_id NULLS LAST) AS seq
+    FROM events),
+gaps AS (
+    SELECT *, (micros - lag(micros) OVER (ORDER BY seq)) / 1000 AS datetime_delta_ms,
+           if(client IS NULL, NULL, micros - lag(micros) OVER (PARTITION BY client ORDER BY ts NULLS LAST, seq)) / 1000
+               AS idle,
+           coalesce(idle > 1200000, false)::INT AS is_break
+    FROM numbered)
+SELECT event_id, user_id, ts, datetime_delta_ms,
+       client || '_' || sum(is_break) OVER (ORDER BY client, ts NULLS LAST, seq) AS session_global_id,
+       if(is_break = 1, 0, coalesce(idle, 0))::DOUBLE AS datetime_delta_ms_in_session
+FROM gaps"""
+
+
 def session_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milliseconds since the previous request of the same session, without the cost of numbering sessions."""
     return add_session_gap(_who_and_when(spark, data_dir)).select("seq", SESSION_GAP)

@@ -111,6 +111,20 @@ def scaled(column: str) -> str:
     return f"({column} - {low}) / if({high} = {low}, 1, {high} - {low}) AS {column}"
 
 
+def fitted(rows: str) -> str:
+    """One row with the `methods` of the rows, and the `low` end and `span` of each of their numbers."""
+    return f"""(
+    SELECT coalesce(list(DISTINCT method ORDER BY method), []) AS methods,
+           [{", ".join(f"min({name})::DOUBLE" for name in NUMBERS)}] AS low,
+           [{", ".join(f"coalesce(nullif(max({name})::DOUBLE - min({name}), 0), 1)" for name in NUMBERS)}] AS span
+    FROM {rows})"""
+
+
+# Select items over rows that hold the result of `fitted` as `f`.
+FITTED_FEATURES = """[(m = method)::DOUBLE FOR m IN f.methods] AS indicators, method NOT IN f.methods AS unseen_method,
+    (datetime_delta_ms - f.low[1]) / f.span[1] AS datetime_delta_ms,
+    (datetime_delta_ms_in_session - f.low[2]) / f.span[2] AS datetime_delta_ms_in_session,
+    (size_in_bytes - f.low[3]) / f.span[3] AS size_in_bytes"""
 NUMBERS = ("datetime_delta_ms", "datetime_delta_ms_in_session", "size_in_bytes")
 SCALED_NUMBERS = ", ".join(map(scaled, NUMBERS))
 STATISTICS = """avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,

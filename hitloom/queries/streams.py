@@ -12,6 +12,7 @@ from hitloom.queries.inputs import (
     working_cache,
 )
 from hitloom.scratch import scratch_path
+from hitloom.sources.keyed_tables import BUCKETS
 from hitloom.streaming.aggregates import ProfileStream, ScoringStream, TrafficWindowStream
 from hitloom.streaming.alerts import FloodAlertStream
 from hitloom.streaming.job import StreamJob
@@ -21,7 +22,9 @@ from hitloom.streaming.sessions import SessionStream, TopSessionStream
 
 
 def _replay(spark: SparkSession, data_dir: str, job_class: type[StreamJob], *settings: object) -> DataFrame:
-    return replay(log_lines(spark, data_dir), job_class(spark, scratch_path(spark, "stream"), *settings))
+    # These jobs end with the replay, so their state need only suit the cluster as it is now.
+    job = job_class(spark, scratch_path(spark, "stream"), *settings)
+    return replay(log_lines(spark, data_dir), job, partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,8 @@ SELECT seq, {sql.FIELDS} FROM {sql.ACCEPTED} UNION ALL BY NAME SELECT seq, line,
 
 def stream_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add countries to requests as they arrive, looking each new address up once."""
-    return _replay(spark, data_dir, CountryStream, working_cache(spark, data_dir), recorded_service(spark, data_dir))
+    cache = working_cache(spark, data_dir, BUCKETS)
+    return _replay(spark, data_dir, CountryStream, cache, recorded_service(spark, data_dir))
 
 
 LOCATED_REQUESTS_SQL = f"""

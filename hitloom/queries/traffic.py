@@ -10,6 +10,7 @@ from hitloom.sources.tables import Table
 
 SITE = "https://shop.example"
 CRAWLER = "198.51.100.23"
+PURCHASE_FUNNEL = ("/p/*", "/cart", "/checkout", "/checkout/done")
 
 _TIMED = sql.timed("stored_requests")
 _STEPS = sql.session_steps("stored_requests")
@@ -119,6 +120,24 @@ def path_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.path_rank(stored_requests(spark, data_dir))
 
 
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, where sessions drop out on the way from a product to a finished order."""
+    return navigation.session_funnel(stored_requests(spark, data_dir), PURCHASE_FUNNEL)
+
+
+PURCHASE_FUNNEL_SQL = f"""
+WITH trails AS (
+    SELECT session_start::DATE AS log_day,
+           string_agg(CASE WHEN starts_with(path, '/p/') THEN '1' WHEN path = '/cart' THEN '2'
+                           WHEN path = '/checkout' THEN '3' WHEN path = '/checkout/done' THEN '4' ELSE '' END,
+                      '' ORDER BY step_no) AS trail
+    FROM (SELECT *, split_part(request, '?', 1) AS path FROM {_STEPS}) GROUP BY client, session_start)
+SELECT log_day, step_no, count(*) FILTER (trail LIKE left('%1%2%3%4%', 2 * step_no - 1)) AS entered,
+       count(*) FILTER (trail LIKE left('%1%2%3%4%', 2 * step_no + 1)) AS reached,
+       reached / nullif(entered, 0) AS conversion
+FROM (SELECT *, unnest([1, 2, 3, 4]) AS step_no FROM trails) GROUP BY log_day, step_no"""
+
+
 def referer_chains(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
     """Trace every request back through its referers to the request that began its trail."""
     return navigation.referer_chains(stored_requests(spark, data_dir), site)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.folds import rows_where, total
-from hitloom.functions.http import ANONYMOUS, BYTES, FAILED
+from hitloom.functions.folds import rows_where
+from hitloom.functions.http import ANONYMOUS, FAILED, TOTAL_BYTES
 from hitloom.functions.log_time import HOUR, utc_date
 from hitloom.functions.sql import aliased, named
 from hitloom.geo.enrich import locate_summaries
@@ -22,7 +22,7 @@ def client_activity(requests: DataFrame, client: str) -> DataFrame:
 
 def client_profile(requests: DataFrame, countries: DataFrame, idle_minutes: float = SESSION_MINUTES) -> DataFrame:
     """Each client's requests, sessions, active days, bytes, failures and user agents."""
-    folds = {**EXTENT, "total_bytes": total(BYTES), "failed": rows_where(FAILED)}
+    folds = {**EXTENT, "total_bytes": TOTAL_BYTES, "failed": rows_where(FAILED)}
     visits = checkpoint(
         timed(requests)
         .groupBy("client", "user_agent", *named(slice=slice_of("datetime", idle_minutes), day=utc_date("datetime")))
@@ -41,7 +41,7 @@ def client_profile(requests: DataFrame, countries: DataFrame, idle_minutes: floa
                 first_seen="min(session_start)",
                 last_seen="max(session_end)",
                 active_days="count(DISTINCT day)",
-                total_bytes="sum(total_bytes)",
+                total_bytes=TOTAL_BYTES.of_partials("total_bytes"),
                 failed="sum(failed)",
             )
         )

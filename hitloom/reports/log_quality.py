@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from hitloom.functions.folds import highest
-from hitloom.functions.log_format import first_failed_piece, is_well_formed
+from hitloom.functions.log_format import first_failed_piece, is_well_formed, names_client_and_time
 from hitloom.functions.log_time import millis_between, seconds_between
 from hitloom.functions.sql import named
 from hitloom.operators.ordering import Ordered
-from hitloom.operators.parsing import parse_times, rejected_lines, split_lines, timed
-from hitloom.operators.sessions import slice_of
+from hitloom.operators.parsing import parse_lines, parse_times, rejected_lines, split_lines, timed
+from hitloom.operators.sessions import SESSION_MINUTES, join_slices, sessions_by_slice, slice_of, slice_width
+from hitloom.scratch import materialize
 from hitloom.sources.schemas import REQUESTS
 
 
@@ -51,6 +52,29 @@ def reject_breakdown(lines: DataFrame) -> DataFrame:
     )
 
 
+def attribute_rejects(lines: DataFrame, idle_minutes: float = SESSION_MINUTES) -> DataFrame:
+    """Trace each malformed line to the `client` and `datetime` it begins with, and to that client's nearest session.
+
+    The session must lie within the idle limit, and the earlier wins a tie. Such a session has a request in
+    the line's own slice of time or in one next to it, so three equal-key lookups replace a range join.
+    """
+    heads = rejected_lines(lines).selectExpr("seq", f"IF({names_client_and_time('line')}, line, NULL) AS line")
+    rejects = materialize(parse_times(split_lines(heads, ["seq"])).select("seq", "client", "datetime"), "rejects")
+    own, width = slice_of("datetime", idle_minutes), slice_width(idle_minutes)
+    probes = rejects.selectExpr("*", f"explode(sequence({own} - {width}, {own} + {width}, {width})) AS _slice")
+
+    before, after = seconds_between("datetime", "session_start"), seconds_between("session_end", "datetime")
+    nearest = (
+        join_slices(probes, materialize(sessions_by_slice(parse_lines(lines), idle_minutes), "slices"))
+        .selectExpr("*", f"greatest({before}, {after}, 0) AS distance_s")
+        .where(f"distance_s <= {idle_minutes * 60}")
+        .groupBy("seq")
+        .agg(*named(session="min(struct(distance_s, session_start, session_requests))"))
+    )
+    found = (f"session.{name}" for name in ("session_start", "session_requests", "distance_s"))
+    return rejects.join(nearest, "seq", "left").select(*rejects.columns, *found)
+
+
 def repeated_requests(requests: DataFrame) -> DataFrame:
     """Groups of requests that are equal in everything but `seq`, as when lines are shipped twice."""
     return (

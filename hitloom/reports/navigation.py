@@ -1,16 +1,20 @@
 """How visitors move through the site within their sessions."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from hitloom.functions.folds import highest, rows_where, total
 from hitloom.functions.http import PATH, is_page
+from hitloom.functions.log_time import utc_date
 from hitloom.functions.sql import aliased, named, text
 from hitloom.operators.gaps import mark_breaks
 from hitloom.operators.graphs import NO_PARENT, page_rank, trace_to_roots
 from hitloom.operators.joins import lookup_join
 from hitloom.operators.ordering import Ordered
-from hitloom.operators.parsing import parse_times
-from hitloom.operators.sessions import SESSION_MINUTES, attach_sessions
+from hitloom.operators.parsing import parse_times, timed
+from hitloom.operators.sessions import SESSION_MINUTES, attach_sessions, join_slices, sessions_by_slice, slice_of
 from hitloom.scratch import checkpoint, materialize
 
 
@@ -39,6 +43,38 @@ def path_rank(requests: DataFrame, idle_minutes: float = SESSION_MINUTES) -> Dat
     return page_rank(links).withColumnRenamed("node", "path")
 
 
+def session_funnel(requests: DataFrame, pages: Sequence[str], idle_minutes: float = SESSION_MINUTES) -> DataFrame:
+    """For each day and step, how many of the sessions that start then `entered` the step and `reached` it.
+
+    A step is a path, or the beginning of paths followed by `*`. A session reaches it if it visits all steps
+    up to it in order, whatever lies between. Taking the first visit that will do is never worse than a
+    later one, so each step is one aggregation, and no session's requests are gathered in a task.
+    """
+    if not pages:
+        raise ValueError("a funnel has at least one step")
+    matches = [f"startswith(path, {text(page[:-1])})" if page[-1:] == "*" else f"path = {text(page)}" for page in pages]
+    session, slices = ["client", "session_start"], materialize(sessions_by_slice(requests, idle_minutes), "slices")
+    visits = timed(requests.selectExpr("seq", "client", "datetime", f"{PATH} AS path").where(" OR ".join(matches)))
+    visits = join_slices(visits.selectExpr("*", f"{slice_of('datetime', idle_minutes)} AS _slice"), slices)
+    visits = open_visits = materialize(visits.select(*session, "datetime", "seq", "path"), "visits")
+
+    stages = [slices.select(*session).distinct()]
+    for step_no, match in enumerate(matches, 1):
+        if step_no > 1:
+            later = lookup_join(visits.where(match), stages[-1], session, "inner", hot_by=["client"])
+            open_visits = later.where("datetime > since OR datetime = since AND seq > since_seq")
+        firsts = open_visits.where(match).groupBy(*session).agg(*named(first="min(struct(datetime, seq))"))
+        stages.append(checkpoint(firsts.selectExpr(*session, *aliased(since="first.datetime", since_seq="first.seq"))))
+
+    log_day = f"{utc_date('session_start')} AS log_day"
+    days = (stage.selectExpr(log_day, f"{n} AS step") for n, stage in enumerate(stages))
+    counts = f"array({', '.join(f'count_if(step = {n})' for n in range(len(stages)))})"
+    per_day = reduce(DataFrame.union, days).groupBy("log_day").agg(*named(counts=counts))
+    figures = aliased(entered="counts[step_no - 1]", reached="counts[step_no]")
+    steps = per_day.selectExpr("*", f"explode(sequence(1, {len(pages)})) AS step_no")
+    return steps.selectExpr("log_day", "step_no", *figures, "try_divide(reached, entered) AS conversion")
+
+
 def referer_chains(requests: DataFrame, site: str, idle_minutes: float = SESSION_MINUTES) -> DataFrame:
     """Trace each request back to the one that began its trail: `seq`, `parent_seq`, `root_seq`, `depth`.
 

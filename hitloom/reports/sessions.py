@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.folds import Fold, highest, lowest, rows_where, total
-from hitloom.functions.http import BYTES, FAILED, NO_REFERER
+from hitloom.functions.http import FAILED, NO_REFERER, TOTAL_BYTES
 from hitloom.functions.log_time import HOUR, floor_time
 from hitloom.functions.sql import aliased, named, number
 from hitloom.geo.enrich import locate_summaries
@@ -35,7 +35,7 @@ def top_sessions(counts: DataFrame, count: int = TOP_SESSIONS) -> DataFrame:
 def session_summary(requests: DataFrame, countries: DataFrame, idle_minutes: float = SESSION_MINUTES) -> DataFrame:
     """Each session's length, requests, bytes, way in, way out and country."""
     measures = {
-        "total_bytes": total(BYTES),
+        "total_bytes": TOTAL_BYTES,
         "entry": lowest("struct(datetime, seq, request, referer)"),
         "exit": highest("struct(datetime, seq, request)"),
     }

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from hitloom.functions.http import BYTES, CLIENT_ERROR, FAILED, PATH, SERVER_ERROR
+from hitloom.functions.http import CLIENT_ERROR, FAILED, PATH, SERVER_ERROR, TOTAL_BYTES
 from hitloom.functions.log_time import DAY, HOUR, floor_time, utc_date
 from hitloom.functions.sql import named
 from hitloom.geo.enrich import locate_summaries
 from hitloom.operators.parsing import timed
 from hitloom.operators.ranking import first_rows_per_group
 
-_VOLUME = {"num_requests": "count(*)", "client_count": "count(DISTINCT client)", "total_bytes": f"sum({BYTES})"}
+_VOLUME = {"num_requests": "count(*)", "client_count": "count(DISTINCT client)", "total_bytes": TOTAL_BYTES.of_rows()}
 
 
 def hourly_traffic(requests: DataFrame) -> DataFrame:
@@ -26,9 +26,10 @@ def country_daily_traffic(requests: DataFrame, countries: DataFrame) -> DataFram
     client_days = (
         timed(requests)
         .groupBy("client", *named(log_day=utc_date("datetime")))
-        .agg(*named(hits="count(*)", bytes=f"sum({BYTES})", failed=f"count_if({FAILED})"))
+        .agg(*named(hits="count(*)", bytes=TOTAL_BYTES.of_rows(), failed=f"count_if({FAILED})"))
     )
-    totals = named(num_requests="sum(hits)", client_count="count(*)", total_bytes="sum(bytes)", failed="sum(failed)")
+    total_bytes = TOTAL_BYTES.of_partials("bytes")
+    totals = named(num_requests="sum(hits)", client_count="count(*)", total_bytes=total_bytes, failed="sum(failed)")
     return (
         locate_summaries(client_days, countries)
         .groupBy("log_day", "country_code")

@@ -11,7 +11,7 @@ from hitloom.folders import escape_glob
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """This application's own folder within `spark.checkpoint.dir`. Only a local session may go without that."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -23,7 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+
+
+def unique_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

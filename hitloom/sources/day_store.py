@@ -1,7 +1,8 @@
-"""A request store with one folder per UTC day, so that a job can read a range of dates alone.
+"""A request store with one folder per UTC day, so that any job can read a range of dates alone.
 
-Each write puts its files under `log_day=<day>/write_id=<random>`, and then records in a small index
-that they are now those days' content. So a day is replaced in one step, and no file is deleted.
+A write goes to `_incoming` first. Once it is complete, each of its days takes the place of
+`log_day=<day>`, whose earlier version is kept under `_replaced`. So a day's folder never holds a row
+twice, and no file is deleted.
 """
 
 import uuid
@@ -9,15 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitloom.folders import escape_glob
+from hitloom.folders import escape_glob, exists, matching_paths, move
 from hitloom.functions.log_time import instant, utc_date
-from hitloom.functions.sql import aliased, text, text_array
-from hitloom.sources.schemas import REQUESTS, TEXT, columns
+from hitloom.sources.schemas import REQUESTS
 from hitloom.sources.stores import checked_requests
-from hitloom.sources.tables import COMPACT_AFTER, ROWS_PER_FILE, Table
+from hitloom.sources.tables import ROWS_PER_FILE
 
 UNKNOWN_DAY = "unknown"
-DAY_WRITES = columns(log_day=TEXT, write_id=TEXT)
 
 
 class DayStore:
@@ -26,25 +25,29 @@ class DayStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.index = Table(spark, f"{path}/_days", DAY_WRITES, key=["log_day"], compact_after=COMPACT_AFTER)
 
     def write(self, requests: DataFrame) -> None:
         """Make `requests` the content of the days they fall on, leaving all other days as they are."""
-        write_id = text(uuid.uuid4().hex)
-        log_day = f"coalesce(CAST({utc_date(instant('datetime'))} AS STRING), '{UNKNOWN_DAY}')"
-        rows = checked_requests(requests).selectExpr("*", *aliased(log_day=log_day, write_id=write_id))
+        self._publish_incoming()
+        log_day = f"coalesce(CAST({utc_date(instant('datetime'))} AS STRING), '{UNKNOWN_DAY}') AS log_day"
         # Rebalancing gathers a day's rows into few files, and splits a large day over many tasks.
-        writer = rows.hint("rebalance", "log_day").write.mode("append").partitionBy(*DAY_WRITES.names)
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(self.path)
-        self.index.upsert(self._all_writes().where(f"write_id = {write_id}").select(*DAY_WRITES.names).distinct())
+        rows = checked_requests(requests).selectExpr("*", log_day).hint("rebalance", "log_day")
+        writer = rows.write.partitionBy("log_day").option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/_incoming/{uuid.uuid4().hex}")
+        self._publish_incoming()
 
     def read(self, between: tuple[date, date] | None = None) -> DataFrame:
         """The requests with their `log_day`; with `between`, only the files of those dates, both included."""
-        days = self.index.read()
-        if between is not None:
-            days = days.where(days.log_day.between(*map(date.isoformat, between)))
-        folders = text_array(f"{log_day}/{write_id}" for log_day, write_id in days.collect())
-        return self._all_writes().where(f"array_contains({folders}, log_day || '/' || write_id)").drop("write_id")
-
-    def _all_writes(self) -> DataFrame:
-        return self.spark.read.schema(f"{REQUESTS.toDDL()}, {DAY_WRITES.toDDL()}").parquet(escape_glob(self.path))
+        self._publish_incoming()
+        days = self.spark.read.schema(f"{REQUESTS.toDDL()}, log_day STRING").parquet(escape_glob(self.path))
+        return days if between is None else days.where(days.log_day.between(*map(date.isoformat, between)))
+
+    def _publish_incoming(self) -> None:
+        """Swap in the days of a complete write, also those that a stopped job did not get to."""
+        for incoming in matching_paths(self.spark, f"{escape_glob(self.path)}/_incoming/*/log_day=*"):
+            write_id, day = incoming.split("/")[-2:]
+            if exists(self.spark, f"{self.path}/_incoming/{write_id}/_SUCCESS"):
+                if exists(self.spark, f"{self.path}/{day}"):
+                    move(self.spark, f"{self.path}/{day}", f"{self.path}/_replaced/{write_id}/{day}")
+                move(self.spark, incoming, f"{self.path}/{day}")

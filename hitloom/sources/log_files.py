@@ -11,10 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.functions.sql import aliased, named
 from hitloom.operators.joins import lookup_join
 from hitloom.scratch import checkpoint, materialize
-from hitloom.sources.schemas import LONG, TEXT, columns
-from hitloom.sources.tables import Table
 
-FILE_BLOCKS = columns(log_file=TEXT, block=LONG)
 LINES_PER_BLOCK = 2**38
 
 # Enough for a row per split of some 200 TB. Broadcasting that is far cheaper than shuffling the log.
@@ -30,29 +27,11 @@ def scan_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     paths. Neither depends on how Spark splits the files. Bytes that are not UTF-8 become U+FFFD.
     """
     lines, splits = _scan(spark, paths)
-    numbered = _with_offsets(lines, splits, "_to_line_no", "_to_log_no")
+    offsets = splits.select("_uri", "_split", "_to_line_no", "_to_log_no")
+    numbered = lookup_join(lines, offsets, ["_uri", "_split"], spread_by="_id", max_bytes=MAX_LISTING_BYTES)
     return numbered.selectExpr(_LOG_FILE, "_id + _to_line_no AS line_no", "_id + _to_log_no AS log_no", "line")
 
 
-def read_log(spark: SparkSession, paths: str | Sequence[str], register_path: str, after_seq: int = 0) -> DataFrame:
-    """Read log files as a table of lines, giving each line the same `seq` in every run.
-
-    The table at `register_path` reserves a block of numbers for each file it has seen. New files get
-    the next blocks beyond `after_seq`, in the order of their paths. A file may gain lines between
-    runs, but its path must not be used for another file later.
-    """
-    lines, splits = _scan(spark, paths)
-    register = Table(spark, register_path, FILE_BLOCKS)
-    known = register.read()
-    [[last_block]] = known.selectExpr(f"greatest(max(block), {after_seq // LINES_PER_BLOCK}L)").collect()
-    new_files = splits.select("log_file").distinct().join(known, "log_file", "left_anti")
-    register.append(new_files.selectExpr("log_file", f"{last_block} + row_number() OVER (ORDER BY log_file) AS block"))
-
-    to_seq = f"block * {LINES_PER_BLOCK} + _to_line_no AS _to_seq"
-    numbered = _with_offsets(lines, splits.join(register.read(), "log_file"), to_seq)
-    return numbered.selectExpr("_id + _to_seq AS seq", _LOG_FILE, "line")
-
-
 def _scan(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The lines with their ids, and for each split what to add to an id to get the line's numbers."""
     scanned = spark.read.text(paths if isinstance(paths, str) else list(paths)).selectExpr(
@@ -71,8 +50,3 @@ def _scan(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, D
         _to_line_no="sum(_lines) OVER (PARTITION BY log_file ORDER BY _split) - _last_id",
     )
     return lines, checkpoint(splits.selectExpr("*", _LOG_FILE).selectExpr("*", *offsets))
-
-
-def _with_offsets(lines: DataFrame, splits: DataFrame, *offsets: str) -> DataFrame:
-    key = ["_uri", "_split"]
-    return lookup_join(lines, splits.selectExpr(*key, *offsets), key, spread_by="_id", max_bytes=MAX_LISTING_BYTES)

@@ -4,6 +4,11 @@
 allowed. It is the only source of log order: the order of rows in a file means nothing.
 """
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -16,6 +21,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from hitloom.functions.sql import quoted
+
 BOOLEAN = BooleanType()
 DOUBLE = DoubleType()
 INT = IntegerType()
@@ -29,6 +36,26 @@ def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def conformed(df: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns of `schema`, in its order and types."""
+    return df.selectExpr(*(_typed(quoted(field.name), field) for field in schema))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Catalyst knows to be empty."""
+    return spark.sql(f"SELECT {', '.join(_typed('NULL', field) for field in schema)} WHERE false")
+
+
+def local_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a table that lives in the plan, so that reading it takes no Python worker."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+
+
+def _typed(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+
 LINES = columns(seq=LONG, log_file=TEXT, line=TEXT)
 REQUESTS = columns(
     seq=LONG,

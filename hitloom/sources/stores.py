@@ -1,9 +1,14 @@
 """The request store and the quarantine of rejected lines."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hitloom.folders import escape_glob, matching_paths
+from hitloom.functions.sql import named
 from hitloom.operators.joins import lookup_join
 from hitloom.scratch import checkpoint
 from hitloom.sources.log_files import LINES_PER_BLOCK, MAX_LISTING_BYTES
@@ -13,29 +18,34 @@ from hitloom.sources.tables import Table
 
 def request_store(spark: SparkSession, path: str) -> Table:
     """Parsed requests, one row per `seq`, in files of at most 250,000 rows."""
-    return Table(spark, path, REQUESTS, key=["seq"])
+    return Table(spark, path, REQUESTS)
 
 
 def quarantine(spark: SparkSession, path: str) -> Table:
     """Malformed lines as they were logged, one row per `seq`."""
-    return Table(spark, path, REJECTS, key=["seq"])
+    return Table(spark, path, REJECTS)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Read a request store, or any folder of Parquet chunks, as one table with checked columns."""
-    if any(matching_paths(spark, f"{escape_glob(path)}/commit=*")):
-        return checked_requests(Table(spark, path).read())
-    return checked_requests(spark.read.option("mergeSchema", True).parquet(escape_glob(path)))
+    """Read a request store, or any folder of Parquet chunks, as one table.
+
+    Raises ValueError, naming file and column, if any chunk lacks a request column or has it in another type.
+    """
+    if not any(matching_paths(spark, f"{escape_glob(path)}/commit=*")):
+        return _read_checked(spark, [escape_glob(path)], REQUESTS)
+    if not (commits := request_store(spark, path).commits()):
+        raise FileNotFoundError(f"no complete table in {path}")
+    return _read_checked(spark, [commit.files for commit in commits], REQUESTS)
 
 
 def read_unnumbered_chunks(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet chunks of requests that another tool stored without `seq`, and give them one.
 
     The log's order is taken to be that of the rows within a chunk, and that of the last number in
-    the chunks' names, so `part_250000` comes before `part_1000000`.
+    the chunks' names, so `part_250000` comes before `part_1000000`. Chunks are checked as in `read_requests`.
     """
     unnumbered = StructType([field for field in REQUESTS if field.name != "seq"])
-    chunks = spark.read.schema(unnumbered).parquet(escape_glob(path))
+    chunks = _read_checked(spark, [escape_glob(path)], unnumbered)
     rows = chunks.selectExpr("*", "_metadata.file_name AS chunk", "_metadata.row_index AS row_no")
     number = r"try_cast(regexp_extract(chunk, r'(\d+)\D*$') AS BIGINT)"
     blocks = rows.select("chunk").distinct().selectExpr("*", f"row_number() OVER (ORDER BY {number}, chunk) AS block")
@@ -45,12 +55,49 @@ def read_unnumbered_chunks(spark: SparkSession, path: str) -> DataFrame:
 
 def checked_requests(df: DataFrame) -> DataFrame:
     """The request columns of `df`. Raises ValueError naming each that is absent or of another type."""
+    _require_columns(df, REQUESTS, "this")
+    return df.selectExpr(*REQUESTS.names)
+
+
+def _read_checked(spark: SparkSession, patterns: Sequence[str], schema: StructType) -> DataFrame:
+    chunks = spark.read.schema(schema).parquet(*patterns).select(*schema.names)
+    if not (files := chunks.inputFiles()):
+        raise FileNotFoundError(f"no Parquet files in {', '.join(patterns)}")
+    _check_footers(spark, sorted(files), schema)
+    if len(files) > 1:
+        for [file] in _files_that_may_lack_a_column(chunks).toLocalIterator():
+            _check_footers(spark, [file], schema)
+    return chunks
+
+
+def _check_footers(spark: SparkSession, uris: Sequence[str], schema: StructType) -> None:
+    """Check the columns that the files have between them. Where their types disagree, halve the list."""
+    paths = list(map(unquote, uris))
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(*map(escape_glob, paths))
+    except Py4JJavaError as failure:
+        if "CANNOT_MERGE_SCHEMAS" not in str(failure):
+            raise
+        for half in (uris[: len(uris) // 2], uris[len(uris) // 2 :]):
+            _check_footers(spark, half, schema)
+    else:
+        _require_columns(merged, schema, paths[0] if len(paths) == 1 else f"one of {paths[0]} to {paths[-1]}")
+
+
+def _files_that_may_lack_a_column(chunks: DataFrame) -> DataFrame:
+    """A column that a file lacks reads as null. Only sizes usually are, so statistics skip all other data."""
+    rows = chunks.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS row_no")
+    any_null = " OR ".join(f"{name} IS NULL" for name in chunks.columns if name != "size_in_bytes")
+    without_sizes = rows.groupBy("file").agg(*named(sizes="count(size_in_bytes)")).where("sizes = 0")
+    return rows.where(f"row_no = 0 AND ({any_null})").select("file").union(without_sizes.select("file")).distinct()
+
+
+def _require_columns(df: DataFrame, schema: StructType, source: str) -> None:
     found = dict(df.dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'absent')}"
-        for field in REQUESTS
+        for field in schema
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if problems:
-        raise ValueError("not a request table: " + "; ".join(problems))
-    return df.selectExpr(*REQUESTS.names)
+        raise ValueError(f"{source} is not a request table: " + "; ".join(problems))

@@ -1,29 +1,26 @@
-"""Parquet tables that can be appended to and updated, and that a stopped job cannot corrupt.
+"""Parquet tables that can be appended to or replaced, and that a stopped job cannot corrupt.
 
 A plain append is not enough: Spark's next write to a folder also publishes the finished tasks of a
 job that died there. So every write goes to a new subfolder, `commit=<number>.<kind>.<label>.<random>`,
 and counts only once Spark has marked it with `_SUCCESS`. Nothing is overwritten or deleted. A table
-has one writer at a time.
+has one writer at a time. For rows that change, see `keyed_tables`.
 """
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import dropwhile, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from hitloom.folders import escape_glob, exists, matching_paths
-from hitloom.functions.sql import quoted
+from hitloom.folders import escape_glob, exists, matching_paths, read_document, write_document
+from hitloom.sources.schemas import conformed, no_rows
 
 ROWS_PER_FILE = 250_000
 NARROW_ROWS_PER_FILE = 5_000_000
-COMPACT_AFTER = 32
 
-REMOVED = "_removed"
-_NUMBER = "_commit"
-_APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
+_APPEND, _REPLACE = "append", "replace"
 
 
 @dataclass(frozen=True)
@@ -38,92 +35,89 @@ class Commit:
 
 @dataclass(frozen=True)
 class Table:
-    """The table in the folder `path`, which need not exist yet.
+    """The table in the folder `path`, which need not exist yet. Without a `schema`, it is read from the files.
 
-    Each kind of write takes an optional `label` without dots or slashes, and is skipped if the
-    latest commit has that label. That makes the replay of a stream batch harmless.
-
-    Attributes:
-        schema: The columns. Without it they are read from the files, and there can be no upserts.
-        key: The columns that identify a row, never null. Needed for upserts.
-        compact_after: If set, how many commits may pile up before they are folded into a full copy.
-        cluster_by: Columns to sort that copy by, so that filters on them skip most of its files.
-        skip_damaged: Read past damaged files; only for salvaging data that can be rebuilt.
+    A write may carry a `label` of the form `<writer>-<number>`, without dots or slashes. It is skipped if
+    that writer has committed that number or a higher one, whatever was written or compacted since. That
+    makes the replay of a stream batch harmless.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
-    key: Sequence[str] = ()
     rows_per_file: int = ROWS_PER_FILE
-    compact_after: int | None = None
-    cluster_by: Sequence[str] = ()
-    skip_damaged: bool = False
 
     def latest(self) -> Commit | None:
         return next(self._newest_first(), None)
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table, oldest first: the last full copy and all after it."""
-        live = []
-        for commit in self._newest_first():
-            live.append(commit)
-            if commit.kind == _REPLACE:
-                break
-        return live[::-1]
+        return list(self._live())[::-1]
 
     def superseded(self) -> list[Commit]:
         """The writes that no new read needs, for the operator's retention job."""
-        older = dropwhile(lambda commit: commit.kind != _REPLACE, self._newest_first())
-        return list(older)[1:]
-
-    def next_number(self) -> int:
-        """The number that the next commit will get; they count from 0."""
-        latest = self.latest()
-        return latest.number + 1 if latest else 0
+        return list(self._newest_first())[len(self.commits()) :]
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the result."""
-        commits = self.commits()
-        plain = list(takewhile(lambda commit: commit.kind != _UPSERT, commits))
-        rows = self.read_commits(plain)
-        if plain == commits:
-            return rows
-        changes = self._latest_changes(commits[len(plain) :])
-        untouched = rows.join(changes, list(self.key), "left_anti")
-        return changes.where(f"NOT {REMOVED}").drop(REMOVED).unionByName(untouched)
+        return self.read_commits(self.commits())
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that the given writes were given."""
-        return self._scan(commits, self.schema)
+        if commits:
+            reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+            return reader.parquet(*(commit.files for commit in commits))
+        if self.schema is None:
+            raise FileNotFoundError(f"no complete table in {self.path}")
+        return no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
-        """Add rows whose keys the table does not hold."""
-        latest = self.latest()
-        # Rows that follow an upsert must outrank its removals.
-        if latest and latest.kind == _UPSERT:
-            return self.upsert(rows, label)
         return self._commit(rows, _APPEND, label)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> Commit:
-        """Insert or replace rows, one per key. Rows with a true `REMOVED` column delete their key."""
-        self._require_key()
-        if REMOVED not in rows.columns:
-            rows = rows.selectExpr("*", f"false AS {REMOVED}")
-        if self.latest() is None:
-            return self._commit(rows.where(f"NOT {REMOVED}"), _APPEND, label)
-        return self._commit(rows, _UPSERT, label)
-
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make `rows` the whole content. Readers see the old content until the new one is complete."""
         return self._commit(rows, _REPLACE, label)
 
     def compact(self) -> Commit:
-        """Rewrite the table as one commit, so that reads have fewer files and nothing to merge."""
-        rows, latest = self.read(), self.latest()
-        if self.cluster_by:
-            rows = rows.orderBy(*map(quoted, self.cluster_by))
-        return self._write(rows, _REPLACE, latest.label if latest else "")
+        """Rewrite the table as one commit, so that reads open fewer files."""
+        return self.replace(self.read())
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label would be skipped."""
+        writer, number = _parse_label(label)
+        return number <= next((reached for name, reached in self._progress() if name == writer), -1)
+
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> Commit:
+        latest = self.latest()
+        if label and self.has(label):
+            return latest
+        number = latest.number + 1 if latest else 0
+        folder = f"{self.path}/commit={number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        commit = Commit(number, kind, label, escape_glob(folder))
+        # A full copy takes over the labels, because the commits before it may be expired.
+        if kind == _REPLACE and (progress := dict(reversed(list(self._progress())))):
+            write_document(self.spark, self._progress_file(commit), json.dumps(progress))
+        writer = (rows if self.schema is None else conformed(rows, self.schema)).write
+        writer = writer.option("maxRecordsPerFile", self.rows_per_file)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return commit
+
+    def _progress(self) -> Iterator[tuple[str, int]]:
+        """Writers and the numbers that they have committed, each writer's highest first."""
+        for commit in self._live():
+            if commit.label:
+                yield _parse_label(commit.label)
+            if commit.kind == _REPLACE and exists(self.spark, self._progress_file(commit)):
+                yield from json.loads(read_document(self.spark, self._progress_file(commit))).items()
+
+    def _progress_file(self, commit: Commit) -> str:
+        return f"{self.path}/_labels/{commit.number:010d}.{commit.files.rpartition('.')[2]}.json"
+
+    def _live(self) -> Iterator[Commit]:
+        for commit in self._newest_first():
+            yield commit
+            if commit.kind == _REPLACE:
+                return
 
     def _newest_first(self) -> Iterator[Commit]:
         root = escape_glob(self.path)
@@ -136,44 +130,7 @@ class Table:
         if any(matching_paths(self.spark, loose_files)):
             yield Commit(-1, _APPEND, "", loose_files)
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> Commit:
-        if label and (latest := self.latest()) and latest.label == label:
-            return latest
-        if self.compact_after and kind != _REPLACE and len(self.commits()) > self.compact_after:
-            self.compact()
-        return self._write(rows, kind, label)
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
-        number = self.next_number()
-        if self.schema is not None:
-            bookkeeping = [REMOVED, f"{number}L AS {_NUMBER}"] if kind == _UPSERT else []
-            rows = rows.selectExpr(*(_typed(quoted(field.name), field) for field in self.schema), *bookkeeping)
-        folder = f"{self.path}/commit={number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return Commit(number, kind, label, escape_glob(folder))
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
-        if commits:
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.option("ignoreCorruptFiles", self.skip_damaged).parquet(*(c.files for c in commits))
-        if schema is None:
-            raise FileNotFoundError(f"no complete table in {self.path}")
-        return self.spark.sql(f"SELECT {', '.join(_typed('NULL', field) for field in schema)} WHERE false")
-
-    def _latest_changes(self, upserts: Sequence[Commit]) -> DataFrame:
-        self._require_key()
-        schema = StructType([*self.schema, StructField(REMOVED, BooleanType()), StructField(_NUMBER, LongType())])
-        changes = self._scan(upserts, schema)
-        if len(upserts) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self.key))} ORDER BY {_NUMBER} DESC)"
-            changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        return changes.drop("_age", _NUMBER)
-
-    def _require_key(self) -> None:
-        if self.schema is None or not self.key:
-            raise ValueError(f"upserts in {self.path} need the table's schema and key")
-
 
-def _typed(value: str, field: StructField) -> str:
-    return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+def _parse_label(label: str) -> tuple[str, int]:
+    writer, _, number = label.rpartition("-")
+    return writer, int(number)

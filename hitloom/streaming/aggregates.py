@@ -1,13 +1,17 @@
-"""Stream jobs built on Spark's stateful aggregation, which combines rows before it shuffles them."""
+"""Stream jobs that keep totals. Each combines a batch's rows before it shuffles or joins them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.functions.http import BYTES, SERVER_ERROR
+from hitloom.functions.folds import rows_where, total
+from hitloom.functions.http import SERVER_ERROR, TOTAL_BYTES
 from hitloom.functions.sql import named, text, text_array
-from hitloom.geo.enrich import add_cached_country
+from hitloom.geo.enrich import locate_summaries
 from hitloom.models.classifier import Classifier
+from hitloom.operators.joins import matching_rows
 from hitloom.operators.parsing import parse_lines, parse_times, timed
+from hitloom.scratch import cached
+from hitloom.sources.keyed_tables import by_day
 from hitloom.sources.schemas import DOUBLE, LONG, TEXT, TIME, columns
 from hitloom.streaming.job import StreamJob
 
@@ -25,16 +29,17 @@ PROFILE = columns(
 )
 JUDGEMENTS = columns(client=TEXT, num_requests=LONG, prediction=TEXT, votes=LONG)
 
+_WINDOW_KEY = ["window_start", "country_code"]
+_WINDOW_TOTALS = {"num_requests": total("1"), "total_bytes": TOTAL_BYTES, "server_errors": rows_where(SERVER_ERROR)}
+
 
 class TrafficWindowStream(StreamJob):
     """Requests, bytes and server errors per country, in sliding windows of the requests' own times.
 
-    Every window stays open unless `give_up_after` is set, for instance to "3 days". Spark then
-    forgets older windows and ignores lines for them.
+    Every window stays open, so a line counts however late it is. A batch is summed per client before
+    countries are joined, and is added to the stored windows of the days that it touches.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -42,28 +47,24 @@ class TrafficWindowStream(StreamJob):
         countries: DataFrame,
         length: str = "10 minutes",
         step: str = "5 minutes",
-        give_up_after: str | None = None,
     ):
         super().__init__(spark, folder)
-        self.windows = self.table("windows", WINDOWS, key=["window_start", "country_code"])
+        layout = {"part": by_day("window_start"), "cluster_by": _WINDOW_KEY}
+        self.windows = self.keyed_table("windows", WINDOWS, _WINDOW_KEY, **layout)
         self.countries = countries
         self.window = F.window("datetime", length, step)
-        self.give_up_after = give_up_after
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        requests = timed(parse_lines(lines))
-        if self.give_up_after:
-            requests = requests.withWatermark("datetime", self.give_up_after)
-        counts = named(num_requests="count(*)", total_bytes=f"sum({BYTES})", server_errors=f"count_if({SERVER_ERROR})")
-        return (
-            add_cached_country(requests, self.countries)
-            .groupBy(self.window, "country_code")
-            .agg(*counts)
-            .selectExpr("window.start AS window_start", "* EXCEPT (window)")
-        )
+        return timed(parse_lines(lines)).select("client", "datetime", "status", "size_in_bytes")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.windows.upsert(batch, label)
+        counted = named(**{name: fold.of_rows() for name, fold in _WINDOW_TOTALS.items()})
+        combined = named(**{name: fold.of_partials(name) for name, fold in _WINDOW_TOTALS.items()})
+        visits = batch.groupBy("client", self.window).agg(*counted).withColumn("window_start", F.col("window.start"))
+        countries = matching_rows(self.countries, batch.selectExpr("client AS ip").distinct())
+        with cached(locate_summaries(visits, countries).groupBy(*_WINDOW_KEY).agg(*combined)) as added:
+            before = self.windows.find(added.select(*_WINDOW_KEY))
+            self.windows.upsert(added.unionByName(before).groupBy(*_WINDOW_KEY).agg(*combined), label)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -105,13 +106,13 @@ class ScoringStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier):
         super().__init__(spark, folder)
-        self.judgements = self.table("judgements", JUDGEMENTS, key=["client"])
+        self.judgements = self.keyed_table("judgements", JUDGEMENTS, ["client"])
         self.classifier = classifier
 
     def transform(self, lines: DataFrame) -> DataFrame:
         # Labels are in ascending order, so a tie goes to the smallest.
-        labels = self.classifier.labels
-        tally = f"array({', '.join(f'count_if(prediction = {text(label)})' for label in labels)})"
+        labels = self.classifier.labels or [None]
+        tally = f"array({', '.join(f'count_if(prediction <=> {text(label)})' for label in labels)})"
         winner = f"element_at({text_array(labels)}, CAST(array_position(tally, votes) AS INT))"
         return (
             self.classifier.predict(parse_lines(lines))

@@ -1,17 +1,18 @@
 """Flood alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hitloom.functions.http import FAILED
 from hitloom.functions.log_time import MINUTE, floor_time
 from hitloom.functions.sql import aliased, named
 from hitloom.operators.parsing import parse_lines, timed
-from hitloom.sources.schemas import BOOLEAN, LONG, TEXT, TIME, columns
+from hitloom.scratch import cached
+from hitloom.sources.keyed_tables import by_day
+from hitloom.sources.schemas import LONG, TEXT, TIME, columns
 from hitloom.streaming.job import StreamJob
 
 FLOOD_REQUESTS = 30
-MINUTES = columns(client=TEXT, minute_start=TIME, num_requests=LONG, failed=LONG, alert_seq=LONG, just_raised=BOOLEAN)
+MINUTES = columns(client=TEXT, minute_start=TIME, num_requests=LONG, failed=LONG, alert_seq=LONG)
 RAISED = columns(client=TEXT, minute_start=TIME, alert_seq=LONG)
 
 _KEY = ["client", "minute_start"]
@@ -28,7 +29,7 @@ class FloodAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: int = FLOOD_REQUESTS):
         super().__init__(spark, folder)
         self.raised = self.table("raised", RAISED)
-        self.minutes = self.table("minutes", MINUTES, key=_KEY, cluster_by=["minute_start", "client"])
+        self.minutes = self.keyed_table("minutes", MINUTES, _KEY, part=by_day("minute_start"))
         self.threshold = threshold
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -36,29 +37,22 @@ class FloodAlertStream(StreamJob):
         return timed(parse_lines(lines)).selectExpr("seq", "client", *derived)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        earliest = batch.selectExpr("min(minute_start)").scalar()
-        before = self.minutes.read().where(F.col("minute_start") >= earliest)
         # The request that reaches the threshold; null if that happened earlier or has not yet.
         crossing = f"get(first_seqs, CAST(greatest({self.threshold - 1} - coalesce(num_requests, 0), -1) AS INT))"
-        updated = (
-            self._count(batch)
-            .join(before, _KEY, "left")
-            .selectExpr(
-                *_KEY,
-                *aliased(
-                    num_requests="coalesce(num_requests, 0) + new_requests",
-                    failed="coalesce(failed, 0) + new_failed",
-                    alert_seq=f"coalesce(alert_seq, {crossing})",
-                    just_raised=f"{crossing} IS NOT NULL",
-                ),
-            )
+        totals = aliased(
+            num_requests="coalesce(num_requests, 0) + new_requests",
+            failed="coalesce(failed, 0) + new_failed",
+            alert_seq=f"coalesce(alert_seq, {crossing})",
+            just_raised=f"{crossing} IS NOT NULL",
         )
-        written = self.minutes.read_commits([self.minutes.upsert(updated, label)])
-        self.raised.append(written.where("just_raised"), label)
+        before = self.minutes.find(batch.select(*_KEY).distinct())
+        with cached(self._count(batch).join(before, _KEY, "left").selectExpr(*_KEY, *totals)) as updated:
+            self.raised.append(updated.where("just_raised"), label)
+            self.minutes.upsert(updated, label)
 
     def result(self) -> DataFrame:
         """Every alert with its current counts."""
-        return self.minutes.read().where("alert_seq IS NOT NULL").drop("just_raised")
+        return self.minutes.read(only=lambda rows: rows.where("alert_seq IS NOT NULL"))
 
     def _count(self, batch: DataFrame) -> DataFrame:
         """Per client and minute, the batch's counts and the `first_seqs` that could reach the threshold."""

@@ -1,22 +1,33 @@
 """What all stream jobs share: their source, their checkpoint, and writing each batch exactly once."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hitloom.folders import escape_glob
+from hitloom.folders import escape_glob, read_document
 from hitloom.scratch import cached
+from hitloom.session import session_like
+from hitloom.sources.keyed_tables import KeyedTable
 from hitloom.sources.schemas import LINES
-from hitloom.sources.tables import COMPACT_AFTER, NARROW_ROWS_PER_FILE, Table
+from hitloom.sources.tables import NARROW_ROWS_PER_FILE, Table
 
 
-def arriving_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of Parquet files of `seq`, `log_file` and `line` that appear in `inbox`, oldest first."""
+def arriving_lines(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None, partitions: int | None = None
+) -> DataFrame:
+    """The stream of Parquet files of `seq`, `log_file` and `line` that appear in `inbox`, oldest first.
+
+    `partitions` is the number of tasks that share the shuffles and the state of a job on this stream; by
+    default, the session's `spark.sql.shuffle.partitions`. A job's first start fixes it for good, so size it
+    for the traffic to come.
+    """
+    if partitions is not None:
+        spark = session_like(spark, {"spark.sql.shuffle.partitions": str(partitions)})
     reader = spark.readStream.schema(LINES)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -42,8 +53,7 @@ class StreamJob(ABC):
         writer = self.transform(lines).writeStream.outputMode(self.output_mode).foreachBatch(self._handle_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _one_partition_per_core(self.spark):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     @abstractmethod
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -57,30 +67,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the tables say now."""
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Table:
-        """One of the job's tables. One with a `key` takes upserts and is compacted now and then."""
-        compact_after = COMPACT_AFTER if key else None
-        return Table(self.spark, f"{self.folder}/{name}", schema, key, NARROW_ROWS_PER_FILE, compact_after, cluster_by)
+    def table(self, name: str, schema: StructType) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, NARROW_ROWS_PER_FILE)
+
+    def keyed_table(self, name: str, schema: StructType, key: Sequence[str], **layout: Any) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **layout)
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting runs the whole batch, which Spark's own state needs even if every write is skipped.
             if batch.count():
-                self.write(batch, f"batch-{batch_id}")
-
-
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Size the state of streams started in this block to the cluster, unless the session sets a size.
-
-    Spark's default of 200 partitions would cost 200 state files per batch on any cluster.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+                stream_id = json.loads(read_document(self.spark, f"{self.folder}/checkpoint/metadata"))["id"]
+                self.write(batch, f"{stream_id}-{batch_id}")

@@ -6,16 +6,17 @@ from hitloom.functions.sql import number
 from hitloom.streaming.job import StreamJob, arriving_lines
 
 
-def replay(lines: DataFrame, job: StreamJob, batches: int = 3) -> DataFrame:
+def replay(lines: DataFrame, job: StreamJob, batches: int = 3, partitions: int | None = None) -> DataFrame:
     """Deliver `lines` to a new job in `seq` order, in batches of about equal size, and return its result.
 
     Each batch is written to the job's inbox while the job is stopped, so it may consist of any
-    number of files and still arrives as one. The job then resumes from its checkpoint.
+    number of files and still arrives as one. The job then resumes from its checkpoint. For
+    `partitions`, see `arriving_lines`.
     """
     inbox = f"{job.folder}/inbox"
     for place, stretch in enumerate(_stretches(lines, batches)):
         lines.where(stretch).write.mode("append" if place else "errorifexists").parquet(inbox)
-        job.start(arriving_lines(job.spark, inbox), availableNow=True).awaitTermination()
+        job.start(arriving_lines(job.spark, inbox, partitions=partitions), availableNow=True).awaitTermination()
     return job.result()
 
 

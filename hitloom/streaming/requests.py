@@ -10,6 +10,7 @@ from hitloom.operators.joins import lookup_join
 from hitloom.operators.parsing import parse_lines, parse_times, rejected_lines
 from hitloom.operators.ranking import first_rows
 from hitloom.scratch import cached
+from hitloom.sources.keyed_tables import BUCKETS, by_hash
 from hitloom.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, columns
 from hitloom.sources.stores import quarantine, request_store
 from hitloom.streaming.job import StreamJob
@@ -52,10 +53,12 @@ class CountryStream(StreamJob):
         return parse_lines(lines).select("seq", "client")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.cache.fill(batch.groupBy(*named(ip="client")).agg(*named(first_seq="min(seq)")), self.resolver)
-        entries = self.cache.entries().selectExpr("ip AS client", "country_code", "first_seq")
-        located = lookup_join(batch, entries, ["client"])
-        self.located.append(located.selectExpr("*", "seq <=> first_seq AS looked_up"), label)
+        addresses = batch.groupBy(*named(ip="client")).agg(*named(first_seq="min(seq)"))
+        with cached(self.cache.entries_of(addresses)) as known:
+            found = self.cache.resolve(addresses.join(known, "ip", "left_anti"), self.resolver)
+            entries = known.unionByName(found).selectExpr("ip AS client", "country_code", "first_seq")
+            located = lookup_join(batch, entries, ["client"])
+            self.located.append(located.selectExpr("*", "seq <=> first_seq AS looked_up"), label)
 
     def result(self) -> DataFrame:
         return self.located.read()
@@ -64,26 +67,28 @@ class CountryStream(StreamJob):
 class GapStream(StreamJob):
     """Writes each request's gap to the one before, over the whole log and per client.
 
-    Batches must arrive in `seq` order. The only state is each client's last request.
+    Batches must arrive in `seq` order. The state is the log's last request and each client's, the
+    latter in `buckets` of which a batch opens only those of its own clients.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
         self.gaps = self.table("gaps", GAPS)
-        self.last_requests = self.table("last_requests", LAST_REQUESTS, key=["client"])
+        self.last_of_all = self.table("last_of_all", LAST_REQUESTS)
+        by_client = by_hash("client", buckets)
+        self.last_requests = self.keyed_table("last_requests", LAST_REQUESTS, ["client"], part=by_client)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return parse_times(parse_lines(lines)).select(*LAST_REQUESTS.names)
 
     def write(self, batch: DataFrame, label: str) -> None:
         latest = batch.groupBy("client").agg(*named(seq="max(seq)", datetime="max_by(datetime, seq)"))
-        before = self.last_requests.read()
-        last_of_all = first_rows(before, ["-seq"], 1).drop("place")
         # With these in front, the batch's first rows find their predecessors like any other row.
-        lead_in = before.join(latest, "client", "left_semi").unionByName(last_of_all)
+        lead_in = self.last_requests.find(latest.select("client")).unionByName(self.last_of_all.read())
         rows = batch.selectExpr("*", "true AS is_new").unionByName(lead_in.selectExpr("*", "false AS is_new"))
         with cached(rows):
             self.gaps.append(add_client_gap(add_request_gap(rows)).where("is_new"), label)
+        self.last_of_all.replace(first_rows(batch, ["-seq"], 1), label)
         self.last_requests.upsert(latest, label)
 
     def result(self) -> DataFrame:

@@ -5,13 +5,14 @@ These jobs upsert instead, so open sessions are visible and a late line can stil
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hitloom.functions.folds import lowest, total
-from hitloom.functions.http import BYTES
+from hitloom.functions.folds import lowest
+from hitloom.functions.http import TOTAL_BYTES
 from hitloom.operators.parsing import parse_lines, timed
-from hitloom.operators.ranking import first_rows
+from hitloom.operators.ranking import first_rows, first_rows_per_group
 from hitloom.operators.sessions import SESSION_MINUTES
-from hitloom.plans.session_table import session_changes, session_store
+from hitloom.plans.session_table import SESSION_DAY, session_changes, session_store, sessions_within_reach
 from hitloom.reports.sessions import BUSIEST_FIRST, TOP_SESSIONS
 from hitloom.sources.schemas import INT, LONG, TEXT, TIME, columns
 from hitloom.streaming.job import StreamJob
@@ -24,9 +25,10 @@ SESSIONS = columns(
     total_bytes=LONG,
     entry=columns(datetime=TIME, seq=LONG, request=TEXT),
 )
+LEADERS = columns(day=LONG, client=TEXT, session_start=TIME, session_end=TIME, num_requests=LONG)
 RANKING = columns(place=INT, client=TEXT, session_start=TIME, session_end=TIME, num_requests=LONG)
 
-_MEASURES = {"total_bytes": total(BYTES), "entry": lowest("struct(datetime, seq, request)")}
+_MEASURES = {"total_bytes": TOTAL_BYTES, "entry": lowest("struct(datetime, seq, request)")}
 
 
 class SessionStream(StreamJob):
@@ -41,25 +43,35 @@ class SessionStream(StreamJob):
         return timed(parse_lines(lines)).select("seq", "client", "datetime", "request", "size_in_bytes")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.sessions.upsert(session_changes(self.sessions.read(), batch, self.idle_minutes, _MEASURES), label)
+        stored = sessions_within_reach(self.sessions, batch, self.idle_minutes)
+        self.sessions.upsert(session_changes(stored, batch, self.idle_minutes, _MEASURES), label)
 
     def result(self) -> DataFrame:
         return self.sessions.read().selectExpr("* EXCEPT (entry)", "entry.request AS entry_request")
 
 
 class TopSessionStream(SessionStream):
-    """Also publishes, after every batch, the ranking of the busiest sessions so far."""
+    """Also publishes, after every batch, the ranking of the busiest sessions so far.
+
+    It is drawn from the `leaders` of each day. A batch ranks anew only the days whose sessions it changed,
+    so a merge that frees a place is exact and other days are not read.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, idle_minutes: float = SESSION_MINUTES, count: int = TOP_SESSIONS
     ):
         super().__init__(spark, folder, idle_minutes)
+        self.leaders = self.table("leaders", LEADERS)
         self.ranking = self.table("ranking", RANKING)
         self.count = count
 
     def write(self, batch: DataFrame, label: str) -> None:
         super().write(batch, label)
-        self.ranking.replace(first_rows(self.sessions.read(), BUSIEST_FIRST, self.count), label)
+        days = self.sessions.last_touched()
+        sessions = self.sessions.read(days).selectExpr(f"{SESSION_DAY} AS day", *LEADERS.names[1:])
+        leaders = first_rows_per_group(sessions, "day", BUSIEST_FIRST, self.count).drop("place")
+        self.leaders.replace(self.leaders.read().where(~F.col("day").isin(days)).unionByName(leaders), label)
+        self.ranking.replace(first_rows(self.leaders.read(), BUSIEST_FIRST, self.count), label)
 
     def result(self) -> DataFrame:
         return self.ranking.read()

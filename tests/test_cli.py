@@ -26,6 +26,16 @@ def test_from_log_to_table(spark, frame, tmp_path, capsys, command, method_colum
     assert f"|{method_column} " in printed and "192.0.2.1_0" in printed
 
 
+def test_one_command_runs_the_whole_job(spark, tmp_path, capsys):
+    for name, clients in (("access.log.1", "ab"), ("access.log", "aa")):
+        (tmp_path / name).write_text("".join(line(request(0, client))[2] + "\n" for client in clients) + "junk")
+    main(["run", f"{tmp_path}/access.log*", "--rotated", "--output", str(tmp_path / "out")])
+    features = Table(spark, str(tmp_path / "out" / "features")).read()
+    assert [label for _, label in rows_of(features, "seq", "session_global_id")] == ["b_0", "a_0", "a_0"]
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert all(text in printed for text in ("|method_GET|", "|1|a_0|2|", "line_count|6", "rejected|2", "dropped_gap|1"))
+
+
 def test_chunks_are_imported_in_the_order_of_their_numbers(spark, tmp_path):
     chunks, store = tmp_path / "chunks", str(tmp_path / "store")
     chunks.mkdir()

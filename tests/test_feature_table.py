@@ -57,6 +57,19 @@ def test_rows_without_client_or_time_never_start_a_session(frame):
     assert rows_of(labelled, "n", "session_global_id") == [(1, None), (2, None), (3, "a_1"), (4, "a_0"), (5, "a_1")]
 
 
+def test_running_the_steps_again_replaces_their_columns(frame):
+    once = add_sessions(add_request_gap(frame(REQUESTS, LOG)), idle_minutes=20)
+    again = add_sessions(add_request_gap(add_sessions(once, idle_minutes=5)), idle_minutes=20)
+    assert (again.columns, rows_of(again)) == (once.columns, rows_of(once))
+
+
+def test_times_without_a_zone_are_utc(spark):
+    # The tests' time zone skips this hour.
+    times = "(1, TIMESTAMP_NTZ '2024-03-10 01:59:59.9995'), (2, TIMESTAMP_NTZ '2024-03-10 03:00:00')"
+    gaps = add_request_gap(spark.sql(f"VALUES {times} AS times(seq, datetime)"))
+    assert rows_of(gaps.where("seq = 2"), "unix_seconds(datetime)", "datetime_delta_ms") == [(1710039600, 3600000.5)]
+
+
 def test_from_text_file_to_wide_table(spark, log_file, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "hitloom"):
         table = job.log_to_feature_table(spark, log_file, str(tmp_path / "out"), job.Settings()).rows
@@ -103,4 +116,4 @@ def test_a_rerun_after_a_stop_leaves_one_table_and_repeats_no_lookup(spark, fram
         table = job.store_to_feature_table(spark, store, output, settings).rows
         assert rows_of(table, "seq", "country_code") == [(seq, "FR") for seq in range(2, 8)]
     assert len(calls.read_text().split()) == 3
-    assert FittedFeatures.load(spark, f"{output}/_fitted-1.json").bounds["size_in_bytes"] == [0, 1000]
+    assert FittedFeatures.load(spark, f"{output}/_fitted-1").bounds["size_in_bytes"] == [0, 1000]

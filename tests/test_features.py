@@ -38,8 +38,6 @@ def test_mistakes_are_errors(mixed):
         drop_incomplete_rows([(1, 2)])
     with pytest.raises(TypeError):
         minmax_scale(mixed, ["m"])
-    with pytest.raises(ValueError, match="more than 3 indicator columns"):
-        FittedFeatures.fit(mixed, encode=["id"], max_categories=3)
 
 
 def test_describe_agrees_with_numpy(frame):
@@ -96,14 +94,31 @@ def test_categories_with_clashing_names_stay_apart(frame):
 
 
 def test_a_saved_fit_applies_to_new_rows(spark, frame, mixed, tmp_path):
-    path = str(tmp_path / "fit.json")
+    path = str(tmp_path / "fit")
     fitted = FittedFeatures.fit(mixed, scale=["x", "k"], encode=["m"])
     fitted.save(spark, path)
     loaded = FittedFeatures.load(spark, path)
-    assert loaded == fitted
+    assert (loaded.bounds, loaded.labels(), loaded.row_count) == (fitted.bounds, fitted.labels(), 4)
 
-    packed = loaded.pack(loaded.apply(frame(mixed.schema, [(5, 70.0, 9.0, "PUT"), (6, -20.0, 7.0, None)])))
+    new_rows = frame(mixed.schema, [(5, 70.0, 9.0, "PUT"), (6, -20.0, 7.0, None)])
+    packed = loaded.pack(loaded.scale(new_rows))
+    assert rows_of(loaded.pack_encoded(loaded.apply(new_rows)), *packed.columns) == rows_of(packed)
     assert rows_of(packed, "id", "x", "k", "indicators", "hot_places", "hot_columns") == [
         (5, 2, 2, [0, 0, 0], [None], [None]),
         (6, -0.25, 0, [0, 0, 1], [2], ["m_nan"]),
     ]
+
+
+def test_any_number_of_categories_is_encoded(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("hitloom.operators.categories._BROADCAST_BYTES", 1_000)
+    rows = spark.range(150_000).selectExpr("id AS seq", "IF(id < 120000, id, NULL) AS code", "id % 2 AS parity")
+    fitted = FittedFeatures.fit(rows, encode=["code", "parity"])
+    expected = "array(int(least(seq, 120000)), int(120001 + seq % 2))"
+    assert fitted.categories.width == 120_003
+    assert rows_of(fitted.pack(rows), f"count_if(hot_places = {expected})", "count(*)") == [(150_000, 150_000)]
+
+
+def test_the_profile_of_indicators_needs_no_wide_table(mixed):
+    fitted = FittedFeatures.fit(mixed, encode=["m"])
+    wide = rows_of(profiling.profile(fitted.encode(mixed)))
+    assert rows_of(profiling.profile_encoded(mixed, fitted.categories, 4)) == list(map(pytest.approx, wide))

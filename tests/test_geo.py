@@ -7,6 +7,7 @@ import logging
 import random
 import time
 import urllib.error
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -24,6 +25,7 @@ from hitloom.sources.datasets import load
 from hitloom.sources.schemas import CACHE_FILES, COUNTRIES, NETWORKS
 from tests.building import request, write_site
 from tests.comparing import rows_of
+from tests.stopping import Stopped
 
 CACHED = [("192.0.2.1", "ES"), ("192.0.2.2", "Error"), ("192.0.2.3", None)]
 LOOKED_UP = [("198.51.100.7", "FR"), ("203.0.113.10", "Error"), ("203.0.113.9", "Unknown")]
@@ -116,6 +118,36 @@ def test_the_pause_holds_across_workers(spark):
     assert times[-1] - times[0] >= (40 - 4) * 0.05 * 0.99
 
 
+@pytest.mark.parametrize(("pause", "workers"), [(0.005, 16), (0.005, 7), (0.005, 500), (0.3, 2), (2.0, 16)])
+def test_no_second_holds_more_calls_than_the_pause_allows(pause, workers):
+    tasks, interval = LiveService(str, pause, workers).pace()
+    assert tasks * (1 + int(1 / interval)) <= max(1 / pause, 1) and interval / tasks >= pause
+
+
+def test_a_slow_reply_is_cut_off(spark):
+    slow = LiveService(lambda ip: time.sleep(float(ip)) or {"country_code": "FR"}, workers=1, timeout_seconds=0.5)
+    started = time.monotonic()
+    assert rows_of(slow(spark.sql("VALUES ('0'), ('600') AS addresses(ip)"))) == [("0", "FR"), ("600", "Error")]
+    assert time.monotonic() - started < 100
+
+
+def test_a_stopped_lookup_keeps_its_saved_rounds(spark, cache, service, call_log):
+    in_rounds, asked = replace(service, round_size=10), []
+
+    def stops_in_round_three(addresses):
+        asked.append(addresses)
+        if len(asked) == 3:
+            raise Stopped
+        return in_rounds(addresses)
+
+    stops_in_round_three.round_size = 10
+    addresses = spark.range(30).selectExpr("string(id) AS ip")
+    with pytest.raises(Stopped):
+        cache.fill(addresses, stops_in_round_three)
+    assert 0 < cache.fill(addresses, in_rounds).count() < 20
+    assert sorted(call_log.read_text().split(), key=int) == list(map(str, range(30)))
+
+
 def test_http_call_sends_the_token_and_ignores_the_status():
     refusal = urllib.error.HTTPError("https://geo.example", 429, "busy", {}, io.BytesIO(b'{"error": "quota"}'))
     with mock.patch("urllib.request.urlopen", side_effect=refusal) as urlopen:

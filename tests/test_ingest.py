@@ -2,12 +2,14 @@
 
 import gzip
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from hitloom.plans.ingest import ingest_logs
+from hitloom.plans.ingest import ingest_logs, ingested_lines
 from hitloom.plans.rejects import RejectHistory, recover_rejects
 from hitloom.sources.log_files import scan_log_files
+from hitloom.sources.log_register import rotation_order
 from hitloom.sources.schemas import LINES, PAST_REJECTS, REQUESTS
 from hitloom.sources.stores import quarantine, request_store
 from hitloom.sources.tables import Table
@@ -66,6 +68,48 @@ def test_text_files_can_be_given_again_in_any_grouping(spark, tmp_path, paths):
     assert (Path(log_file).name, text) == ("1.log", "junk")
 
 
+def test_a_rotating_log_is_followed_even_where_files_are_alike(spark, tmp_path, paths):
+    def ingested() -> list[str]:
+        store = ingest_logs(spark, f"{tmp_path}/access.log*", *paths, append=True, order=rotation_order)
+        return [target for _, target in rows_of(store, "seq", "request")]
+
+    live = tmp_path / "access.log"
+    live.write_text(text_of("/1", "/2"))
+    assert ingested() == ["/1", "/2"]
+
+    (tmp_path / "access.log.10.gz").write_bytes(gzip.compress(text_of("/1", "/2", "/3").encode()))
+    (tmp_path / "access.log.2").write_text(text_of("/1", "/2"))
+    live.write_text(text_of("/4"))
+    assert ingested() == ["/1", "/2", "/3", "/1", "/2", "/4"]
+
+    live.rename(tmp_path / "access.log.1")
+    with mock.patch("hitloom.sources.log_register.scan_log_files", side_effect=AssertionError("nothing has changed")):
+        assert len(ingested()) == 6
+
+
+def test_a_replaced_file_is_read_from_its_start_and_files_in_the_order_given(spark, tmp_path, paths):
+    first, second = tmp_path / "z.log", tmp_path / "a.log"
+    first.write_text(text_of("/1", "/2"))
+    ingest_logs(spark, str(first), *paths)
+    first.write_text(text_of("/1", "/3", "/4"))
+    second.write_text(text_of("/5"))
+    with stop_before_writing("rejects"), pytest.raises(Stopped):
+        ingest_logs(spark, [str(first), str(second)], *paths, append=True)
+    store = ingest_logs(spark, [str(first), str(second)], *paths, append=True)
+    assert [target for _, target in rows_of(store, "seq", "request")] == ["/1", "/2", "/1", "/3", "/4", "/5"]
+
+
+@pytest.mark.parametrize(("first_appends", "missing"), [(True, 3), (False, 3), (False, 100)])
+def test_a_half_written_line_ends_up_stored_once_and_whole(spark, tmp_path, paths, first_appends, missing):
+    log = tmp_path / "access.log"
+    log.write_text(text_of("/1", "/2")[:-missing])
+    ingest_logs(spark, str(log), *paths, append=first_appends)
+    log.write_text(text_of("/1", "/2"))
+    ingest_logs(spark, str(log), *paths, append=True)
+    found = rows_of(ingested_lines(spark, *paths), "log_no", "request", "user_agent", "line")
+    assert found == [(1, "/1", "ua", None), (2, "/2", "ua", None)]
+
+
 def test_earlier_output_is_not_mixed_in_unasked(spark, frame, paths):
     ingest_logs(spark, frame(LINES, [line(request(1))]), *paths)
     with pytest.raises(FileExistsError):

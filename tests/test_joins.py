@@ -1,6 +1,7 @@
 import pytest
 
 from hitloom.operators.joins import fits_broadcast, lookup_join
+from hitloom.operators.sessions import attach_sessions
 from tests.comparing import rows_of
 
 
@@ -31,3 +32,13 @@ def test_a_hot_key_is_spread_over_tasks(skewed, lookup, configure):
     configure("spark.sql.adaptive.enabled", False)
     tasks = lookup_join(skewed, lookup, ["key"]).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(size for _, size in tasks.collect()) < 30_000 / 5
+
+
+def test_a_busy_client_is_spread_in_every_one_of_its_slices(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    times = "timestamp_seconds(id % 1000 * 1200) AS datetime"
+    requests = spark.range(40_000).selectExpr("id AS seq", "'crawler' AS client", times)
+    placed = attach_sessions(requests, requests).selectExpr("datetime", "spark_partition_id() AS task").distinct()
+    [(slices, fewest_tasks)] = rows_of(placed.groupBy("datetime").count(), "count(*)", "min(count)")
+    assert slices == 1000 and fewest_tasks >= 4

@@ -73,6 +73,29 @@ def test_one_label_is_enough_and_none_is_an_error(shapes):
         Classifier.train(Examples.of(shapes, "NULL", SHAPES))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.model_train,
+        models.model_save_load_predict,
+        models.failed_request_classifier,
+        models.session_classifier,
+        streams.stream_scoring,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_site, query):
+    assert rows_of(query(spark, empty_site)) == []
+
+
+def test_tuning_on_empty_tables_reports_every_trial(spark, empty_site):
+    trials = rows_of(models.model_tuning(spark, empty_site), "setting_no", "fold", "test_rows", "accuracy", "chosen")
+    assert trials == [(setting, fold, 0, None, setting == 1) for setting in (1, 2, 3, 4) for fold in range(3)]
+
+
+def test_there_may_be_any_number_of_labels(spark):
+    assert len(Examples.of(spark.range(1_500), "id", Features(numeric={"id": "id"})).label_sizes()) == 1_500
+
+
 def test_scoring_works_in_a_session_that_has_observed_metrics(shapes):
     shapes.observe(Observation(), F.count("*")).collect()
     assert len(Classifier.train(Examples.of(shapes, "kind", SHAPES)).predict(shapes.repartition(2)).collect()) == 40

@@ -16,6 +16,7 @@ CASES = [
     (ingest.parquet_read, ingest.STORED_REQUESTS_SQL),
     (ingest.ingest_audit, ingest.FILE_AUDIT_SQL),
     (ingest.reject_breakdown, ingest.REJECT_BREAKDOWN_SQL),
+    (ingest.reject_attribution, ingest.ATTRIBUTED_REJECTS_SQL),
     (ingest.reject_history_merge, ingest.REJECT_HISTORY_SQL),
     (ingest.reject_recovery, ingest.RECOVERED_REQUESTS_SQL),
     (ingest.parse_log_time, ingest.INSTANTS_SQL),
@@ -34,6 +35,8 @@ CASES = [
     (feature_tables.log_to_top_sessions, feature_tables.LOG_TOP_SESSIONS_SQL),
     (feature_tables.log_to_feature_profile, feature_tables.FEATURE_PROFILE_SQL),
     (feature_tables.store_to_feature_table, feature_tables.STORE_FEATURE_TABLE_SQL),
+    (feature_tables.log_to_run_report, feature_tables.RUN_REPORT_SQL),
+    (feature_tables.feature_table_upsert, feature_tables.UPDATED_FEATURES_SQL),
     (features.drop_incomplete_rows, features.COMPLETE_REQUESTS_SQL),
     (features.renumber_rows, features.LOG_ORDER_NUMBERS_SQL),
     (features.drop_column, features.ANONYMOUS_REQUESTS_SQL),
@@ -49,6 +52,7 @@ CASES = [
     (features.feature_drift, features.CATEGORY_DRIFT_SQL),
     (sessions.request_delta, sessions.REQUEST_GAPS_SQL),
     (sessions.sessionize, sessions.SESSION_LABELS_SQL),
+    (sessions.sessionize_events, sessions.EVENT_SESSIONS_SQL),
     (sessions.session_delta, sessions.SESSION_GAPS_SQL),
     (sessions.requests_per_session, sessions.SESSION_COUNTS_SQL),
     (sessions.top_sessions, sessions.TOP_SESSIONS_SQL),
@@ -68,6 +72,7 @@ CASES = [
     (traffic.country_daily_traffic, traffic.COUNTRY_TRAFFIC_SQL),
     (traffic.top_paths_daily, traffic.TOP_PATHS_SQL),
     (traffic.path_transitions, traffic.PATH_TRANSITIONS_SQL),
+    (traffic.session_funnel, traffic.PURCHASE_FUNNEL_SQL),
     (streams.stream_ingest, streams.ROUTED_LINES_SQL),
     (streams.stream_country_codes, streams.LOCATED_REQUESTS_SQL),
     (streams.stream_request_delta, streams.ARRIVAL_GAPS_SQL),

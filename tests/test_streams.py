@@ -1,12 +1,14 @@
 """Stream jobs give the same result after a crash at any of their writes, and with any batching."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hitloom.plans.rejects import recover_rejects
 from hitloom.queries import inputs, streams
-from hitloom.sources.schemas import COUNTRIES, LINES
+from hitloom.sources.schemas import COUNTRIES, LINES, PAST_REJECTS
 from hitloom.streaming.aggregates import ProfileStream, TrafficWindowStream
 from hitloom.streaming.alerts import FloodAlertStream
 from hitloom.streaming.job import StreamJob, arriving_lines
@@ -93,12 +95,43 @@ def test_gaps_reach_across_a_batch_of_rejects_in_a_running_stream(spark, frame,
     assert gaps == [(1, None, None), (2, 5000, None), (4, -3000, 2000)]
 
 
-@pytest.mark.parametrize(("give_up_after", "counted"), [(None, 3), ("1 hour", 2)])
-def test_very_late_lines_count_unless_a_limit_is_set(spark, frame, tmp_path, give_up_after, counted):
-    job = TrafficWindowStream(spark, str(tmp_path), frame(COUNTRIES, []), give_up_after=give_up_after)
-    for seq, second in enumerate([90_000, 90_001, 0]):
-        run(job, frame(LINES, [line(request(seq, at=second))]))
-    assert rows_of(job.result(), "sum(num_requests) / 2") == [(counted,)]
+def test_a_replayed_batch_is_recognised_after_other_writers_commits(spark, frame, tmp_path):
+    job = IngestStream(spark, str(tmp_path))
+    with stop_before_writing("rejects"), pytest.raises(StreamingQueryException, match="Stopped"):
+        run(job, frame(LINES, [line(request(1)), line(request(2))]))
+    recover_rejects(frame(PAST_REJECTS, []), job.requests, str(tmp_path / "still-rejected"))
+    job.requests.compact()
+    run(job)
+    assert rows_of(job.result(), "seq") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("job_class", "extras", "state", "counted"),
+    [
+        (TopSessionStream, lambda frame: [], "sessions", "sum(num_requests)"),
+        (FloodAlertStream, lambda frame: [1], "minutes", "sum(num_requests)"),
+        (TrafficWindowStream, lambda frame: [frame(COUNTRIES, [])], "windows", "sum(num_requests) / 2"),
+    ],
+    ids=["sessions", "alerts", "windows"],
+)
+def test_very_late_lines_count_and_open_no_day_in_between(
+    spark, frame, tmp_path, monkeypatch, job_class, extras, state, counted
+):
+    monkeypatch.setattr("hitloom.sources.keyed_tables.RUNS_PER_FOLD", 2)
+    job, seqs = job_class(spark, str(tmp_path), *extras(frame)), count()
+
+    def deliver(*days: int) -> None:
+        run(job, frame(LINES, [line(request(next(seqs), at=day * 86_400, size_in_bytes=9 * 10**18)) for day in days]))
+
+    deliver(0, 2, 4)
+    between = {path: path.read_bytes() for path in tmp_path.glob(f"{state}/*/_part=19793/*.parquet")}
+    for path in between:
+        # Damage made up for the test: whatever reads or rewrites this day fails.
+        path.write_bytes(b"not a table")
+    deliver(0, 4)
+    for path, content in between.items():
+        path.write_bytes(content)
+    assert between and rows_of(job.result(), counted) == [(5,)]
 
 
 @pytest.mark.parametrize(
@@ -107,21 +140,17 @@ def test_very_late_lines_count_unless_a_limit_is_set(spark, frame, tmp_path, giv
     ids=["sessions", "alerts"],
 )
 def test_many_small_batches_with_compaction(spark, awkward_site, tmp_path, monkeypatch, job_class, sql):
-    monkeypatch.setattr("hitloom.streaming.job.COMPACT_AFTER", 2)
-    monkeypatch.setattr("hitloom.plans.session_table.COMPACT_AFTER", 2)
+    monkeypatch.setattr("hitloom.sources.keyed_tables.RUNS_PER_FOLD", 2)
     result = replay(inputs.log_lines(spark, awkward_site), job_class(spark, str(tmp_path)), batches=8)
     assert_matches_sql(result, sql, awkward_site)
-    assert any(tmp_path.glob("*/commit=*.replace.*"))
+    assert len(list(tmp_path.glob("*/run-*"))) > 8
 
 
-def test_state_is_sized_to_the_cluster_unless_the_session_says_otherwise(spark, frame, configure, tmp_path):
-    def state_partitions(name: str) -> int:
-        run(ProfileStream(spark, str(tmp_path / name)), frame(LINES, [line(request(1))]))
+def test_the_size_of_the_state_is_an_argument_and_changes_no_session(spark, frame, configure, tmp_path):
+    def state_partitions(name: str, **size: int) -> int:
+        job = ProfileStream(spark, str(tmp_path / name))
+        replay(frame(LINES, [line(request(1))]), job, batches=1, **size)
         return len(list((tmp_path / name).glob("checkpoint/state/0/[0-9]*")))
 
-    setting = "spark.sql.shuffle.partitions"
-    configure(setting, 3)
-    assert state_partitions("set") == 3
-    spark.conf.unset(setting)
-    assert state_partitions("unset") == spark.sparkContext.defaultParallelism
-    assert spark.conf.get(setting, None) is None
+    configure("spark.sql.shuffle.partitions", 3)
+    assert (state_partitions("given", partitions=5), state_partitions("default")) == (5, 3)

@@ -1,26 +1,27 @@
-"""Stored tables: appends, upserts, replays and interrupted writes."""
+"""Stored tables: appends, replays and interrupted writes."""
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from hitloom.folders import move
 from hitloom.sources.day_store import DayStore
 from hitloom.sources.schemas import LONG, REQUESTS, TEXT, columns
-from hitloom.sources.stores import read_requests, request_store
-from hitloom.sources.tables import REMOVED, Table
+from hitloom.sources.stores import read_requests, read_unnumbered_chunks, request_store
+from hitloom.sources.tables import Table
 from tests.building import arrow_table, request
 from tests.comparing import rows_of
-from tests.stopping import Stopped, stop_before_writing
+from tests.stopping import Stopped
 
 PAIRS = columns(key=LONG, value=TEXT)
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    path = str(tmp_path / "odd [name] {x}")
-    return Table(spark, path, PAIRS, key=["key"], rows_per_file=2, compact_after=3, cluster_by=["value"])
+    return Table(spark, str(tmp_path / "odd [name] {x}"), PAIRS, rows_per_file=2)
 
 
 def test_an_absent_table_is_empty(table):
@@ -35,25 +36,27 @@ def test_files_are_bounded_even_at_an_exact_multiple(table, frame):
     assert rows_of(table.read()) == rows
 
 
-def test_upserts_removals_and_compaction_behave_like_a_dict(table, frame):
-    expected = {}
-    for step in range(7):
-        changes = [(step, f"new {step}", False), (step - 1, None, False), (step - 3, None, True)]
-        table.upsert(frame(f"key long, value string, {REMOVED} boolean", changes))
-        expected.update({step: f"new {step}", step - 1: None})
-        expected.pop(step - 3, None)
-        assert dict(rows_of(table.read())) == expected
-    table.append(frame(PAIRS, [(0, "back again")]))
-    assert dict(rows_of(table.read())) == {**expected, 0: "back again"}
-    assert table.superseded()
-
-
 def test_a_labelled_write_happens_once(table, frame):
     for value in ("first", "replayed"):
         table.append(frame(PAIRS, [(1, value)]), label="batch-0")
     assert rows_of(table.read()) == [(1, "first")]
 
 
+def test_each_writers_progress_outlives_other_commits_and_their_expiry(table, frame):
+    table.append(frame(PAIRS, [(1, "stream")]), label="one-0")
+    table.append(frame(PAIRS, [(2, "other stream")]), label="two-0")
+    table.append(frame(PAIRS, [(3, "by hand")]))
+    assert table.has("one-0")
+    for _ in range(2):
+        table.compact()
+    assert len(table.superseded()) == 4
+    for marker in sorted(Path(table.path).glob("commit=*/_SUCCESS"))[:-1]:
+        marker.unlink()
+    table.append(frame(PAIRS, [(1, "replayed")]), label="one-0")
+    table.append(frame(PAIRS, [(4, "next batch")]), label="one-1")
+    assert rows_of(table.read(), "key") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_read_is_not_changed_by_later_writes(table, frame):
     table.append(frame(PAIRS, [(1, "old")]))
     before = table.read()
@@ -86,25 +89,53 @@ def test_wrong_request_columns_are_named(spark, frame, tmp_path):
         read_requests(spark, str(tmp_path / "store"))
 
 
+@pytest.mark.parametrize(
+    ("read", "with_commits", "column", "wrong_type"),
+    [
+        (read_requests, False, "referer", None),
+        (read_requests, True, "size_in_bytes", None),
+        (read_requests, False, "size_in_bytes", "int32"),
+        (read_unnumbered_chunks, False, "user_agent", None),
+    ],
+)
+def test_one_bad_chunk_among_good_ones_is_named(spark, frame, tmp_path, read, with_commits, column, wrong_type):
+    for seq in range(4):
+        chunk = arrow_table(REQUESTS, [request(seq, size_in_bytes=seq or None)])
+        if seq == 2:
+            values, chunk = chunk[column], chunk.drop_columns(column)
+            chunk = chunk.append_column(column, values.cast(wrong_type)) if wrong_type else chunk
+        pq.write_table(chunk, tmp_path / f"chunk {seq}.parquet")
+    if with_commits:
+        request_store(spark, str(tmp_path)).append(frame(REQUESTS, [request(9)]))
+    with pytest.raises(ValueError, match=rf"^file:\S+chunk 2.parquet is not a request table: {column} should be"):
+        read(spark, str(tmp_path))
+
+
 def test_writing_a_day_again_replaces_only_that_day(spark, frame, tmp_path):
     store = DayStore(spark, str(tmp_path))
     store.write(frame(REQUESTS, [request(1, at=3599), request(2, at=3600), request(3, at="never")]))
-    first_files = set(tmp_path.rglob("*.parquet"))
+    first_files = {path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+
+    def stop_halfway(spark, path: str, new_path: str) -> None:
+        if "/_incoming/" in path:
+            raise Stopped
+        move(spark, path, new_path)
 
     corrected = frame(REQUESTS, [request(4, at=7200)])
-    with stop_before_writing("_days"), pytest.raises(Stopped):
+    with mock.patch("hitloom.sources.day_store.move", stop_halfway), pytest.raises(Stopped):
         store.write(corrected)
-    assert rows_of(store.read(), "seq") == [(1,), (2,), (3,)]
+    assert rows_of(store.read(), "seq") == [(1,), (3,), (4,)]
 
     store.write(corrected)
     assert rows_of(store.read(), "seq", "log_day") == [(1, "2024-03-09"), (3, "unknown"), (4, "2024-03-10")]
-    assert first_files < set(tmp_path.rglob("*.parquet"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/log_day=2024-03-10")) == [request(4, at=7200)]
+    assert first_files < {path.read_bytes() for path in tmp_path.rglob("*.parquet")}
 
 
 def test_a_range_of_days_is_read_without_opening_the_others(spark, frame, tmp_path):
     store = DayStore(spark, str(tmp_path))
     store.write(frame(REQUESTS, [request(1, at=0), request(2, at=3600), request(3, at="never")]))
-    for path in tmp_path.glob("log_day=2024-03-09/*/*.parquet"):
+    for path in tmp_path.glob("log_day=2024-03-09/*.parquet"):
         # Damage made up for the test.
         path.write_bytes(b"not a table")
     assert rows_of(store.read(between=(date(2024, 3, 10), date(2024, 3, 31)))) == [(*request(2, at=3600), "2024-03-10")]
