@@ -70,8 +70,8 @@ def write_archive(
 
     records = _with_originals(pages, min_revisit_bytes)
     lines = materialize(records.mapInArrow(partial(_write_records, root, stamp, file_bytes), _LINES), "captures")
-    shards = lines.orderBy("line").mapInArrow(partial(_write_index, root, file_bytes, block_lines, shard_blocks), _SHARDS)
-    shards.write.parquet(f"{path}/shards")
+    write_index = partial(_write_index, root, file_bytes, block_lines, shard_blocks)
+    lines.orderBy("line").mapInArrow(write_index, _SHARDS).write.parquet(f"{path}/shards")
     return Archive(spark, path)
 
 
@@ -136,7 +136,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return joined.drop("content")
 
 
-def _write_records(root: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_records(
+    root: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def write(page_id: int, url: str, payload: bytes, last_id: int | None, last_url: str | None) -> tuple[str]:
         page, digest = Page(page_id, target_uri(url)), hashlib.sha1(payload).hexdigest()
         original = None if last_id in (None, page_id) else Page(last_id, target_uri(last_url))

@@ -16,9 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from hitloom.functions.sql import text_array
 from hitloom.llm.arrays import as_bytes, offsets_of
 from hitloom.llm.suffix_automaton import PADDING, PhraseCounter, suffix_automaton
-from hitloom.llm.tasks import Columns, add_text_columns, share
+from hitloom.llm.tasks import Columns, add_text_columns, share, shortlisted
 from hitloom.operators.ranking import first_rows_per_group
 
 UNDETERMINED = "und"
@@ -47,15 +48,19 @@ def learn_languages(labelled: DataFrame, sample_size: int = 512) -> list[Languag
     excerpts, so the same rows always give the same model. Rows without a label or a letter are
     skipped, and equal excerpts count once.
     """
-    rows = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    documents = dict(rows.groupBy("lang").count().collect())
-    start = f"1 + pmod(hash(text), greatest(length(text) - {_EXCERPT_CHARS}, 1))"
-    anywhere = f"substr(text, {start}, {_EXCERPT_CHARS})"
-    from_first_letter = rf"substr(text, regexp_instr(text, '\\p{{L}}'), {_EXCERPT_CHARS})"
-    excerpts = rows.selectExpr("lang", "text", "xxhash64(doc_id, text) AS lot", f"{anywhere} AS excerpt").selectExpr(
-        "lang", "lot", rf"make_valid_utf8(IF(excerpt RLIKE '\\p{{L}}', excerpt, {from_first_letter})) AS excerpt"
+    rows = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr(
+        "CAST(lang AS STRING) AS lang", "text", "xxhash64(doc_id, text) AS lot"
     )
-    sample = first_rows_per_group(excerpts, "lang", ["lot"], max(sample_size // max(len(documents), 1), 1))
+    if not (documents := dict(rows.groupBy("lang").count().collect())):
+        return []
+    each = max(sample_size // len(documents), 1)
+    own_count = f"map_from_arrays({text_array(documents)}, array({', '.join(map(str, documents.values()))}))[lang]"
+
+    anywhere = f"substr(text, 1 + pmod(hash(text), greatest(length(text) - {_EXCERPT_CHARS}, 1)), {_EXCERPT_CHARS})"
+    from_first_letter = rf"substr(text, regexp_instr(text, '\\p{{L}}'), {_EXCERPT_CHARS})"
+    excerpt = rf"make_valid_utf8(IF({anywhere} RLIKE '\\p{{L}}', {anywhere}, {from_first_letter})) AS excerpt"
+    excerpts = rows.where(shortlisted(each, own_count)).selectExpr("lang", "lot", excerpt)
+    sample = first_rows_per_group(excerpts, "lang", ["lot"], each)
     automata = sample.groupBy("lang").applyInArrow(_build_automaton, "lang STRING, size BIGINT, transitions BINARY")
     return [
         Language(name, documents[name], size, np.frombuffer(transitions, np.int32).reshape(-1, 3))

@@ -2,13 +2,14 @@
 
 No piece spans white space, so a document's lattice is a chain of its words' lattices, and its probability
 the product of theirs. Each distinct word of the corpus is therefore scored once. The commonest words, a
-fixed number, are broadcast and looked up where the texts are read. Only rarer words are joined, so that
+bounded number, are broadcast and looked up where the texts are read. Only rarer words are joined, so that
 join is small and none of its keys can be hot. The texts are never shuffled.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,16 @@ from hitloom.scratch import materialize
 PRIOR_PIECES = 10_000
 
 _COUNTED_BYTES, _LOOKED_UP_BYTES, _LATTICE_BYTES = 12 << 20, 6 << 20, 128 << 10
-_MAX_COMMON_WORD_BYTES = 64
+_MAX_COMMON_WORD_BYTES = 256
+# How common a word is, in a few hundred steps. Counting by level finds the commonest words without a sort.
+_LEVEL = "floor(8 * log2(seen))"
 # What each token adds to its document's totals.
 _TERMS = {"n_known": "IF(trained > 0, 1D, 0D)", "log_count": "log10(trained + 1)", "score": "score"}
 
 
-def score_documents(docs: DataFrame, model_path: str, held_out: str = "false", common_words: int = 250_000) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model_path: str, held_out: str = "false", common_words: int = 250_000
+) -> DataFrame:
     """Learn from the rows for which the SQL condition `held_out` is not true, and score all rows.
 
     Tokens are the words, with A to Z in lower case, and one end per document; a null or empty text is just
@@ -42,17 +47,22 @@ def score_documents(docs: DataFrame, model_path: str, held_out: str = "false", c
     The file's scores weigh the segmentations of all training words, and the expected uses of each piece
     update its probability; without training rows they apply unchanged.
 
-    Repeated rows and rows without an id are each learned from and scored. `common_words` changes no result.
+    Repeated rows and rows without an id are each learned from and scored. At most `common_words` words are
+    broadcast, which changes no result.
     """
     spark = docs.sparkSession
     texts = docs.selectExpr(DOC_ID, f"coalesce({held_out}, false) AS held_out", f"{TEXT} AS text")
     counts = texts.drop("doc_id").mapInArrow(_count_words, "word STRING, seen BIGINT, trained BIGINT")
     words = materialize(counts.groupBy("word").agg(*named(seen="sum(seen)", trained="sum(trained)")), "words")
-    [[tokens, distinct]] = words.selectExpr("coalesce(sum(trained), 0)", "count_if(trained > 0)").collect()
+    totals = named(words="count(*)", tokens="sum(trained)", distinct="count_if(trained > 0)")
+    levels = sorted(words.groupBy(*named(level=_LEVEL)).agg(*totals).collect(), reverse=True)
+    tokens, distinct = sum(level.tokens for level in levels), sum(level.distinct for level in levels)
+    down_to = zip(levels, accumulate(level.words for level in levels))
+    first_rare = next((level.level for level, count in down_to if count > common_words), -1)
 
     scored = _score_words(words, share(spark, Vocabulary.load(model_path)))
     scored = materialize(scored.selectExpr("word", "seen", *aliased(**_TERMS)), "words")
-    common = scored.where(f"octet_length(word) <= {_MAX_COMMON_WORD_BYTES}").orderBy(F.desc("seen")).limit(common_words)
+    common = scored.where(f"{_LEVEL} > {first_rare} AND octet_length(word) <= {_MAX_COMMON_WORD_BYTES}")
     common = share(spark, common.drop("seen").toArrow().combine_chunks())
 
     sums = ", ".join(f"{name} DOUBLE" for name in _TERMS)
@@ -74,8 +84,8 @@ def _score_words(words: DataFrame, vocabulary: Broadcast) -> DataFrame:
     prior = vocabulary.value.prior
 
     def expected_uses(batch: pa.RecordBatch) -> np.ndarray:
-        pieces, counts = vocabulary.value, np.asarray(batch["trained"])
-        return sum(lattice.expected_counts(pieces.prior, counts[part]) for part, lattice in _lattices(pieces, batch["word"]))
+        lattices, counts = _lattices(vocabulary.value, batch["word"]), np.asarray(batch["trained"])
+        return sum(lattice.expected_counts(vocabulary.value.prior, counts[part]) for part, lattice in lattices)
 
     uses = sum_vectors(words.where("trained > 0").select("word", "trained"), expected_uses, len(prior))
     uses += PRIOR_PIECES * np.exp(prior)
@@ -109,8 +119,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, tokens, owners in _tokens(batches, _COUNTED_BYTES):
         encoded = tokens.dictionary_encode()
         numbers, is_trained = np.asarray(encoded.indices), ~np.asarray(rows["held_out"])[owners]
-        seen, trained = (np.bincount(found, minlength=len(encoded.dictionary)) for found in (numbers, numbers[is_trained]))
-        yield pa.record_batch({"word": encoded.dictionary, "seen": seen, "trained": trained})
+        trained = np.bincount(numbers[is_trained], minlength=len(encoded.dictionary))
+        yield pa.record_batch({"word": encoded.dictionary, "seen": np.bincount(numbers), "trained": trained})
 
 
 def _sum_common_words(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

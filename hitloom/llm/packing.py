@@ -24,7 +24,7 @@ from hitloom.llm.tokenizing import Encoder
 from hitloom.scratch import materialize
 
 # What a row weighs in its shard beside its tokens. This bounds the number of rows in a shard.
-_ROW_TOKENS = 16
+_ROW_TOKENS = 64
 _TOKENIZED = "doc_id BIGINT, content BIGINT, repeat INT, topic INT, ids BINARY"
 _PIECES = """sequence_id BIGINT, offset BIGINT, doc_id BIGINT, row_id BIGINT, start BIGINT, length BIGINT,
     doc_tokens BIGINT, ids BINARY"""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from hitloom.llm.pii_examples import plant_examples
 from hitloom.llm.pii_patterns import Span
 from hitloom.llm.pii_tagger import EVIDENCE, KINDS, Tagger
-from hitloom.llm.tasks import Columns, add_text_columns, share, unused_name
+from hitloom.llm.tasks import TEXT, Columns, add_text_columns, share, shortlisted, unused_name
 
 _CARRIER_CHARS = 400
+_SPANS = "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT, by_pattern: BOOLEAN>>"
 
 
 def train_tagger(docs: DataFrame, examples: int = 400, seed: int = 0) -> Tagger:
@@ -22,9 +23,9 @@ def train_tagger(docs: DataFrame, examples: int = 400, seed: int = 0) -> Tagger:
     marked spans of your own, use `Tagger.fit` instead.
     """
     start = f"1 + pmod(hash(text), greatest(length(text) - {_CARRIER_CHARS}, 1))"
-    lots = docs.where("text IS NOT NULL").selectExpr("text", f"xxhash64({seed:d}, doc_id, text) AS lot")
-    sample = lots.orderBy("lot").limit(examples).selectExpr(f"make_valid_utf8(substr(text, {start}, {_CARRIER_CHARS}))")
-    excerpts = sample.toArrow().column(0)
+    lots = docs.selectExpr("text", f"xxhash64({seed:d}, doc_id, text) AS lot")
+    sample = lots.where(shortlisted(examples, docs.count())).orderBy("lot").limit(examples)
+    excerpts = sample.selectExpr(f"substr({TEXT}, {start}, {_CARRIER_CHARS})").toArrow().column(0)
     carriers = excerpts.filter(pc.invert(pc.match_substring_regex(excerpts, EVIDENCE))).to_pylist()
     return Tagger.fit(plant_examples(sorted(set(carriers)), examples, seed))
 
@@ -45,7 +46,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
             rows[row] = sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
         return {"spans": rows}
 
-    return add_text_columns(docs, measure, "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT, by_pattern: BOOLEAN>>")
+    return add_text_columns(docs, measure, _SPANS)
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -54,8 +54,8 @@ def _person(random: Random) -> list[_Mention]:
 
 
 def _phone(random: Random) -> list[_Mention]:
-    area, exchange, line = _digits(3, random), _digits(3, random), _digits(4, random)
-    forms = [f"({area}) {exchange}-{line}", f"{area}-{exchange}-{line}", f"{exchange}-{line}", f"0{area}{exchange}{line}"]
+    area, local = _digits(3, random), f"{_digits(3, random)}-{_digits(4, random)}"
+    forms = [f"({area}) {local}", f"{area}-{local}", local, f"0{area}{local}".replace("-", "")]
     in_full = ("", f"+{random.randint(1, 99)} {random.choice(forms)}", "phone")
     introduction = random.choice([in_full, (_cue("phone", random), random.choice(forms), "phone")])
     return [introduction, *(("", random.choice(forms), "phone") for _ in range(random.randint(0, 2)))]

@@ -166,6 +166,7 @@ def _spans(text: str, labelled: Iterator[tuple[Token, int]]) -> list[Span]:
     spans = []
     for (start, end, shape), label in labelled:
         if label and shape not in PATTERN_KINDS:
-            continues = spans and (spans[-1].kind, spans[-1].end) == (LABELS[label], start - 1) and text[start - 1] == " "
-            spans.append(Span(LABELS[label], spans.pop().start if continues else start, end))
+            kind = LABELS[label]
+            continues = spans and (spans[-1].kind, spans[-1].end) == (kind, start - 1) and text[start - 1] == " "
+            spans.append(Span(kind, spans.pop().start if continues else start, end))
     return spans

@@ -5,6 +5,7 @@ The texts are read once. Fitting, calibration and scoring work on a narrow table
 
 from collections import Counter
 from itertools import islice
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.sql import named, number
 from hitloom.llm.arrays import as_bytes, flat
 from hitloom.llm.isolation_forest import IsolationForest
-from hitloom.llm.tasks import DOC_ID, Columns, add_text_columns, share
+from hitloom.llm.tasks import DOC_ID, Columns, add_text_columns, share, shortlisted
 from hitloom.scratch import materialize
 
 STATISTICS = (
@@ -26,6 +27,7 @@ STATISTICS = (
     "n_lines",
     "n_capitals",
     "n_punctuation",
+    "n_stutters",
 )
 REPEAT_WINDOW = 5
 DEFAULT_THRESHOLD = 0.65
@@ -36,16 +38,17 @@ _PUNCTUATION = bytes(byte for byte in range(0x21, 0x7F) if not chr(byte).isalnum
 # White space, and the bytes that continue a UTF-8 character.
 _NO_WORD_CHAR = bytes([*range(0x09, 0x0E), 0x20, *range(0x80, 0xC0)])
 
-# What the forest sees: rates, so that length alone makes no document unusual.
+# What the forest sees: rates, so that length alone makes no document unusual. A few repeated lines, such as a
+# header, are rare yet harmless, so they count only above the 30 percent that Rae et al. (2021) allow.
 _RATES = (
-    ("word_chars", "n_words"),
-    ("n_symbols", "n_words"),
-    ("n_capitals", "word_chars"),
-    ("n_punctuation", "word_chars"),
-    ("n_dup_lines", "n_lines"),
-    ("n_repeat_words", "n_words"),
+    "word_chars / greatest(n_words, 1)",
+    "n_symbols / greatest(n_words, 1)",
+    "n_capitals / greatest(word_chars, 1)",
+    "n_punctuation / greatest(word_chars, 1)",
+    "greatest(n_dup_lines / greatest(n_lines, 1), 0.3D)",
+    "n_stutters / greatest(n_words, 1)",
 )
-_FEATURES = f"array({', '.join(f'{part} / greatest({whole}, 1)' for part, whole in _RATES)})"
+_FEATURES = f"array({', '.join(_RATES)})"
 _THRESHOLD_STEPS = 1_000
 
 
@@ -73,7 +76,8 @@ def assess_quality(
     statistics = materialize(measured.selectExpr("doc_id", *STATISTICS, failed), "statistics")
 
     lots = statistics.where("NOT base_failed").selectExpr(f"{_FEATURES} AS features", f"xxhash64({seed:d}, *) AS lot")
-    sample = flat(lots.orderBy("lot").limit(trees * rows_per_tree).toArrow()["features"]).reshape(-1, len(_RATES))
+    chosen = lots.where(shortlisted(trees * rows_per_tree, lots.count())).orderBy("lot").limit(trees * rows_per_tree)
+    sample = flat(chosen.toArrow()["features"]).reshape(-1, len(_RATES))
     forest = share(docs.sparkSession, IsolationForest.grow(sample, trees, rows_per_tree, seed))
 
     @F.arrow_udf("double")
@@ -106,15 +110,15 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
 
     `word_chars` counts code points. Lines count if they hold a word, and as duplicates if they equal an
     earlier line. Repeated words are those in any run of five that occurs twice, the first time included.
-    Capitals and punctuation are those of ASCII.
+    Capitals and punctuation are those of ASCII, and a stutter is a word equal to the one before it.
     """
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     symbols, capitals, punctuation, others = (
         len(text) - len(text.translate(None, chars)) for chars in (_SYMBOLS, _CAPITALS, _PUNCTUATION, _NO_WORD_CHAR)
     )
-    duplicates = len(lines) - len(set(lines))
-    return len(words), len(text) - others, symbols, duplicates, _repeated_words(words), len(lines), capitals, punctuation
+    chars, duplicates, stutters = len(text) - others, len(lines) - len(set(lines)), sum(map(eq, words, words[1:]))
+    return len(words), chars, symbols, duplicates, _repeated_words(words), len(lines), capitals, punctuation, stutters
 
 
 def _repeated_words(words: list[bytes]) -> int:

@@ -17,7 +17,7 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
 
 MAX_SHARED_BYTES = 256 << 20
-_SUMMING_TASKS = 4
+_PARTIAL_SUMS, _SUMMING_TASKS = 8_192, 4
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
@@ -59,8 +59,17 @@ def sum_vectors(df: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray]
         return flat(rows["total"]).reshape(-1, size).sum(axis=0)
 
     schema = "total ARRAY<DOUBLE>"
-    per_task = df.mapInArrow(lambda batches: summed(map(vector_of, batches)), schema).repartition(_SUMMING_TASKS)
-    return of_totals(per_task.mapInArrow(lambda batches: summed(map(of_totals, batches)), schema).toArrow())
+    per_task = df.coalesce(_PARTIAL_SUMS).mapInArrow(lambda batches: summed(map(vector_of, batches)), schema)
+    gathered = per_task.repartition(_SUMMING_TASKS).mapInArrow(lambda batches: summed(map(of_totals, batches)), schema)
+    return of_totals(gathered.toArrow())
+
+
+def shortlisted(sample_size: int, row_count: int | str) -> str:
+    """A condition on a 64-bit hash `lot` that holds for the `sample_size` smallest of `row_count`, and few more.
+
+    A top-k alone would send that many rows from every task of a scan to a single one.
+    """
+    return f"(lot / power(2, 64) + 0.5) * {row_count} <= {2 * sample_size + 100}"
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

@@ -52,7 +52,8 @@ def top_k_by_inner_product(
     whole = all(isinstance(df.schema["embedding"].dataType.elementType, IntegralType) for df in (queries, candidates))
     kind = "BIGINT" if whole else "DOUBLE"
     query_blocks = max(math.ceil(queries.count() / queries_per_block), 1)
-    candidate_blocks = max(math.ceil(candidates.count() / candidates_per_block), 1)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    candidate_blocks = math.ceil(max(candidates.count() / candidates_per_block, cores / query_blocks))
 
     queries = _usable(queries, kind).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     candidates = _usable(candidates, kind)

@@ -64,7 +64,8 @@ def test_an_archive_is_never_overwritten(spark, folder):
 def test_a_lookup_reads_one_directory_and_one_block(tmp_path):
     pages = (Page(number, f"http://h{number:04}.example/") for number in range(1_000))
     writer = MemberWriter(tmp_path.as_uri(), "index", ".gz", 1 << 20)
-    shards = list(write_shards((capture_line(page, "response", "0", Range("f", 0, 1)) for page in pages), writer, 10, 10))
+    lines = (capture_line(page, "response", "0", Range("f", 0, 1)) for page in pages)
+    shards = list(write_shards(lines, writer, block_lines=10, shard_blocks=10))
     writer.close()
     reads = []
 

@@ -50,7 +50,8 @@ def test_held_out_accuracy(spark, medium_site):
 
 def test_the_whole_text_decides_and_the_label_does_not(docs_of):
     random, languages = Random(1), learn_languages(docs_of(labelled_rows(10)))
-    rows = [(1, f"{prose(random, 2_000, 'aa')} {prose(random, 9_000, 'bb')}", "aa"), (2, prose(random, 30, "cc").upper())]
+    mixed = f"{prose(random, 2_000, 'aa')} {prose(random, 9_000, 'bb')}"
+    rows = [(1, mixed, "aa"), (2, prose(random, 30, "cc").upper())]
     assert rows_of(identify_language(docs_of(rows), languages), "doc_id", "lang_pred") == [(1, "bb"), (2, "cc")]
     assert rows_of(identify_language(docs_of(rows), []), "lang_pred", "score") == [("und", 0.0)] * 2
 

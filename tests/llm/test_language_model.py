@@ -12,7 +12,7 @@ from hitloom.llm.tokenizing import vocabulary_file
 from tests.comparing import rows_of
 from tests.llm.corpus import in_order, is_held_out, lower_ascii, prose, read_rows, words_of
 
-PIECES = {b" ": -1.0, b"a": -1.5, b"b": -2.0, b" a": -2.5, b"ab": -3.0, b"bab": -3.5, b" abab": -4.0, b"\n": -4.5, b"z": -9}
+PIECES = {b" ": -1, b"a": -1.5, b"b": -2, b" a": -2.5, b"ab": -3, b"bab": -3.5, b" abab": -4, b"\n": -4.5, b"z": -9}
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,8 @@ def test_query_against_plain_water_filling(spark, any_corpus):
     rows, sizes = [(doc_id, len(words_of(text)), source) for doc_id, text, source in rows], Counter()
     for _, size, source in rows:
         sizes[source] += size
-    result = rows_of(queries.source_mix(spark, any_corpus), "doc_id", "size", "source", "source_size", "target", "taken")
+    mix = queries.source_mix(spark, any_corpus)
+    result = rows_of(mix, "doc_id", "size", "source", "source_size", "target", "taken")
     assert [row[:4] for row in result] == in_order([(*row, sizes[row[2]]) for row in rows])
 
     for source, target in plain_targets(sizes).items():

@@ -18,6 +18,7 @@ from hitloom.sources.datasets import load
 from tests.comparing import rows_of
 from tests.llm.corpus import in_order, read_rows
 
+KEY = "9f8e7d6c5b4a39281706aabb"
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -32,7 +33,7 @@ def plain_spans(text: str) -> list[tuple]:
         luhn = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
         if kind == "ip":
             return all(int(part) <= 255 for part in found.split("."))
-        return {"email": True, "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+        return {"card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}.get(kind, True)
 
     matches = ((kind, found) for kind, pattern in PLAIN_PATTERNS.items() for found in re.finditer(pattern, text))
     return [(kind, *found.span()) for kind, found in matches if is_valid(kind, found[0])]
@@ -62,7 +63,7 @@ def test_query_against_plain_patterns(spark, any_corpus):
 
 def test_the_fast_patterns_agree_with_the_plain_ones():
     random = Random(0)
-    parts = ["a", "@", "@b.c", ".", ".", "-", "_", " ", "+", "(", "é", "0", "1", "25", "256", "1.2.3", "4111 1111 1111 1111"]
+    parts = [*"a@..-_ +(é01", "@b.c", "25", "256", "1.2.3", "4111 1111 1111 1111"]
     for _ in range(5_000):
         text = "".join(random.choices(parts, k=random.randint(0, 14)))
         assert pattern_spans(text) == plain_spans(text), text
@@ -86,7 +87,7 @@ def test_skip_edges_carry_a_name_to_distant_mentions(tagger):
         ("try +1 (202) 555-0143 by day, or else 555-0143 but not 555-0199", [("phone", "555-0143")]),
         ("paid with 4111 1111 1111 1111, yes the one ending in 1111, in 2024", [("card", "1111")]),
         ("write to mira.voss@mail.example as soon as Mira Voss is back", [("name", "Mira Voss")]),
-        ('token = "9f8e7d6c5b4a39281706aabb" so use 9f8e7d6c5b4a39281706aabb', [("secret", "9f8e7d6c5b4a39281706aabb")] * 2),
+        (f'token = "{KEY}" so use {KEY}', [("secret", KEY)] * 2),
         ("The order 12345 left Lisbon on 2024-03-09 with commit 9f8e7d6c5b4a.", []),
         ("The mail of the.42@mail.example is the best. The end.", []),
     ],
@@ -119,4 +120,5 @@ def test_beliefs_on_a_tree_are_the_exact_marginals():
 def test_redaction(docs_of, tagger):
     texts = ["😀 Mr. Okonkwo is at a@10.0.0.1 or +44 20 7946 0000.", "Nothing here.", "", None]
     redacted = redact_personal_data(docs_of(enumerate(texts)), tagger)
-    assert rows_of(redacted, "doc_id", "text") == list(enumerate(["😀 Mr. [NAME] is at [EMAIL] or [PHONE].", *texts[1:]]))
+    expected = ["😀 Mr. [NAME] is at [EMAIL] or [PHONE].", *texts[1:]]
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate(expected))

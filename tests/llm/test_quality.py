@@ -31,8 +31,9 @@ def test_query_against_brute_force(spark, any_corpus):
 
 
 def test_statistics_by_hand():
-    assert text_statistics("A b c d é\n\n#x\nA b c d é\n \nA b c d é ".encode()) == (16, 17, 1, 1, 15, 4, 3, 1)
-    assert text_statistics(b"") == (0,) * 8
+    assert text_statistics("A b c d é\n\n#x\nA b c d é\n \nA b c d é ".encode()) == (16, 17, 1, 1, 15, 4, 3, 1, 0)
+    assert text_statistics(b"no no\nno, no")[-1] == 1
+    assert text_statistics(b"") == (0,) * 9
 
 
 def test_held_out_labels_are_matched(spark, medium_site):
@@ -40,7 +41,7 @@ def test_held_out_labels_are_matched(spark, medium_site):
     judged = assess_quality(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
     outcomes = Counter(rows_of(judged.where("NOT base_failed"), "quality", "kept"))
     assert outcomes[1, True] >= 0.97 * (outcomes[1, True] + outcomes[1, False])
-    assert outcomes[0, False] >= 0.8 * (outcomes[0, True] + outcomes[0, False])
+    assert outcomes[0, False] >= 0.9 * (outcomes[0, True] + outcomes[0, False])
 
 
 def test_outliers_have_the_shortest_paths():

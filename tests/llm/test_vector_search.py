@@ -30,7 +30,8 @@ def test_many_blocks_with_many_ties_against_brute_force(spark, scale):
 def test_odd_rows(spark):
     rows = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [3]), (3, []), (None, [9, 9]), (4, [2**40, 0]), (5, [1, None])]
     table = vectors(spark, rows)
-    assert rows_of(top_k_by_inner_product(table.where("vec_id = 1"), table)) == [(1, 1, 2, 3), (1, 2, 2, 3), (1, 3, 3, 0)]
+    found = top_k_by_inner_product(table.where("vec_id = 1"), table)
+    assert rows_of(found) == [(1, 1, 2, 3), (1, 2, 2, 3), (1, 3, 3, 0)]
     assert rows_of(top_k_by_inner_product(table, table.limit(0))) == []
 
 
