@@ -10,7 +10,10 @@ from tokenizers import Tokenizer
 
 # About 100 bytes of a worker's memory each.
 _REMEMBERED_WORDS = 680_000
-_SPACING_PROBE = " One two,\tthree's  4\n\nfive \u0301six\r\n"
+_STOPS = b".,;:!?"
+# The Latin, Greek and Cyrillic letters, none of which combine with each other.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+_PROBE = " One twofold,\tthree's  4\n\nfive \u0301six Größe!? ÉTÉ. Слово;\r\n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -37,7 +40,8 @@ class Encoder:
         self._end = array(self.dtype.char, [end_id]).tobytes()
         self._words = _WordIds(self._tokenizer, self.dtype)
 
-        probe = _SPACING_PROBE.encode()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added]).encode()
         marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._by_word = marks_word_ends and self._encode_words(probe) == self._words.encode(probe)
 
@@ -55,14 +59,33 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
         super().__init__()
-        self._tokenizer, self._type_code = tokenizer, dtype.char
+        self._tokenizer, self._model, self._type_code = tokenizer, tokenizer.model, dtype.char
+        spellings = {letter: self._pre_tokens(letter) for letter in _LETTERS}
+        self._spelling = {ord(letter): found[0] for letter, found in spellings.items() if len(found) == 1}
+        self._letters = frozenset(map(chr, self._spelling))
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
             for _ in range(_REMEMBERED_WORDS // 2):
                 self.popitem()
-        ids = self[word] = self.encode(word)
+        ids = self[word] = self._encode_word(word)
         return ids
 
     def encode(self, text: bytes) -> bytes:
         return array(self._type_code, self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """A run of letters is one pre-token. It goes straight to the model, which saves most of the time."""
+        stem = word.rstrip(_STOPS)
+        letters = stem.decode()
+        if not letters or not self._letters.issuperset(letters):
+            return self.encode(word)
+        if stem != word:
+            return self[stem] + self[word[len(stem) :]]
+        tokens = self._model.tokenize(letters.translate(self._spelling))
+        return array(self._type_code, [token.id for token in tokens]).tobytes()
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
