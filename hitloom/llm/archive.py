@@ -31,6 +31,7 @@ from hitloom.llm.tasks import share
 from hitloom.llm.warc import RESPONSE, MemberReader, MemberWriter, Page, Range, Record, target_uri
 from hitloom.operators.joins import lookup_join
 from hitloom.scratch import materialize
+from hitloom.session import shuffle_partitions
 from hitloom.sources.schemas import LONG, TEXT, columns
 
 _RANGE = {"file": TEXT, "offset": LONG, "length": LONG}
@@ -109,7 +110,9 @@ class Archive:
         payload that does not match its digest is an error.
         """
         placed = captures.selectExpr(*Capture._fields, f"offset div {_STRETCH_BYTES} AS stretch")
-        ordered = placed.repartition("file", "stretch").sortWithinPartitions("file", "offset").drop("stretch")
+        # Left to itself, Spark would size the tasks by the captures, which are far smaller than their records.
+        dealt = placed.repartition(shuffle_partitions(self._spark), "file", "stretch").drop("stretch")
+        ordered = dealt.sortWithinPartitions("file", "offset")
         return ordered.mapInArrow(partial(_read_records, self._root, self._shards), _PAGES)
 
     def _find(self, prefixes: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hitloom.functions.sql import text_array
 from hitloom.llm.arrays import as_bytes, offsets_of
@@ -32,7 +33,7 @@ _ONLY_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for b
 
 @dataclass(frozen=True)
 class Language:
-    """A label, the number of documents that have it, and the length and automaton of its reference text."""
+    """A label, about how many documents have it, and the length and automaton of its reference text."""
 
     name: str
     documents: int
@@ -46,12 +47,12 @@ def learn_languages(labelled: DataFrame, sample_size: int = 512) -> list[Languag
     The languages share `sample_size` rows equally, each having at least one. A row gives an excerpt of
     512 characters, so the model's size does not depend on the corpus. Hashes choose the rows and
     excerpts, so the same rows always give the same model. Rows without a label or a letter are
-    skipped, and equal excerpts count once.
+    skipped, and repeated rows and equal excerpts count once.
     """
     rows = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr(
         "CAST(lang AS STRING) AS lang", "text", "xxhash64(doc_id, text) AS lot"
     )
-    if not (documents := dict(rows.groupBy("lang").count().collect())):
+    if not (documents := dict(rows.groupBy("lang").agg(F.approx_count_distinct("lot")).collect())):
         return []
     each = max(sample_size // len(documents), 1)
     own_count = f"map_from_arrays({text_array(documents)}, array({', '.join(map(str, documents.values()))}))[lang]"
@@ -59,7 +60,7 @@ def learn_languages(labelled: DataFrame, sample_size: int = 512) -> list[Languag
     anywhere = f"substr(text, 1 + pmod(hash(text), greatest(length(text) - {_EXCERPT_CHARS}, 1)), {_EXCERPT_CHARS})"
     from_first_letter = rf"substr(text, regexp_instr(text, '\\p{{L}}'), {_EXCERPT_CHARS})"
     excerpt = rf"make_valid_utf8(IF({anywhere} RLIKE '\\p{{L}}', {anywhere}, {from_first_letter})) AS excerpt"
-    excerpts = rows.where(shortlisted(each, own_count)).selectExpr("lang", "lot", excerpt)
+    excerpts = rows.where(shortlisted(each, own_count)).selectExpr("lang", "lot", excerpt).distinct()
     sample = first_rows_per_group(excerpts, "lang", ["lot"], each)
     automata = sample.groupBy("lang").applyInArrow(_build_automaton, "lang STRING, size BIGINT, transitions BINARY")
     return [

@@ -62,3 +62,9 @@ def test_the_model_is_bounded_and_independent_of_partitions(docs_of):
     assert [language.name for language in one] == list(SYLLABLES)
     assert all(language.reference_bytes <= 3 * 2 * 514 for language in one)
     assert all(np.array_equal(a.transitions, b.transitions) for a, b in zip(one, other))
+
+
+def test_a_language_of_one_much_repeated_row_is_learned(docs_of):
+    docs = docs_of([(None, "ka ti mo", "aa")] * 5_000 + [(1, "sch ein", "bb"), (2, "12", "cc"), (3, "ra", None)])
+    learned = [(language.name, language.reference_bytes) for language in learn_languages(docs, sample_size=4)]
+    assert learned == [("aa", len(" ka ti mo ")), ("bb", len(" sch ein "))]
