@@ -39,6 +39,8 @@ IDENTIFYING = ("userid", "client")
 TEXTS = ("request", "status", "referer", "user_agent")
 
 _CLEANED = ("seq", "datetime", "method", *TEXTS, "country_code", "session_global_id", *SCALED)
+# Beyond this many indicator columns, reading them all costs more than joining the texts again.
+_READ_BACK_WIDTH = 100
 
 
 @dataclass(frozen=True)
@@ -81,26 +83,22 @@ class FeatureTable:
     @property
     def rows(self) -> DataFrame:
         """The wide table: one indicator column per category, then the scaled columns, then the rest."""
-        return self.widen(self.cleaned) if self.written is None else self.written
-
-    def widen(self, cleaned: DataFrame) -> DataFrame:
-        """The wide form of some of the cleaned rows."""
-        return self.fitted.apply(self._with_texts(cleaned))
+        return self.fitted.apply(self._with_texts()) if self.written is None else self.written
 
     def packed(self) -> DataFrame:
         """The table with its indicators as one array; see `FittedFeatures.pack`."""
-        if self.written is not None:
+        if self.written is not None and self.fitted.categories.width <= _READ_BACK_WIDTH:
             return self.fitted.pack_encoded(self.written)
-        return self.fitted.pack(self.fitted.scale(self._with_texts(self.cleaned)))
+        return self.fitted.pack(self.fitted.scale(self._with_texts()))
 
     def profile(self) -> DataFrame:
         """The profile of the wide table without `seq`. Cleaning has shown the texts to be filled, so none is read."""
         filled = self.cleaned.withColumns({name: F.lit("") for name in TEXTS}).select(*_CLEANED[1:])
         return profile_encoded(self.fitted.scale(filled), self.fitted.categories, self.fitted.row_count)
 
-    def _with_texts(self, cleaned: DataFrame) -> DataFrame:
+    def _with_texts(self) -> DataFrame:
         # Texts compress so well that Spark could take them for small enough to broadcast.
-        return cleaned.join(self.requests.select("seq", *TEXTS).hint("merge"), "seq").selectExpr(*_CLEANED)
+        return self.cleaned.join(self.requests.select("seq", *TEXTS).hint("merge"), "seq").selectExpr(*_CLEANED)
 
 
 def log_to_explore_table(spark: SparkSession, log: Log, output_dir: str, settings: Settings) -> DataFrame:
