@@ -30,6 +30,14 @@ def offset_minutes(logged: str) -> str:
     return f"CAST({hhmm} div 100 * 60 + {hhmm} % 100 AS INT)"
 
 
+def compare_time(time: str, operator: str, micros: int) -> str:
+    """Compare a timestamp column with microseconds since 1970, so that Parquet statistics can skip files.
+
+    Spark hands such a constant to Parquet in the Julian calendar, which lacks some old days.
+    """
+    return f"{time} {operator} timestamp_micros({micros})" if micros > 0 else f"unix_micros({time}) {operator} {micros}"
+
+
 def floor_time(time: str, seconds: int) -> str:
     """The start of the UTC clock period of the given length that holds `time`."""
     return f"timestamp_seconds(unix_seconds({time}) - pmod(unix_seconds({time}), {seconds}))"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hitloom.functions.folds import highest
+from hitloom.functions.log_time import DAY, compare_time
 from hitloom.functions.sql import named, quoted
 from hitloom.geo.cache import CountryCache
 from hitloom.geo.enrich import add_country_code
@@ -46,7 +47,7 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
         self.spark, self.folder, self.settings = spark, folder, settings
-        self.steps = self._table("steps", STEPS)
+        self.steps = self._table("steps", STEPS, reach="seq")
 
     def start_from(self, requests: DataFrame) -> None:
         """Unless the table exists, build it from `requests` and fit the bounds and methods on them."""
@@ -61,7 +62,7 @@ class FeatureStore:
         [[first, last]] = lines.selectExpr("min(seq)", "max(seq)").collect()
         if first is None:
             return
-        known = self._steps_where(f"seq BETWEEN {first} AND {last}")
+        known = self._steps_where(f"seq BETWEEN {first} AND {last}", self._days_around(first))
         new = materialize(parse_lines(lines.join(known, "seq", "left_anti")), "requests")
         if new.isEmpty():
             return
@@ -85,9 +86,10 @@ class FeatureStore:
     def _with_request_gaps(self, new: DataFrame, first: int, last: int) -> DataFrame:
         """The new requests, and the stored ones whose gap changes because a new one now comes before them."""
         neighbours = f"max(IF(seq < {first}, seq, NULL))", f"min(IF(seq > {last}, seq, NULL))"
-        [[before, after]] = self.steps.versions().selectExpr(*neighbours).collect()
+        days = self._days_around(first)
+        [[before, after]] = self.steps.versions(days).selectExpr(*neighbours).collect()
         stretch = f"seq BETWEEN {first if before is None else before} AND {last if after is None else after}"
-        rows = new.unionByName(self._steps_where(stretch)).selectExpr("*", f"{REQUEST_GAP} AS _gap")
+        rows = new.unionByName(self._steps_where(stretch, days)).selectExpr("*", f"{REQUEST_GAP} AS _gap")
         differs = f"seq >= {first} AND (_changed OR NOT _gap <=> {REQUEST_GAP})"
         return add_request_gap(rows).where(differs).selectExpr(*STEPS.names, "true AS _changed")
 
@@ -96,7 +98,10 @@ class FeatureStore:
         reach = f"min(unix_micros(datetime)) - {math.ceil(self.settings.session_minutes * 60_000_000)}"
         reaches = checkpoint(arrivals.where("datetime IS NOT NULL").groupBy("client").agg(*named(_reach=reach)))
         [[earliest]] = reaches.selectExpr("min(_reach)").collect()
-        recent = self._steps_where("false" if earliest is None else f"datetime >= timestamp_micros({earliest})")
+        if earliest is None:
+            return arrivals
+        days = {day for day in self.steps.reaches() if day >= earliest // (DAY * 1_000_000)}
+        recent = self._steps_where(compare_time("datetime", ">=", earliest), days)
         later = lookup_join(recent, reaches, ["client"], "inner").where("unix_micros(datetime) >= _reach")
         return arrivals.unionByName(later.drop("_reach").join(arrivals, "seq", "left_anti"))
 
@@ -123,11 +128,18 @@ class FeatureStore:
     def _features(self, fitted: FittedFeatures, fit_name: str) -> KeyedTable:
         return self._table(f"{fit_name}/features", _widen(no_rows(self.spark, STEPS), fitted).drop(REMOVED).schema)
 
-    def _steps_where(self, condition: str) -> DataFrame:
-        return self.steps.read(only=lambda rows: rows.where(condition)).selectExpr("*", "false AS _changed")
+    def _days_around(self, seq: int) -> set[int]:
+        """The days that hold the request before `seq`, or any from there on."""
+        last_seqs = self.steps.reaches()
+        before = max((last for last in last_seqs.values() if last < seq), default=seq)
+        return {day for day, last in last_seqs.items() if last >= before}
 
-    def _table(self, name: str, schema: StructType) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, ["seq"], by_day("datetime"), cluster_by=["seq"])
+    def _steps_where(self, condition: str, days: set[int]) -> DataFrame:
+        return self.steps.read(days, lambda rows: rows.where(condition)).selectExpr("*", "false AS _changed")
+
+    def _table(self, name: str, schema: StructType, reach: str | None = None) -> KeyedTable:
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, schema, ["seq"], by_day("datetime"), reach, cluster_by=["seq"])
 
 
 def _widen(steps: DataFrame, fitted: FittedFeatures) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hitloom.functions.folds import Fold, total
 from hitloom.functions.http import TOTAL_BYTES
-from hitloom.functions.log_time import DAY
+from hitloom.functions.log_time import DAY, compare_time
 from hitloom.functions.sql import named
 from hitloom.operators.parsing import parse_lines, parse_times
 from hitloom.operators.sessions import EXTENT, SESSION_MINUTES, link_pieces, session_pieces, summarize_sessions
@@ -53,7 +53,7 @@ def sessions_within_reach(store: KeyedTable, requests: DataFrame, idle_minutes:
         if any(day * DAY * 1_000_000 <= span.last and last_end >= span.first for span in spans)
     }
     overlaps = " OR ".join(
-        f"session_end >= timestamp_micros({span.first}) AND session_start <= timestamp_micros({span.last})"
+        f"{compare_time('session_end', '>=', span.first)} AND {compare_time('session_start', '<=', span.last)}"
         for span in spans
     )
     clients = requests.select("client").distinct()

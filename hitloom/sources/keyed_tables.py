@@ -116,12 +116,11 @@ class KeyedTable:
 
         `only` drops rows before their versions are compared. With any version it must keep all later ones.
         """
-        runs = {part: own for part, own in self._index().runs.items() if parts is None or int(part) in parts}
-        return self._newest_versions(runs, only).where(f"NOT {REMOVED}").drop(REMOVED, _VERSION)
+        return self._newest_versions(self._runs(parts), only).where(f"NOT {REMOVED}").drop(REMOVED, _VERSION)
 
-    def versions(self) -> DataFrame:
-        """All stored versions of all rows. That needs no shuffle, and serves to ask about columns that never change."""
-        return self._scan(self._index().runs).drop(_VERSION)
+    def versions(self, parts: Collection[int]) -> DataFrame:
+        """Every stored version of the parts' rows. That needs no shuffle, and suits columns that never change."""
+        return self._scan(self._runs(parts)).drop(_VERSION)
 
     def written_since(self, number: int) -> DataFrame:
         """The rows that write `number` or a later one stored. Older runs are not opened."""
@@ -185,6 +184,9 @@ class KeyedTable:
         written = matching_paths(self.spark, f"{escape_glob(self.path)}/{folder}/{_PART}=*")
         return folder, [path.rpartition("=")[2] for path in written]
 
+    def _runs(self, parts: Collection[int] | None) -> dict[str, list[_Run]]:
+        return {part: runs for part, runs in self._index().runs.items() if parts is None or int(part) in parts}
+
     def _newest_versions(self, runs: Mapping[str, Sequence[_Run]], only: Narrowing | None = None) -> DataFrame:
         rows = only(self._scan(runs)) if only and runs else self._scan(runs)
         if not any(run.overrules for own in runs.values() for run in own[1:]):

@@ -114,13 +114,12 @@ class LogRegister:
         paths = [paths] if isinstance(paths, str) else list(paths)
         listing = self.spark.read.format("binaryFile").load(paths)
         statuses = listing.selectExpr("path", "length", "unix_millis(modificationTime)").collect()
-        by_path = {status.path: FileStatus(*status) for status in statuses}
-        in_order = []
-        for path in paths:
-            uris = self.spark.read.text(path).inputFiles()
-            in_order += sorted(unquote(uri).replace(":///", ":/") for uri in uris)
-        in_order = sorted(in_order, key=order) if order else in_order
-        return [by_path[file] for file in dict.fromkeys(in_order) if file in by_path]
+        places = {}
+        for place, path in enumerate([] if order else paths):
+            for uri in self.spark.read.text(path).inputFiles():
+                places.setdefault(unquote(uri).replace(":///", ":/"), place)
+        order = order or (lambda path: (places.get(path, len(paths)), path))
+        return sorted((FileStatus(*status) for status in statuses), key=lambda file: order(file.path))
 
     def _compare_statuses(
         self, listed: Sequence[FileStatus], known: Iterable[_Entry]

@@ -59,7 +59,10 @@ def test_only_the_stored_stretch_of_a_log_is_joined(spark, frame, tmp_path, no_b
 
 def test_texts_rejoin_the_feature_table_by_a_plain_shuffle(spark, small_site, plan_of):
     plan = plan_of(feature_tables.log_to_feature_table(spark, small_site))
-    assert not any(node in plan for node in ("Python", "CartesianProduct", "Broadcast", "SinglePartition"))
+    assert not any(node in plan for node in ("Python", "CartesianProduct", "SinglePartition"))
+    # The two broadcasts hold a row per category and a row per range.
+    joins = [("BroadcastHashJoin", "_key0"), ("SortMergeJoin", "seq"), ("BroadcastHashJoin", "_range")]
+    assert re.findall(r"(\w+Join) \[?(\w+)", plan) == joins
 
 
 def test_a_cluster_must_name_its_shared_folder():
