@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.missing import value_or_null
 from hitloom.functions.sql import aliased, quoted, text
 from hitloom.operators.cleaning import require_columns
-from hitloom.operators.joins import fits_broadcast, lookup_join
+from hitloom.operators.joins import lookup_join
 from hitloom.sources.schemas import INT, LONG, TEXT, columns
 
 CATEGORIES = columns(place=INT, column_no=INT, category=TEXT, rows=LONG)
@@ -28,10 +27,12 @@ class Categories:
         counts: The number of values of each column, in the order of the columns' places.
         table: A stored table of CATEGORIES. A column's values are text, ascending in their own type with
             missing last, and `rows` says how often each occurred.
+        size_bytes: The measured size of that table.
     """
 
     counts: Mapping[str, int]
     table: DataFrame
+    size_bytes: int
 
     @property
     def width(self) -> int:
@@ -74,10 +75,6 @@ class Categories:
         ]
         return f"concat({', '.join(['array_repeat(0D, 0)', *runs])})"
 
-    @cached_property
-    def _is_small(self) -> bool:
-        return fits_broadcast(self.labelled(), _BROADCAST_BYTES)
-
     def _look_up(self, df: DataFrame, keys: Sequence[str], table_key: str) -> DataFrame:
         """One join per column, so the cost per row does not depend on the number of values."""
         own_columns, numbers = list(map(quoted, df.columns)), range(len(keys))
@@ -87,7 +84,7 @@ class Categories:
         for number in numbers:
             names = {f"_key{number}": table_key, f"_place{number}": "place", f"_label{number}": "label"}
             own = self.labelled().where(f"column_no = {number}").selectExpr(*aliased(**names))
-            if self._is_small:
+            if self.size_bytes <= _BROADCAST_BYTES:
                 df = df.join(F.broadcast(own), f"_key{number}", "left")
             else:
                 df = lookup_join(df, own, [f"_key{number}"], spread_by=spread_by)

@@ -24,8 +24,8 @@ from hitloom.operators.ordering import number_rows
 from hitloom.scratch import materialize
 from hitloom.sources.schemas import conformed, no_rows
 
-# Up to this many categories are numbered in one task, and more in parallel.
-_FEW_CATEGORIES = 100_000
+# A table of categories up to this size is numbered in one task and kept in the plan. A larger one is stored.
+_LOCAL_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,14 @@ class FittedFeatures:
             raise TypeError(f"only numeric columns can be scaled, not {', '.join(wrong)}")
         groups = _extremes_per_category(df, scale, encode)
         groups = materialize(groups, "categories") if encode else groups
-        [[extremes, counts, row_count]] = groups.selectExpr(
+        [[extremes, counts, size_bytes, row_count]] = groups.selectExpr(
             f"array({', '.join(f'array(min(low{place}), max(high{place}))' for place in range(len(scale)))})",
             f"array({', '.join(f'count_if(column_no = {place})' for place in range(len(encode)))})",
+            "64 * count(*) + coalesce(sum(octet_length(category)), 0)",
             "coalesce(sum(IF(column_no = 0, rows, 0)), 0)",
         ).collect()
-        table = _numbered(groups, len(encode), sum(counts)) if encode else no_rows(df.sparkSession, CATEGORIES)
-        return cls(dict(zip(scale, extremes)), Categories(dict(zip(encode, counts)), table), row_count)
+        table = _numbered(groups, len(encode), size_bytes) if encode else no_rows(df.sparkSession, CATEGORIES)
+        return cls(dict(zip(scale, extremes)), Categories(dict(zip(encode, counts)), table, size_bytes), row_count)
 
     def scale(self, df: DataFrame) -> DataFrame:
         """Map the fitted range to [0, 1], without clipping. Scaled columns come first; missing stays null."""
@@ -106,14 +107,16 @@ class FittedFeatures:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the bounds and the table of categories to a new folder."""
         self.categories.table.write.parquet(f"{path}/categories")
-        description = {"bounds": self.bounds, "counts": self.categories.counts, "row_count": self.row_count}
+        categories = {"counts": self.categories.counts, "size_bytes": self.categories.size_bytes}
+        description = {"bounds": self.bounds, "categories": categories, "row_count": self.row_count}
         write_document(spark, f"{path}/fit.json", json.dumps(description, indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedFeatures:
         description = json.loads(read_document(spark, f"{path}/fit.json"))
         table = spark.read.schema(CATEGORIES).parquet(f"{escape_glob(path)}/categories")
-        return cls(description["bounds"], Categories(description["counts"], table), description["row_count"])
+        categories = Categories(table=table, **description["categories"])
+        return cls(description["bounds"], categories, description["row_count"])
 
 
 def minmax_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -133,14 +136,15 @@ def _extremes_per_category(df: DataFrame, scale: Sequence[str], encode: Sequence
         value = f"CAST({value_or_null(df.schema[name])} AS DOUBLE)"
         aggregates |= {f"low{place}": f"min({value})", f"high{place}": f"max({value})"}
     if not encode:
-        return df.selectExpr("0 AS column_no", *aliased(**aggregates))
+        return df.selectExpr("0 AS column_no", "string(NULL) AS category", *aliased(**aggregates))
     cells = [
         f"{place}, {', '.join(value_or_null(df.schema[name]) if name == own else 'NULL' for name in encode)}"
         for place, own in enumerate(encode)
     ]
     slots = _slots(len(encode))
     stacked = df.selectExpr("*", f"stack({len(encode)}, {', '.join(cells)}) AS (_column_no, {', '.join(slots)})")
-    return stacked.groupBy(*named(column_no="_column_no"), *slots).agg(*named(**aggregates))
+    category = f"coalesce({', '.join(f'CAST({slot} AS STRING)' for slot in slots)})"
+    return stacked.groupBy(*named(column_no="_column_no"), *slots).agg(*named(category=category, **aggregates))
 
 
 def _slots(count: int) -> list[str]:
@@ -148,15 +152,13 @@ def _slots(count: int) -> list[str]:
     return [f"_value{place}" for place in range(count)]
 
 
-def _numbered(groups: DataFrame, column_count: int, size: int) -> DataFrame:
-    slots = _slots(column_count)
-    groups = groups.selectExpr("*", f"coalesce({', '.join(f'CAST({slot} AS STRING)' for slot in slots)}) AS category")
-    if size > _FEW_CATEGORIES:
-        numbered = number_rows(groups, ["column_no", *slots], "place")
-    else:
-        order = ", ".join(f"{name} NULLS LAST" for name in ("column_no", *slots))
-        numbered = groups.coalesce(1).selectExpr("*", f"row_number() OVER (ORDER BY {order}) - 1 AS place")
-    return materialize(conformed(numbered, CATEGORIES), "categories")
+def _numbered(groups: DataFrame, column_count: int, size_bytes: int) -> DataFrame:
+    order = ["column_no", *_slots(column_count)]
+    if size_bytes > _LOCAL_BYTES:
+        return materialize(conformed(number_rows(groups, order, "place"), CATEGORIES), "categories")
+    place = f"row_number() OVER (ORDER BY {', '.join(f'{name} NULLS LAST' for name in order)}) - 1 AS place"
+    numbered = conformed(groups.coalesce(1).selectExpr("*", place), CATEGORIES)
+    return groups.sparkSession.createDataFrame(numbered.toArrow())
 
 
 def _scaled(value: str, low: float | None, high: float | None) -> str:
