@@ -13,6 +13,7 @@ from hitloom.llm.arrays import offsets_of
 # The token that ends a document: a word that no text has, spelled as a piece that no word has.
 END, _END_PIECE = b"", b"\n"
 _WORD_START = "▁"
+MAX_WORD_BYTES = 1 << 16
 
 
 class Vocabulary:
@@ -66,10 +67,16 @@ class Lattice:
 
     The words lie in one row of cells, each after a cell of its own that no piece covers. The value of a
     cell is about the segmentations up to, or on from, the end of its byte.
+
+    A word takes a step per byte, so one beyond MAX_WORD_BYTES is laid out as stretches of that length. All of it
+    is scored, but no piece spans two stretches.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: Sequence[bytes]):
         spelled = [b" " + word if word != END else _END_PIECE for word in words]
+        self._stretches = -(-np.fromiter(map(len, spelled), np.int64) // MAX_WORD_BYTES)
+        if self._stretches.max() > 1:
+            spelled = [word[at : at + MAX_WORD_BYTES] for word in spelled for at in range(0, len(word), MAX_WORD_BYTES)]
         self._size = len(vocabulary.prior)
         self._lengths = np.fromiter(map(len, spelled), np.int64)
         self._origins = offsets_of(self._lengths + 1)[:-1]
@@ -87,13 +94,14 @@ class Lattice:
 
     def log_probabilities(self, scores: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability, given that of each piece."""
-        return self._forward(scores[self._nodes])[self._origins + self._lengths]
+        totals = self._forward(scores[self._nodes])[self._origins + self._lengths]
+        return np.add.reduceat(totals, offsets_of(self._stretches)[:-1])
 
     def expected_counts(self, scores: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if each word is segmented `word_counts` times by these scores."""
         edges = scores[self._nodes]
         forward, backward = self._forward(edges), self._backward(edges)
-        weights = np.log(word_counts) - forward[self._origins + self._lengths]
+        weights = np.log(word_counts).repeat(self._stretches) - forward[self._origins + self._lengths]
         backward[:-1] += weights.repeat(self._lengths + 1)
         layers, cells = np.nonzero(edges > -np.inf)
         uses = np.exp(forward[cells - layers - 1] + edges[layers, cells] + backward[cells])

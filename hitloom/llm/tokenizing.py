@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 # About 100 bytes of a worker's memory each.
 _REMEMBERED_WORDS = 680_000
+_LONGEST_REMEMBERED = 48
 _STOPS = b".,;:!?"
 # The Latin, Greek and Cyrillic letters, none of which combine with each other.
 _LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
@@ -65,6 +66,8 @@ class _WordIds(dict):
         self._letters = frozenset(map(chr, self._spelling))
 
     def __missing__(self, word: bytes) -> bytes:
+        if len(word) > _LONGEST_REMEMBERED:
+            return self.encode(word)
         if len(self) >= _REMEMBERED_WORDS:
             for _ in range(_REMEMBERED_WORDS // 2):
                 self.popitem()

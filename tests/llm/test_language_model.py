@@ -42,6 +42,15 @@ def test_the_lattice_sums_over_all_segmentations():
     assert lattice.expected_counts(vocabulary.prior, counts)[by_score] == pytest.approx([uses[p] for p in PIECES])
 
 
+def test_a_huge_word_is_scored_whole_in_stretches(monkeypatch):
+    monkeypatch.setattr("hitloom.llm.lattice.MAX_WORD_BYTES", 10)
+    vocabulary = Vocabulary(PIECES)
+    space, letter = (PIECES[piece] + vocabulary.prior.max() - max(PIECES.values()) for piece in (b" ", b"z"))
+    lattice, expected = Lattice(vocabulary, [b"z" * 95, b"z"]), [space + 95 * letter, space + letter]
+    assert lattice.log_probabilities(vocabulary.prior) == pytest.approx(expected)
+    assert lattice.expected_counts(vocabulary.prior, np.array([2, 1])).sum() == pytest.approx(2 * 96 + 2)
+
+
 def test_query_against_plain_counts(spark, any_corpus):
     rows = read_rows(any_corpus, "documents", "doc_id", "text")
     rows = [(doc_id, is_held_out(doc_id, 7), [*words_of(lower_ascii(text)), None]) for doc_id, text in rows]

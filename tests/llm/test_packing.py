@@ -58,7 +58,7 @@ def test_encoding_equals_the_tokenizer_on_any_text(name, monkeypatch):
     random = Random(0)
     parts = [*"aBΣςİß1'.,é \t\n\x0b\x1c\x85\u00a0\u0301\u2003\x00😀", "'s", "the", " ", "ing", "<|endoftext|>"]
     parts = parts * 20 + list(map(chr, range(0x80, 0x530)))
-    texts = ["".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(1_000)]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(999)] + ["é" * 100]
     encoder = Encoder(vocabulary_file(name), 2)
     encoded = [ids for start in range(0, 1_000, 50) for ids in encoder.encode([t.encode() for t in texts[start:][:50]])]
     widened = [np.frombuffer(ids, encoder.dtype).astype("<u4").tobytes() for ids in encoded]
