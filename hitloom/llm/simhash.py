@@ -64,10 +64,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     _, leaders = _find_leaders(docs, shingle_words, max_distance)
     row, place = unused_name(docs, "_row"), unused_name(docs, "_place")
-    numbered = docs.withColumn(row, F.expr(_ROW)).selectExpr(
+    # As text, the key has the same type on both sides, so the window and the join share one shuffle.
+    numbered = docs.withColumn(row, F.expr(f"to_json({_ROW})")).selectExpr(
         "*", f"row_number() OVER (PARTITION BY {row} ORDER BY {row}) AS {place}"
     )
-    kept = leaders.where("first = leader").selectExpr(f"leader AS {row}")
+    kept = leaders.where("first = leader").selectExpr(f"to_json(leader) AS {row}")
     return numbered.where(f"{place} = 1").join(kept, row).drop(row, place)
 
 

@@ -82,9 +82,11 @@ def test_thresholds_are_the_cheapest_valid_ones():
     assert (allocate_thresholds(costs).T + 1).tolist() == list(map(list, cheapest))
 
 
-def test_one_whole_row_of_each_group_stays(spark, awkward_corpus, no_broadcasts):
+def test_one_whole_row_of_each_group_stays_after_one_shuffle(spark, awkward_corpus, no_broadcasts, capsys):
     docs = load(spark, awkward_corpus, "documents")
     firsts = {plain_fingerprint(row[1]): row for row in reversed(rows_of(docs))}
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept) == in_order(list(firsts.values()))
+    kept.select("text").explain()
+    assert capsys.readouterr().out.count("Exchange") == 2  # One for the texts, and one for the rows to keep.
