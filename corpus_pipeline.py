@@ -18,6 +18,17 @@ from hitloom.scratch import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _stage_input(docs: DataFrame) -> DataFrame:
+    """The columns of `documents`, to be handed to Python in small batches unless the session says otherwise.
+
+    A batch is held several times over outside the heap, and Spark's default is sized for short rows.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return docs.select(*COLUMNS)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +37,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null texts and texts without a letter go, and so does everything if no row has a label. Rows that stay
     are unchanged, repeated or not, and need no label of their own.
     """
-    predicted = identify_language(docs.select(*COLUMNS), learn_languages(docs))
+    predicted = identify_language(_stage_input(docs), learn_languages(docs))
     return predicted.where(f"lang_pred != '{UNDETERMINED}' AND score >= {MIN_LANGUAGE_SCORE}").select(*COLUMNS)
 
 
@@ -35,7 +46,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows count as copies, and all texts without a word, null included, make up one group.
     """
-    return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=2)
+    return drop_near_duplicates(_stage_input(docs), shingle_words=3, max_distance=2)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +54,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without personal data stay exactly as they are, nulls included.
     """
-    redacted = redact_personal_data(docs.select(*COLUMNS, F.xxhash64("text").alias("before")), train_tagger(docs))
+    redacted = redact_personal_data(_stage_input(docs).withColumn("before", F.xxhash64("text")), train_tagger(docs))
     n_chars = F.when(F.xxhash64("text") == F.col("before"), F.col("n_chars")).otherwise(F.length("text"))
     return redacted.withColumn("n_chars", n_chars).select(*COLUMNS)
 
@@ -54,7 +65,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Repeats keep their `doc_id`. The null source weighs in last, a null text has no words, and rows that
     are equal in id and text are taken equally often.
     """
-    docs = docs.select(*COLUMNS)
+    docs = _stage_input(docs)
     mixed = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), max_epochs=3, identity=("doc_id", "text"))
     return repeat_rows(mixed).select(*COLUMNS)
 
