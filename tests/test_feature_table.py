@@ -117,3 +117,10 @@ def test_a_rerun_after_a_stop_leaves_one_table_and_repeats_no_lookup(spark, fram
         assert rows_of(table, "seq", "country_code") == [(seq, "FR") for seq in range(2, 8)]
     assert len(calls.read_text().split()) == 3
     assert FittedFeatures.load(spark, f"{output}/_fitted-1").bounds["size_in_bytes"] == [0, 1000]
+
+
+def test_a_written_table_is_packed_alike_however_wide_it_is(frame, tmp_path, monkeypatch):
+    features = job.write_feature_table(job.feature_table(frame(REQUESTS, LOG), job.Settings()), str(tmp_path))
+    read_back = features.packed()
+    monkeypatch.setattr(job, "_READ_BACK_WIDTH", 2)
+    assert rows_of(features.packed(), *read_back.columns) == rows_of(read_back)
