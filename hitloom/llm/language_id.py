@@ -2,7 +2,8 @@
 
 Each language has a suffix automaton of labelled text. A document is cut into the longest phrases that
 the automaton accepts. Naming a phrase takes log2 of the reference's length in bits, and the language
-that needs the fewest bits wins. Prediction is one pass over the texts, without a shuffle.
+that needs the fewest bits wins. Spelling the text out byte by byte competes for the score, so a text
+that no language compresses scores low. Prediction is one pass over the texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ UNDETERMINED = "und"
 _EXCERPT_CHARS = 512
 # Texts are parsed in stretches of this length, side by side. Each stretch starts a phrase in every language.
 _LANE_BYTES = 256
+_DECISIVE_LEAD = 50
 _ONLY_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
@@ -74,7 +76,8 @@ def identify_language(docs: DataFrame, languages: Sequence[Language]) -> DataFra
 
     Case, digits and ASCII punctuation are ignored. A text that is null or has no letter is `und` with
     score 0, as is every text if there are no languages. Between languages that need equally many bits,
-    the commoner wins, and then the first by name. Repeated rows get the same answer.
+    the commoner wins, and then the first by name. Repeated rows get the same answer. A text in a script
+    that was never learned gets the nearest language, with a score that falls to 0 as the text grows.
     """
     parser = share(docs.sparkSession, _Parser(languages))
     return add_text_columns(docs, lambda texts: parser.value.predict(texts), "lang_pred STRING, score DOUBLE")
@@ -105,13 +108,16 @@ class _Parser:
     def predict(self, texts: pa.Array) -> Columns:
         if not self._languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        phrases = self._count_phrases(_normalize(texts))
+        normalized = _normalize(texts)
+        phrases = self._count_phrases(normalized)
         phrase_bits = np.log2([[language.reference_bytes] for language in self._languages])
         bits = phrases * phrase_bits - np.log2([[language.documents] for language in self._languages])
 
         # A lead counts in units of the chance variation of a phrase count, half of its square root.
         noise = phrase_bits.mean() * np.sqrt(phrases.min(axis=0)) / 2
-        scores = 1 / np.exp((bits.min(axis=0) - bits) / noise).sum(axis=0)
+        spelled_out = [8 * len(text) for text in normalized]
+        leads = (bits.min(axis=0) - np.vstack([bits, spelled_out])) / noise
+        scores = 1 / np.exp(np.minimum(leads, _DECISIVE_LEAD)).sum(axis=0)
         names = np.array([language.name for language in self._languages], object)[bits.argmin(axis=0)]
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
         return {"lang_pred": np.where(has_letter, names, UNDETERMINED), "score": scores * has_letter}

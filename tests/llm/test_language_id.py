@@ -68,3 +68,12 @@ def test_a_language_of_one_much_repeated_row_is_learned(docs_of):
     docs = docs_of([(None, "ka ti mo", "aa")] * 5_000 + [(1, "sch ein", "bb"), (2, "12", "cc"), (3, "ra", None)])
     learned = [(language.name, language.reference_bytes) for language in learn_languages(docs, sample_size=4)]
     assert learned == [("aa", len(" ka ti mo ")), ("bb", len(" sch ein "))]
+
+
+def test_a_script_that_was_never_learned_scores_low(docs_of):
+    random = Random(2)
+    labelled = [(number, prose(random, 80, lang), lang) for number, lang in enumerate(["aa"] * 40 + ["bb"] * 4)]
+    known, unknown = prose(random, 500, "aa"), prose(random, 500, "cc")
+    rows = [(1, known), (2, f"{known} {unknown[:200]}"), (3, unknown), (4, "数据" * 300)]
+    predicted = rows_of(identify_language(docs_of(rows), learn_languages(docs_of(labelled))), "doc_id", "score")
+    assert [round(score, 1) for _, score in predicted] == [1, 1, 0, 0]
