@@ -1,5 +1,7 @@
 """Finding and redacting personal data in a corpus: one pass over the texts, without a shuffle."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,7 +29,9 @@ def train_tagger(docs: DataFrame, examples: int = 400, seed: int = 0) -> Tagger:
     sample = lots.where(shortlisted(examples, docs.count())).orderBy("lot").limit(examples)
     excerpts = sample.selectExpr(f"substr({TEXT}, {start}, {_CARRIER_CHARS})").toArrow().column(0)
     carriers = excerpts.filter(pc.invert(pc.match_substring_regex(excerpts, EVIDENCE))).to_pylist()
-    return Tagger.fit(plant_examples(sorted(set(carriers)), examples, seed))
+    tagger = Tagger.fit(plant_examples(sorted(set(carriers)), examples, seed))
+    # Every planted mention goes back to a cue or a pattern match, so this tagger has nothing to spread without one.
+    return replace(tagger, evidence=EVIDENCE)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -69,7 +73,7 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 def _tag(tagger: Tagger, texts: pa.Array) -> list[tuple[int, str, list[Span], list[Span]]]:
     """The place, text, pattern matches and added spans of every text that has any evidence."""
-    rows = np.flatnonzero(pc.match_substring_regex(texts, EVIDENCE))
+    rows = np.flatnonzero(pc.match_substring_regex(texts, tagger.evidence))
     chosen = texts.take(rows).to_pylist()
     return [(row, text, *spans) for row, text, spans in zip(rows, chosen, tagger.tag(chosen))]
 

@@ -35,7 +35,7 @@ CUES = {
 _CUE_KINDS = {word: kind for kind, words in CUES.items() for word in words}
 _LINKING_WORDS = ("is", "in", "on", "at", "number", "")
 
-# A text that this RE2 pattern does not match has no evidence that could be spread, so it needs no inference.
+# An RE2 pattern for the texts that can hold a pattern match or a cue.
 EVIDENCE = rf"(?i)[0-9@]|(?:^|[^a-z])(?:{'|'.join(_CUE_KINDS)})[^a-z]"
 
 CHAIN, EQUAL, SIMILAR = range(3)
@@ -57,10 +57,16 @@ class Token(NamedTuple):
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained field, and the number of each feature in it. Number 0 stands for unknown features."""
+    """A trained field.
+
+    Attributes:
+        features: The number of each feature in the field. Number 0 stands for unknown features.
+        evidence: An RE2 pattern that a text must match for the field to find anything. Any text does by default.
+    """
 
     field: RandomField
     features: dict[tuple, int]
+    evidence: str = ""
 
     @classmethod
     def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:

@@ -13,7 +13,8 @@ from hitloom.llm import queries
 from hitloom.llm.crf import Graph, RandomField
 from hitloom.llm.pii import redact_personal_data, train_tagger
 from hitloom.llm.pii_examples import plant_examples
-from hitloom.llm.pii_patterns import pattern_spans
+from hitloom.llm.pii_patterns import Span, pattern_spans
+from hitloom.llm.pii_tagger import Tagger
 from hitloom.sources.datasets import load
 from tests.comparing import rows_of
 from tests.llm.corpus import in_order, read_rows
@@ -122,3 +123,9 @@ def test_redaction(docs_of, tagger):
     redacted = redact_personal_data(docs_of(enumerate(texts)), tagger)
     expected = ["😀 Mr. [NAME] is at [EMAIL] or [PHONE].", *texts[1:]]
     assert rows_of(redacted, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_a_tagger_fitted_on_marked_spans_reads_texts_without_cues(docs_of):
+    marked = [(f"we met {name} there", [Span("name", 7, 7 + len(name))]) for name in ("Ada", "Mira", "Voss") * 5]
+    redacted = redact_personal_data(docs_of([(1, "they saw Okonkwo leave"), (2, None)]), Tagger.fit(marked))
+    assert rows_of(redacted, "doc_id", "text") == [(1, "they saw [NAME] leave"), (2, None)]
