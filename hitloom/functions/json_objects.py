@@ -1,17 +1,35 @@
 """Strict reading of JSON objects."""
 
+from hitloom.functions.sql import text
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+# All that lies before the next number outside a string, and that number, unless it stands where a key should.
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?!\s*:)'
+
 
 def object_entries(document: str) -> str:
     """The top-level (key, value) pairs in written order, or null unless the text is one whole JSON object.
 
-    A repeated key is listed each time. A value that is neither string nor null stays JSON text.
+    A repeated key is listed each time. A value that is neither string nor null stays JSON text, with its
+    numbers as they were written.
     """
-    # from_json ignores whatever follows the first value. Reading the document as the first of two
-    # array elements proves that nothing does; the second is its digest, which it cannot forge.
-    digest = f"sha1({document})"
-    pair = f"""concat('[', {document}, ',{{"":"', {digest}, '"}}]')"""
+    # from_json rounds numbers, so they pass through it as strings, marked with a digest the document cannot forge.
+    marked = f"""regexp_replace({document}, {text(_NEXT_NUMBER)}, concat('$1"', digest, '$2"'))"""
+    unmarked = f"""regexp_replace(entry.value, concat('"?', digest, '([^"]+)"?'), '$1')"""
+    restored = f"named_struct('key', entry.key, 'value', IF(contains(entry.value, digest), {unmarked}, entry.value))"
+
+    # It also ignores whatever follows the first value. Reading the document as the first of two array
+    # elements, with the digest as the second, proves that nothing does.
+    pair = f"""concat('[', {marked}, ',{{"":"', digest, '"}}]')"""
     parsed = f"from_json({pair}, 'array<map<string,string>>', {_STRICT})"
-    checked = f"IF(size(pair) = 2 AND get(pair, 1)[''] = {digest}, map_entries(get(pair, 0)), NULL)"
-    return f"transform(array({parsed}), pair -> {checked})[0]"
+    entries = f"transform(map_entries(get(pair, 0)), entry -> {restored})"
+    checked = f"IF(size(pair) = 2 AND get(pair, 1)[''] = digest, {entries}, NULL)"
+    return _with("digest", f"sha1({document})", _with("pair", parsed, checked))
+
+
+def _with(name: str, value: str, expression: str) -> str:
+    """`expression`, in which `name` stands for a `value` that is computed once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"

@@ -178,7 +178,8 @@ def test_only_whole_valid_json_objects_have_entries(frame):
     cut_or_followed = ['{"a": "', '{"a": "b"', "{} x", "{} {}", "{}, {}", "{}]", '{}, {"": null}]']
     dialects = ['{"a": "b",}', "{a: 1}", "{'a': 'b'}", '{"a": NaN}', "/* */ {}", "\N{BYTE ORDER MARK}{}"]
     bad_values = ['{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": {"b": }}']
-    invalid = no_objects + cut_or_followed + dialects + bad_values
+    bad_numbers = ['{1: "a"}', '{12 : "a"}', '{"a": 1.}', '{"a": -}', '{"a": 1e}', '{"a": +1}', '{"a": 1 2}']
+    invalid = no_objects + cut_or_followed + dialects + bad_values + bad_numbers
     documents = frame("id long, document string", list(enumerate(valid + invalid)))
     found = [entries for _, entries in rows_of(documents, "id", object_entries("document"))]
     pairs = [[(entry["key"], entry["value"]) for entry in entries] for entries in found[: len(valid)]]
@@ -186,6 +187,15 @@ def test_only_whole_valid_json_objects_have_entries(frame):
     assert found[len(valid) :] == [None] * len(invalid)
 
 
+def test_json_numbers_keep_their_text(frame):
+    values = ["1.50", "1e400", "-0", "0.10E+02", "9" * 2_000, "true", '[1.50,"2.50",{"b":-1e2}]']
+    members = [f'"k{place}": {value}' for place, value in enumerate(values)] + [r'"s": "\" 1.50 \\"']
+    padding = ', "10.0.0.1": "ES"' * 20_000
+    documents = frame("document string", [(f'{{{", ".join(members)}{padding}, "last": 2.0}}',)])
+    [[entries]] = rows_of(documents, object_entries("document"))
+    assert [entry["value"] for entry in entries] == [*values, '" 1.50 \\', *["ES"] * 20_000, "2.0"]
+
+
 def test_cache_files_are_read_whole_and_bad_ones_reported(spark, tmp_path, caplog):
     (tmp_path / "good.json").write_text(json.dumps({"192.0.2.1": "ES", "hôte": None}, indent=2))
     (tmp_path / "cut.json").write_text('{\n  "192.0.2.1": "FR",\n')
