@@ -1,11 +1,13 @@
 """How complete and orderly a log is: rejects, repeats, late lines and silences."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hitloom.functions.folds import highest
 from hitloom.functions.log_format import first_failed_piece, is_well_formed, names_client_and_time
 from hitloom.functions.log_time import millis_between, seconds_between
 from hitloom.functions.sql import named
+from hitloom.operators.joins import fits_broadcast
 from hitloom.operators.ordering import Ordered
 from hitloom.operators.parsing import parse_lines, parse_times, rejected_lines, split_lines, timed
 from hitloom.operators.sessions import SESSION_MINUTES, join_slices, sessions_by_slice, slice_of, slice_width
@@ -76,9 +78,18 @@ def attribute_rejects(lines: DataFrame, idle_minutes: float = SESSION_MINUTES) -
 
 
 def repeated_requests(requests: DataFrame) -> DataFrame:
-    """Groups of requests that are equal in everything but `seq`, as when lines are shipped twice."""
+    """Groups of requests that are equal in everything but `seq`, as when lines are shipped twice.
+
+    A first pass shuffles only hashes. If the repeated ones measure small enough to broadcast, just their rows
+    are shuffled and compared; otherwise all are, which costs less than joining them to the hashes would.
+    """
+    fields = [name for name in REQUESTS.names if name != "seq"]
+    hashed = requests.withColumn("_hash", F.xxhash64(*fields))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeats")
+    if fits_broadcast(repeated):
+        requests = hashed.join(F.broadcast(repeated), "_hash", "left_semi")
     return (
-        requests.groupBy(*(name for name in REQUESTS.names if name != "seq"))
+        requests.groupBy(*fields)
         .agg(*named(first_seq="min(seq)", last_seq="max(seq)", copies="count(*)"))
         .where("copies > 1")
         .selectExpr("first_seq", "last_seq", "copies", "client", "datetime", "method", "request")

@@ -141,6 +141,15 @@ def test_late_and_repeated_requests(visits):
     assert rows_of(log_quality.repeated_requests(requests), "first_seq", "last_seq", "copies") == [(0, 1, 2)]
 
 
+@pytest.mark.parametrize(("broadcast_limit", "narrowed"), [("10m", True), (-1, False)])
+def test_repeats_are_the_same_whether_or_not_their_hashes_are_broadcast(visits, configure, broadcast_limit, narrowed):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    unsized = ("a", 10, {"size_in_bytes": None})
+    repeats = log_quality.repeated_requests(visits(unsized, ("a", 10), ("A", 10), unsized, unsized))
+    assert rows_of(repeats, "first_seq", "last_seq", "copies") == [(0, 4, 3)]
+    assert any("/repeats-" in path for path in repeats.inputFiles()) == narrowed
+
+
 def test_idle_limit_sweep(visits):
     requests = visits(("a", 0), ("a", 300), ("a", 601))
     assert rows_of(sessions.idle_limit_sweep(requests, [5, 10])) == [(5, 2, 1, 2, 1.5, 150), (10, 1, 0, 3, 3, 601)]
