@@ -82,9 +82,9 @@ class Examples:
         """The examples that meet a condition on `part`."""
         return replace(self, counts=self.counts.where(condition))
 
-    def label_sizes(self) -> dict[str, int]:
-        """The number of examples of each label, in label order."""
-        return dict(sorted(self.counts.groupBy("label").sum("copies").collect()))
+    def label_sizes(self, condition: str = "true") -> dict[str, int]:
+        """For every label, in order, the number of its examples that meet a condition on `part`."""
+        return dict(sorted(self.counts.groupBy("label").agg(F.expr(f"sum(IF({condition}, copies, 0))")).collect()))
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,13 @@ class Classifier:
     @classmethod
     def train_on_any(cls, examples: Examples, estimator: Estimator | None = None, balance: bool = True) -> Classifier:
         """Like `train`, but having no examples is no error, so a scheduled job survives an empty day."""
-        sizes, features = examples.label_sizes(), examples.features
+        return cls._fit(examples, examples.label_sizes(), estimator, balance)
+
+    @classmethod
+    def _fit(
+        cls, examples: Examples, sizes: Mapping[str, int], estimator: Estimator | None, balance: bool
+    ) -> Classifier:
+        sizes, features = {label: size for label, size in sizes.items() if size}, examples.features
         fitted = FittedFeatures.fit(examples.counts, features.numeric_columns, features.categorical_columns)
         if not sizes:
             return cls(features, fitted, [], None)
@@ -180,8 +186,10 @@ def train_and_test(
     examples: Examples, estimator: Estimator | None = None, balance: bool = True
 ) -> tuple[Classifier, DataFrame]:
     """Hold out the examples whose `part` is true, train on the rest, and return model and confusion matrix."""
-    classifier = Classifier.train_on_any(examples.where("part IS NOT TRUE"), estimator, balance)
-    return classifier, confusion_matrix(classifier.test(examples.where("part")), list(examples.label_sizes()))
+    for_training = "part IS NOT TRUE"
+    sizes = examples.label_sizes(for_training)
+    classifier = Classifier._fit(examples.where(for_training), sizes, estimator, balance)
+    return classifier, confusion_matrix(classifier.test(examples.where("part")), list(sizes))
 
 
 def confusion_matrix(tested: DataFrame, labels: Sequence[str]) -> DataFrame:
