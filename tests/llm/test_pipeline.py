@@ -35,6 +35,14 @@ def test_later_stages_take_raw_rows_too(spark, awkward_corpus):
     assert mixed and all(count <= 3 * rows.count(row) for row, count in mixed.items())
 
 
+def test_unlabelled_rows_stay_unless_their_script_is_unknown(spark, docs_of):
+    random = Random(0)
+    rows = [(number, prose(random, 80, lang), lang) for number, lang in enumerate(["aa", "bb"] * 10)]
+    docs = docs_of([*rows, (20, prose(random, 80, "bb"), None), (21, prose(random, 80, "cc"), None)])
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert rows_of(kept, "doc_id") == [(number,) for number in range(21)]
+
+
 def test_a_near_copy_goes(spark, docs_of):
     text = prose(Random(0), 5_000)
     docs = docs_of([(3, text), (2, f"{text.upper()} mo"), (1, prose(Random(1), 5_000))])
