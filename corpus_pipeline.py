@@ -34,8 +34,8 @@ def _stage_input(docs: DataFrame) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop the rows in which none is likelier than all others together.
 
-    Null texts and texts without a letter go, and so does everything if no row has a label. Rows that stay
-    are unchanged, repeated or not, and need no label of their own.
+    Null texts, texts without a letter and texts that no learned language compresses go, and so does everything
+    if no row has a label. Rows that stay are unchanged, repeated or not, and need no label of their own.
     """
     predicted = identify_language(_stage_input(docs), learn_languages(docs))
     return predicted.where(f"lang_pred != '{UNDETERMINED}' AND score >= {MIN_LANGUAGE_SCORE}").select(*COLUMNS)
