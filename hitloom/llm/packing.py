@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.llm.arrays import as_bytes, offsets_of, scramble, text_slices
+from hitloom.llm.arrays import offsets_of, scramble, text_slices
 from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex, postings
 from hitloom.llm.tasks import DOC_ID, TEXT, share, sum_vectors
 from hitloom.llm.tokenizing import Encoder
@@ -25,6 +25,8 @@ from hitloom.scratch import materialize
 
 # What a row weighs in its shard beside its tokens. This bounds the number of rows in a shard.
 _ROW_TOKENS = 64
+# The more text is encoded at once, the more of its words are repeats.
+_ENCODED_BYTES = 4 << 20
 _TOKENIZED = "doc_id BIGINT, content BIGINT, repeat INT, topic INT, ids BINARY"
 _PIECES = """sequence_id BIGINT, offset BIGINT, doc_id BIGINT, row_id BIGINT, start BIGINT, length BIGINT,
     doc_tokens BIGINT, ids BINARY"""
@@ -101,8 +103,8 @@ def _tokenize(encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
     hash_order = np.argsort(scramble(np.arange(1, encoder.value.id_count + 1, dtype=np.uint64))).astype(np.int32)
     met = Counter()
     for batch in batches:
-        for rows in (batch[part] for part in text_slices(batch["text"])):
-            encoded, repeats = encoder.value.encode(as_bytes(rows["text"])), []
+        for rows in (batch[part] for part in text_slices(batch["text"], _ENCODED_BYTES)):
+            encoded, repeats = encoder.value.encode(rows["text"]), []
             for row in zip(rows["doc_id"].to_pylist(), rows["content"].to_pylist()):
                 repeats.append(met[row])
                 met[row] += 1
@@ -110,8 +112,8 @@ def _tokenize(encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
                 "doc_id": rows["doc_id"],
                 "content": rows["content"],
                 "repeat": np.array(repeats, np.int32),
-                "topic": np.array([hash_order.take(np.frombuffer(ids, dtype)).min() for ids in encoded]),
-                "ids": pa.array(encoded, pa.binary()),
+                "topic": np.array([hash_order.take(np.frombuffer(ids, dtype)).min() for ids in encoded.to_pylist()]),
+                "ids": encoded,
             })
 
 

@@ -1,17 +1,20 @@
 """Texts to token ids, with a vocabulary file of the `tokenizers` library."""
 
+import json
 import os
-from array import array
-from collections.abc import Sequence
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# About 100 bytes of a worker's memory each.
-_REMEMBERED_WORDS = 680_000
-_LONGEST_REMEMBERED = 48
-_STOPS = b".,;:!?"
+from hitloom.llm.arrays import offsets_of
+from hitloom.llm.pair_merges import PairMerges
+
+_LONGEST_STEM = 32
 # The Latin, Greek and Cyrillic letters, none of which combine with each other.
 _LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 _PROBE = " One twofold,\tthree's  4\n\nfive \u0301six Größe!? ÉTÉ. Слово;\r\n"
@@ -29,7 +32,9 @@ class Encoder:
     """Encodes whole texts and ends each with `end_id`. It carries its vocabulary, so executors need no file.
 
     If a tokenizer marks word ends and drops white space, a text's ids are those of its words, one after
-    the other. Words are then encoded once and remembered, which is several times faster.
+    the other, and `by_word` is true. Each distinct word of a call is then encoded once. Most words are a stem
+    of letters and perhaps some punctuation. The stems are merged side by side, which gives the library's ids
+    several times faster; everything else goes through the library itself.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -38,57 +43,77 @@ class Encoder:
         self._tokenizer.no_padding()
         self.id_count = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype(np.uint16 if self.id_count <= 1 << 16 else np.uint32)
-        self._end = array(self.dtype.char, [end_id]).tobytes()
-        self._words = _WordIds(self._tokenizer, self.dtype)
-
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = " ".join([_PROBE, *added]).encode()
-        marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._by_word = marks_word_ends and self._encode_words(probe) == self._words.encode(probe)
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, as the bytes of an array of `dtype`."""
-        encode = self._encode_words if self._by_word else self._words.encode
-        return [encode(text) + self._end for text in texts]
-
-    def _encode_words(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-
-class _WordIds(dict):
-    """Encodes a word when it is first looked up. When full, it forgets the later half: common words come early."""
-
-    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
-        super().__init__()
-        self._tokenizer, self._model, self._type_code = tokenizer, tokenizer.model, dtype.char
-        spellings = {letter: self._pre_tokens(letter) for letter in _LETTERS}
-        self._spelling = {ord(letter): found[0] for letter, found in spellings.items() if len(found) == 1}
-        self._letters = frozenset(map(chr, self._spelling))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(word) > _LONGEST_REMEMBERED:
-            return self.encode(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 2):
-                self.popitem()
-        ids = self[word] = self._encode_word(word)
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        return array(self._type_code, self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-
-    def _encode_word(self, word: bytes) -> bytes:
-        """A run of letters is one pre-token. It goes straight to the model, which saves most of the time."""
-        stem = word.rstrip(_STOPS)
-        letters = stem.decode()
-        if not letters or not self._letters.issuperset(letters):
-            return self.encode(word)
-        if stem != word:
-            return self[stem] + self[word[len(stem) :]]
-        tokens = self._model.tokenize(letters.translate(self._spelling))
-        return array(self._type_code, [token.id for token in tokens]).tobytes()
-
-    def _pre_tokens(self, text: str) -> list[str]:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        text = normalizer.normalize_str(text) if normalizer else text
-        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+        self._end = np.array([end_id], self.dtype).tobytes()
+
+        model, self.by_word = json.loads(self._tokenizer.to_str())["model"], False
+        only_merges = not any(map(model.get, ("continuing_subword_prefix", "dropout", "ignore_merges")))
+        if model.get("end_of_word_suffix") and only_merges:
+            self._stems = _StemEncoder(self._tokenizer, model, self.dtype)
+            added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+            probe = pa.array([" ".join([_PROBE, *added, *(f"word{mark}" for mark in string.punctuation)])])
+            self.by_word = self._encode_by_word(probe).equals(self._encode_whole(probe))
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """The ids of each text, as the bytes of an array of `dtype`."""
+        encode = self._encode_by_word if self.by_word else self._encode_whole
+        return pc.binary_join_element_wise(encode(texts), self._end, b"")
+
+    def _encode_whole(self, texts: pa.Array) -> pa.BinaryArray:
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(one.ids, self.dtype).tobytes() for one in encoded], pa.binary())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_each(self._encode_words, words.values)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        stems, tails = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, self._stems.letters)
+        word_sizes, stem_sizes, tail_sizes = (pc.binary_length(part).to_numpy() for part in (words, stems, tails))
+        has_stem = (stem_sizes + tail_sizes == word_sizes) & (stem_sizes <= _LONGEST_STEM)
+        stem_ids = _once_each(self._stems.encode, pc.utf8_lower(pc.if_else(has_stem, stems, "")))
+        other_ids = _once_each(self._encode_whole, pc.if_else(has_stem, tails, words))
+        return pc.binary_join_element_wise(stem_ids, other_ids, b"")
+
+
+class _StemEncoder:
+    """Encodes runs of `letters`: those that the tokenizer spells with one symbol per byte of their lower case."""
+
+    def __init__(self, tokenizer: Tokenizer, model: dict, dtype: np.dtype):
+        ids, suffix = model["vocab"], model["end_of_word_suffix"]
+        self._merges, self._dtype = PairMerges(ids, model["merges"]), dtype
+
+        lower_case, symbols = dict(zip(_LETTERS, pc.utf8_lower(pa.array(_LETTERS)).to_pylist())), {}
+        for letter in lower_case.values():
+            spelled = "".join(_pre_tokens(tokenizer, letter))
+            if len(spelled) == len(letter.encode()) and all(one in ids and one + suffix in ids for one in spelled):
+                symbols = dict(zip(letter.encode(), spelled)) | symbols
+        self.letters = "".join(
+            letter
+            for letter, lower in lower_case.items()
+            if list(map(list, _pre_tokens(tokenizer, letter))) == [list(map(symbols.get, lower.encode()))]
+        )
+        self._inner_ids, self._last_ids = np.zeros((2, 256), np.int32)
+        for byte, symbol in symbols.items():
+            self._inner_ids[byte], self._last_ids[byte] = ids[symbol], ids[symbol + suffix]
+
+    def encode(self, stems: pa.Array) -> pa.BinaryArray:
+        """The ids of stems that are in lower case already."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(stems)], stems.cast(pa.binary())), b"")[0]
+        data, sizes = np.frombuffer(joined.as_py(), np.uint8), pc.binary_length(stems).to_numpy()
+        symbols, last = self._inner_ids[data], np.cumsum(sizes)[sizes > 0] - 1
+        symbols[last] = self._last_ids[data[last]]
+        ids, sizes = self._merges.apply(symbols, sizes)
+        buffers = offsets_of(sizes * self._dtype.itemsize).astype(np.int32), ids.astype(self._dtype)
+        return pa.Array.from_buffers(pa.binary(), len(stems), [None, *map(pa.py_buffer, buffers)])
+
+
+def _once_each(encode: Callable[[pa.Array], pa.BinaryArray], texts: pa.Array) -> pa.BinaryArray:
+    distinct = texts.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
+
+
+def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    text = normalizer.normalize_str(text) if normalizer else text
+    return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]

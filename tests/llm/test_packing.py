@@ -1,15 +1,18 @@
 import math
+import string
 import zlib
 from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from hitloom.llm import queries
 from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex
 from hitloom.llm.packing import assemble_sequences, pack_documents
+from hitloom.llm.pair_merges import PairMerges
 from hitloom.llm.tokenizing import Encoder, vocabulary_file
 from hitloom.sources.datasets import load
 from tests.comparing import rows_of
@@ -26,6 +29,10 @@ def plain_ids(vocabulary: str, texts: list[str | None]) -> list[bytes]:
     return [np.array([*one.ids, 2], "<u4").tobytes() for one in encoded]
 
 
+def own_ids(encoder: Encoder, texts: pa.Array) -> list[bytes]:
+    return [np.frombuffer(ids, encoder.dtype).astype("<u4").tobytes() for ids in encoder.encode(texts).to_pylist()]
+
+
 def test_pieces_make_up_every_document_and_fill_sequences(spark, any_corpus, vocabulary):
     pieces = pack_documents(load(spark, any_corpus, "documents"), vocabulary, 2, 512, shard_sequences=40).collect()
     rebuilt, filled = defaultdict(bytes), Counter()
@@ -53,16 +60,36 @@ def test_query_checksums(spark, small_site, vocabulary):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoding_equals_the_tokenizer_on_any_text(name, monkeypatch):
-    monkeypatch.setattr("hitloom.llm.tokenizing._REMEMBERED_WORDS", 50)
+def test_encoding_equals_the_tokenizer_on_any_text(name):
     random = Random(0)
     parts = [*"aBΣςİß1'.,é \t\n\x0b\x1c\x85\u00a0\u0301\u2003\x00😀", "'s", "the", " ", "ing", "<|endoftext|>"]
     parts = parts * 20 + list(map(chr, range(0x80, 0x530)))
     texts = ["".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(999)] + ["é" * 100]
     encoder = Encoder(vocabulary_file(name), 2)
-    encoded = [ids for start in range(0, 1_000, 50) for ids in encoder.encode([t.encode() for t in texts[start:][:50]])]
-    widened = [np.frombuffer(ids, encoder.dtype).astype("<u4").tobytes() for ids in encoded]
-    assert widened == plain_ids(vocabulary_file(name), texts)
+    encoded = [ids for start in range(0, 1_000, 50) for ids in own_ids(encoder, pa.array(texts)[start : start + 50])]
+    assert encoded == plain_ids(vocabulary_file(name), texts)
+
+
+@pytest.mark.parametrize("text_type", [pa.string(), pa.large_string()])
+def test_stems_of_any_letters_and_length_get_the_tokenizers_ids(vocabulary, text_type):
+    random, encoder = Random(0), Encoder(vocabulary, 2)
+    letters = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+    alphabets = ["a", "ha", "etaoinshr", string.ascii_letters, "äöüßéèñçeinST", letters]
+    stems = ["".join(random.choices(alphabet, k=random.randint(1, 36))) for alphabet in alphabets for _ in range(2_000)]
+    known = [token.removesuffix("</w>") for token in sorted(Tokenizer.from_file(vocabulary).get_vocab())]
+    texts = [stem + "".join(random.choices(string.punctuation, k=random.randint(0, 2))) for stem in stems + known]
+    assert encoder.by_word
+    for batch in (texts + letters, [], [""], [" \n"], ["?!"], ["a"]):
+        assert own_ids(encoder, pa.array(batch, text_type)) == plain_ids(vocabulary, batch)
+
+
+def test_the_best_pair_merges_first_and_of_equal_ones_the_leftmost():
+    ids = {"a": 0, "b": 1, "ab": 2, "aa": 3, "aab": 4}
+    merges = PairMerges(ids, [("a", "b"), ("a", "a"), ("a", "ab")])
+    words = ["aaa", "", "aab", "b", "aaab", "ba"]
+    merged, sizes = merges.apply(np.array([ids[letter] for letter in "".join(words)]), np.array(list(map(len, words))))
+    assert [list(ids)[one] for one in merged] == ["aa", "a", "aab", "b", "aa", "ab", "b", "a"]
+    assert sizes.tolist() == [2, 0, 1, 1, 2, 2]
 
 
 def test_scores_follow_the_formula():
