@@ -16,11 +16,30 @@ class CorpusStatistics:
 
     idf: np.ndarray
     mean_length: float
+    documents: int
+    is_shared: np.ndarray
 
     @classmethod
     def of(cls, document_frequencies: np.ndarray, documents: int, tokens: int) -> "CorpusStatistics":
         idf = np.log1p((documents - document_frequencies + 0.5) / (document_frequencies + 0.5))
-        return cls(idf, tokens / max(documents, 1))
+        return cls(idf, tokens / max(documents, 1), int(documents), document_frequencies > 1)
+
+    def weights(self, terms: np.ndarray, frequencies: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """What each term adds to the score of a document of that length that has it so often."""
+        saturation = K1 * (1 - B + B * lengths / self.mean_length)
+        return self.idf[terms] * frequencies * (K1 + 1) / (frequencies + saturation)
+
+    def weight_limit(self) -> float:
+        """A number that no weight reaches."""
+        return self.idf.max() * (K1 + 1)
+
+    def query_for(self, document: np.ndarray, size: int) -> np.ndarray:
+        """The most telling terms that another document has too, filled up to `size` with a term that none has."""
+        terms, frequencies = np.unique(document, return_counts=True)
+        weights = self.weights(terms, frequencies, len(document)) * self.is_shared[terms]
+        query = np.full(size, len(self.idf))
+        query[: len(terms)] = terms[np.argsort(-weights, kind="stable")[:size]]
+        return query
 
 
 def postings(documents: Sequence[np.ndarray], term_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

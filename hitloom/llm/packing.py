@@ -1,9 +1,10 @@
 """Packing documents into training sequences by lexical retrieval, so that a sequence holds related texts.
 
-Documents are tokenized once and dealt into shards of bounded size. A MinHash of their tokens decides the
-shard, so texts that share words tend to meet. Each shard builds a BM25 index, with statistics of the whole
-corpus. A sequence opens with a seed document and is filled with the seed's best unused neighbours. The one
-that overflows it is cut and seeds the next, so only the last sequence of a shard needs padding.
+Documents are tokenized once, and each text's best BM25 neighbour is searched in the whole corpus. Those links
+form trees, which are laid end to end and cut into shards of bounded size. Each shard builds a BM25 index, with
+statistics of the whole corpus. A sequence opens with a seed document and is filled with the seed's best unused
+neighbours there. The one that overflows it is cut and seeds the next, so only the last sequence of a shard
+needs padding.
 """
 
 import math
@@ -17,17 +18,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.llm.arrays import offsets_of, scramble, text_slices
+from hitloom.functions.folds import total
+from hitloom.functions.sql import aliased, named
+from hitloom.llm.arrays import offsets_of, text_slices
 from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex, postings
+from hitloom.llm.neighbours import best_neighbours, tree_paths
 from hitloom.llm.tasks import DOC_ID, TEXT, share, sum_vectors
 from hitloom.llm.tokenizing import Encoder
+from hitloom.operators.joins import lookup_join
+from hitloom.operators.ordering import Ordered
 from hitloom.scratch import materialize
 
 # What a row weighs in its shard beside its tokens. This bounds the number of rows in a shard.
 _ROW_TOKENS = 64
 # The more text is encoded at once, the more of its words are repeats.
 _ENCODED_BYTES = 4 << 20
-_TOKENIZED = "doc_id BIGINT, content BIGINT, repeat INT, topic INT, ids BINARY"
+# Copies of one text that fill more than this share of a shard would end up in the same sequences.
+_CROWDING_SHARE = 1 / 8
+# Up to so many rows, their shards are broadcast, which saves a shuffle of the ids.
+_BROADCAST_ROWS = 2_000_000
+_TOKENIZED = "doc_id BIGINT, content BIGINT, repeat INT, ids BINARY"
 _PIECES = """sequence_id BIGINT, offset BIGINT, doc_id BIGINT, row_id BIGINT, start BIGINT, length BIGINT,
     doc_tokens BIGINT, ids BINARY"""
 
@@ -49,22 +59,32 @@ def pack_documents(
     left, and of equally good neighbours the smaller id goes first.
 
     A shard has about `shard_sequences` sequences, and a task needs some 30 bytes for each of their tokens.
-    A seed asks the index for its `query_terms` most telling terms.
+    A text asks for its `query_terms` most telling terms. It shares a shard with its best neighbour in the whole
+    corpus, unless a shard ends between them or it is one of a crowd of copies.
     """
     spark, encoder = docs.sparkSession, Encoder(tokenizer_path, end_id)
     dtype, id_count = encoder.dtype, encoder.id_count
     texts = docs.selectExpr(DOC_ID, f"{TEXT} AS text").selectExpr("*", "xxhash64(text) AS content")
-    tokenized = materialize(texts.mapInArrow(partial(_tokenize, share(spark, encoder)), _TOKENIZED), "tokens")
-
-    counts = sum_vectors(tokenized.select("topic", "ids"), partial(_count, dtype, id_count), 3 * id_count)
-    frequencies, topic_rows, topic_tokens = counts.astype(np.int64).reshape(3, id_count)
-    statistics = share(spark, CorpusStatistics.of(frequencies, topic_rows.sum(), topic_tokens.sum()))
-    sharded = _with_shards(tokenized, topic_tokens + _ROW_TOKENS * topic_rows, shard_sequences * sequence_length)
+    tokenized = texts.mapInArrow(partial(_tokenize, share(spark, encoder)), _TOKENIZED)
+    # Once stored, a row's number is fixed, whatever is retried later.
+    measures = aliased(row="monotonically_increasing_id()", size=f"length(ids) div {dtype.itemsize} + {_ROW_TOKENS}")
+    tokenized = materialize(tokenized.selectExpr("*", *measures), "tokens")
+
+    counts = sum_vectors(tokenized.select("ids"), partial(_count, dtype, id_count), id_count + 2).astype(np.int64)
+    row_count, tokens = counts[-2:].tolist()
+    statistics = share(spark, CorpusStatistics.of(counts[:-2], row_count, tokens))
+    size = tokens + _ROW_TOKENS * row_count
+    if (shard_count := math.ceil(size / (shard_sequences * sequence_length))) > 1:
+        paths = tree_paths(best_neighbours(tokenized, dtype, statistics, query_terms))
+        shards = _shards_of_rows(tokenized.drop("ids"), paths, math.ceil(size / shard_count))
+        sharded = tokenized.join(F.broadcast(shards) if row_count <= _BROADCAST_ROWS else shards, "row")
+    else:
+        sharded = tokenized.selectExpr("*", "0L AS shard")
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         return _pack_shard(rows, dtype, statistics.value, sequence_length, query_terms)
 
-    return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    return sharded.select("shard", "doc_id", "content", "ids").groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -98,9 +118,7 @@ def fill_sequences(
 
 
 def _tokenize(encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's `ids`, its `topic` (the id with the smallest hash), and how often the task has met it before."""
-    dtype = encoder.value.dtype
-    hash_order = np.argsort(scramble(np.arange(1, encoder.value.id_count + 1, dtype=np.uint64))).astype(np.int32)
+    """Each row's `ids`, and how often the task has met it before."""
     met = Counter()
     for batch in batches:
         for rows in (batch[part] for part in text_slices(batch["text"], _ENCODED_BYTES)):
@@ -112,32 +130,30 @@ def _tokenize(encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
                 "doc_id": rows["doc_id"],
                 "content": rows["content"],
                 "repeat": np.array(repeats, np.int32),
-                "topic": np.array([hash_order.take(np.frombuffer(ids, dtype)).min() for ids in encoded.to_pylist()]),
                 "ids": encoded,
             })
 
 
 def _count(dtype: np.dtype, id_count: int, batch: pa.RecordBatch) -> np.ndarray:
-    """The number of documents by term, and the numbers of rows and of tokens by topic."""
-    documents, topics = [np.frombuffer(ids.as_buffer(), dtype) for ids in batch["ids"]], np.asarray(batch["topic"])
+    """The number of documents by term, then the numbers of rows and of tokens."""
+    documents = [np.frombuffer(ids.as_buffer(), dtype) for ids in batch["ids"]]
     terms = (postings(documents[part], id_count)[0] for part in text_slices(batch["ids"]))
     by_term = sum((np.bincount(found, minlength=id_count) for found in terms), np.zeros(id_count))
-    by_topic = (np.bincount(topics, weights, id_count) for weights in (None, list(map(len, documents))))
-    return np.concatenate([by_term, *by_topic])
+    return np.append(by_term, [len(documents), sum(map(len, documents))])
 
 
-def _with_shards(tokenized: DataFrame, topic_sizes: np.ndarray, shard_size: int) -> DataFrame:
-    """Lay the topics end to end and cut that line into shards. A row falls on a hashed point of its topic's stretch.
+def _shards_of_rows(rows: DataFrame, paths: DataFrame, shard_size: int) -> DataFrame:
+    """Lay the rows end to end in the order of their texts' paths, and cut that line into shards.
 
-    Small topics so share a shard, and a large one is spread over as many as it needs.
+    Of a crowd of copies only the first keeps its place. The others fall on hashed points between the trees.
     """
-    total, topics = int(topic_sizes.sum()), np.flatnonzero(topic_sizes)
-    even_size = math.ceil(total / math.ceil(total / shard_size)) if total else 1
-    stretches = pa.table({"topic": topics, "begins": offsets_of(topic_sizes)[topics], "size": topic_sizes[topics]})
-    # There is at most one topic per id of the vocabulary.
-    placed = tokenized.join(F.broadcast(tokenized.sparkSession.createDataFrame(stretches)), "topic")
-    shard = f"(begins + pmod(xxhash64(doc_id, content, repeat), size)) div {even_size} AS shard"
-    return placed.selectExpr(shard, "doc_id", "content", "ids")
+    copies = rows.groupBy("content").agg(*named(filled="sum(size)", kept="min(struct(doc_id, row)).row"))
+    texts = materialize(paths.join(copies, "content"), "paths")
+    stays = f"row = kept OR filled <= {int(_CROWDING_SHARE * shard_size)}"
+    path = f"IF({stays}, path, array(xxhash64(doc_id, content, repeat))) AS path"
+    placed = lookup_join(rows, texts, ["content"], spread_by="row").selectExpr(path, "doc_id", "row", "size")
+    line = Ordered.of(materialize(placed, "places"), ["path", "doc_id", "row"]).running({"reached": total("size")})
+    return materialize(line.rows().selectExpr("row", f"(reached - size) div {shard_size} AS shard"), "shards")
 
 
 def _pack_shard(

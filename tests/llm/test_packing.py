@@ -121,3 +121,16 @@ def test_a_large_group_of_copies_is_spread_over_shards(docs_of, vocabulary):
     pieces = pack_documents(docs, vocabulary, 2, sequence_length=256, shard_sequences=25)
     sizes = Counter(rows_of(pieces.where("start = 0"), "shiftright(sequence_id, 32)")).values()
     assert len(sizes) >= 8 and max(sizes) < 2 * 1_200 / len(sizes)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_related_texts_meet_among_many_shards(docs_of, vocabulary, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("hitloom.llm.packing._BROADCAST_ROWS", broadcast_rows, raising=False)
+    random, tokens = Random(0), sorted(Tokenizer.from_file(vocabulary).get_vocab())
+    words = [token[:-4] for token in tokens if token.endswith("</w>") and token.isascii() and token[:-4].isalpha()]
+    subjects = [random.sample(words, 10) for _ in range(150)]
+    rows = [(number, " ".join(2 * subjects[number % 150] + random.sample(words, 20))) for number in range(300)]
+    pieces = pack_documents(docs_of(rows), vocabulary, 2, sequence_length=256, shard_sequences=10)
+    shards = dict(rows_of(pieces.where("start = 0"), "doc_id", "shiftright(sequence_id, 32)"))
+    assert len(shards) == 300 and len(set(shards.values())) >= 12
+    assert sum(shards[number] != shards[number + 150] for number in range(150)) < len(set(shards.values()))
