@@ -83,10 +83,10 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th vector, the five others with the largest inner product, in steps of 1/256."""
-    # Rounding would turn NaN into 0; a null component keeps the vector out of the search.
-    steps = "transform(embedding, x -> IF(isnan(x), NULL, floor(256 * double(x)))) AS embedding"
+    # floor() turns NaN into 0 and stops at 64 bits. Large components are whole numbers without it.
+    steps = "transform(embedding, x -> IF(abs(x) < 1e15, floor(256 * double(x)), 256 * double(x))) AS embedding"
     vectors = load(spark, data_dir, "embeddings").selectExpr("vec_id", steps)
-    return top_k_by_inner_product(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    return top_k_by_inner_product(vectors.where("vec_id % 50 = 0"), vectors, k=5, whole=True)
 
 
 NEAREST_VECTORS_SQL = """

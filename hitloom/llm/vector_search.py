@@ -8,8 +8,11 @@ Queries and candidates are both dealt into blocks, and each pair of blocks is on
 work. Neither side is broadcast, so both may be large.
 """
 
+import heapq
 import math
+import sys
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,11 @@ _FIRST_CHUNK, _LARGEST_CHUNK = 32, 2_048
 _COMPACT_BELOW = 1 / 16
 # Bounds are widened by this share of the largest possible score, so rounding never drops a winner.
 _ROUNDING = 1e-9
+# Two vectors with squared lengths below these cannot have a score that overflows.
+_SAFE_WHOLE, _SAFE_DOUBLE = 9.2e18, 1e307
+# A score that overflows is ranked by its `excess`: its exact value, shifted by half the range of so many bytes.
+# All other scores share one that sorts between the negative and the positive of those.
+_EXCESS_BYTES, _NO_EXCESS = 264, b"\x80"
 
 
 def top_k_by_inner_product(
@@ -36,21 +44,23 @@ def top_k_by_inner_product(
     k: int = 5,
     queries_per_block: int = 8_192,
     candidates_per_block: int = 16_384,
+    whole: bool = False,
 ) -> DataFrame:
     """Each query's `k` best candidates: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both tables have a `vec_id` and an `embedding`. Scores are exact integers if both hold integers, else
-    doubles. Ties go to the smaller id, and a candidate with the query's own id is passed over. A shorter
-    vector counts as filled up with zeros. Repeated candidates each take a rank; of queries with the same
-    id, the smallest vector is used.
+    Both tables have a `vec_id` and an `embedding`. Scores are exact integers if both hold integers, or doubles
+    that are declared to be `whole` numbers; else they are doubles. Ties go to the smaller id, and a candidate with
+    the query's own id is passed over. A shorter vector counts as filled up with zeros. Repeated candidates each
+    take a rank; of queries with the same id, the smallest vector is used.
 
-    A row takes no part if its id, its vector or a component is null or not finite, or if the score of
-    the vector with itself would overflow.
+    A row takes no part if its id, its vector or a component is null or not finite. A pair whose score does not
+    fit 64 bits is ranked by its exact value, and its `score` is null.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    whole = all(isinstance(df.schema["embedding"].dataType.elementType, IntegralType) for df in (queries, candidates))
-    kind = "BIGINT" if whole else "DOUBLE"
+    types = (df.schema["embedding"].dataType.elementType for df in (queries, candidates))
+    kind = "BIGINT" if all(isinstance(one, IntegralType) for one in types) else "DOUBLE"
+    whole = whole or kind == "BIGINT"
     query_blocks = max(math.ceil(queries.count() / queries_per_block), 1)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     candidate_blocks = math.ceil(max(candidates.count() / candidates_per_block, cores / query_blocks))
@@ -60,16 +70,16 @@ def top_k_by_inner_product(
     query_tiles = _tiles(queries, query_blocks, candidate_blocks, f"own * {candidate_blocks} + other")
     candidate_tiles = _tiles(candidates, candidate_blocks, query_blocks, f"other * {candidate_blocks} + own")
     found = query_tiles.cogroup(candidate_tiles).applyInArrow(
-        lambda left, right: _search_tile(left, right, k), f"query_id BIGINT, vec_id BIGINT, score {kind}"
+        lambda left, right: _search_tile(left, right, k, whole),
+        f"query_id BIGINT, vec_id BIGINT, score {'BIGINT' if whole else 'DOUBLE'}, excess BINARY",
     )
-    best = first_rows_per_group(found, "query_id", ["-score", "vec_id"], k)
+    best = first_rows_per_group(found, "query_id", ["-excess", "-score", "vec_id"], k)
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame, kind: str) -> DataFrame:
-    # The sum is null or NaN if a component is, and neither passes the comparison.
-    squared_length = "aggregate(embedding, 0D, (total, x) -> total + double(x) * double(x))"
-    usable = vectors.where(f"vec_id IS NOT NULL AND {squared_length} < {'9.2e18' if kind == 'BIGINT' else '1e308'}")
+    # Spark sorts NaN above infinity, and a null passes no comparison.
+    usable = vectors.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('Infinity'))")
     return usable.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", f"CAST(embedding AS ARRAY<{kind}>) AS embedding")
 
 
@@ -126,19 +136,58 @@ def surviving_pairs(
     return query, candidate
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    if not len(queries) or not len(candidates):
-        score = queries.schema.field("embedding").type.value_type
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score}).empty_table()
-    width = max(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in (queries, candidates))
-    query_rows, candidate_rows = (_matrix(side["embedding"], width) for side in (queries, candidates))
+def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, whole: bool) -> pa.Table:
+    (short_queries, long_queries), (short, long) = (_by_length(side, whole) for side in (queries, candidates))
+    searches = [
+        (_search_by_bounds, short_queries, short),
+        (_search_unbounded, short_queries, long),
+        (_search_unbounded, long_queries, candidates),
+    ]
+    found = [search(asked, offered, k, whole) for search, asked, offered in searches if len(asked) and len(offered)]
+    return pa.concat_tables([_pairs_schema(whole).empty_table(), *found])
+
+
+def _pairs_schema(whole: bool) -> pa.Schema:
+    score = pa.int64() if whole else pa.float64()
+    return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score, "excess": pa.binary()})
+
+
+def _by_length(vectors: pa.Table, whole: bool) -> tuple[pa.Table, pa.Table]:
+    """The vectors whose scores with each other surely fit 64 bits, and the longer ones."""
+    if not len(vectors):
+        return vectors, vectors
+    [rows] = _matrices(vectors)
+    with np.errstate(over="ignore"):
+        is_short = np.square(rows, dtype=np.float64).sum(axis=1) < (_SAFE_WHOLE if whole else _SAFE_DOUBLE)
+    return vectors.filter(is_short), vectors.filter(~is_short)
+
+
+def _search_unbounded(queries: pa.Table, candidates: pa.Table, k: int, whole: bool) -> pa.Table:
+    """Score every pair in Python's own numbers, which cannot overflow."""
+    query_rows, candidate_rows = map(np.frompyfunc(int if whole else Fraction, 1, 1), _matrices(queries, candidates))
+    stored, lowest, highest = (int, -(2**63), 2**63 - 1) if whole else (float, -sys.float_info.max, sys.float_info.max)
+    ids, pairs = candidates["vec_id"].to_pylist(), []
+    for query_id, row in zip(queries["vec_id"].to_pylist(), query_rows):
+        others = (pair for pair in zip(candidate_rows @ row, ids) if pair[1] != query_id)
+        for exact, vec_id in heapq.nsmallest(k, others, lambda pair: (-pair[0], pair[1])):
+            if lowest <= exact <= highest:
+                score, excess = stored(exact), _NO_EXCESS
+            else:
+                score, excess = None, (int(exact) + 256**_EXCESS_BYTES // 2).to_bytes(_EXCESS_BYTES)
+            pairs.append({"query_id": query_id, "vec_id": vec_id, "score": score, "excess": excess})
+    return pa.Table.from_pylist(pairs, _pairs_schema(whole))
+
+
+def _search_by_bounds(queries: pa.Table, candidates: pa.Table, k: int, whole: bool) -> pa.Table:
+    query_rows, candidate_rows = (rows.astype(np.int64) if whole else rows for rows in _matrices(queries, candidates))
 
     # The dimensions that weigh most come first, so that the bounds tighten early.
     order = np.argsort(-np.abs(query_rows).mean(axis=0) * np.abs(candidate_rows).mean(axis=0))
     asked = VerticalVectors.of(np.asarray(queries["vec_id"]), query_rows[:, order])
     offered = VerticalVectors.of(np.asarray(candidates["vec_id"]), candidate_rows[:, order])
     groups = (asked[start : start + _QUERIES_AT_ONCE] for start in range(0, len(queries), _QUERIES_AT_ONCE))
-    return pa.concat_tables(_search(group, offered, k) for group in groups)
+    found = pa.concat_tables(_search(group, offered, k) for group in groups)
+    return found.append_column("excess", pa.repeat(_NO_EXCESS, len(found)))
 
 
 def _search(queries: VerticalVectors, candidates: VerticalVectors, k: int) -> pa.Table:
@@ -163,6 +212,11 @@ def _search(queries: VerticalVectors, candidates: VerticalVectors, k: int) -> pa
     return pa.table({"query_id": queries.ids[owners], "vec_id": ids, "score": scores})
 
 
+def _matrices(*sides: pa.Table) -> list[np.ndarray]:
+    width = max(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in sides)
+    return [_matrix(side["embedding"], width) for side in sides]
+
+
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows, filled with zeros to a whole number of steps."""
     components, steps = flat(vectors), max(math.ceil(width / _DIMENSIONS_PER_STEP), 1)

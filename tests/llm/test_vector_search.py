@@ -1,5 +1,8 @@
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from hitloom.llm import queries
@@ -31,10 +34,30 @@ def test_odd_rows(spark):
     rows = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [3]), (3, []), (None, [9, 9]), (4, [2**40, 0]), (5, [1, None])]
     table = vectors(spark, rows)
     found = top_k_by_inner_product(table.where("vec_id = 1"), table)
-    assert rows_of(found) == [(1, 1, 2, 3), (1, 2, 2, 3), (1, 3, 3, 0)]
+    assert rows_of(found) == [(1, 1, 4, 2**40), (1, 2, 2, 3), (1, 3, 2, 3), (1, 4, 3, 0)]
     assert rows_of(top_k_by_inner_product(table, table.limit(0))) == []
 
 
+def test_every_finite_vector_takes_part_and_only_a_score_that_overflows_is_null(spark, tmp_path):
+    finite = {0: [1.0, 0.0], 50: [2.0**24, 1.0], 100: [-0.3, 2.0**100], 1: [2.0**24, 2.0], 2: [2.0**24, 3.0]}
+    finite |= {3: [-(2.0**100), 0.5]}
+    rows = finite | {150: [math.inf, 0.0], 4: [1.0, -math.inf], 5: [math.nan, 1.0], 6: [None, 1.0], 7: None}
+    embeddings = pa.array(rows.values(), pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": list(rows), "embedding": embeddings}), tmp_path / "embeddings.parquet")
+    steps, expected = {one: np.array([math.floor(256 * x) for x in finite[one]], object) for one in finite}, []
+    for query in (0, 50, 100):
+        best = sorted((-(steps[query] @ steps[other]), other) for other in steps if other != query)
+        for rank, (score, other) in enumerate(best, 1):
+            expected.append((query, rank, other, -score if abs(score) < 2**63 else None))
+    assert rows_of(queries.exact_top_k(spark, str(tmp_path))) == expected
+
+
+def test_doubles_that_overflow_keep_their_rank(spark):
+    table = vectors(spark, [(1, [1e200]), (2, [2.0]), (3, [1e200]), (4, [1e201]), (5, [-1e200])])
+    found = top_k_by_inner_product(table.where("vec_id = 1"), table)
+    assert rows_of(found) == [(1, 1, 4, None), (1, 2, 3, None), (1, 3, 2, 2e200), (1, 4, 5, None)]
+
+
 def test_exactly_the_pairs_that_reach_the_floor_survive():
     matrix = np.random.default_rng(1).integers(-50, 50, (500, 32))
     scores = matrix[:10] @ matrix.T
