@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from hitloom.llm.arrays import offsets_of
+from hitloom.llm.arrays import offsets_of, ranges
 
 # The token that ends a document: a word that no text has, spelled as a piece that no word has.
 END, _END_PIECE = b"", b"\n"
 _WORD_START = "▁"
 MAX_WORD_BYTES = 1 << 16
+# The logarithm of 0, kept finite so that it can be subtracted from itself.
+_UNREACHED = -1e300
+
+# From cells and a column of lengths, the scores of the pieces by which a sweep reaches those cells.
+_Pieces = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Vocabulary:
@@ -68,15 +73,12 @@ class Lattice:
     The words lie in one row of cells, each after a cell of its own that no piece covers. The value of a
     cell is about the segmentations up to, or on from, the end of its byte.
 
-    A word takes a step per byte, so one beyond MAX_WORD_BYTES is laid out as stretches of that length. All of it
-    is scored, but no piece spans two stretches.
+    A word takes a step per byte, so one beyond MAX_WORD_BYTES is worked on as stretches of that length, side by
+    side. Each starts from the last values of the one before, so pieces that span two stretches count too.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: Sequence[bytes]):
         spelled = [b" " + word if word != END else _END_PIECE for word in words]
-        self._stretches = -(-np.fromiter(map(len, spelled), np.int64) // MAX_WORD_BYTES)
-        if self._stretches.max() > 1:
-            spelled = [word[at : at + MAX_WORD_BYTES] for word in spelled for at in range(0, len(word), MAX_WORD_BYTES)]
         self._size = len(vocabulary.prior)
         self._lengths = np.fromiter(map(len, spelled), np.int64)
         self._origins = offsets_of(self._lengths + 1)[:-1]
@@ -91,43 +93,62 @@ class Lattice:
             layers[-1][cells] = nodes
             cells, nodes = cells[nodes > 0] + 1, nodes[nodes > 0]
         self._nodes = np.array(layers[:-1])
+        self._spans = np.arange(1, len(self._nodes) + 1)[:, None]
 
     def log_probabilities(self, scores: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability, given that of each piece."""
-        totals = self._forward(scores[self._nodes])[self._origins + self._lengths]
-        return np.add.reduceat(totals, offsets_of(self._stretches)[:-1])
+        return self._forward(scores[self._nodes])[self._origins + self._lengths]
 
     def expected_counts(self, scores: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if each word is segmented `word_counts` times by these scores."""
         edges = scores[self._nodes]
         forward, backward = self._forward(edges), self._backward(edges)
-        weights = np.log(word_counts).repeat(self._stretches) - forward[self._origins + self._lengths]
+        weights = np.log(word_counts) - forward[self._origins + self._lengths]
         backward[:-1] += weights.repeat(self._lengths + 1)
         layers, cells = np.nonzero(edges > -np.inf)
         uses = np.exp(forward[cells - layers - 1] + edges[layers, cells] + backward[cells])
         return np.bincount(self._nodes[layers, cells], uses, self._size)
 
     def _forward(self, edges: np.ndarray) -> np.ndarray:
-        totals = np.zeros(edges.shape[1])
-        for step, origins, spans in self._steps(self._origins):
-            cells = origins + step
-            totals[cells] = _log_sum(totals[cells - spans] + edges[: len(spans)].take(cells, axis=1))
-        return totals
+        return self._sweep(self._origins, 1, lambda cells, spans: edges[: len(spans)].take(cells, axis=1))
 
     def _backward(self, edges: np.ndarray) -> np.ndarray:
-        totals = np.zeros(edges.shape[1])
-        for step, ends, spans in self._steps(self._origins + self._lengths):
-            reached = ends - step + spans
-            totals[ends - step] = _log_sum(totals[reached] + edges[spans - 1, reached])
+        # Cells are counted from the end. A span beyond it so wraps to the first cells, where no such piece ends.
+        ends = self._origins + self._lengths - edges.shape[1]
+        return self._sweep(ends, -1, lambda cells, spans: edges[spans - 1, cells + spans])
+
+    def _sweep(self, anchors: np.ndarray, direction: int, pieces: _Pieces) -> np.ndarray:
+        """The value of every cell, going in one direction from each word's anchor."""
+        totals, stretches = np.zeros(self._nodes.shape[1]), -(-self._lengths // MAX_WORD_BYTES)
+        passed = ranges(0, stretches) * MAX_WORD_BYTES
+        anchors, left = anchors.repeat(stretches) + direction * passed, self._lengths.repeat(stretches) - passed
+        if len(continued := anchors[left > MAX_WORD_BYTES]):
+            self._carry(totals, continued, direction, pieces)
+        for step, active in _steps(anchors, np.minimum(left, MAX_WORD_BYTES)):
+            cells, spans = active + direction * step, self._spans if len(continued) else self._spans[:step]
+            totals[cells] = _log_sum(totals[cells - direction * spans] + pieces(cells, spans))
         return totals
 
-    def _steps(self, anchors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each step from 1: the anchors of the words that are so long, and a column of possible piece lengths."""
-        order = np.argsort(self._lengths)
-        anchors, lengths = anchors[order], self._lengths[order]
-        spans = np.arange(1, len(self._nodes) + 1)[:, None]
-        for step, shorter in enumerate(np.searchsorted(lengths, np.arange(lengths[-1]), "right"), 1):
-            yield step, anchors[shorter:], spans[:step]
+    def _carry(self, totals: np.ndarray, anchors: np.ndarray, direction: int, pieces: _Pieces) -> None:
+        """Fill in the last values, one longest piece's worth, of the full stretches at these anchors.
+
+        They are weighted sums of as many values before the stretch. The weights, as [cell reached, cell left,
+        stretch] with the nearest cell first, are found for all stretches at once and then applied in turn.
+        """
+        weights = np.where(self._spans == self._spans.T, 0, _UNREACHED)[:, :, None].repeat(len(anchors), axis=2)
+        for step in range(1, MAX_WORD_BYTES + 1):
+            reached = _log_sum(weights + pieces(anchors + direction * step, self._spans)[:, None])
+            weights = np.concatenate([reached[None], weights[:-1]])
+        for stretch, before in enumerate(anchors[:, None] - direction * (self._spans.T - 1)):
+            totals[before + direction * MAX_WORD_BYTES] = _log_sum((weights[:, :, stretch] + totals[before]).T)
+
+
+def _steps(anchors: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each step from 1, the anchors of the stretches that are so long."""
+    order = np.argsort(lengths)
+    anchors, lengths = anchors[order], lengths[order]
+    for step, shorter in enumerate(np.searchsorted(lengths, np.arange(lengths[-1]), "right"), 1):
+        yield step, anchors[shorter:]
 
 
 def _log_sum(terms: np.ndarray) -> np.ndarray:

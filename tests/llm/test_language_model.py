@@ -51,6 +51,17 @@ def test_a_huge_word_is_scored_whole_in_stretches(monkeypatch):
     assert lattice.expected_counts(vocabulary.prior, np.array([2, 1])).sum() == pytest.approx(2 * 96 + 2)
 
 
+@pytest.mark.parametrize("stretch", [1, 3, 5, 10])
+def test_pieces_that_span_two_stretches_count(monkeypatch, stretch):
+    vocabulary, words = Vocabulary(PIECES), [b"abab" * 12, END, b"b", b"bab" * 3, b"ba" * 20 + b"b"]
+    scores, counts, uncut = vocabulary.prior, np.arange(1, 6), Lattice(vocabulary, words)
+    totals, uses = uncut.log_probabilities(scores), uncut.expected_counts(scores, counts)
+    monkeypatch.setattr("hitloom.llm.lattice.MAX_WORD_BYTES", stretch)
+    lattice = Lattice(vocabulary, words)
+    assert lattice.log_probabilities(scores) == pytest.approx(totals, rel=1e-12)
+    assert lattice.expected_counts(scores, counts) == pytest.approx(uses, rel=1e-10)
+
+
 def test_query_against_plain_counts(spark, any_corpus):
     rows = read_rows(any_corpus, "documents", "doc_id", "text")
     rows = [(doc_id, is_held_out(doc_id, 7), [*words_of(lower_ascii(text)), None]) for doc_id, text in rows]
