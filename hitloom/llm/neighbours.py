@@ -1,7 +1,8 @@
 """Each text's best BM25 neighbour in the whole corpus, and an order that keeps the two close.
 
 Queries and candidates are both dealt into blocks, and each pair of blocks is one bounded piece of work.
-Every query meets every candidate, so the search is exact and its cost grows with the square of the corpus.
+A candidate is passed over only if a bound shows that it cannot win, so the search is exact. Its cost grows with
+the square of the corpus.
 """
 
 import math
@@ -14,14 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 
 from hitloom.functions.sql import aliased
-from hitloom.llm.arrays import offsets_of
+from hitloom.llm.best_match import best_matches
 from hitloom.llm.bm25 import CorpusStatistics
 from hitloom.operators.joins import lookup_join
 from hitloom.operators.ranking import first_rows_per_group
 from hitloom.scratch import materialize
 
 _BLOCK_QUERIES, _BLOCK_CANDIDATES, _BLOCK_TOKENS = 1 << 18, 1 << 15, 32 << 20
-_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 256, 256
 
 
 def best_neighbours(tokenized: DataFrame, dtype: np.dtype, statistics: Broadcast, query_terms: int) -> DataFrame:
@@ -96,57 +96,15 @@ def _distinct_texts(rows: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
 def _tiles(texts: DataFrame, own_blocks: int, other_blocks: int, tile: str) -> GroupedData:
     """Put each text in its `own` block, and send it to the tile of that block with every `other` one."""
     blocks = aliased(own=f"pmod(content, {own_blocks})", other=f"explode(sequence(0L, {other_blocks - 1}))")
-    return texts.selectExpr("*", *blocks).selectExpr("content", "terms", f"{tile} AS tile").groupBy("tile")
+    tiled = texts.selectExpr("*", *blocks).selectExpr("content", "terms", f"int({tile}) AS tile")
+    # Hashing would give some tasks several tiles and others none.
+    return tiled.repartitionById(own_blocks * other_blocks, "tile").groupBy("tile")
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, statistics: CorpusStatistics) -> pa.Table:
-    """Score all pairs in 16 bits, and once more in doubles wherever that rounding could hide the best."""
     if not len(queries) or not len(candidates):
         return pa.schema({"content": pa.int64(), "neighbour": pa.int64(), "score": pa.float64()}).empty_table()
     (asking, terms), (offered, bags) = _distinct_texts(queries), _distinct_texts(candidates)
     own = np.where(np.isin(asking, offered), np.searchsorted(offered, asking), -1)
-
-    # Only the terms that are asked for get a line of weights. All others share line 0, which is never read.
-    terms, is_asked = np.array(terms).T.copy(), np.zeros(len(statistics.idf) + 1, bool)
-    is_asked[terms] = True
-    lines = (offsets_of(is_asked)[1:] * is_asked).astype(np.int32)
-    terms = lines[terms]
-
-    def weights_from(start: int) -> np.ndarray:
-        chunk = [bag.reshape(2, -1) for bag in bags[start : start + _CANDIDATES_AT_ONCE]]
-        held, frequencies = np.concatenate(chunk, axis=1)
-        holders = np.arange(len(chunk)).repeat([bag.shape[1] for bag in chunk])
-        weights, lengths = np.zeros((lines.max() + 1, len(chunk))), np.bincount(holders, frequencies)
-        weights[lines[held], holders] = statistics.weights(held, frequencies, lengths[holders])
-        return weights
-
-    starts = range(0, len(offered), _CANDIDATES_AT_ONCE)
-    scale = (0xFFFF // len(terms)) / statistics.weight_limit()
-    rough = np.empty((len(starts), len(asking)), np.uint16)
-    for highest, start in zip(rough, starts):
-        for part, sums in _scores((weights_from(start) * scale).astype(np.uint16), terms, own - start):
-            highest[part] = sums.max(axis=1)
-
-    # Rounding takes less than 1 from each term.
-    floors = rough.max(axis=0).astype(np.int32) - len(terms)
-    neighbours, scores = asking.copy(), np.zeros(len(asking))
-    for highest, start in zip(rough, starts):
-        near = np.flatnonzero(highest >= floors)
-        for part, sums in _scores(weights_from(start), terms[:, near], own[near] - start):
-            best = sums.max(axis=1)
-            wins = best > scores[near[part]]
-            improved = near[part][wins]
-            neighbours[improved], scores[improved] = offered[start + sums.argmax(axis=1)[wins]], best[wins]
-    return pa.table({"content": asking, "neighbour": neighbours, "score": scores})
-
-
-def _scores(weights: np.ndarray, terms: np.ndarray, own: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Runs of the queries, the columns of `terms`, with their scores by candidate. A query's `own` text gets 0."""
-    is_offered = (own >= 0) & (own < weights.shape[1])
-    for start in range(0, len(own), _QUERIES_AT_ONCE):
-        part = slice(start, start + _QUERIES_AT_ONCE)
-        sums = weights.take(terms[0, part], 0)
-        for more in terms[1:, part]:
-            sums += weights.take(more, 0)
-        sums[is_offered[part], own[part][is_offered[part]]] = 0
-        yield part, sums
+    matches, scores = best_matches(np.array(terms), own, [bag.reshape(2, -1) for bag in bags], statistics)
+    return pa.table({"content": asking, "neighbour": np.where(matches < 0, asking, offered[matches]), "score": scores})

@@ -1,8 +1,10 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from hitloom.llm import best_match
 from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex, postings
-from hitloom.llm.neighbours import best_neighbours, tree_paths
+from hitloom.llm.neighbours import _tiles, best_neighbours, tree_paths
 from hitloom.llm.tasks import share
 from tests.comparing import rows_of
 
@@ -28,3 +30,34 @@ def test_paths_start_at_the_smallest_member_of_their_cycle(spark):
     paths = tree_paths(spark.createDataFrame(pa.table({"content": list(links), "neighbour": list(links.values())})))
     chain = {number: list(range(10, number + 1)) for number in range(10, 20)}
     assert dict(paths.collect()) == {1: [1], 3: [1, 3], 2: [1, 3, 2], 0: [1, 3, 2, 0], 5: [5]} | chain
+
+
+def test_every_tile_has_a_task_of_its_own(spark):
+    tiles = _tiles(spark.range(100).selectExpr("id AS content", "X'00' AS terms"), 3, 4, "own * 4 + other")
+    assert len(set(rows_of(tiles.count(), "spark_partition_id()"))) == 12
+
+
+@pytest.mark.parametrize("query_terms", [1, 24, 300])
+def test_texts_of_another_vocabulary_are_skipped_and_no_match_changes(monkeypatch, query_terms):
+    random = np.random.default_rng(0)
+    documents = [random.zipf(1.2, random.integers(1, 200)) % 500 + number % 4 * 500 for number in range(4_000)]
+    documents = [np.array(ids, np.uint16) for ids in documents + 2 * documents[:100] + [[2_000]]]
+    frequencies = np.bincount(postings(documents, 2_001)[0])
+    statistics = CorpusStatistics.of(frequencies, len(documents), sum(map(len, documents)))
+    index, expected = InvertedIndex(documents, statistics), []
+    for number in range(len(documents)):
+        scores = index.scores(index.query_for(number, query_terms))
+        scores[number] = 0
+        expected.append((scores.argmax() if scores.any() else -1, scores.max()))
+
+    sum_lines, scored = best_match._sum_lines, []
+
+    def counted(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        scored.append(len(terms) * table.shape[1])
+        return sum_lines(table, terms)
+
+    monkeypatch.setattr(best_match, "_sum_lines", counted)
+    terms = np.array([statistics.query_for(ids, query_terms) for ids in documents])
+    bags = [np.array(np.unique(ids, return_counts=True)) for ids in documents]
+    assert list(zip(*best_match.best_matches(terms, np.arange(len(bags)), bags, statistics))) == expected
+    assert sum(scored) < len(documents) ** 2 / 2
