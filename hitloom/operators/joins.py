@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.functions.sql import quoted
+from hitloom.functions.sql import named, quoted
 from hitloom.session import shuffle_partitions
 
 # A key is hot if it is among the commonest in a sample and stands for this many rows or more.
@@ -14,6 +14,7 @@ _HOT_ROWS = 2_000
 _MAX_HOT_KEYS = 256
 _SAMPLED_SHARE = 0.01
 _MAX_SALTS = 4_096
+_ROWS_PER_RANGE = 500_000
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
@@ -62,6 +63,23 @@ def matching_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
     return matched.selectExpr(*map(quoted, table.columns))
 
 
+def join_in_order(rows: DataFrame, details: DataFrame, on: Sequence[str], row_count: int) -> DataFrame:
+    """An inner join that gives one row per key and leaves each task one stretch of the keys' order.
+
+    A join followed by a sort would shuffle everything twice; this does so once. Of a side's rows with the same key,
+    the greatest counts. `row_count`, about how many keys there are, sets the number of tasks.
+    """
+    keys = list(map(quoted, on))
+    left, right = (
+        side.select(*keys, F.struct(*(quoted(column) for column in side.columns if column not in on)).alias(name))
+        for name, side in (("_left", rows), ("_right", details))
+    )
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, row_count // _ROWS_PER_RANGE)
+    both = left.unionByName(right, allowMissingColumns=True).repartitionByRange(tasks, *keys)
+    paired = both.groupBy(*keys).agg(*named(_left="max(_left)", _right="max(_right)"))
+    return paired.where("_left IS NOT NULL AND _right IS NOT NULL").select(*keys, "_left.*", "_right.*")
+
+
 def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str:
     """An expression for the number of tasks that share a key's rows: many for a hot key, else 1."""
     if rows.isStreaming:

@@ -4,13 +4,19 @@ Bounds and methods are fitted once, so that a trained model keeps fitting the ta
 `client` and `session_start`, because their numbers would shift. An update works out only what can change:
 request gaps along the stretch of the log that the new lines fall in, and sessions of their clients from
 their earliest new time on.
+
+Countries, gaps and sessions are worked out on a few narrow columns. The other columns are shuffled once, when
+they are joined back, and that shuffle also gathers the rows by day for both tables.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitloom.functions.folds import highest
@@ -21,7 +27,8 @@ from hitloom.geo.enrich import add_country_code
 from hitloom.operators.cleaning import drop_incomplete_rows
 from hitloom.operators.features import FittedFeatures
 from hitloom.operators.gaps import REQUEST_GAP, SESSION_GAP, add_request_gap, mark_breaks
-from hitloom.operators.joins import lookup_join
+from hitloom.operators.joins import fits_broadcast, join_in_order, lookup_join, matching_rows
+from hitloom.operators.ordering import RowSample
 from hitloom.operators.parsing import parse_lines, parse_times
 from hitloom.plans.feature_table import ENCODED, SCALED, TEXTS, Settings
 from hitloom.scratch import checkpoint, materialize, unique_name
@@ -40,6 +47,10 @@ STEPS = columns(
     size_in_bytes=LONG,
     **dict.fromkeys([REQUEST_GAP, SESSION_GAP], DOUBLE),
 )
+# These never change, and nothing is derived from them before scaling and encoding.
+_DETAILS = (*TEXTS, "is_new", "userid", "method", "size_in_bytes")
+_NARROW = StructType([column for column in STEPS if column.name not in _DETAILS])
+_DAY = by_day("datetime")
 
 
 class FeatureStore:
@@ -51,24 +62,33 @@ class FeatureStore:
 
     def start_from(self, requests: DataFrame) -> None:
         """Unless the table exists, build it from `requests` and fit the bounds and methods on them."""
-        if not self.steps.next_number():
-            steps = self._with_sessions(add_request_gap(self._located(requests, is_new=False)))
-            fitted, name = FittedFeatures.fit(drop_incomplete_rows(steps), SCALED, ENCODED), unique_name("fitted")
+        if self.steps.next_number():
+            return
+        sample = RowSample.of(parse_times(requests.select("seq", "client", "datetime"))).stored()
+        narrow = self._with_sessions(add_request_gap(self._located(requests), sample=sample), sample)
+        name = unique_name("fitted")
+
+        def fit(steps: DataFrame) -> FittedFeatures:
+            fitted = FittedFeatures.fit(drop_incomplete_rows(steps), SCALED, ENCODED)
             fitted.save(self.spark, f"{self.folder}/{name}")
-            self._store(steps, fitted, name)
+            return fitted
+
+        self._store(narrow, _details(requests.withColumn("is_new", F.lit(False))), fit, name)
 
     def add_log(self, lines: DataFrame) -> None:
         """Add the well-formed lines whose `seq` the table has not seen, marked `is_new`."""
         [[first, last]] = lines.selectExpr("min(seq)", "max(seq)").collect()
         if first is None:
             return
-        known = self._steps_where(f"seq BETWEEN {first} AND {last}", self._days_around(first))
-        new = materialize(parse_lines(lines.join(known, "seq", "left_anti")), "requests")
+        known = self.steps.versions(self._days_around(first)).where(f"seq BETWEEN {first} AND {last}").select("seq")
+        unknown = lines.join(F.broadcast(known) if fits_broadcast(known) else known, "seq", "left_anti")
+        new = materialize(parse_times(parse_lines(unknown)).selectExpr("*", "true AS is_new"), "requests")
         if new.isEmpty():
             return
-        arrivals = materialize(self._with_request_gaps(self._located(new, is_new=True), first, last), "arrivals")
-        changed = self._with_sessions(materialize(self._with_later_requests(arrivals), "affected")).where("_changed")
-        self._store(changed, self.fitted(), self._fit_name())
+        arrivals = materialize(self._with_request_gaps(new, first, last), "arrivals")
+        changed = self._with_sessions(self._with_later_requests(arrivals)).where("_changed")
+        details = _details(new).unionByName(self._stored_details(changed.where("_stored")))
+        self._store(changed, details, lambda _: self.fitted(), self._fit_name())
 
     def fitted(self) -> FittedFeatures:
         return FittedFeatures.load(self.spark, f"{self.folder}/{self._fit_name()}")
@@ -77,11 +97,12 @@ class FeatureStore:
         """The wide table of the complete requests."""
         return self._features(self.fitted(), self._fit_name()).read()
 
-    def _located(self, requests: DataFrame, is_new: bool) -> DataFrame:
+    def _located(self, requests: DataFrame) -> DataFrame:
         cache = CountryCache(self.spark, self.settings.cache_path) if self.settings.cache_path else None
-        located = parse_times(add_country_code(requests, self.settings.resolver, cache))
-        marked = located.selectExpr("*", f"{is_new} AS is_new", "true AS _changed")
-        return marked.unionByName(no_rows(self.spark, STEPS), allowMissingColumns=True)
+        visits = parse_times(requests.select("seq", "client", "datetime"))
+        located = add_country_code(visits, self.settings.resolver, cache)
+        marked = located.selectExpr("*", "false AS _stored", "true AS _changed")
+        return marked.unionByName(no_rows(self.spark, _NARROW), allowMissingColumns=True)
 
     def _with_request_gaps(self, new: DataFrame, first: int, last: int) -> DataFrame:
         """The new requests, and the stored ones whose gap changes because a new one now comes before them."""
@@ -89,9 +110,12 @@ class FeatureStore:
         days = self._days_around(first)
         [[before, after]] = self.steps.versions(days).selectExpr(*neighbours).collect()
         stretch = f"seq BETWEEN {first if before is None else before} AND {last if after is None else after}"
-        rows = new.unionByName(self._steps_where(stretch, days)).selectExpr("*", f"{REQUEST_GAP} AS _gap")
+        stored = self._steps_where(stretch, days)
+        sample = RowSample.of(new.select("seq", "datetime").union(stored.select("seq", "datetime")))
+        rows = self._located(new).unionByName(stored).selectExpr("*", f"{REQUEST_GAP} AS _gap")
         differs = f"seq >= {first} AND (_changed OR NOT _gap <=> {REQUEST_GAP})"
-        return add_request_gap(rows).where(differs).selectExpr(*STEPS.names, "true AS _changed")
+        arrivals = add_request_gap(rows, sample=sample).where(differs)
+        return arrivals.selectExpr(*_NARROW.names, "_stored", "true AS _changed")
 
     def _with_later_requests(self, arrivals: DataFrame) -> DataFrame:
         """Add the stored requests of the same clients, from one idle limit before each client's first arrival."""
@@ -103,22 +127,35 @@ class FeatureStore:
         days = {day for day in self.steps.reaches() if day >= earliest // (DAY * 1_000_000)}
         recent = self._steps_where(compare_time("datetime", ">=", earliest), days)
         later = lookup_join(recent, reaches, ["client"], "inner").where("unix_micros(datetime) >= _reach")
-        return arrivals.unionByName(later.drop("_reach").join(arrivals, "seq", "left_anti"))
+        others = later.drop("_reach").join(arrivals.where("_stored").select("seq"), "seq", "left_anti")
+        return arrivals.unionByName(materialize(others, "affected"))
 
-    def _with_sessions(self, rows: DataFrame) -> DataFrame:
+    def _with_sessions(self, rows: DataFrame, sample: RowSample | None = None) -> DataFrame:
         """Work out sessions anew. If a client's first row here is a stored one, its own values still hold."""
         before = rows.withColumnsRenamed({"session_start": "_start", SESSION_GAP: "_gap"})
         opens = "CASE WHEN _previous IS NULL THEN coalesce(_start, datetime) WHEN _break THEN datetime END"
-        ordered = mark_breaks(before, self.settings.session_minutes)
+        ordered = mark_breaks(before, self.settings.session_minutes, sample=sample)
         ordered = ordered.derive(**{SESSION_GAP: f"IF(_previous IS NULL, coalesce(_gap, 0), {SESSION_GAP})"})
-        ordered = ordered.running(per_group={"session_start": highest(opens)}, stored=True)
+        ordered = replace(ordered, frame=ordered.derive(_opens=opens).frame.drop("_previous", "_idle_ms", "_break"))
+        ordered = ordered.running(per_group={"session_start": highest("_opens")}, stored=True)
         differs = f"_changed OR NOT (_start <=> session_start AND _gap <=> {SESSION_GAP}) AS _changed"
-        return ordered.rows().selectExpr(*STEPS.names, differs)
+        return ordered.rows().selectExpr(*_NARROW.names, "_stored", differs)
 
-    def _store(self, steps: DataFrame, fitted: FittedFeatures, fit_name: str) -> None:
-        # The steps say which lines are known, so they come last: after a stop, both writes are simply repeated.
-        self._features(fitted, fit_name).upsert(_widen(steps, fitted))
-        self.steps.upsert(steps, label=f"{fit_name}/{self.steps.next_number()}")
+    def _stored_details(self, rows: DataFrame) -> DataFrame:
+        days = {day for [day] in rows.selectExpr(_DAY).distinct().collect()}
+        return _details(matching_rows(self.steps.versions(days), rows.select("seq")))
+
+    def _store(
+        self, narrow: DataFrame, details: DataFrame, fit: Callable[[DataFrame], FittedFeatures], fit_name: str
+    ) -> None:
+        def store_features(written: DataFrame) -> None:
+            fitted = fit(written)
+            self._features(fitted, fit_name).upsert(_widen(written, fitted), gathered=True)
+
+        dated = narrow.selectExpr(f"{_DAY} AS _day", *_NARROW.names)
+        steps = join_in_order(dated, details, ["_day", "seq"], narrow.count())
+        # The steps say which lines are known, so they commit last: after a stop, both writes are simply repeated.
+        self.steps.upsert(steps, f"{fit_name}/{self.steps.next_number()}", gathered=True, before_commit=store_features)
 
     def _fit_name(self) -> str:
         if not (label := self.steps.last_label()):
@@ -135,11 +172,16 @@ class FeatureStore:
         return {day for day, last in last_seqs.items() if last >= before}
 
     def _steps_where(self, condition: str, days: set[int]) -> DataFrame:
-        return self.steps.read(days, lambda rows: rows.where(condition)).selectExpr("*", "false AS _changed")
+        steps = self.steps.read(days, lambda rows: rows.where(condition))
+        return steps.selectExpr(*_NARROW.names, "true AS _stored", "false AS _changed")
 
     def _table(self, name: str, schema: StructType, reach: str | None = None) -> KeyedTable:
         path = f"{self.folder}/{name}"
-        return KeyedTable(self.spark, path, schema, ["seq"], by_day("datetime"), reach, cluster_by=["seq"])
+        return KeyedTable(self.spark, path, schema, ["seq"], _DAY, reach, cluster_by=["seq"], codec="zstd")
+
+
+def _details(requests: DataFrame) -> DataFrame:
+    return parse_times(requests).selectExpr(f"{_DAY} AS _day", "seq", *_DETAILS)
 
 
 def _widen(steps: DataFrame, fitted: FittedFeatures) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from hitloom.folders import escape_glob, matching_paths, move, read_document, wr
 from hitloom.functions.log_time import DAY
 from hitloom.functions.sql import quoted
 from hitloom.operators.joins import matching_rows
+from hitloom.session import session_like
 from hitloom.sources.schemas import BOOLEAN, LONG, columns, conformed, no_rows
 from hitloom.sources.tables import NARROW_ROWS_PER_FILE
 
@@ -34,8 +35,11 @@ BUCKETS = 16
 
 _ONE_PART = "0"
 _PART, _VERSION = "_part", "_version"
+# A write sorts each task's rows, which take over ten times their size in Parquet.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 Narrowing = Callable[[DataFrame], DataFrame]
+Follower = Callable[[DataFrame], None]
 
 
 def by_day(time: str) -> str:
@@ -80,6 +84,7 @@ class KeyedTable:
         reach: An SQL expression for a whole number, of which each part's highest is kept track of.
         cluster_by: Columns to sort a run by, so that filters on them skip most of it.
         skip_damaged: Read past damaged files; only for salvaging data that can be rebuilt.
+        codec: How new files are compressed, by default as the session says.
     """
 
     spark: SparkSession
@@ -90,6 +95,7 @@ class KeyedTable:
     reach: str | None = None
     cluster_by: Sequence[str] = ()
     skip_damaged: bool = False
+    codec: str | None = None
 
     def next_number(self) -> int:
         """The number that the next write will get; they count from 0."""
@@ -137,9 +143,15 @@ class KeyedTable:
         """Add rows whose keys the table has never held. Reads need not compare their versions."""
         self._commit(rows, label, overrules=False)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or replace rows, one per key. Rows with a true `REMOVED` column delete their key."""
-        self._commit(rows, label, overrules=True)
+    def upsert(
+        self, rows: DataFrame, label: str = "", gathered: bool = False, before_commit: Follower | None = None
+    ) -> None:
+        """Insert or replace rows, one per key. Rows with a true `REMOVED` column delete their key.
+
+        Rows that are `gathered`, so that each task has those of few parts, are written without a shuffle.
+        `before_commit` is given the rows as read back, gathered. If it fails, the table stays as it was.
+        """
+        self._commit(rows, label, overrules=True, gathered=gathered, before_commit=before_commit)
 
     def compact(self) -> None:
         """Fold every part into one run."""
@@ -148,17 +160,27 @@ class KeyedTable:
         self._fold(index, dict(index.runs))
         self._publish(index)
 
-    def _commit(self, rows: DataFrame, label: str, overrules: bool) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        label: str,
+        overrules: bool,
+        gathered: bool = False,
+        before_commit: Follower | None = None,
+    ) -> None:
         index = self._index()
         if label and label == index.label:
             return
         index.number, index.label = index.number + 1, label
         bookkeeping = [f"{index.number}L AS {_VERSION}", *([] if REMOVED in rows.columns else [f"false AS {REMOVED}"])]
-        folder, index.touched = self._write(rows.selectExpr("*", *bookkeeping), index)
+        folder, index.touched = self._write(rows.selectExpr("*", *bookkeeping), index, gathered)
         for part in index.touched:
             index.runs.setdefault(part, []).append(_Run(folder, 1, overrules))
+        new_runs = {part: index.runs[part][-1:] for part in index.touched}
+        if before_commit:
+            before_commit(replace(self, spark=session_like(self.spark, _SMALL_SPLITS))._scan(new_runs).drop(_VERSION))
         if self.reach:
-            written = self._scan({part: index.runs[part][-1:] for part in index.touched})
+            written = self._scan(new_runs)
             for part, reach in written.groupBy(F.expr(index.part)).agg(F.expr(f"max({self.reach})")).collect():
                 index.reaches[str(part)] = max(reach, index.reaches.get(str(part), reach))
 
@@ -173,14 +195,15 @@ class KeyedTable:
             folded = _Run(folder, sum(run.writes for run in runs), any(run.overrules for run in runs))
             index.runs[part] = index.runs[part][: -len(runs)] + [folded] * (part in filled)
 
-    def _write(self, rows: DataFrame, index: _Index) -> tuple[str, list[str]]:
+    def _write(self, rows: DataFrame, index: _Index, gathered: bool = False) -> tuple[str, list[str]]:
         """Store rows in a new folder; returns its name and the parts in it."""
         folder = f"run-{index.number:010d}-{uuid.uuid4().hex[:8]}"
         rows = conformed(rows, self._stored_schema()).selectExpr("*", f"CAST({index.part} AS BIGINT) AS {_PART}")
         if index.part != _ONE_PART:
             # Rebalancing gathers a part's rows into few files, and splits a large part over many tasks.
-            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *self.cluster_by)
-        rows.write.partitionBy(_PART).option("maxRecordsPerFile", NARROW_ROWS_PER_FILE).parquet(f"{self.path}/{folder}")
+            rows = (rows if gathered else rows.hint("rebalance", _PART)).sortWithinPartitions(_PART, *self.cluster_by)
+        writer = rows.write.partitionBy(_PART).option("maxRecordsPerFile", NARROW_ROWS_PER_FILE)
+        (writer.option("compression", self.codec) if self.codec else writer).parquet(f"{self.path}/{folder}")
         written = matching_paths(self.spark, f"{escape_glob(self.path)}/{folder}/{_PART}=*")
         return folder, [path.rpartition("=")[2] for path in written]
 
@@ -188,8 +211,13 @@ class KeyedTable:
         return {part: runs for part, runs in self._index().runs.items() if parts is None or int(part) in parts}
 
     def _newest_versions(self, runs: Mapping[str, Sequence[_Run]], only: Narrowing | None = None) -> DataFrame:
+        revised = {part: own for part, own in runs.items() if any(run.overrules for run in own[1:])}
+        settled = {part: own for part, own in runs.items() if part not in revised}
+        if revised and settled and not only:
+            # A row keeps its part, so the parts that were never revised need no shuffle.
+            return self._scan(settled).union(self._newest_versions(revised))
         rows = only(self._scan(runs)) if only and runs else self._scan(runs)
-        if not any(run.overrules for own in runs.values() for run in own[1:]):
+        if not revised:
             return rows
         age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self.key))} ORDER BY {_VERSION} DESC)"
         return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")

@@ -1,6 +1,9 @@
 """Updating a stored feature table gives what building it anew with the same fit would. The log is made up."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hitloom.plans.feature_store import FeatureStore
 from hitloom.plans.feature_table import SCALED, Settings
@@ -46,3 +49,21 @@ def test_late_lines_change_add_and_remove_old_rows_once(spark, frame, tmp_path):
             (60, 1, 4, 0, 0, False, 9000),
         ]
     assert store.steps.next_number() == 2
+
+
+def test_texts_are_shuffled_once_on_their_way_into_both_tables(spark, frame, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explained_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    def wide_shuffles() -> int:
+        return len(re.findall(r"\) Exchange\nInput .*\b(user_agent|line|_right)#", capsys.readouterr().out))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    store = FeatureStore(spark, str(tmp_path), Settings())
+    store.start_from(frame(REQUESTS, OLD))
+    assert wide_shuffles() == 1
+    store.add_log(frame(LINES, list(map(line, NEW))))
+    assert wide_shuffles() == 1

@@ -1,6 +1,6 @@
 import pytest
 
-from hitloom.operators.joins import fits_broadcast, lookup_join
+from hitloom.operators.joins import fits_broadcast, join_in_order, lookup_join
 from hitloom.operators.sessions import attach_sessions
 from tests.comparing import rows_of
 
@@ -42,3 +42,11 @@ def test_a_busy_client_is_spread_in_every_one_of_its_slices(spark, configure):
     placed = attach_sessions(requests, requests).selectExpr("datetime", "spark_partition_id() AS task").distinct()
     [(slices, fewest_tasks)] = rows_of(placed.groupBy("datetime").count(), "count(*)", "min(count)")
     assert slices == 1000 and fewest_tasks >= 4
+
+
+def test_a_join_in_order_gives_each_task_one_stretch_of_the_keys(spark, lookup):
+    numbers = spark.range(3_000).selectExpr("id AS key", "-id AS seq")
+    joined = join_in_order(numbers, lookup.union(lookup), ["key"], 3_000)
+    rows = sorted(joined.selectExpr("key", "seq", "value", "spark_partition_id()").collect())
+    assert [row[:3] for row in rows] == [(key, -key, str(key)) for key in range(0, 3_000, 2)]
+    assert [row[3] for row in rows] == sorted(row[3] for row in rows)

@@ -60,3 +60,24 @@ def test_other_parts_are_not_opened_and_old_rows_seldom_rewritten(spark, table,
     assert rows_of(table.find(frame("key long", [(0,), (1,), (7,)]))) == [(0, "oldest"), (1, "6")]
     copies = [path for path in Path(table.path).rglob("*.parquet") if b"oldest" in path.read_bytes()]
     assert len(copies) == 1 + 3
+
+
+def test_only_revised_parts_are_shuffled_when_read(spark, tmp_path, frame):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], "floor(key / 5)")
+    table.upsert(frame(PAIRS, [(0, "old"), (5, "settled")]))
+    table.upsert(frame(PAIRS, [(0, "new"), (10, "added")]))
+    assert dict(rows_of(table.read())) == {0: "new", 5: "settled", 10: "added"}
+    with mock.patch.object(KeyedTable, "_scan", autospec=True, side_effect=KeyedTable._scan) as scan:
+        table.read()
+    assert [sorted(call.args[1]) for call in scan.call_args_list] == [["1", "2"], ["0"]]
+
+
+def test_a_failure_before_the_commit_leaves_the_table_as_it_was(table, frame):
+    def follow(written) -> None:
+        assert rows_of(written, "key", "value") == [(0, "new")]
+        raise Stopped
+
+    table.upsert(frame(PAIRS, [(0, "old")]))
+    with pytest.raises(Stopped):
+        table.upsert(frame(PAIRS, [(0, "new")]), gathered=True, before_commit=follow)
+    assert rows_of(table.read()) == [(0, "old")]
