@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,11 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
+def runs(count: int, size: int) -> Iterator[slice]:
+    """Consecutive runs of `size` items out of `count`. The last may be shorter."""
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of texts of about `limit` bytes. Spark's batches are too large for arrays with an entry per byte."""
     return slices(pc.binary_length(texts).to_numpy(), limit)
@@ -36,6 +41,12 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def stretches(sizes: Sequence[int] | np.ndarray) -> Iterator[slice]:
+    """Where each item lies when they are laid end to end."""
+    offsets = offsets_of(sizes).tolist()
+    return map(slice, offsets, offsets[1:])
+
+
 def lists_of(owners: np.ndarray, values: np.ndarray | pa.Array, count: int) -> pa.ListArray:
     """One list for each of `count` owners, from values that are sorted by their owner's number."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)), values)

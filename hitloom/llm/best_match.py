@@ -5,18 +5,24 @@ cannot add up to its best score so far. The other chunks are scored in single by
 candidates that could still win are scored in doubles. The grouping affects the time alone, never a result.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from hitloom.llm.arrays import offsets_of
+from hitloom.llm.arrays import offsets_of, runs, slices
 from hitloom.llm.bm25 import CorpusStatistics
 
-_WIDTH, _TERMS_PER_BYTE = 256, 8
-_QUERIES_AT_ONCE, _RESCORED_AT_ONCE = 512, 2_048
+_WIDTH, _LEVELS_PER_TERM = 256, 8
+_SUMMED_AT_ONCE, _VISITING_AT_ONCE, _RESCORED_AT_ONCE = 512, 8_192, 1_024
+# From so many contenders on, it is cheaper to score a query's whole chunk in doubles.
+_CROWD = 24
 _GROUPS, _GROUPING_TERMS, _GROUPING_STEPS = 16, 256, 5
+_CACHE_LINE = 64
+# Limits are rounded up to a grade. Each grade needs a table of its own, so there are only four for each doubling.
+_GRADES = np.exp2(np.arange(32, 65) / 4)
+_GRADE_OF_LIMIT = np.searchsorted(_GRADES, np.arange(1 << 16)).astype(np.uint8)
+_QUERIES_PER_TABLE = 4_096
 
 
 class _Chunk(NamedTuple):
@@ -39,16 +45,18 @@ def best_matches(
     is_asked[terms] = True
     lines = (offsets_of(is_asked)[1:] * is_asked).astype(np.int32)
     order = _by_vocabulary(bags, statistics)
-    chunks = [_chunk(np.sort(order[part]), bags, lines, statistics) for part in _runs(len(bags), _WIDTH)]
+    chunks = [_chunk(np.sort(order[part]), bags, lines, statistics) for part in runs(len(bags), _WIDTH)]
+    # Candidates with many terms win most often, and an early high score rules out more of the others.
+    chunks.sort(key=lambda chunk: -len(chunk.cells))
 
     search = _Search(lines[terms], own, unit=statistics.weight_limit() / (0xFFFF // terms.shape[1] - 1))
-    limits, steps = search.bounds(chunks)
+    limits = search.bounds(chunks)
     # Starting in its most promising chunk gives a query a good score to measure the others against.
-    promising = limits.argmax(axis=1)
+    promising, limits = limits.argmax(axis=1), limits.T.copy()
     for is_start in (True, False):
         for number, chunk in enumerate(chunks):
-            queries = np.flatnonzero(((promising == number) == is_start) & search.could_win(limits[:, number]))
-            search.visit(chunk, queries, steps[queries])
+            queries = np.flatnonzero(((promising == number) == is_start) & search.could_win(limits[number]))
+            search.visit(chunk, queries, limits[number, queries])
     return search.matches, search.scores
 
 
@@ -57,54 +65,75 @@ class _Search:
 
     def __init__(self, terms: np.ndarray, own: np.ndarray, unit: float):
         self._terms, self._own, self._unit = terms, own, unit
-        self._exact, self._rough = (np.zeros((terms.max() + 1, _WIDTH), dtype) for dtype in (np.float64, np.uint8))
+        narrow = np.min_scalar_type(_LEVELS_PER_TERM * terms.shape[1])
+        self._exact, self._rough = (_aligned((terms.max() + 1, _WIDTH), dtype, np.zeros) for dtype in (float, narrow))
         self.matches, self.scores = np.full(len(terms), -1), np.zeros(len(terms))
 
-    def bounds(self, chunks: Sequence[_Chunk]) -> tuple[np.ndarray, np.ndarray]:
-        """By query: for each chunk a limit that no score reaches, and how many units must count as one in a byte."""
+    def bounds(self, chunks: Sequence[_Chunk]) -> np.ndarray:
+        """By query and chunk, a limit that no score reaches."""
         highest = np.zeros((len(chunks), len(self._exact)), np.uint16)
         for of_chunk, chunk in zip(highest, chunks):
             np.maximum.at(of_chunk, chunk.cells // _WIDTH, self._units(chunk.weights) + 1)
-        anywhere = highest.max(axis=0)
-        fullest = np.max([anywhere[some].sum(axis=0) for some in _dealt(self._terms.T)], axis=0)
-        # Each size of step needs a table of its own, so there are only three from one power of two to the next.
-        steps = np.exp2(np.ceil(3 * np.log2(fullest // (0xFF - _TERMS_PER_BYTE) + 1)) / 3)
-        return _sum_lines(highest.T.copy(), self._terms), np.ceil(steps).astype(np.int32)
+        return _sum_lines(highest.T.copy(), self._terms)
 
     def could_win(self, limits: np.ndarray) -> np.ndarray:
         return limits > self._units(self.scores)
 
-    def visit(self, chunk: _Chunk, queries: np.ndarray, steps: np.ndarray) -> None:
+    def visit(self, chunk: _Chunk, queries: np.ndarray, limits: np.ndarray) -> None:
         """Give the `queries` their best match in `chunk`, wherever that beats the one they have."""
-        cells, units = chunk.cells.astype(np.intp), self._units(chunk.weights)
+        cells, grades = chunk.cells.astype(np.intp), _GRADE_OF_LIMIT.take(limits)
         self._exact.ravel()[cells] = chunk.weights
-        for step in np.unique(steps).tolist():
-            self._rough.ravel()[cells] = units // step + 1
-            alike = queries[steps == step]
-            for part in _runs(len(alike), _RESCORED_AT_ONCE):
-                self._rescore(chunk, *self._contenders(chunk, alike[part], step))
+        for some in slices(np.bincount(grades), _QUERIES_PER_TABLE):
+            # Rounding adds at most 1 for each term, so with this step no sum of these queries overflows.
+            step = _GRADES[some.stop - 1] * self._unit / (np.iinfo(self._rough.dtype).max - self._terms.shape[1])
+            self._rough.ravel()[cells] = (chunk.weights / step).astype(np.int32).astype(self._rough.dtype) + 1
+            alike = queries[(some.start <= grades) & (grades < some.stop)]
+            for part in runs(len(alike), _VISITING_AT_ONCE):
+                self._compete(chunk, alike[part], step)
         self._exact.ravel()[cells] = self._rough.ravel()[cells] = 0
 
-    def _contenders(self, chunk: _Chunk, queries: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and a column that the rough scores cannot rule out."""
-        sums, own = _sum_lines(self._rough, self._terms.take(queries, 0)), self._own[queries]
-        columns = np.searchsorted(chunk.members[:-1], own)
-        is_here = chunk.members[columns] == own
-        sums[is_here, columns[is_here]] = 0
-
-        highest, beaten = sums.max(axis=1).astype(np.int32), self._units(self.scores[queries]) // step
+    def _compete(self, chunk: _Chunk, queries: np.ndarray, step: float) -> None:
+        """Rescore each query's roughly best candidates, and then all others that their scores cannot rule out."""
+        sums, beaten = self._sums(self._rough, chunk, queries), self._beaten(queries, step)
+        highest = sums.max(axis=1)
         hopeful = np.flatnonzero(highest > beaten)
-        # Rounding adds at most 1 for each term.
-        beaten = np.maximum(beaten, highest - self._terms.shape[1] - 1)[hopeful].astype(sums.dtype)
-        rows, columns = np.divmod(np.flatnonzero(sums.take(hopeful, 0) > beaten[:, None]), _WIDTH)
-        return queries[hopeful[rows]], columns
-
-    def _rescore(self, chunk: _Chunk, queries: np.ndarray, columns: np.ndarray) -> None:
-        scores = np.zeros(len(queries))
-        for part in _runs(len(queries), _RESCORED_AT_ONCE):
-            sums = scores[part]
-            for weights in self._exact.take(self._terms.take(queries[part], 0) * _WIDTH + columns[part, None]).T:
+        queries, sums, highest, beaten = (values.take(hopeful, 0) for values in (queries, sums, highest, beaten))
+        beaten = np.maximum(beaten, highest - np.minimum(highest, self._terms.shape[1] + 1))
+        contenders = _places_of_few(sums > beaten[:, None])
+        rows, rough = contenders // _WIDTH, sums.take(contenders)
+
+        is_leader = rough == highest.take(rows)
+        self._rescore(chunk, queries, contenders.compress(is_leader))
+        self._rescore(chunk, queries, contenders.compress(~is_leader & (rough > self._beaten(queries, step)[rows])))
+
+    def _sums(self, table: np.ndarray, chunk: _Chunk, queries: np.ndarray) -> np.ndarray:
+        """Each query's scores by that table, with 0 for its own text."""
+        sums, own = _sum_lines(table, self._terms.take(queries, 0)), self._own.take(queries)
+        at_home = np.flatnonzero(np.isin(own, chunk.members, kind="table"))
+        sums[at_home, np.searchsorted(chunk.members, own[at_home])] = 0
+        return sums
+
+    def _beaten(self, queries: np.ndarray, step: float) -> np.ndarray:
+        """The highest rough score that can neither beat nor tie with each query's best."""
+        beaten = np.ceil(self.scores[queries] / step * (1 - 1e-9)) - 1
+        return beaten.clip(0, np.iinfo(self._rough.dtype).max).astype(self._rough.dtype)
+
+    def _rescore(self, chunk: _Chunk, queries: np.ndarray, contenders: np.ndarray) -> None:
+        """Score in doubles the `contenders`, which are cells of a table with a row per query."""
+        is_crowded = np.bincount(contenders // _WIDTH, minlength=len(queries)) >= _CROWD
+        if is_crowded.any():
+            scores = self._sums(self._exact, chunk, queries[is_crowded])
+            self._record(chunk, queries[is_crowded], scores.argmax(axis=1), scores.max(axis=1))
+            contenders = contenders[~is_crowded[contenders // _WIDTH]]
+
+        queries, columns, scores = queries.take(contenders // _WIDTH), contenders % _WIDTH, np.zeros(len(contenders))
+        for part in runs(len(queries), _RESCORED_AT_ONCE):
+            sums, lines = scores[part], np.ascontiguousarray(self._terms.take(queries[part], 0).T, np.intp)
+            for weights in self._exact.take(lines * _WIDTH + columns[part]):
                 sums += weights
+        self._record(chunk, queries, columns, scores)
+
+    def _record(self, chunk: _Chunk, queries: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> None:
         before = self.scores[queries]
         np.maximum.at(self.scores, queries, scores)
         self.matches[queries[scores > before]] = np.iinfo(self.matches.dtype).max
@@ -115,28 +144,31 @@ class _Search:
         return (scores / self._unit).astype(np.uint16)
 
 
-def _dealt(terms: np.ndarray) -> list[np.ndarray]:
-    """The rows, dealt in turn into hands of at most _TERMS_PER_BYTE, so that the heavy first ones are apart."""
-    hands = math.ceil(len(terms) / _TERMS_PER_BYTE)
-    return [terms[hand::hands] for hand in range(hands)]
-
-
 def _sum_lines(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """For each row of `terms`, the sum of those lines of the table. A hand's sum must fit the table's type."""
-    sums, hands = np.empty((len(terms), table.shape[1]), np.uint16), _dealt(terms.T)
-    for part in _runs(len(sums), _QUERIES_AT_ONCE):
-        first, *others = (_sum_hand(table, np.ascontiguousarray(hand[:, part], np.intp)) for hand in hands)
-        sums[part] = first
-        for of_hand in others:
-            sums[part] += of_hand
+    """For each row of `terms`, the sum of those lines of the table. It must fit the table's type."""
+    sums, spare = (_aligned((rows, table.shape[1]), table.dtype) for rows in (len(terms), _SUMMED_AT_ONCE))
+    for part in runs(len(sums), _SUMMED_AT_ONCE):
+        first, *others = np.ascontiguousarray(terms[part].T, np.intp)
+        # Only in a mode that cannot raise does `take` write straight to its target.
+        total, taken = table.take(first, 0, sums[part], "clip"), spare[: len(first)]
+        for lines in others:
+            total += table.take(lines, 0, taken, "clip")
     return sums
 
 
-def _sum_hand(table: np.ndarray, hand: np.ndarray) -> np.ndarray:
-    sums = table.take(hand[0], 0)
-    for lines in hand[1:]:
-        sums += table.take(lines, 0)
-    return sums
+def _aligned(shape: tuple[int, int], dtype: np.dtype, allocate: Callable = np.empty) -> np.ndarray:
+    """An array that begins at a cache line, so that no vector instruction has to touch two."""
+    size = int(shape[0]) * shape[1] * np.dtype(dtype).itemsize
+    memory = allocate(size + _CACHE_LINE, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
+
+
+def _places_of_few(marks: np.ndarray) -> np.ndarray:
+    """`flatnonzero`, faster where most of the marks are false: it first looks at them eight at a time."""
+    eights = marks.ravel().view(np.uint64)
+    marked = np.flatnonzero(eights != 0)
+    places = np.flatnonzero(eights.take(marked).view(bool))
+    return marked.take(places >> 3) << 3 | places & 7
 
 
 def _chunk(members: np.ndarray, bags: Sequence[np.ndarray], lines: np.ndarray, statistics: CorpusStatistics) -> _Chunk:
@@ -147,7 +179,7 @@ def _chunk(members: np.ndarray, bags: Sequence[np.ndarray], lines: np.ndarray, s
 
 
 def _by_vocabulary(bags: Sequence[np.ndarray], statistics: CorpusStatistics) -> np.ndarray:
-    """The bags' numbers, grouped by k-means on which of the commonest terms they hold."""
+    """The bags' numbers, grouped by k-means on which of the commonest terms they hold, and then by size."""
     places = np.minimum(statistics.idf.argsort().argsort(), _GROUPING_TERMS)
     holds = np.zeros((len(bags), _GROUPING_TERMS + 1), np.float32)
     for row, bag in zip(holds, bags):
@@ -157,8 +189,4 @@ def _by_vocabulary(bags: Sequence[np.ndarray], statistics: CorpusStatistics) ->
         likeness = holds @ (centres.T / np.maximum(np.linalg.norm(centres, axis=1), 1))
         groups = likeness.argmax(axis=1)
         centres = (np.arange(len(centres))[:, None] == groups).astype(np.float32) @ holds
-    return np.lexsort((-likeness.max(axis=1), groups))
-
-
-def _runs(count: int, size: int) -> Iterator[slice]:
-    return (slice(start, start + size) for start in range(0, count, size))
+    return np.lexsort(([bag.shape[1] for bag in bags], groups))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hitloom.llm.arrays import ranges
+from hitloom.llm.arrays import offsets_of, stretches
 
 K1, B = 1.2, 0.75
 
@@ -29,17 +29,47 @@ class CorpusStatistics:
         saturation = K1 * (1 - B + B * lengths / self.mean_length)
         return self.idf[terms] * frequencies * (K1 + 1) / (frequencies + saturation)
 
+    def term_type(self) -> np.dtype:
+        """The narrowest type that holds every term, the one that fills up queries included."""
+        return np.min_scalar_type(len(self.idf))
+
     def weight_limit(self) -> float:
         """A number that no weight reaches."""
         return self.idf.max() * (K1 + 1)
 
     def query_for(self, document: np.ndarray, size: int) -> np.ndarray:
         """The most telling terms that another document has too, filled up to `size` with a term that none has."""
-        terms, frequencies = np.unique(document, return_counts=True)
-        weights = self.weights(terms, frequencies, len(document)) * self.is_shared[terms]
-        query = np.full(size, len(self.idf))
-        query[: len(terms)] = terms[np.argsort(-weights, kind="stable")[:size]]
-        return query
+        return self.queries_for(bags_of([document]), size)[0]
+
+    def queries_for(self, bags: Sequence[np.ndarray], size: int) -> np.ndarray:
+        """The query for each of many documents, from their bags."""
+        (terms, frequencies), sizes = np.concatenate(bags, axis=1, dtype=np.int64), [bag.shape[1] for bag in bags]
+        lengths = np.diff(offsets_of(frequencies)[offsets_of(sizes)]).repeat(sizes)
+        negated = -self.weights(terms, frequencies, lengths) * self.is_shared[terms]
+        queries = np.full((len(bags), size), len(self.idf))
+        for query, part in zip(queries, stretches(sizes)):
+            query[: part.stop - part.start] = terms[part][negated[part].argsort(kind="stable")[:size]]
+        return queries
+
+
+def bags_of(documents: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Each document's bag: a row of its distinct terms in ascending order, above a row of their frequencies."""
+    terms, frequencies, sizes = _term_counts(documents)
+    joined = np.array([terms, frequencies], np.uint32)
+    return [joined[:, part] for part in stretches(sizes)]
+
+
+def _term_counts(documents: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of one document after the other, their frequencies, and how many each document has."""
+    # Most processors sort numbers of 32 bits with vector instructions, but not narrower ones.
+    tokens, lengths = np.concatenate(documents, dtype=np.uint32, casting="unsafe"), list(map(len, documents))
+    for part in stretches(lengths):
+        tokens[part].sort()
+    is_edge, offsets = np.ones(len(tokens) + 1, bool), offsets_of(lengths)
+    np.not_equal(tokens[1:], tokens[:-1], out=is_edge[1:-1])
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    return tokens.take(edges[:-1]), np.diff(edges), np.diff(np.searchsorted(edges, offsets))
 
 
 def postings(documents: Sequence[np.ndarray], term_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,25 +83,26 @@ def postings(documents: Sequence[np.ndarray], term_count: int) -> tuple[np.ndarr
 
 
 class InvertedIndex:
+    """Every weight is worked out once, and kept both by term for scoring and by document for asking."""
+
     def __init__(self, documents: Sequence[np.ndarray], statistics: CorpusStatistics):
-        self._documents, self._idf = documents, statistics.idf
-        terms, self._holders, self._frequencies = postings(documents, len(self._idf))
-        self._starts = np.searchsorted(terms, np.arange(len(self._idf) + 1, dtype=terms.dtype))
-        self._sizes = np.diff(self._starts)
-        self._saturation = K1 * (1 - B + B * np.array(list(map(len, documents))) / statistics.mean_length)
+        terms, frequencies, sizes = _term_counts(documents)
+        self._terms, self._of_document = terms.astype(np.intp), list(stretches(sizes))
+        weights = statistics.weights(self._terms, frequencies, np.repeat(list(map(len, documents)), sizes))
+        holder_counts = np.bincount(self._terms, minlength=len(statistics.idf))
+        self._negated = -weights * (holder_counts > 1).take(self._terms)
+
+        by_term = terms.astype(statistics.term_type()).argsort(kind="stable")
+        self._holders, self._weights = np.arange(len(sizes)).repeat(sizes).take(by_term), weights.take(by_term)
+        self._starts = offsets_of(holder_counts)
 
     def query_for(self, document: int, size: int) -> np.ndarray:
         """The document's most telling terms, of those that another in the shard has too."""
-        terms, frequencies = np.unique(self._documents[document], return_counts=True)
-        weights = self._weights(self._idf[terms], frequencies, document) * (self._sizes[terms] > 1)
-        return terms[np.argsort(-weights, kind="stable")[:size]]
+        part = self._of_document[document]
+        return self._terms[part][self._negated[part].argsort(kind="stable")[:size]]
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Every document's score for a query of distinct terms."""
-        found = ranges(self._starts[terms], self._sizes[terms])
-        holders = self._holders[found]
-        weights = self._weights(self._idf[terms].repeat(self._sizes[terms]), self._frequencies[found], holders)
-        return np.bincount(holders, weights, len(self._documents))
-
-    def _weights(self, idf: np.ndarray, frequencies: np.ndarray, holders: np.ndarray | int) -> np.ndarray:
-        return idf * frequencies * (K1 + 1) / (frequencies + self._saturation[holders])
+        parts = [slice(0), *map(slice, self._starts[terms].tolist(), self._starts[1:][terms].tolist())]
+        holders = np.concatenate([self._holders[part] for part in parts])
+        return np.bincount(holders, np.concatenate([self._weights[part] for part in parts]), len(self._of_document))

@@ -11,12 +11,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 
 from hitloom.functions.sql import aliased
+from hitloom.llm.arrays import as_bytes, text_slices
 from hitloom.llm.best_match import best_matches
-from hitloom.llm.bm25 import CorpusStatistics
+from hitloom.llm.bm25 import CorpusStatistics, bags_of
 from hitloom.operators.joins import lookup_join
 from hitloom.operators.ranking import first_rows_per_group
 from hitloom.scratch import materialize
@@ -28,6 +30,7 @@ def best_neighbours(tokenized: DataFrame, dtype: np.dtype, statistics: Broadcast
     """For each distinct `content` of the stored rows with `ids`, the `neighbour` that scores best for its query.
 
     The neighbour is another content, of equally good ones the smallest. A text that shares no term is its own.
+    If the rows have their `stored_bags` in a column `bag`, the ids are not read.
     """
     corpus, cores = statistics.value, tokenized.sparkSession.sparkContext.defaultParallelism
     query_blocks = max(math.ceil(corpus.documents / _BLOCK_QUERIES), 1)
@@ -35,12 +38,13 @@ def best_neighbours(tokenized: DataFrame, dtype: np.dtype, statistics: Broadcast
     per_wave = math.ceil(cores / query_blocks)
     candidate_blocks = math.ceil(needed / per_wave) * per_wave
 
-    def described(describe: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        function = partial(_describe_texts, describe, dtype)
-        return tokenized.select("content", "ids").mapInArrow(function, "content BIGINT, terms BINARY")
+    texts = tokenized.select("content", "bag" if "bag" in tokenized.columns else "ids")
 
-    queries = described(lambda ids: statistics.value.query_for(ids, query_terms))
-    candidates = described(lambda ids: np.concatenate(np.unique(ids, return_counts=True)))
+    def described(describe: Callable[[pa.Array], pa.Array]) -> DataFrame:
+        return texts.mapInArrow(partial(_describe_texts, describe, dtype), "content BIGINT, terms BINARY")
+
+    queries = described(lambda bags: _stored_queries(bags, statistics.value, query_terms))
+    candidates = described(lambda bags: bags)
     query_tiles = _tiles(queries, query_blocks, candidate_blocks, f"own * {candidate_blocks} + other")
     candidate_tiles = _tiles(candidates, candidate_blocks, query_blocks, f"other * {candidate_blocks} + own")
     found = query_tiles.cogroup(candidate_tiles).applyInArrow(
@@ -50,6 +54,17 @@ def best_neighbours(tokenized: DataFrame, dtype: np.dtype, statistics: Broadcast
     return first_rows_per_group(found, "content", ["-score", "neighbour"], 1).select("content", "neighbour")
 
 
+def stored_bags(ids: pa.Array, dtype: np.dtype) -> pa.BinaryArray:
+    """The bag of each text's ids, in the narrowest unsigned type that holds it, followed by that type's letter."""
+    bags = bags_of([np.frombuffer(data, dtype) for data in as_bytes(ids)])
+    narrowed = (bag.astype(np.min_scalar_type(bag.max())) for bag in bags)
+    return pa.array([bag.tobytes() + bag.dtype.char.encode() for bag in narrowed], pa.binary())
+
+
+def read_bags(stored: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(data[:-1], chr(data[-1])).reshape(2, -1) for data in as_bytes(stored)]
+
+
 def tree_paths(links: DataFrame) -> DataFrame:
     """Each `content` with its `path`, the neighbours that lead to it from the root of its tree.
 
@@ -71,26 +86,32 @@ def tree_paths(links: DataFrame) -> DataFrame:
 
 
 def _describe_texts(
-    describe: Callable[[np.ndarray], np.ndarray], dtype: np.dtype, batches: Iterator[pa.RecordBatch]
+    describe: Callable[[pa.Array], pa.Array], dtype: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task reports each text once, so a large group of copies does not crowd its block."""
     met = set()
-    for batch in batches:
-        texts = {content: ids for content, ids in zip(batch["content"].to_pylist(), batch["ids"]) if content not in met}
-        met.update(texts)
-        terms = [_to_bytes(describe(np.frombuffer(ids.as_buffer(), dtype))) for ids in texts.values()]
-        yield pa.record_batch({"content": pa.array(list(texts), pa.int64()), "terms": pa.array(terms, pa.binary())})
+    for rows in (batch[part] for batch in batches for part in text_slices(batch[1])):
+        fresh = {content: row for row, content in enumerate(np.asarray(rows["content"]).tolist()) if content not in met}
+        if fresh:
+            met.update(fresh)
+            texts = rows.take(list(fresh.values()))
+            bags = texts["bag"].cast(pa.binary()) if "bag" in texts.column_names else stored_bags(texts["ids"], dtype)
+            yield pa.record_batch({"content": texts["content"], "terms": describe(bags)})
+
+
+def _stored_queries(bags: pa.Array, statistics: CorpusStatistics, size: int) -> pa.BinaryArray:
+    queries = statistics.queries_for(read_bags(bags), size).astype(statistics.term_type())
+    return pa.array([query.tobytes() for query in queries], pa.binary())
 
 
-def _to_bytes(numbers: np.ndarray) -> bytes:
-    """The numbers in the narrowest unsigned type that holds them, followed by that type's letter."""
-    dtype = np.min_scalar_type(numbers.max())
-    return numbers.astype(dtype).tobytes() + dtype.char.encode()
+def _read_queries(stored: pa.Array, statistics: CorpusStatistics) -> np.ndarray:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(stored)], stored.cast(pa.binary())), b"")[0]
+    return np.frombuffer(joined.as_buffer(), statistics.term_type()).reshape(len(stored), -1)
 
 
-def _distinct_texts(rows: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+def _distinct_texts(rows: pa.Table) -> tuple[np.ndarray, pa.Array]:
     contents, firsts = np.unique(np.asarray(rows["content"]), return_index=True)
-    return contents, [np.frombuffer(data[:-1], chr(data[-1])) for data in rows["terms"].take(firsts).to_pylist()]
+    return contents, rows["terms"].take(firsts).combine_chunks()
 
 
 def _tiles(texts: DataFrame, own_blocks: int, other_blocks: int, tile: str) -> GroupedData:
@@ -106,5 +127,5 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, statistics: CorpusStat
         return pa.schema({"content": pa.int64(), "neighbour": pa.int64(), "score": pa.float64()}).empty_table()
     (asking, terms), (offered, bags) = _distinct_texts(queries), _distinct_texts(candidates)
     own = np.where(np.isin(asking, offered), np.searchsorted(offered, asking), -1)
-    matches, scores = best_matches(np.array(terms), own, [bag.reshape(2, -1) for bag in bags], statistics)
+    matches, scores = best_matches(_read_queries(terms, statistics), own, read_bags(bags), statistics)
     return pa.table({"content": asking, "neighbour": np.where(matches < 0, asking, offered[matches]), "score": scores})

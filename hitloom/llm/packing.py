@@ -1,10 +1,10 @@
 """Packing documents into training sequences by lexical retrieval, so that a sequence holds related texts.
 
-Documents are tokenized once, and each text's best BM25 neighbour is searched in the whole corpus. Those links
-form trees, which are laid end to end and cut into shards of bounded size. Each shard builds a BM25 index, with
-statistics of the whole corpus. A sequence opens with a seed document and is filled with the seed's best unused
-neighbours there. The one that overflows it is cut and seeds the next, so only the last sequence of a shard
-needs padding.
+Documents are tokenized and their terms counted once. Each text's best BM25 neighbour is searched in the whole
+corpus. Those links form trees, which are laid end to end and cut into shards of bounded size. Each shard builds a
+BM25 index, with statistics of the whole corpus. A sequence opens with a seed document and is filled with the seed's
+best unused neighbours there. The one that overflows it is cut and seeds the next, so only the last sequence of a
+shard needs padding.
 """
 
 import math
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from hitloom.functions.folds import total
 from hitloom.functions.sql import aliased, named
 from hitloom.llm.arrays import offsets_of, text_slices
-from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex, postings
-from hitloom.llm.neighbours import best_neighbours, tree_paths
+from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex
+from hitloom.llm.neighbours import best_neighbours, read_bags, stored_bags, tree_paths
 from hitloom.llm.tasks import DOC_ID, TEXT, share, sum_vectors
 from hitloom.llm.tokenizing import Encoder
 from hitloom.operators.joins import lookup_join
@@ -37,7 +37,7 @@ _ENCODED_BYTES = 4 << 20
 _CROWDING_SHARE = 1 / 8
 # Up to so many rows, their shards are broadcast, which saves a shuffle of the ids.
 _BROADCAST_ROWS = 2_000_000
-_TOKENIZED = "doc_id BIGINT, content BIGINT, repeat INT, ids BINARY"
+_TOKENIZED = "doc_id BIGINT, content BIGINT, repeat INT, ids BINARY, bag BINARY"
 _PIECES = """sequence_id BIGINT, offset BIGINT, doc_id BIGINT, row_id BIGINT, start BIGINT, length BIGINT,
     doc_tokens BIGINT, ids BINARY"""
 
@@ -70,13 +70,13 @@ def pack_documents(
     measures = aliased(row="monotonically_increasing_id()", size=f"length(ids) div {dtype.itemsize} + {_ROW_TOKENS}")
     tokenized = materialize(tokenized.selectExpr("*", *measures), "tokens")
 
-    counts = sum_vectors(tokenized.select("ids"), partial(_count, dtype, id_count), id_count + 2).astype(np.int64)
+    counts = sum_vectors(tokenized.select("bag"), partial(_count, id_count), id_count + 2).astype(np.int64)
     row_count, tokens = counts[-2:].tolist()
     statistics = share(spark, CorpusStatistics.of(counts[:-2], row_count, tokens))
     size = tokens + _ROW_TOKENS * row_count
     if (shard_count := math.ceil(size / (shard_sequences * sequence_length))) > 1:
         paths = tree_paths(best_neighbours(tokenized, dtype, statistics, query_terms))
-        shards = _shards_of_rows(tokenized.drop("ids"), paths, math.ceil(size / shard_count))
+        shards = _shards_of_rows(tokenized.drop("ids", "bag"), paths, math.ceil(size / shard_count))
         sharded = tokenized.join(F.broadcast(shards) if row_count <= _BROADCAST_ROWS else shards, "row")
     else:
         sharded = tokenized.selectExpr("*", "0L AS shard")
@@ -118,7 +118,7 @@ def fill_sequences(
 
 
 def _tokenize(encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's `ids`, and how often the task has met it before."""
+    """Each row's `ids`, their `bag` of terms, and how often the task has met it before."""
     met = Counter()
     for batch in batches:
         for rows in (batch[part] for part in text_slices(batch["text"], _ENCODED_BYTES)):
@@ -131,15 +131,18 @@ def _tokenize(encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
                 "content": rows["content"],
                 "repeat": np.array(repeats, np.int32),
                 "ids": encoded,
+                "bag": stored_bags(encoded, encoder.value.dtype),
             })
 
 
-def _count(dtype: np.dtype, id_count: int, batch: pa.RecordBatch) -> np.ndarray:
+def _count(id_count: int, batch: pa.RecordBatch) -> np.ndarray:
     """The number of documents by term, then the numbers of rows and of tokens."""
-    documents = [np.frombuffer(ids.as_buffer(), dtype) for ids in batch["ids"]]
-    terms = (postings(documents[part], id_count)[0] for part in text_slices(batch["ids"]))
-    by_term = sum((np.bincount(found, minlength=id_count) for found in terms), np.zeros(id_count))
-    return np.append(by_term, [len(documents), sum(map(len, documents))])
+    by_term, tokens = np.zeros(id_count), 0
+    for part in text_slices(batch["bag"]):
+        terms, frequencies = np.concatenate(read_bags(batch["bag"][part]), axis=1)
+        by_term += np.bincount(terms, minlength=id_count)
+        tokens += int(frequencies.sum())
+    return np.append(by_term, [len(batch), tokens])
 
 
 def _shards_of_rows(rows: DataFrame, paths: DataFrame, shard_size: int) -> DataFrame:

@@ -1,58 +1,71 @@
 """The merges of a byte-pair vocabulary, applied to many words side by side."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
 
-from hitloom.llm.arrays import offsets_of
+from hitloom.llm.arrays import offsets_of, runs
 
-# Follows every word and merges with nothing.
+# Stands on both sides of every word and merges with nothing.
 _GAP = -1
-_NO_MERGE = np.iinfo(np.uint32).max
+_WORDS_AT_ONCE, _SHIFT_STEP = 4_096, 7
 
 
 class PairMerges:
+    """Ranks count up to -1, and 0 stands for no merge.
+
+    The table of ranks has a row per left id and a column per right one. As it is nearly empty, its rows are
+    laid over each other, each shifted until its entries fall on free slots.
+    """
+
     def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]]):
+        self._results = np.array([ids[left + right] for left, right in merges], np.int64)
         # A pair that is listed twice has its later rank.
-        pairs = list(dict.fromkeys(map(tuple, reversed(merges))))[::-1]
-        self._pairs = pd.Index([(ids[left] << 32) | ids[right] for left, right in pairs], np.int64)
-        self._results = np.array([ids[left + right] for left, right in pairs], np.int32)
+        rows = defaultdict(dict)
+        for rank, (left, right) in enumerate(merges, -len(merges)):
+            rows[ids[left]][ids[right]] = rank
+
+        self._shifts, slots, shift = np.zeros(max(ids.values()) + 2, np.int64), {}, 0
+        for left, row in sorted(rows.items(), key=lambda item: len(item[1])):
+            while not slots.keys().isdisjoint(shift + right for right in row):
+                shift += _SHIFT_STEP
+            self._shifts[left] = shift
+            slots.update((shift + right, (left, rank)) for right, rank in row.items())
+        table = np.zeros((shift + len(self._shifts), 2), np.int32)
+        table[list(slots)] = np.reshape(list(slots.values()), (-1, 2))
+        self._lefts, self._ranks = table.T.copy()
 
     def apply(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words that are laid end to end, the leftmost best pair first. Returns their ids and new sizes.
 
-        Words of one size are the columns of a matrix. Each is either finished, or makes one merge and moves on
-        to the matrix of the next smaller size.
+        Words of a like size are the columns of a matrix that is small enough for the processor's cache.
         """
         starts, spaced = offsets_of(sizes + 1), np.insert(symbols, np.cumsum(sizes), _GAP)
-        first_ranks = self._ranks(spaced, np.roll(spaced, -1))
-        merged, merged_sizes = np.full_like(spaced, _GAP), np.zeros_like(sizes)
-
-        words, longest = np.empty(0, np.int64), sizes.max(initial=0)
-        ids, ranks = np.empty((longest + 1, 0), spaced.dtype), np.empty((longest + 1, 0), first_ranks.dtype)
-        for size in range(longest, 0, -1):
-            rows, joining = np.arange(size + 1)[:, None], np.flatnonzero(sizes == size)
-            words, cells = np.append(words, joining), starts[joining] + rows
-            ids, ranks = np.hstack([ids, spaced[cells]]), np.hstack([ranks, first_ranks[cells]])
-
-            finished = ranks.min(axis=0) == _NO_MERGE
-            merged[starts[words[finished]] + rows] = ids.compress(finished, axis=1)
-            merged_sizes[words[finished]] = size
-            words, ids, ranks = (values.compress(~finished, axis=-1) for values in (words, ids, ranks))
-            ids, ranks = self._merge_once(ids, ranks)
-        return merged[merged != _GAP], merged_sizes
-
-    def _merge_once(self, ids: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Only the pairs on either side of a merge get a new rank. The row before the first is the gap."""
-        place, word = ranks.argmin(axis=0), np.arange(ranks.shape[1])
-        results, is_before = self._results[ranks[place, word]], np.arange(len(ids) - 1)[:, None] < place
-        ids, ranks = (np.where(is_before, values[:-1], values[1:]) for values in (ids, ranks))
-        ids[place, word] = results
-        ranks[place - 1, word] = self._ranks(ids[place - 1, word], results)
-        ranks[place, word] = self._ranks(results, ids[place + 1, word])
-        return ids, ranks
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The index answers -1 for an unknown pair, which is `_NO_MERGE` when read without a sign."""
-        return self._pairs.get_indexer((left.astype(np.int64) << 32) | right).astype(np.uint32)
+        by_size, merged_sizes = np.argsort(sizes), np.zeros_like(sizes)
+        for words in (by_size[part] for part in runs(len(sizes), _WORDS_AT_ONCE)):
+            cells = starts[words] + np.minimum(np.arange(-1, sizes[words[-1]] + 1)[:, None], sizes[words])
+            spaced[cells] = merged = self._merge_columns(spaced.take(cells))
+            merged_sizes[words] = np.count_nonzero(merged != _GAP, axis=0)
+        return spaced.compress(spaced != _GAP), merged_sizes
+
+    def _merge_columns(self, words: np.ndarray) -> np.ndarray:
+        """A merge turns its right cell into a gap and links the cells around that, so nothing has to move."""
+        ids, cells, width = words.astype(np.int64).ravel(), np.arange(words.size), words.shape[1]
+        before, after, keys = cells - width, cells + width, np.zeros_like(ids)
+        keys[width:-width] = self._keys(ids[width:-width], ids[2 * width :], cells[width:-width])
+        while len(best := (lowest := keys.reshape(words.shape).min(axis=0)).compress(lowest < 0)):
+            left, results = best & 0xFFFF_FFFF, self._results.take(best >> 32)
+            previous, right = before.take(left), after.take(left)
+            following = after.take(right)
+            ids[left], ids[right], keys[right] = results, _GAP, 0
+            after[left], before[following] = following, left
+            keys[previous] = self._keys(ids.take(previous), results, previous)
+            keys[left] = self._keys(results, ids.take(following), left)
+        return ids.reshape(words.shape)
+
+    def _keys(self, left: np.ndarray, right: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Each pair's rank and cell in one number, so that the smallest names the leftmost best pair."""
+        slots = self._shifts.take(left) + right
+        ranks = self._ranks.take(slots) * (self._lefts.take(slots) == left)
+        return ranks.astype(np.int64) << 32 | cells

@@ -4,6 +4,7 @@ import json
 import os
 import string
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from hitloom.llm.arrays import offsets_of
 from hitloom.llm.pair_merges import PairMerges
+from hitloom.llm.recent_words import RecentWords
 
 _LONGEST_STEM = 32
 # The Latin, Greek and Cyrillic letters, none of which combine with each other.
@@ -32,9 +34,10 @@ class Encoder:
     """Encodes whole texts and ends each with `end_id`. It carries its vocabulary, so executors need no file.
 
     If a tokenizer marks word ends and drops white space, a text's ids are those of its words, one after
-    the other, and `by_word` is true. Each distinct word of a call is then encoded once. Most words are a stem
-    of letters and perhaps some punctuation. The stems are merged side by side, which gives the library's ids
-    several times faster; everything else goes through the library itself.
+    the other, and `by_word` is true. Each distinct word of a call is then encoded once, unless it is remembered
+    from an earlier call, so threads must not share an encoder. Most words are a stem of letters and perhaps some
+    punctuation. The stems are merged side by side, which gives the library's ids several times faster;
+    everything else goes through the library itself.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -48,7 +51,7 @@ class Encoder:
         model, self.by_word = json.loads(self._tokenizer.to_str())["model"], False
         only_merges = not any(map(model.get, ("continuing_subword_prefix", "dropout", "ignore_merges")))
         if model.get("end_of_word_suffix") and only_merges:
-            self._stems = _StemEncoder(self._tokenizer, model, self.dtype)
+            self._stems, self._recent = _StemEncoder(self._tokenizer, model, self.dtype), RecentWords()
             added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
             probe = pa.array([" ".join([_PROBE, *added, *(f"word{mark}" for mark in string.punctuation)])])
             self.by_word = self._encode_by_word(probe).equals(self._encode_whole(probe))
@@ -64,7 +67,7 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
         words = pc.ascii_split_whitespace(texts)
-        ids = _once_each(self._encode_words, words.values)
+        ids = self._recent.encode(words.values, partial(_once_each, self._encode_words))
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def _encode_words(self, words: pa.Array) -> pa.BinaryArray:

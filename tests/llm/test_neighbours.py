@@ -4,7 +4,7 @@ import pytest
 
 from hitloom.llm import best_match
 from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex, postings
-from hitloom.llm.neighbours import _tiles, best_neighbours, tree_paths
+from hitloom.llm.neighbours import _tiles, best_neighbours, read_bags, stored_bags, tree_paths
 from hitloom.llm.tasks import share
 from tests.comparing import rows_of
 
@@ -25,6 +25,23 @@ def test_neighbours_equal_those_of_one_index_over_everything(spark, monkeypatch)
     assert rows_of(best_neighbours(texts.union(texts), np.dtype(np.uint16), share(spark, statistics), 24)) == expected
 
 
+def test_stored_bags_spare_the_search_the_ids(spark):
+    documents = [np.array(ids, np.uint16) for ids in ([1, 0, 1], [2, 3], [0, 1], [3, 3, 2], [4])]
+    statistics = share(spark, CorpusStatistics.of(np.array([2, 2, 2, 2, 1]), 5, 11))
+    bags = stored_bags(pa.array([ids.tobytes() for ids in documents]), np.dtype(np.uint16))
+    texts = spark.createDataFrame(pa.table({"content": range(5), "bag": bags}))
+    neighbours = best_neighbours(texts, np.dtype(np.uint16), statistics, 24)
+    assert rows_of(neighbours) == [(0, 2), (1, 3), (2, 0), (3, 1), (4, 4)]
+
+
+@pytest.mark.parametrize("dtype", [np.uint16, np.uint32])
+def test_stored_bags_hold_any_term_and_frequency(dtype):
+    documents = [np.array(ids, dtype) for ids in ([7], [7, 7], [9, 7, 9], [9] * 70_000, [np.iinfo(dtype).max, 0])]
+    bags = read_bags(stored_bags(pa.array([ids.tobytes() for ids in documents]), np.dtype(dtype)))
+    for bag, ids in zip(bags, documents, strict=True):
+        assert np.array_equal(bag, np.unique(ids, return_counts=True))
+
+
 def test_paths_start_at_the_smallest_member_of_their_cycle(spark):
     links = {1: 2, 2: 3, 3: 1, 0: 2, 5: 5, 10: 11} | {number: number - 1 for number in range(11, 20)}
     paths = tree_paths(spark.createDataFrame(pa.table({"content": list(links), "neighbour": list(links.values())})))
@@ -61,3 +78,21 @@ def test_texts_of_another_vocabulary_are_skipped_and_no_match_changes(monkeypatc
     bags = [np.array(np.unique(ids, return_counts=True)) for ids in documents]
     assert list(zip(*best_match.best_matches(terms, np.arange(len(bags)), bags, statistics))) == expected
     assert sum(scored) < len(documents) ** 2 / 2
+
+
+@pytest.mark.parametrize("query_terms", [1, 24, 31, 32])
+@pytest.mark.parametrize("term_count", [2, 30])
+def test_the_first_best_match_wins_among_many_near_ties(query_terms, term_count):
+    random = np.random.default_rng(0)
+    documents = [random.integers(term_count, size=random.integers(1, 120), dtype=np.uint16) for _ in range(1_000)]
+    frequencies = np.bincount(postings(documents, term_count)[0], minlength=100)
+    statistics = CorpusStatistics.of(frequencies, len(documents), sum(map(len, documents)))
+    index, expected = InvertedIndex(documents, statistics), []
+    for number in range(len(documents)):
+        scores = index.scores(index.query_for(number, query_terms))
+        scores[number] = 0
+        expected.append((scores.argmax(), scores.max()))
+
+    bags = [np.array(np.unique(ids, return_counts=True)) for ids in documents]
+    terms = statistics.queries_for(bags, query_terms)
+    assert list(zip(*best_match.best_matches(terms, np.arange(len(bags)), bags, statistics))) == expected

@@ -13,6 +13,7 @@ from hitloom.llm import queries
 from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex
 from hitloom.llm.packing import assemble_sequences, pack_documents
 from hitloom.llm.pair_merges import PairMerges
+from hitloom.llm.recent_words import RecentWords
 from hitloom.llm.tokenizing import Encoder, vocabulary_file
 from hitloom.sources.datasets import load
 from tests.comparing import rows_of
@@ -83,6 +84,31 @@ def test_stems_of_any_letters_and_length_get_the_tokenizers_ids(vocabulary, text
         assert own_ids(encoder, pa.array(batch, text_type)) == plain_ids(vocabulary, batch)
 
 
+def test_words_of_an_earlier_batch_are_not_merged_again(vocabulary, monkeypatch):
+    encoder, texts, apply, merged = Encoder(vocabulary, 2), ["red foxes jump", "jump, foxes!"], PairMerges.apply, []
+
+    def counted(merges: PairMerges, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        merged.append(len(symbols))
+        return apply(merges, symbols, sizes)
+
+    monkeypatch.setattr(PairMerges, "apply", counted)
+    for _ in range(3):
+        assert own_ids(encoder, pa.array(texts)) == plain_ids(vocabulary, texts)
+    assert sum(merged) == len("red" + "foxes" + "jump")
+
+
+@pytest.mark.parametrize("bits", [1, 4, 12])
+def test_words_that_share_a_slot_or_a_beginning_keep_their_own_ids(bits):
+    def spell(words: pa.Array) -> pa.Array:
+        return pa.array([word.encode()[::-1] * (len(word) % 3) for word in words.to_pylist()], pa.binary())
+
+    random, recent = Random(0), RecentWords(bits)
+    known = ["a" * size + end for size in range(16) for end in ("", "b", "\x00", "é")]
+    for count in [0, 1, 1, 2, 5] * 20 + [200] * 10:
+        words = pa.array(["skipped", *random.choices(known, k=count)])[1:]
+        assert recent.encode(words, spell).equals(spell(words))
+
+
 def test_the_best_pair_merges_first_and_of_equal_ones_the_leftmost():
     ids = {"a": 0, "b": 1, "ab": 2, "aa": 3, "aab": 4}
     merges = PairMerges(ids, [("a", "b"), ("a", "a"), ("a", "ab")])
