@@ -1,36 +1,38 @@
 """The exact best BM25 match of each query within one tile of the search for neighbours.
 
 Candidates with a like vocabulary share a chunk. A query skips a chunk if the highest weights of its terms there
-cannot add up to its best score so far. The other chunks are scored in single bytes, rounded up, and only the
-candidates that could still win are scored in doubles. The grouping affects the time alone, never a result.
+cannot add up to its best score so far. The other chunks are cut into pools of candidates, which are bounded in the
+same way, in single bytes that are rounded up. The further ahead a query is, the larger its pools. Only those that
+could still win are opened, and only their best members are scored in doubles. The grouping and the size of the
+pools affect the time alone, never a result.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from hitloom.llm.arrays import offsets_of, runs, slices
+from hitloom.llm.arrays import offsets_of, runs
 from hitloom.llm.bm25 import CorpusStatistics
 
-_WIDTH, _LEVELS_PER_TERM = 256, 8
-_SUMMED_AT_ONCE, _VISITING_AT_ONCE, _RESCORED_AT_ONCE = 512, 8_192, 1_024
-# From so many contenders on, it is cheaper to score a query's whole chunk in doubles.
-_CROWD = 24
-_GROUPS, _GROUPING_TERMS, _GROUPING_STEPS = 16, 256, 5
-_CACHE_LINE = 64
-# Limits are rounded up to a grade. Each grade needs a table of its own, so there are only four for each doubling.
-_GRADES = np.exp2(np.arange(32, 65) / 4)
-_GRADE_OF_LIMIT = np.searchsorted(_GRADES, np.arange(1 << 16)).astype(np.uint8)
-_QUERIES_PER_TABLE = 4_096
-
-
-class _Chunk(NamedTuple):
-    """Up to _WIDTH candidates in ascending order, and their `weights` as `cells` of a table with a line per term."""
-
-    members: np.ndarray
-    cells: np.ndarray
-    weights: np.ndarray
+# A chunk is as wide as lets a table with a line for every asked term stay within so many cells.
+_NARROWEST, _WIDEST, _TABLE_CELLS = 256, 1_024, 1 << 24
+_POOL_SIZES, _LEVELS_PER_TERM = (1, 2, 4, 8, 16, 32), 8
+# Tables are cut into strips of pools and blocks of candidates, which fit the processor's cache.
+_STRIP, _BLOCK = 256, _POOL_SIZES[-1]
+_VISITING_AT_ONCE, _OPENED_AT_ONCE, _GATHERED_BYTES = 8_192, 512, 1 << 18
+# From this share of contenders on, it is cheaper to score a query's whole strip in doubles.
+_CROWDED_SHARE = 1 / 4
+# A forecast gives every term its mean weight in a pool, and so many standard deviations more.
+_DEVIATIONS, _SAMPLED_POOLS = 0.8, 32
+# A chunk is promising if its limit reaches this share of the query's highest.
+_PROMISING_SHARE = 0.6
+_GROUPS, _GROUPING_TERMS, _GROUPING_STEPS, _LIKE_GROUPS = 16, 256, 5, 0.8
+# Queries whose limits have one grade share a table of bytes. There are three grades for each doubling.
+_GRADE_OF_LIMIT = (3 * np.log2(np.arange(1 << 16) + 1) + 1).astype(np.uint8)
+# Making so many lines of such a table costs as much as it saves one query.
+_LINES_PER_QUERY = 4
 
 
 def best_matches(
@@ -40,105 +42,204 @@ def best_matches(
 
     A bag is a row of a candidate's distinct terms above a row of their frequencies.
     """
-    # Only the terms that are asked for get a line of weights. All others share line 0, which is never read.
-    is_asked = np.zeros(len(statistics.idf) + 1, bool)
-    is_asked[terms] = True
-    lines = (offsets_of(is_asked)[1:] * is_asked).astype(np.int32)
-    order = _by_vocabulary(bags, statistics)
-    chunks = [_chunk(np.sort(order[part]), bags, lines, statistics) for part in runs(len(bags), _WIDTH)]
+    search = _Search(terms, own, bags, statistics)
+    width = np.clip(_TABLE_CELLS // search.is_asked.sum(), _NARROWEST, _WIDEST) // _NARROWEST * _NARROWEST
+    chunks = [family[part] for family in _by_vocabulary(bags, statistics) for part in runs(len(family), width)]
     # Candidates with many terms win most often, and an early high score rules out more of the others.
-    chunks.sort(key=lambda chunk: -len(chunk.cells))
+    chunks.sort(key=lambda members: -bags[members[len(members) // 2]].shape[1])
 
-    search = _Search(lines[terms], own, unit=statistics.weight_limit() / (0xFFFF // terms.shape[1] - 1))
     limits = search.bounds(chunks)
-    # Starting in its most promising chunk gives a query a good score to measure the others against.
-    promising, limits = limits.argmax(axis=1), limits.T.copy()
+    # Starting in its first promising chunk gives a query a good score to measure the others against.
+    promising = (limits >= (limits.max(axis=0) * _PROMISING_SHARE).astype(limits.dtype)).argmax(axis=0)
     for is_start in (True, False):
-        for number, chunk in enumerate(chunks):
-            queries = np.flatnonzero(((promising == number) == is_start) & search.could_win(limits[number]))
-            search.visit(chunk, queries, limits[number, queries])
+        for number, members in enumerate(chunks):
+            queries = np.flatnonzero(((promising == number) == is_start) & (limits[number] > search.beaten))
+            if len(queries):
+                search.visit(members, queries)
     return search.matches, search.scores
 
 
+class _Postings(NamedTuple):
+    """The terms of some candidates, each with its holder's column and its weight, exact and in units rounded up."""
+
+    terms: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+    units: np.ndarray
+
+
+class _Strip(NamedTuple):
+    """A table with a line per term and a column per pool of `size` candidates, from the chunk's `first` pool on.
+
+    It holds the pools' highest weights in whole numbers of `step` units, rounded up.
+    """
+
+    table: np.ndarray
+    size: int
+    first: int
+    step: int = 1
+
+    def coarsened(self, step: int, dtype: np.dtype) -> "_Strip":
+        return self._replace(table=((self.table + np.uint32(step - 1)) // step).astype(dtype), step=step)
+
+
+class _Chunk:
+    """The weights of some candidates, `exact` by line and column, and in units by block, line and column.
+
+    Only the terms that are both held and asked for have a line of their own. All others share an empty one.
+    """
+
+    def __init__(self, members: np.ndarray, postings: _Postings, is_asked: np.ndarray):
+        terms, columns, weights, units = postings
+        self.members = np.append(members, np.full(-len(members) % _NARROWEST, -1))
+        has_line = is_asked & (np.bincount(terms, minlength=len(is_asked)) > 0)
+        self.lines = (offsets_of(has_line)[1:] * has_line).astype(np.min_scalar_type(len(has_line)))
+        lines, count, width = self.lines.take(terms).astype(np.intp), has_line.sum() + 1, len(self.members)
+
+        self.exact, self._units = np.zeros((count, width)), np.zeros((width, count), units.dtype)
+        self.exact.ravel()[lines * width + columns], self._units.ravel()[columns * count + lines] = weights, units
+        self.exact[0] = self._units[:, 0] = 0
+        self.blocks = self._units.reshape(-1, _BLOCK, count).transpose(0, 2, 1).copy()
+
+    def strips(self, size: int) -> list[_Strip]:
+        highest = self._pools(size).max(axis=1)
+        return [_Strip(highest[part].T.copy(), size, part.start) for part in runs(len(highest), _STRIP)]
+
+    def forecasts(self) -> np.ndarray:
+        """By line, the highest weight, and then for each size above 1 its part in a sum that few pools exceed."""
+        table = self._units.max(axis=0)[:, None].repeat(8, axis=1)
+        for level, size in enumerate(_POOL_SIZES[1:], 1):
+            pools = self._pools(size)
+            sample = pools[:: math.ceil(len(pools) / _SAMPLED_POOLS)].max(axis=1).astype(np.float32)
+            table[:, level] = np.minimum(sample.mean(axis=0) + _DEVIATIONS * sample.std(axis=0), table[:, 0])
+        return table
+
+    def _pools(self, size: int) -> np.ndarray:
+        return self._units.reshape(-1, size, len(self.exact))
+
+
 class _Search:
-    """The best match so far of each query. Bounds on scores are whole numbers of `unit`."""
+    """The best match so far of each query, and the highest bound that it has `beaten`, in whole units."""
 
-    def __init__(self, terms: np.ndarray, own: np.ndarray, unit: float):
-        self._terms, self._own, self._unit = terms, own, unit
-        narrow = np.min_scalar_type(_LEVELS_PER_TERM * terms.shape[1])
-        self._exact, self._rough = (_aligned((terms.max() + 1, _WIDTH), dtype, np.zeros) for dtype in (float, narrow))
+    def __init__(self, terms: np.ndarray, own: np.ndarray, bags: Sequence[np.ndarray], statistics: CorpusStatistics):
+        self._terms, self._own, self._bags, self._statistics = terms, own, bags, statistics
+        self._unit = statistics.weight_limit() / (0xFFFF // terms.shape[1] - 1)
+        self.is_asked = np.zeros(len(statistics.idf) + 1, bool)
+        self.is_asked[terms] = True
         self.matches, self.scores = np.full(len(terms), -1), np.zeros(len(terms))
-
-    def bounds(self, chunks: Sequence[_Chunk]) -> np.ndarray:
-        """By query and chunk, a limit that no score reaches."""
-        highest = np.zeros((len(chunks), len(self._exact)), np.uint16)
-        for of_chunk, chunk in zip(highest, chunks):
-            np.maximum.at(of_chunk, chunk.cells // _WIDTH, self._units(chunk.weights) + 1)
-        return _sum_lines(highest.T.copy(), self._terms)
-
-    def could_win(self, limits: np.ndarray) -> np.ndarray:
-        return limits > self._units(self.scores)
-
-    def visit(self, chunk: _Chunk, queries: np.ndarray, limits: np.ndarray) -> None:
-        """Give the `queries` their best match in `chunk`, wherever that beats the one they have."""
-        cells, grades = chunk.cells.astype(np.intp), _GRADE_OF_LIMIT.take(limits)
-        self._exact.ravel()[cells] = chunk.weights
-        for some in slices(np.bincount(grades), _QUERIES_PER_TABLE):
+        self.beaten = np.zeros(len(terms), np.uint16)
+
+    def bounds(self, chunks: Sequence[np.ndarray]) -> np.ndarray:
+        """By chunk and query, a limit that no score reaches."""
+        highest = np.zeros((len(chunks), len(self.is_asked)), np.uint16)
+        for of_chunk, members in zip(highest, chunks):
+            postings = self._postings(members)
+            np.maximum.at(of_chunk, postings.terms, postings.units)
+        highest, limits = highest.T.copy(), np.empty((len(chunks), len(self._terms)), np.uint16)
+        for part in runs(len(self._terms), _VISITING_AT_ONCE):
+            limits[:, part] = _sum_lines(highest, self._terms[part]).T
+        return limits
+
+    def visit(self, members: np.ndarray, queries: np.ndarray) -> None:
+        """Give the `queries` their best match among the `members`, wherever that beats the one they have."""
+        chunk = _Chunk(members, self._postings(members), self.is_asked)
+        lines = np.concatenate([chunk.lines.take(self._terms.take(some, 0)) for some in _batches(queries)])
+        forecasts = _sum_lines(chunk.forecasts(), lines)
+        # A query's pools double with every forecast that it has beaten. Its eight marks are counted as one number.
+        levels = np.bitwise_count((forecasts < self.beaten.take(queries)[:, None]).view(np.uint64)).ravel()
+        for level, rows in _grouped(levels):
+            for alike, strips in self._graded(chunk.strips(_POOL_SIZES[level]), forecasts[rows, 0]):
+                for some in _batches(rows.take(alike)):
+                    batch = queries.take(some), lines.take(some, 0)
+                    for strip in strips:
+                        self._compete(chunk, strip, *batch)
+
+    def _postings(self, members: np.ndarray) -> _Postings:
+        bags = [self._bags[member] for member in members]
+        terms, weights = self._statistics.bag_weights(bags)
+        columns = np.arange(len(bags)).repeat([bag.shape[1] for bag in bags])
+        return _Postings(terms, columns, weights, self._units(weights) + 1)
+
+    def _graded(self, strips: list[_Strip], limits: np.ndarray) -> Iterator[tuple[np.ndarray, list[_Strip]]]:
+        """Places of like `limits`, with strips in which their sums fit a narrow type, if they repay making those."""
+        grades, narrow = _GRADE_OF_LIMIT.take(limits), np.min_scalar_type(_LEVELS_PER_TERM * self._terms.shape[1])
+        is_usual = np.bincount(grades) * _LINES_PER_QUERY > len(strips[0].table)
+        for grade, alike in _grouped(grades * is_usual.take(grades)):
             # Rounding adds at most 1 for each term, so with this step no sum of these queries overflows.
-            step = _GRADES[some.stop - 1] * self._unit / (np.iinfo(self._rough.dtype).max - self._terms.shape[1])
-            self._rough.ravel()[cells] = (chunk.weights / step).astype(np.int32).astype(self._rough.dtype) + 1
-            alike = queries[(some.start <= grades) & (grades < some.stop)]
-            for part in runs(len(alike), _VISITING_AT_ONCE):
-                self._compete(chunk, alike[part], step)
-        self._exact.ravel()[cells] = self._rough.ravel()[cells] = 0
-
-    def _compete(self, chunk: _Chunk, queries: np.ndarray, step: float) -> None:
-        """Rescore each query's roughly best candidates, and then all others that their scores cannot rule out."""
-        sums, beaten = self._sums(self._rough, chunk, queries), self._beaten(queries, step)
-        highest = sums.max(axis=1)
-        hopeful = np.flatnonzero(highest > beaten)
-        queries, sums, highest, beaten = (values.take(hopeful, 0) for values in (queries, sums, highest, beaten))
-        beaten = np.maximum(beaten, highest - np.minimum(highest, self._terms.shape[1] + 1))
-        contenders = _places_of_few(sums > beaten[:, None])
-        rows, rough = contenders // _WIDTH, sums.take(contenders)
-
-        is_leader = rough == highest.take(rows)
-        self._rescore(chunk, queries, contenders.compress(is_leader))
-        self._rescore(chunk, queries, contenders.compress(~is_leader & (rough > self._beaten(queries, step)[rows])))
-
-    def _sums(self, table: np.ndarray, chunk: _Chunk, queries: np.ndarray) -> np.ndarray:
-        """Each query's scores by that table, with 0 for its own text."""
-        sums, own = _sum_lines(table, self._terms.take(queries, 0)), self._own.take(queries)
-        at_home = np.flatnonzero(np.isin(own, chunk.members, kind="table"))
-        sums[at_home, np.searchsorted(chunk.members, own[at_home])] = 0
-        return sums
-
-    def _beaten(self, queries: np.ndarray, step: float) -> np.ndarray:
-        """The highest rough score that can neither beat nor tie with each query's best."""
-        beaten = np.ceil(self.scores[queries] / step * (1 - 1e-9)) - 1
-        return beaten.clip(0, np.iinfo(self._rough.dtype).max).astype(self._rough.dtype)
-
-    def _rescore(self, chunk: _Chunk, queries: np.ndarray, contenders: np.ndarray) -> None:
-        """Score in doubles the `contenders`, which are cells of a table with a row per query."""
-        is_crowded = np.bincount(contenders // _WIDTH, minlength=len(queries)) >= _CROWD
+            step = math.ceil(int(limits[alike].max()) / (np.iinfo(narrow).max - self._terms.shape[1]))
+            yield alike, [strip.coarsened(step, narrow) for strip in strips] if grade else strips
+
+    def _compete(self, chunk: _Chunk, strip: _Strip, queries: np.ndarray, lines: np.ndarray) -> None:
+        """Open the pools that the queries' best scores cannot rule out. Of single candidates the leader goes first."""
+        sums, width = _sum_lines(strip.table, lines), strip.table.shape[1]
+        columns = slice(strip.first * strip.size, (strip.first + width) * strip.size)
+        if strip.size == 1:
+            self._clear_own(sums, queries, chunk.members[columns])
+            leaders = sums.argmax(axis=1)
+            rows = np.flatnonzero(sums[np.arange(len(sums)), leaders] > self._beaten_in(strip, queries))
+            self._open(chunk, 1, queries, lines, rows, strip.first + leaders[rows])
+            sums[rows, leaders[rows]] = 0
+
+        contenders = _places_of_few(sums > self._beaten_in(strip, queries)[:, None])
+        rows = contenders // width
+        is_crowded = np.bincount(rows, minlength=len(queries)) >= _CROWDED_SHARE * width * strip.size
         if is_crowded.any():
-            scores = self._sums(self._exact, chunk, queries[is_crowded])
-            self._record(chunk, queries[is_crowded], scores.argmax(axis=1), scores.max(axis=1))
-            contenders = contenders[~is_crowded[contenders // _WIDTH]]
-
-        queries, columns, scores = queries.take(contenders // _WIDTH), contenders % _WIDTH, np.zeros(len(contenders))
-        for part in runs(len(queries), _RESCORED_AT_ONCE):
-            sums, lines = scores[part], np.ascontiguousarray(self._terms.take(queries[part], 0).T, np.intp)
-            for weights in self._exact.take(lines * _WIDTH + columns[part]):
-                sums += weights
-        self._record(chunk, queries, columns, scores)
-
-    def _record(self, chunk: _Chunk, queries: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> None:
+            self._score_all(chunk, columns, queries[is_crowded], lines[is_crowded])
+            contenders = contenders.compress(~is_crowded.take(rows))
+            rows = contenders // width
+        self._open(chunk, strip.size, queries, lines, rows, strip.first + contenders - rows * width)
+
+    def _open(
+        self, chunk: _Chunk, size: int, queries: np.ndarray, lines: np.ndarray, rows: np.ndarray, pools: np.ndarray
+    ) -> None:
+        """Score the members of each pool for the query in that row, first in units and the best in doubles."""
+        per_block = _BLOCK // size
+        offsets = pools + pools // per_block * ((len(chunk.exact) - 1) * per_block)
+        sums = np.empty((len(rows), size), chunk.blocks.dtype)
+        for part, cells in _cells(lines, per_block, rows, offsets):
+            np.add.reduce(chunk.blocks.reshape(-1, size).take(cells, 0, mode="clip"), 0, sums.dtype, sums[part])
+
+        hopeful = np.flatnonzero(sums.ravel() > self.beaten.take(queries).take(rows).repeat(size))
+        opened, places = np.divmod(hopeful, size)
+        sums, rows, columns = sums.take(hopeful), rows.take(opened), pools.take(opened) * size + places
+        sums[chunk.members.take(columns) == self._own.take(queries.take(rows))] = 0
+        rounding = lines.shape[1] + 1
+        highest = np.full(len(queries), rounding, sums.dtype)
+        np.maximum.at(highest, rows, sums)
+        is_close = sums > highest.take(rows) - rounding
+
+        rows, columns, scores = rows[is_close], columns[is_close], np.empty(is_close.sum())
+        for part, cells in _cells(lines, len(chunk.members), rows, columns):
+            # Unlike `sum`, this adds in the order of the terms whatever the shape, so equal scores stay equal.
+            scores[part] = chunk.exact.take(cells).cumsum(axis=0)[-1]
+        self._record(queries.take(rows), chunk.members.take(columns), scores)
+
+    def _score_all(self, chunk: _Chunk, part: slice, queries: np.ndarray, lines: np.ndarray) -> None:
+        """Score a part of the chunk in doubles, in ascending order of its members, so that the first best wins."""
+        columns = part.start + chunk.members[part].argsort()
+        table, members = chunk.exact.take(columns, 1), chunk.members[columns]
+        for some in runs(len(queries), _OPENED_AT_ONCE):
+            scores = _sum_lines(table, lines[some])
+            self._clear_own(scores, queries[some], members)
+            self._record(queries[some], members[scores.argmax(axis=1)], scores.max(axis=1))
+
+    def _clear_own(self, sums: np.ndarray, queries: np.ndarray, members: np.ndarray) -> None:
+        own = self._own.take(queries)
+        at_home = np.flatnonzero(np.isin(own, members[members >= 0], kind="table"))
+        sums[at_home, (own[at_home, None] == members).argmax(axis=1)] = 0
+
+    def _beaten_in(self, strip: _Strip, queries: np.ndarray) -> np.ndarray:
+        """The highest sum by that strip that can neither beat nor tie with each query's best."""
+        dtype = strip.table.dtype
+        return np.minimum(self.beaten.take(queries) // strip.step, np.uint32(np.iinfo(dtype).max)).astype(dtype)
+
+    def _record(self, queries: np.ndarray, candidates: np.ndarray, scores: np.ndarray) -> None:
         before = self.scores[queries]
         np.maximum.at(self.scores, queries, scores)
         self.matches[queries[scores > before]] = np.iinfo(self.matches.dtype).max
         is_best = scores == self.scores[queries]
-        np.minimum.at(self.matches, queries[is_best], chunk.members[columns[is_best]])
+        np.minimum.at(self.matches, queries[is_best], candidates[is_best])
+        self.beaten[queries] = self._units(self.scores[queries] * (1 - 1e-9))
 
     def _units(self, scores: np.ndarray) -> np.ndarray:
         return (scores / self._unit).astype(np.uint16)
@@ -146,21 +247,28 @@ class _Search:
 
 def _sum_lines(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """For each row of `terms`, the sum of those lines of the table. It must fit the table's type."""
-    sums, spare = (_aligned((rows, table.shape[1]), table.dtype) for rows in (len(terms), _SUMMED_AT_ONCE))
-    for part in runs(len(sums), _SUMMED_AT_ONCE):
-        first, *others = np.ascontiguousarray(terms[part].T, np.intp)
-        # Only in a mode that cannot raise does `take` write straight to its target.
-        total, taken = table.take(first, 0, sums[part], "clip"), spare[: len(first)]
-        for lines in others:
-            total += table.take(lines, 0, taken, "clip")
+    sums = np.empty((len(terms), table.shape[1]), table.dtype)
+    for part in runs(len(sums), math.ceil(_GATHERED_BYTES / table[0].nbytes / terms.shape[1])):
+        np.add.reduce(table.take(terms[part].T, 0, mode="clip"), 0, table.dtype, sums[part])
     return sums
 
 
-def _aligned(shape: tuple[int, int], dtype: np.dtype, allocate: Callable = np.empty) -> np.ndarray:
-    """An array that begins at a cache line, so that no vector instruction has to touch two."""
-    size = int(shape[0]) * shape[1] * np.dtype(dtype).itemsize
-    memory = allocate(size + _CACHE_LINE, np.uint8)
-    return memory[-memory.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
+def _cells(lines: np.ndarray, width: int, rows: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For runs of `rows`, by term, the cell that lies at the row's offset from where that term's line begins."""
+    for part in runs(len(rows), _OPENED_AT_ONCE):
+        cells = np.ascontiguousarray(lines.take(rows[part], 0).T, np.int32)
+        cells *= width
+        cells += offsets[part].astype(np.int32)
+        yield part, cells
+
+
+def _batches(queries: np.ndarray) -> Iterator[np.ndarray]:
+    return (queries[part] for part in runs(len(queries), _VISITING_AT_ONCE))
+
+
+def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of a few small keys with its places."""
+    return ((key, np.flatnonzero(keys == key)) for key in np.flatnonzero(np.bincount(keys)).tolist())
 
 
 def _places_of_few(marks: np.ndarray) -> np.ndarray:
@@ -171,22 +279,21 @@ def _places_of_few(marks: np.ndarray) -> np.ndarray:
     return marked.take(places >> 3) << 3 | places & 7
 
 
-def _chunk(members: np.ndarray, bags: Sequence[np.ndarray], lines: np.ndarray, statistics: CorpusStatistics) -> _Chunk:
-    held, frequencies = np.concatenate([bags[member] for member in members], axis=1)
-    holders = np.arange(len(members), dtype=np.int32).repeat([bags[member].shape[1] for member in members])
-    weights = statistics.weights(held, frequencies, np.bincount(holders, frequencies)[holders])
-    return _Chunk(members, lines[held] * _WIDTH + holders, weights)
-
-
-def _by_vocabulary(bags: Sequence[np.ndarray], statistics: CorpusStatistics) -> np.ndarray:
-    """The bags' numbers, grouped by k-means on which of the commonest terms they hold, and then by size."""
+def _by_vocabulary(bags: Sequence[np.ndarray], statistics: CorpusStatistics) -> list[np.ndarray]:
+    """Families of the bags' numbers, largest bag first: like groups of k-means on the commonest terms they hold."""
     places = np.minimum(statistics.idf.argsort().argsort(), _GROUPING_TERMS)
     holds = np.zeros((len(bags), _GROUPING_TERMS + 1), np.float32)
     for row, bag in zip(holds, bags):
         row[places[bag[0]]] = 1
     centres = holds[:_GROUPS]
     for _ in range(_GROUPING_STEPS):
-        likeness = holds @ (centres.T / np.maximum(np.linalg.norm(centres, axis=1), 1))
-        groups = likeness.argmax(axis=1)
+        groups = (holds @ _directions(centres).T).argmax(axis=1)
         centres = (np.arange(len(centres))[:, None] == groups).astype(np.float32) @ holds
-    return np.lexsort(([bag.shape[1] for bag in bags], groups))
+    is_like = _directions(centres) @ _directions(centres).T > _LIKE_GROUPS
+    order = np.argsort([-bag.shape[1] for bag in bags], kind="stable")
+    families = np.linalg.matrix_power(is_like, _GROUPS).argmax(axis=1)[groups[order]]
+    return [order[members] for _, members in _grouped(families)]
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)

@@ -29,6 +29,12 @@ class CorpusStatistics:
         saturation = K1 * (1 - B + B * lengths / self.mean_length)
         return self.idf[terms] * frequencies * (K1 + 1) / (frequencies + saturation)
 
+    def bag_weights(self, bags: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of one bag after the other, and their weights there."""
+        (terms, frequencies), sizes = np.concatenate(bags, axis=1, dtype=np.int64), [bag.shape[1] for bag in bags]
+        lengths = np.diff(offsets_of(frequencies)[offsets_of(sizes)]).repeat(sizes)
+        return terms, self.weights(terms, frequencies, lengths)
+
     def term_type(self) -> np.dtype:
         """The narrowest type that holds every term, the one that fills up queries included."""
         return np.min_scalar_type(len(self.idf))
@@ -43,19 +49,21 @@ class CorpusStatistics:
 
     def queries_for(self, bags: Sequence[np.ndarray], size: int) -> np.ndarray:
         """The query for each of many documents, from their bags."""
-        (terms, frequencies), sizes = np.concatenate(bags, axis=1, dtype=np.int64), [bag.shape[1] for bag in bags]
-        lengths = np.diff(offsets_of(frequencies)[offsets_of(sizes)]).repeat(sizes)
-        negated = -self.weights(terms, frequencies, lengths) * self.is_shared[terms]
-        queries = np.full((len(bags), size), len(self.idf))
-        for query, part in zip(queries, stretches(sizes)):
+        terms, weights = self.bag_weights(bags)
+        negated, queries = -weights * self.is_shared[terms], np.full((len(bags), size), len(self.idf))
+        for query, part in zip(queries, stretches([bag.shape[1] for bag in bags])):
             query[: part.stop - part.start] = terms[part][negated[part].argsort(kind="stable")[:size]]
         return queries
 
 
 def bags_of(documents: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Each document's bag: a row of its distinct terms in ascending order, above a row of their frequencies."""
+    """Each document's bag: a row of its distinct terms in ascending order, above a row of their frequencies.
+
+    The bags have the narrowest unsigned type that holds them all.
+    """
     terms, frequencies, sizes = _term_counts(documents)
     joined = np.array([terms, frequencies], np.uint32)
+    joined = joined.astype(np.min_scalar_type(joined.max(initial=0)))
     return [joined[:, part] for part in stretches(sizes)]
 
 

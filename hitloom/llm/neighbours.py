@@ -23,7 +23,7 @@ from hitloom.operators.joins import lookup_join
 from hitloom.operators.ranking import first_rows_per_group
 from hitloom.scratch import materialize
 
-_BLOCK_QUERIES, _BLOCK_CANDIDATES, _BLOCK_TOKENS = 1 << 18, 1 << 15, 32 << 20
+_BLOCK_QUERIES, _BLOCK_CANDIDATES, _BLOCK_TOKENS = 1 << 18, 1 << 16, 64 << 20
 
 
 def best_neighbours(tokenized: DataFrame, dtype: np.dtype, statistics: Broadcast, query_terms: int) -> DataFrame:
@@ -55,10 +55,9 @@ def best_neighbours(tokenized: DataFrame, dtype: np.dtype, statistics: Broadcast
 
 
 def stored_bags(ids: pa.Array, dtype: np.dtype) -> pa.BinaryArray:
-    """The bag of each text's ids, in the narrowest unsigned type that holds it, followed by that type's letter."""
+    """The bag of each text's ids, followed by the letter of its type."""
     bags = bags_of([np.frombuffer(data, dtype) for data in as_bytes(ids)])
-    narrowed = (bag.astype(np.min_scalar_type(bag.max())) for bag in bags)
-    return pa.array([bag.tobytes() + bag.dtype.char.encode() for bag in narrowed], pa.binary())
+    return pa.array([bag.tobytes() + bag.dtype.char.encode() for bag in bags], pa.binary())
 
 
 def read_bags(stored: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
@@ -69,20 +68,27 @@ def tree_paths(links: DataFrame) -> DataFrame:
     """Each `content` with its `path`, the neighbours that lead to it from the root of its tree.
 
     Following neighbours ends in a cycle, whose smallest member is the root. Sorting by path lists each tree
-    depth first. Every step doubles the distance that the walks cover.
+    depth first. Most texts are nobody's neighbour. They need no walk, as their path continues their neighbour's.
     """
-    closed = "array_contains(walk, next)"
+    links = materialize(links, "links")
+    inner = links.join(links.selectExpr("neighbour AS content").distinct(), "content")
+    paths = materialize(_walked_paths(inner).withColumnRenamed("content", "neighbour"), "branches")
+    # Only a root lies on its own neighbour's path.
+    path = "IF(path[0] = content, array(content), concat(path, array(content))) AS path"
+    return lookup_join(links, paths, ["neighbour"], spread_by="content").selectExpr("content", path)
+
+
+def _walked_paths(links: DataFrame) -> DataFrame:
+    """Every step doubles the distance that the walks cover. A walk that has come round its cycle stays as it is."""
     walks = materialize(links.selectExpr("content", "array(content) AS walk", "neighbour AS next"), "walks")
-    finished = walks.where(closed)
-    while not (unfinished := walks.where(f"NOT {closed}")).isEmpty():
-        onward = finished.union(unfinished).selectExpr("content AS next", "walk AS more", "next AS beyond")
-        joined = lookup_join(unfinished, onward, ["next"], spread_by="content")
+    while not walks.where("NOT array_contains(walk, next)").isEmpty():
+        onward = walks.selectExpr("content AS next", "walk AS more", "next AS beyond")
+        joined = lookup_join(walks, onward, ["next"], spread_by="content")
         walk = "array_distinct(concat(walk, more))"
         extended = aliased(walk=walk, next=f"concat(walk, more, array(beyond))[size({walk})]")
         walks = materialize(joined.selectExpr("content", *extended), "walks")
-        finished = finished.union(walks.where(closed))
     root = "array_min(slice(walk, int(array_position(walk, next)), size(walk)))"
-    return finished.selectExpr("content", f"reverse(slice(walk, 1, int(array_position(walk, {root})))) AS path")
+    return walks.selectExpr("content", f"reverse(slice(walk, 1, int(array_position(walk, {root})))) AS path")
 
 
 def _describe_texts(

@@ -3,9 +3,10 @@ import pyarrow as pa
 import pytest
 
 from hitloom.llm import best_match
-from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex, postings
+from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex, bags_of, postings
 from hitloom.llm.neighbours import _tiles, best_neighbours, read_bags, stored_bags, tree_paths
 from hitloom.llm.tasks import share
+from hitloom.operators.joins import lookup_join
 from tests.comparing import rows_of
 
 
@@ -49,6 +50,20 @@ def test_paths_start_at_the_smallest_member_of_their_cycle(spark):
     assert dict(paths.collect()) == {1: [1], 3: [1, 3], 2: [1, 3, 2], 0: [1, 3, 2, 0], 5: [5]} | chain
 
 
+def test_texts_that_are_nobodys_neighbour_are_joined_only_once(spark, monkeypatch):
+    chain, joined = {number: max(number - 1, 0) for number in range(9)}, []
+    links = chain | {number: number % 9 for number in range(9, 500)}
+
+    def counted(rows, *arguments, **options):
+        joined.append(rows.count())
+        return lookup_join(rows, *arguments, **options)
+
+    monkeypatch.setattr("hitloom.llm.neighbours.lookup_join", counted)
+    paths = tree_paths(spark.createDataFrame(pa.table({"content": list(links), "neighbour": list(links.values())})))
+    assert dict(paths.collect()) == {number: [*range(links[number] + 1), number] for number in links} | {0: [0]}
+    assert sum(joined) <= len(links) + 4 * len(chain)
+
+
 def test_every_tile_has_a_task_of_its_own(spark):
     tiles = _tiles(spark.range(100).selectExpr("id AS content", "X'00' AS terms"), 3, 4, "own * 4 + other")
     assert len(set(rows_of(tiles.count(), "spark_partition_id()"))) == 12
@@ -96,3 +111,43 @@ def test_the_first_best_match_wins_among_many_near_ties(query_terms, term_count)
     bags = [np.array(np.unique(ids, return_counts=True)) for ids in documents]
     terms = statistics.queries_for(bags, query_terms)
     assert list(zip(*best_match.best_matches(terms, np.arange(len(bags)), bags, statistics))) == expected
+
+
+def searched_both_ways(documents: list[np.ndarray], term_count: int, query_terms: int) -> tuple[list, list]:
+    """Each document's best match and its score, by the search of a tile and by scoring every pair."""
+    frequencies = np.bincount(postings(documents, term_count)[0], minlength=term_count)
+    statistics, bags = CorpusStatistics.of(frequencies, len(documents), sum(map(len, documents))), bags_of(documents)
+    index, terms, expected = InvertedIndex(documents, statistics), statistics.queries_for(bags, query_terms), []
+    for number, query in enumerate(terms):
+        scores = index.scores(query[query < term_count])
+        scores[number] = 0
+        expected.append((scores.argmax() if scores.any() else -1, scores.max()))
+    return list(zip(*best_match.best_matches(terms, np.arange(len(bags)), bags, statistics))), expected
+
+
+def test_texts_of_one_vocabulary_are_ruled_out_in_pools_and_no_match_changes(monkeypatch):
+    random, sum_lines, scored = np.random.default_rng(0), best_match._sum_lines, []
+    documents = [random.integers(800, size=random.integers(1, 120), dtype=np.uint16) for _ in range(8_000)]
+
+    def counted(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        scored.append(len(terms) * table.shape[1])
+        return sum_lines(table, terms)
+
+    monkeypatch.setattr(best_match, "_sum_lines", counted)
+    found, expected = searched_both_ways(documents, 800, 24)
+    assert found == expected
+    assert sum(scored) < 0.75 * len(documents) ** 2
+
+
+@pytest.mark.parametrize("query_terms", [1, 24, 32])
+@pytest.mark.parametrize("lines_per_query", [0, 10_000])
+@pytest.mark.parametrize("pool_size", [1, 2, 8, 32])
+def test_matches_depend_on_neither_pools_nor_rounding(monkeypatch, pool_size, lines_per_query, query_terms):
+    monkeypatch.setattr(best_match, "_POOL_SIZES", (pool_size,) * 6)
+    monkeypatch.setattr(best_match, "_LINES_PER_QUERY", lines_per_query)
+    random = np.random.default_rng(0)
+    documents = [random.zipf(1.2, random.integers(1, 200)) % 500 for _ in range(1_000)]
+    crowd = [[*range(500, 540), 540 + number % 50] for number in range(400)]
+    documents = [np.array(ids, np.uint16) for ids in crowd[:200] + documents + crowd[200:] + documents[:50] + [[599]]]
+    found, expected = searched_both_ways(documents, 600, query_terms)
+    assert found == expected
