@@ -3,8 +3,8 @@
 Candidates with a like vocabulary share a chunk. A query skips a chunk if the highest weights of its terms there
 cannot add up to its best score so far. The other chunks are cut into pools of candidates, which are bounded in the
 same way, in single bytes that are rounded up. The further ahead a query is, the larger its pools. Only those that
-could still win are opened, and only their best members are scored in doubles. The grouping and the size of the
-pools affect the time alone, never a result.
+could still win are opened. Their members are told apart in 16 bits, and only the best of a whole chunk are scored
+in doubles. The grouping and the size of the pools affect the time alone, never a result.
 """
 
 import math
@@ -21,18 +21,20 @@ _NARROWEST, _WIDEST, _TABLE_CELLS = 256, 1_024, 1 << 24
 _POOL_SIZES, _LEVELS_PER_TERM = (1, 2, 4, 8, 16, 32), 8
 # Tables are cut into strips of pools and blocks of candidates, which fit the processor's cache.
 _STRIP, _BLOCK = 256, _POOL_SIZES[-1]
-_VISITING_AT_ONCE, _OPENED_AT_ONCE, _GATHERED_BYTES = 8_192, 512, 1 << 18
-# From this share of contenders on, it is cheaper to score a query's whole strip in doubles.
-_CROWDED_SHARE = 1 / 4
+_VISITING_AT_ONCE, _OPENED_AT_ONCE, _GATHERED_BYTES = 16_384, 512, 1 << 18
+# From these shares of contenders on, it is cheaper to score a query's whole strip, in units and in doubles.
+_CROWDED_SHARE, _TIED_SHARE = 1 / 16, 1 / 4
 # A forecast gives every term its mean weight in a pool, and so many standard deviations more.
 _DEVIATIONS, _SAMPLED_POOLS = 0.8, 32
+# A query's daring scales its score against the forecasts. It grows with each chunk, and falls with opened pools.
+_DARING_RANGE, _DARING_GAIN, _DARING_LOSS = (0.7, 1.25), 0.04, 0.05
 # A chunk is promising if its limit reaches this share of the query's highest.
 _PROMISING_SHARE = 0.6
 _GROUPS, _GROUPING_TERMS, _GROUPING_STEPS, _LIKE_GROUPS = 16, 256, 5, 0.8
 # Queries whose limits have one grade share a table of bytes. There are three grades for each doubling.
 _GRADE_OF_LIMIT = (3 * np.log2(np.arange(1 << 16) + 1) + 1).astype(np.uint8)
 # Making so many lines of such a table costs as much as it saves one query.
-_LINES_PER_QUERY = 4
+_LINES_PER_QUERY = 2
 
 
 def best_matches(
@@ -80,7 +82,9 @@ class _Strip(NamedTuple):
     step: int = 1
 
     def coarsened(self, step: int, dtype: np.dtype) -> "_Strip":
-        return self._replace(table=((self.table + np.uint32(step - 1)) // step).astype(dtype), step=step)
+        whole = self.table // step
+        whole += whole * step < self.table
+        return self._replace(table=whole.astype(dtype), step=step)
 
 
 class _Chunk:
@@ -100,10 +104,14 @@ class _Chunk:
         self.exact.ravel()[lines * width + columns], self._units.ravel()[columns * count + lines] = weights, units
         self.exact[0] = self._units[:, 0] = 0
         self.blocks = self._units.reshape(-1, _BLOCK, count).transpose(0, 2, 1).copy()
+        self._strips = {}
 
     def strips(self, size: int) -> list[_Strip]:
-        highest = self._pools(size).max(axis=1)
-        return [_Strip(highest[part].T.copy(), size, part.start) for part in runs(len(highest), _STRIP)]
+        if size not in self._strips:
+            highest = self._pools(size).max(axis=1)
+            parts = runs(len(highest), _STRIP)
+            self._strips[size] = [_Strip(highest[part].T.copy(), size, part.start) for part in parts]
+        return self._strips[size]
 
     def forecasts(self) -> np.ndarray:
         """By line, the highest weight, and then for each size above 1 its part in a sum that few pools exceed."""
@@ -114,6 +122,10 @@ class _Chunk:
             table[:, level] = np.minimum(sample.mean(axis=0) + _DEVIATIONS * sample.std(axis=0), table[:, 0])
         return table
 
+    def peaks(self) -> np.ndarray:
+        """By line, the highest weight in each strip of single candidates."""
+        return self._pools(_STRIP).max(axis=1).T.copy()
+
     def _pools(self, size: int) -> np.ndarray:
         return self._units.reshape(-1, size, len(self.exact))
 
@@ -128,6 +140,7 @@ class _Search:
         self.is_asked[terms] = True
         self.matches, self.scores = np.full(len(terms), -1), np.zeros(len(terms))
         self.beaten = np.zeros(len(terms), np.uint16)
+        self._daring, self._shortlisted = np.ones(len(terms)), []
 
     def bounds(self, chunks: Sequence[np.ndarray]) -> np.ndarray:
         """By chunk and query, a limit that no score reaches."""
@@ -144,15 +157,24 @@ class _Search:
         """Give the `queries` their best match among the `members`, wherever that beats the one they have."""
         chunk = _Chunk(members, self._postings(members), self.is_asked)
         lines = np.concatenate([chunk.lines.take(self._terms.take(some, 0)) for some in _batches(queries)])
-        forecasts = _sum_lines(chunk.forecasts(), lines)
-        # A query's pools double with every forecast that it has beaten. Its eight marks are counted as one number.
-        levels = np.bitwise_count((forecasts < self.beaten.take(queries)[:, None]).view(np.uint64)).ravel()
-        for level, rows in _grouped(levels):
-            for alike, strips in self._graded(chunk.strips(_POOL_SIZES[level]), forecasts[rows, 0]):
+        limits = _sum_lines(chunk.peaks(), lines).T.copy()
+        highest = limits.max(axis=0)
+        for level, rows in _grouped(self._levels(queries, _sum_lines(chunk.forecasts(), lines))):
+            for alike, strips in self._graded(chunk.strips(_POOL_SIZES[level]), highest.take(rows)):
                 for some in _batches(rows.take(alike)):
-                    batch = queries.take(some), lines.take(some, 0)
-                    for strip in strips:
-                        self._compete(chunk, strip, *batch)
+                    asking, their_limits = queries.take(some), limits.take(some, 1)
+                    for strip, part in zip(strips, runs(len(limits), _POOL_SIZES[level])):
+                        hopeful = some.compress(their_limits[part].max(axis=0) > self.beaten.take(asking))
+                        self._compete(chunk, strip, queries.take(hopeful), lines.take(hopeful, 0))
+                    self._settle(chunk)
+
+    def _levels(self, queries: np.ndarray, forecasts: np.ndarray) -> np.ndarray:
+        """A query's pools double with every forecast that it has beaten, and sooner if its terms seldom meet."""
+        self._daring[queries] = daring = (self._daring.take(queries) + _DARING_GAIN).clip(*_DARING_RANGE)
+        dared = np.minimum(self.beaten.take(queries) * daring, 0xFFFF).astype(forecasts.dtype)
+        # A query's eight marks are counted as one number.
+        marks = np.bitwise_count((forecasts < dared[:, None]).view(np.uint64)).ravel()
+        return np.minimum(marks, len(_POOL_SIZES) - 1)
 
     def _postings(self, members: np.ndarray) -> _Postings:
         bags = [self._bags[member] for member in members]
@@ -171,28 +193,43 @@ class _Search:
 
     def _compete(self, chunk: _Chunk, strip: _Strip, queries: np.ndarray, lines: np.ndarray) -> None:
         """Open the pools that the queries' best scores cannot rule out. Of single candidates the leader goes first."""
-        sums, width = _sum_lines(strip.table, lines), strip.table.shape[1]
-        columns = slice(strip.first * strip.size, (strip.first + width) * strip.size)
+        queries, lines, sums = self._contending(chunk, strip, queries, lines)
+        if not len(queries):
+            return
         if strip.size == 1:
-            self._clear_own(sums, queries, chunk.members[columns])
-            leaders = sums.argmax(axis=1)
-            rows = np.flatnonzero(sums[np.arange(len(sums)), leaders] > self._beaten_in(strip, queries))
-            self._open(chunk, 1, queries, lines, rows, strip.first + leaders[rows])
-            sums[rows, leaders[rows]] = 0
+            rows, leaders = np.arange(len(sums)), sums.argmax(axis=1)
+            self._open(chunk, 1, queries, lines, rows, strip.first + leaders)
+            sums[rows, leaders] = 0
 
-        contenders = _places_of_few(sums > self._beaten_in(strip, queries)[:, None])
+        contenders, width = _places_of_few(sums > self._beaten_in(strip, queries)[:, None]), sums.shape[1]
         rows = contenders // width
-        is_crowded = np.bincount(rows, minlength=len(queries)) >= _CROWDED_SHARE * width * strip.size
+        counts = np.bincount(rows, minlength=len(queries))
+        if strip.size > 1:
+            self._daring[queries] -= _DARING_LOSS * np.log1p(counts)
+        is_crowded = counts >= _CROWDED_SHARE * width * strip.size
         if is_crowded.any():
-            self._score_all(chunk, columns, queries[is_crowded], lines[is_crowded])
+            for fine in chunk.strips(1)[strip.first * strip.size // _STRIP :][: strip.size]:
+                self._open_all(chunk, fine, queries[is_crowded], lines[is_crowded])
             contenders = contenders.compress(~is_crowded.take(rows))
             rows = contenders // width
         self._open(chunk, strip.size, queries, lines, rows, strip.first + contenders - rows * width)
 
+    def _contending(
+        self, chunk: _Chunk, strip: _Strip, queries: np.ndarray, lines: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The queries that have not beaten all their sums in the strip, with their lines and those sums."""
+        sums, width = _sum_lines(strip.table, lines), strip.table.shape[1]
+        highest = np.maximum.reduceat(sums.ravel(), np.arange(0, sums.size, width))
+        rows = np.flatnonzero(highest > self._beaten_in(strip, queries))
+        queries, lines, sums = (of_all.take(rows, 0) for of_all in (queries, lines, sums))
+        if strip.size == 1:
+            self._clear_own(sums, queries, chunk.members[strip.first : strip.first + width])
+        return queries, lines, sums
+
     def _open(
         self, chunk: _Chunk, size: int, queries: np.ndarray, lines: np.ndarray, rows: np.ndarray, pools: np.ndarray
     ) -> None:
-        """Score the members of each pool for the query in that row, first in units and the best in doubles."""
+        """Score the members of each pool in units, for the query in that row."""
         per_block = _BLOCK // size
         offsets = pools + pools // per_block * ((len(chunk.exact) - 1) * per_block)
         sums = np.empty((len(rows), size), chunk.blocks.dtype)
@@ -200,19 +237,44 @@ class _Search:
             np.add.reduce(chunk.blocks.reshape(-1, size).take(cells, 0, mode="clip"), 0, sums.dtype, sums[part])
 
         hopeful = np.flatnonzero(sums.ravel() > self.beaten.take(queries).take(rows).repeat(size))
-        opened, places = np.divmod(hopeful, size)
-        sums, rows, columns = sums.take(hopeful), rows.take(opened), pools.take(opened) * size + places
-        sums[chunk.members.take(columns) == self._own.take(queries.take(rows))] = 0
-        rounding = lines.shape[1] + 1
-        highest = np.full(len(queries), rounding, sums.dtype)
-        np.maximum.at(highest, rows, sums)
-        is_close = sums > highest.take(rows) - rounding
-
-        rows, columns, scores = rows[is_close], columns[is_close], np.empty(is_close.sum())
-        for part, cells in _cells(lines, len(chunk.members), rows, columns):
+        opened = hopeful // size
+        columns = hopeful + (pools.take(opened) - opened) * size
+        self._shortlist(chunk, queries.take(rows.take(opened)), columns, sums.take(hopeful))
+
+    def _open_all(self, chunk: _Chunk, strip: _Strip, queries: np.ndarray, lines: np.ndarray) -> None:
+        """Score a strip of single candidates in units, and in doubles where even those tell few of them apart."""
+        queries, lines, sums = self._contending(chunk, strip, queries, lines)
+        rows, leaders = np.arange(len(sums)), sums.argmax(axis=1)
+        self._shortlist(chunk, queries, strip.first + leaders, sums[rows, leaders])
+        sums[rows, leaders] = 0
+
+        places = _places_of_few(sums > self.beaten.take(queries)[:, None])
+        is_tied = np.bincount(places // _STRIP, minlength=len(rows)) >= _TIED_SHARE * _STRIP
+        if is_tied.any():
+            self._score_all(chunk, slice(strip.first, strip.first + _STRIP), queries[is_tied], lines[is_tied])
+            places = places.compress(~is_tied.take(places // _STRIP))
+        self._shortlist(chunk, queries.take(places // _STRIP), strip.first + places % _STRIP, sums.take(places))
+
+    def _shortlist(self, chunk: _Chunk, queries: np.ndarray, columns: np.ndarray, sums: np.ndarray) -> None:
+        """Note pairs for `_settle`. A sum is at most a unit too high for each term, so it rules out others at once."""
+        is_other = chunk.members.take(columns) != self._own.take(queries)
+        queries, columns, sums = (of_all.compress(is_other) for of_all in (queries, columns, sums))
+        rounding = self._terms.shape[1] + 1
+        np.maximum.at(self.beaten, queries, np.maximum(sums, rounding) - rounding)
+        self._shortlisted.append((queries, columns, sums))
+
+    def _settle(self, chunk: _Chunk) -> None:
+        """Score in doubles the noted pairs that have not been ruled out since."""
+        if not self._shortlisted:
+            return
+        (queries, columns, sums), self._shortlisted = map(np.concatenate, zip(*self._shortlisted)), []
+        is_left = sums > self.beaten.take(queries)
+        queries, columns, scores = queries.compress(is_left), columns.compress(is_left), np.empty(is_left.sum())
+        for part in runs(len(queries), _OPENED_AT_ONCE):
+            lines = chunk.lines.take(self._terms.take(queries[part], 0).T).astype(np.intp)
             # Unlike `sum`, this adds in the order of the terms whatever the shape, so equal scores stay equal.
-            scores[part] = chunk.exact.take(cells).cumsum(axis=0)[-1]
-        self._record(queries.take(rows), chunk.members.take(columns), scores)
+            scores[part] = chunk.exact.take(lines * len(chunk.members) + columns[part]).cumsum(axis=0)[-1]
+        self._record(queries, chunk.members.take(columns), scores)
 
     def _score_all(self, chunk: _Chunk, part: slice, queries: np.ndarray, lines: np.ndarray) -> None:
         """Score a part of the chunk in doubles, in ascending order of its members, so that the first best wins."""
@@ -239,7 +301,7 @@ class _Search:
         self.matches[queries[scores > before]] = np.iinfo(self.matches.dtype).max
         is_best = scores == self.scores[queries]
         np.minimum.at(self.matches, queries[is_best], candidates[is_best])
-        self.beaten[queries] = self._units(self.scores[queries] * (1 - 1e-9))
+        self.beaten[queries] = np.maximum(self.beaten[queries], self._units(self.scores[queries] * (1 - 1e-9)))
 
     def _units(self, scores: np.ndarray) -> np.ndarray:
         return (scores / self._unit).astype(np.uint16)
@@ -247,10 +309,12 @@ class _Search:
 
 def _sum_lines(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """For each row of `terms`, the sum of those lines of the table. It must fit the table's type."""
-    sums = np.empty((len(terms), table.shape[1]), table.dtype)
+    # As no sum carries into the next, whole numbers can be added eight bytes at a time.
+    wide = table.view(np.uint64) if table.dtype.kind == "u" and table[0].nbytes % 8 == 0 else table
+    sums = np.empty((len(terms), wide.shape[1]), wide.dtype)
     for part in runs(len(sums), math.ceil(_GATHERED_BYTES / table[0].nbytes / terms.shape[1])):
-        np.add.reduce(table.take(terms[part].T, 0, mode="clip"), 0, table.dtype, sums[part])
-    return sums
+        np.add.reduce(wide.take(terms[part].T, 0, mode="clip"), 0, None, sums[part])
+    return sums.view(table.dtype)
 
 
 def _cells(lines: np.ndarray, width: int, rows: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:

@@ -37,6 +37,8 @@ _ENCODED_BYTES = 4 << 20
 _CROWDING_SHARE = 1 / 8
 # Up to so many rows, their shards are broadcast, which saves a shuffle of the ids.
 _BROADCAST_ROWS = 2_000_000
+# Spark splits stored rows by their whole size, most of which is ids. A task that reads none takes so many splits.
+_SPLITS_WITHOUT_IDS = 8
 _TOKENIZED = "doc_id BIGINT, content BIGINT, repeat INT, ids BINARY, bag BINARY"
 _PIECES = """sequence_id BIGINT, offset BIGINT, doc_id BIGINT, row_id BIGINT, start BIGINT, length BIGINT,
     doc_tokens BIGINT, ids BINARY"""
@@ -75,8 +77,9 @@ def pack_documents(
     statistics = share(spark, CorpusStatistics.of(counts[:-2], row_count, tokens))
     size = tokens + _ROW_TOKENS * row_count
     if (shard_count := math.ceil(size / (shard_sequences * sequence_length))) > 1:
-        paths = tree_paths(best_neighbours(tokenized, dtype, statistics, query_terms))
-        shards = _shards_of_rows(tokenized.drop("ids", "bag"), paths, math.ceil(size / shard_count))
+        bagged = _without_ids(tokenized)
+        paths = tree_paths(best_neighbours(bagged, dtype, statistics, query_terms))
+        shards = _shards_of_rows(bagged.drop("bag"), paths, math.ceil(size / shard_count))
         sharded = tokenized.join(F.broadcast(shards) if row_count <= _BROADCAST_ROWS else shards, "row")
     else:
         sharded = tokenized.selectExpr("*", "0L AS shard")
@@ -135,6 +138,12 @@ def _tokenize(encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
             })
 
 
+def _without_ids(tokenized: DataFrame) -> DataFrame:
+    """The other columns, in tasks that are large enough to repay starting them, and still one for every core."""
+    tasks = math.ceil(tokenized.rdd.getNumPartitions() / _SPLITS_WITHOUT_IDS)
+    return tokenized.drop("ids").coalesce(max(tasks, tokenized.sparkSession.sparkContext.defaultParallelism))
+
+
 def _count(id_count: int, batch: pa.RecordBatch) -> np.ndarray:
     """The number of documents by term, then the numbers of rows and of tokens."""
     by_term, tokens = np.zeros(id_count), 0

@@ -151,3 +151,18 @@ def test_matches_depend_on_neither_pools_nor_rounding(monkeypatch, pool_size, li
     documents = [np.array(ids, np.uint16) for ids in crowd[:200] + documents + crowd[200:] + documents[:50] + [[599]]]
     found, expected = searched_both_ways(documents, 600, query_terms)
     assert found == expected
+
+
+def test_texts_that_share_a_passage_are_told_apart_before_they_are_scored_in_doubles(monkeypatch):
+    random, score_all, scored = np.random.default_rng(0), best_match._Search._score_all, []
+    passages = [np.append(np.arange(24), np.full(random.integers(60), 24)) for _ in range(1_000)]
+    others = [np.append(random.integers(25, 60, size=200), 24) for _ in range(2_000)]
+
+    def counted(search, chunk, part: slice, queries: np.ndarray, lines: np.ndarray) -> None:
+        scored.append(len(queries))
+        score_all(search, chunk, part, queries, lines)
+
+    monkeypatch.setattr(best_match._Search, "_score_all", counted)
+    found, expected = searched_both_ways([ids.astype(np.uint16) for ids in passages + others], 60, 24)
+    assert found == expected
+    assert sum(scored) < len(passages) / 10

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from hitloom.llm import queries
 from hitloom.llm.bm25 import CorpusStatistics, InvertedIndex
+from hitloom.llm.neighbours import best_neighbours
 from hitloom.llm.packing import assemble_sequences, pack_documents
 from hitloom.llm.pair_merges import PairMerges
 from hitloom.llm.recent_words import RecentWords
@@ -160,3 +161,19 @@ def test_related_texts_meet_among_many_shards(docs_of, vocabulary, monkeypatch,
     shards = dict(rows_of(pieces.where("start = 0"), "doc_id", "shiftright(sequence_id, 32)"))
     assert len(shards) == 300 and len(set(shards.values())) >= 12
     assert sum(shards[number] != shards[number + 150] for number in range(150)) < len(set(shards.values()))
+
+
+def test_the_search_reads_many_small_splits_in_few_tasks(spark, docs_of, vocabulary, configure, monkeypatch):
+    random, cores, splits = Random(0), spark.sparkContext.defaultParallelism, []
+
+    def counted(texts, *arguments):
+        splits.append((len(texts.inputFiles()), texts.rdd.getNumPartitions()))
+        return best_neighbours(texts, *arguments)
+
+    monkeypatch.setattr("hitloom.llm.packing.best_neighbours", counted)
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    docs = docs_of([(number, prose(random, 20)) for number in range(2 * cores)])
+    dealt = docs.repartitionById(2 * cores, docs.doc_id.cast("int"))
+    pieces = pack_documents(dealt, vocabulary, 2, sequence_length=64, shard_sequences=2)
+    assert splits == [(2 * cores, cores)]
+    assert pieces.where("start = 0").count() == 2 * cores
