@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions.sql import named, quoted
+from hitloom.operators.ordering import MAX_RANGES, RowSample, cut_into_stretches
 from hitloom.session import shuffle_partitions
 
 # A key is hot if it is among the commonest in a sample and stands for this many rows or more.
@@ -63,20 +64,33 @@ def matching_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
     return matched.selectExpr(*map(quoted, table.columns))
 
 
-def join_in_order(rows: DataFrame, details: DataFrame, on: Sequence[str], row_count: int) -> DataFrame:
+def join_in_order(
+    rows: DataFrame,
+    details: DataFrame,
+    on: Sequence[str],
+    row_count: int | None = None,
+    sample: RowSample | None = None,
+) -> DataFrame:
     """An inner join that gives one row per key and leaves each task one stretch of the keys' order.
 
     A join followed by a sort would shuffle everything twice; this does so once. Of a side's rows with the same key,
-    the greatest counts. `row_count`, about how many keys there are, sets the number of tasks.
+    the greatest counts.
+
+    With a `sample` of the keys, each side is read once. Without one, or if the table has outgrown it, Spark reads
+    both twice, and `row_count`, about how many keys there are, sets the number of tasks. By default `rows` are counted.
     """
     keys = list(map(quoted, on))
     left, right = (
         side.select(*keys, F.struct(*(quoted(column) for column in side.columns if column not in on)).alias(name))
         for name, side in (("_left", rows), ("_right", details))
     )
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, row_count // _ROWS_PER_RANGE)
-    both = left.unionByName(right, allowMissingColumns=True).repartitionByRange(tasks, *keys)
-    paired = both.groupBy(*keys).agg(*named(_left="max(_left)", _right="max(_right)"))
+    both = left.unionByName(right, allowMissingColumns=True)
+    if sample and sample.ranges < MAX_RANGES:
+        by_key = cut_into_stretches(both, on, sample, "_stretch").groupBy(*keys, "_stretch")
+    else:
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, (row_count or rows.count()) // _ROWS_PER_RANGE)
+        by_key = both.repartitionByRange(tasks, *keys).groupBy(*keys)
+    paired = by_key.agg(*named(_left="max(_left)", _right="max(_right)"))
     return paired.where("_left IS NOT NULL AND _right IS NOT NULL").select(*keys, "_left.*", "_right.*")
 
 

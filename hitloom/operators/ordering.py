@@ -9,6 +9,7 @@ of the ranges. The sample affects only the balance, never a result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -26,6 +27,8 @@ MAX_RANGES = 32_768
 _SMALL_RANGE, _LARGE_RANGE = 500, 20_000
 _RANGES_PER_TASK = 8
 _SAMPLES_PER_RANGE = 8
+# About a hundred sampled rows decide each stretch, which keeps it near a quarter of a million rows at most.
+_RANGES_PER_STRETCH = 12
 _RANGE = "_range"
 _JSON_OPTIONS = """map(
     'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
@@ -49,6 +52,16 @@ class RowSample:
         """Draw the rows now, so that several orders share one pass over the table."""
         return replace(self, rows=materialize(self.rows, "sample"))
 
+    def including(self, more: DataFrame) -> RowSample:
+        """A sample for the table and `more` rows together. Only those are read, and they get ranges of their own."""
+        other = RowSample.of(more.selectExpr(*map(quoted, self.rows.columns)))
+        return RowSample(self.rows.union(other.rows), self.ranges + other.ranges)._thinned()
+
+    def _thinned(self) -> RowSample:
+        if self.ranges <= MAX_RANGES:
+            return self
+        return RowSample(self.rows.sample(MAX_RANGES / self.ranges, seed=1), MAX_RANGES)
+
 
 @dataclass(frozen=True)
 class Ordered:
@@ -221,6 +234,18 @@ def _range_count(spark: SparkSession, row_count: int) -> int:
     return min(int(spark.conf.get(RANGES_SETTING, str(wanted))), MAX_RANGES)
 
 
+def cut_into_stretches(df: DataFrame, keys: Sequence[str], sample: RowSample, name: str) -> DataFrame:
+    """Give each task one stretch of the keys' order, and add its number as `name`.
+
+    `repartitionByRange` would compute all of `df` one more time, only to draw a sample of its own.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(sample.ranges / _RANGES_PER_STRETCH))
+    cuts = _Cuts.among(sample, keys, ())
+    places = sorted({len(cuts.keys) * task // tasks for task in range(1, tasks)})
+    cuts = replace(cuts, keys=[cuts.keys[place] for place in places if cuts.keys])
+    return cuts.assign_ranges(df).withColumnRenamed(_RANGE, name).repartitionById(len(cuts.keys) + 1, name)
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "row_index") -> DataFrame:
     """Add each row's place in the whole table, from 0 and without holes."""
     counted = Ordered.of(df, order_by).running({"_count": total("1")})

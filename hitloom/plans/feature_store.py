@@ -6,7 +6,8 @@ request gaps along the stretch of the log that the new lines fall in, and sessio
 their earliest new time on.
 
 Countries, gaps and sessions are worked out on a few narrow columns. The other columns are shuffled once, when
-they are joined back, and that shuffle also gathers the rows by day for both tables.
+they are joined back, and that shuffle also gathers the rows by day for both tables. One sample of the incoming
+requests cuts all three orders: the log's, the sessions' and the days'.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ class FeatureStore:
             fitted.save(self.spark, f"{self.folder}/{name}")
             return fitted
 
-        self._store(narrow, _details(requests.withColumn("is_new", F.lit(False))), fit, name)
+        self._store(narrow, _details(requests.withColumn("is_new", F.lit(False))), sample, fit, name)
 
     def add_log(self, lines: DataFrame) -> None:
         """Add the well-formed lines whose `seq` the table has not seen, marked `is_new`."""
@@ -85,10 +86,13 @@ class FeatureStore:
         new = materialize(parse_times(parse_lines(unknown)).selectExpr("*", "true AS is_new"), "requests")
         if new.isEmpty():
             return
-        arrivals = materialize(self._with_request_gaps(new, first, last), "arrivals")
-        changed = self._with_sessions(self._with_later_requests(arrivals)).where("_changed")
-        details = _details(new).unionByName(self._stored_details(changed.where("_stored")))
-        self._store(changed, details, lambda _: self.fitted(), self._fit_name())
+        sample = RowSample.of(new.select("seq", "client", "datetime")).stored()
+        arrivals = materialize(self._with_request_gaps(new, first, last, sample), "arrivals")
+        affected = self._with_later_requests(arrivals)
+        changed = self._with_sessions(affected, sample.including(affected.where("_stored"))).where("_changed")
+        revised = materialize(changed.where("_stored").select("seq", "client", "datetime"), "revised")
+        details = _details(new).unionByName(self._stored_details(revised))
+        self._store(changed, details, sample.including(revised), lambda _: self.fitted(), self._fit_name())
 
     def fitted(self) -> FittedFeatures:
         return FittedFeatures.load(self.spark, f"{self.folder}/{self._fit_name()}")
@@ -104,17 +108,16 @@ class FeatureStore:
         marked = located.selectExpr("*", "false AS _stored", "true AS _changed")
         return marked.unionByName(no_rows(self.spark, _NARROW), allowMissingColumns=True)
 
-    def _with_request_gaps(self, new: DataFrame, first: int, last: int) -> DataFrame:
+    def _with_request_gaps(self, new: DataFrame, first: int, last: int, sample: RowSample) -> DataFrame:
         """The new requests, and the stored ones whose gap changes because a new one now comes before them."""
         neighbours = f"max(IF(seq < {first}, seq, NULL))", f"min(IF(seq > {last}, seq, NULL))"
         days = self._days_around(first)
         [[before, after]] = self.steps.versions(days).selectExpr(*neighbours).collect()
         stretch = f"seq BETWEEN {first if before is None else before} AND {last if after is None else after}"
         stored = self._steps_where(stretch, days)
-        sample = RowSample.of(new.select("seq", "datetime").union(stored.select("seq", "datetime")))
         rows = self._located(new).unionByName(stored).selectExpr("*", f"{REQUEST_GAP} AS _gap")
         differs = f"seq >= {first} AND (_changed OR NOT _gap <=> {REQUEST_GAP})"
-        arrivals = add_request_gap(rows, sample=sample).where(differs)
+        arrivals = add_request_gap(rows, sample=sample.including(stored)).where(differs)
         return arrivals.selectExpr(*_NARROW.names, "_stored", "true AS _changed")
 
     def _with_later_requests(self, arrivals: DataFrame) -> DataFrame:
@@ -130,7 +133,7 @@ class FeatureStore:
         others = later.drop("_reach").join(arrivals.where("_stored").select("seq"), "seq", "left_anti")
         return arrivals.unionByName(materialize(others, "affected"))
 
-    def _with_sessions(self, rows: DataFrame, sample: RowSample | None = None) -> DataFrame:
+    def _with_sessions(self, rows: DataFrame, sample: RowSample) -> DataFrame:
         """Work out sessions anew. If a client's first row here is a stored one, its own values still hold."""
         before = rows.withColumnsRenamed({"session_start": "_start", SESSION_GAP: "_gap"})
         opens = "CASE WHEN _previous IS NULL THEN coalesce(_start, datetime) WHEN _break THEN datetime END"
@@ -146,14 +149,20 @@ class FeatureStore:
         return _details(matching_rows(self.steps.versions(days), rows.select("seq")))
 
     def _store(
-        self, narrow: DataFrame, details: DataFrame, fit: Callable[[DataFrame], FittedFeatures], fit_name: str
+        self,
+        narrow: DataFrame,
+        details: DataFrame,
+        sample: RowSample,
+        fit: Callable[[DataFrame], FittedFeatures],
+        fit_name: str,
     ) -> None:
         def store_features(written: DataFrame) -> None:
             fitted = fit(written)
             self._features(fitted, fit_name).upsert(_widen(written, fitted), gathered=True)
 
         dated = narrow.selectExpr(f"{_DAY} AS _day", *_NARROW.names)
-        steps = join_in_order(dated, details, ["_day", "seq"], narrow.count())
+        sample = replace(sample, rows=sample.rows.selectExpr(f"{_DAY} AS _day", "seq"))
+        steps = join_in_order(dated, details, ["_day", "seq"], sample=sample)
         # The steps say which lines are known, so they commit last: after a stop, both writes are simply repeated.
         self.steps.upsert(steps, f"{fit_name}/{self.steps.next_number()}", gathered=True, before_commit=store_features)
 

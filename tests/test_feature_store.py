@@ -67,3 +67,17 @@ def test_texts_are_shuffled_once_on_their_way_into_both_tables(spark, frame, tmp
     assert wide_shuffles() == 1
     store.add_log(frame(LINES, list(map(line, NEW))))
     assert wide_shuffles() == 1
+
+
+def test_new_requests_are_counted_and_sampled_once_for_all_orders(spark, frame, tmp_path, monkeypatch):
+    old, new = frame(REQUESTS, OLD), frame(LINES, [line(request(100 + step, "c", 9001 + step)) for step in range(100)])
+    count, counts = type(old).count, []
+    monkeypatch.setattr(type(old), "count", lambda rows: counts.append(count(rows)) or counts[-1])
+    monkeypatch.setattr(type(old), "repartitionByRange", lambda *_: pytest.fail("that samples the rows again"))
+
+    store = FeatureStore(spark, str(tmp_path), Settings())
+    store.start_from(old)
+    assert counts == [len(OLD)]
+    store.add_log(new)
+    assert [rows for rows in counts if rows > len(OLD)] == [100]
+    assert rows_of(store.read().where("is_new"), "seq") == [(seq,) for seq in range(100, 200)]

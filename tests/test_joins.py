@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from hitloom.operators.joins import fits_broadcast, join_in_order, lookup_join
+from hitloom.operators.ordering import MAX_RANGES, RowSample
 from hitloom.operators.sessions import attach_sessions
 from tests.comparing import rows_of
 
@@ -50,3 +52,26 @@ def test_a_join_in_order_gives_each_task_one_stretch_of_the_keys(spark, lookup):
     rows = sorted(joined.selectExpr("key", "seq", "value", "spark_partition_id()").collect())
     assert [row[:3] for row in rows] == [(key, -key, str(key)) for key in range(0, 3_000, 2)]
     assert [row[3] for row in rows] == sorted(row[3] for row in rows)
+
+
+def test_with_a_sample_a_join_in_order_reads_its_rows_once_into_even_stretches(spark, lookup):
+    reads = spark.sparkContext.accumulator(0)
+    details = lookup.withColumn("value", F.udf(lambda value: reads.add(1) or value)("value"))
+    numbers = spark.range(20_000).selectExpr("id AS key", "-id AS seq")
+    sample = RowSample.of(numbers.where("key < 5000")).including(numbers.where("key >= 5000"))
+    joined = join_in_order(numbers, details, ["key"], sample=sample)
+    rows = sorted(joined.selectExpr("key", "seq", "value", "spark_partition_id()").collect())
+    assert reads.value == 10_000
+    assert [row[:3] for row in rows] == [(key, -key, str(key)) for key in range(0, 20_000, 2)]
+    tasks = [row[3] for row in rows]
+    assert tasks == sorted(tasks) and max(map(tasks.count, set(tasks))) < len(tasks) / 2
+
+
+@pytest.mark.parametrize(("sampled", "ranges"), [("true", 2), ("false", 2), ("true", MAX_RANGES)])
+def test_no_sample_changes_how_null_and_repeated_keys_are_joined_in_order(frame, sampled, ranges):
+    rows = frame("key long, seq long", [(None, 1), (1, 2), (1, 3), (2, 4), (3, 5)])
+    details = frame("key long, value string", [(None, "a"), (1, "b"), (1, "c"), (2, None), (4, "d")])
+    sample = RowSample(rows.where(sampled), ranges).including(rows.where("false"))
+    assert sample.ranges <= MAX_RANGES
+    joined = join_in_order(rows, details, ["key"], sample=sample)
+    assert rows_of(joined, "seq", "key", "value") == [(1, None, "a"), (3, 1, "c"), (4, 2, None)]
