@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.operators.ordering import number_rows
 from hitloom.operators.parsing import parse_lines, rejected_lines
 from hitloom.session import run_together
-from hitloom.sources.log_register import FileOrder, LogRegister
+from hitloom.sources.log_register import FileOrder, LogRegister, Reread
 from hitloom.sources.stores import quarantine, request_store
 from hitloom.sources.tables import Table
 
@@ -39,11 +39,11 @@ def ingest_logs(
         if not append and table.latest():
             raise FileExistsError(f"{table.path} holds the output of an earlier run; append to it or use a new path")
 
-    with _lines_of(log, store, rejects, order, growing=append and not closed) as lines:
+    with _lines_of(log, store, rejects, order, growing=append and not closed) as (lines, reread):
         run_together(
             spark,
-            lambda: store.append(parse_lines(not_yet_in(lines, store))),
-            lambda: quarantine_rejects(lines, rejects),
+            lambda: store.append(parse_lines(not_yet_in(lines, store, reread))),
+            lambda: quarantine_rejects(lines, rejects, reread),
         )
     return store.read()
 
@@ -55,21 +55,22 @@ def ingested_lines(spark: SparkSession, store_path: str, rejects_path: str) -> D
     return number_rows(lines, ["seq"]).selectExpr("row_index + 1 AS log_no", "* EXCEPT (seq, row_index)")
 
 
-def quarantine_rejects(lines: DataFrame, rejects: Table) -> None:
+def quarantine_rejects(lines: DataFrame, rejects: Table, reread: Reread | None = None) -> None:
     """Add the malformed lines to the quarantine, each once however often they are seen."""
-    rejects.append(rejected_lines(not_yet_in(lines, rejects)))
+    rejects.append(rejected_lines(not_yet_in(lines, rejects, reread)))
 
 
-def not_yet_in(rows: DataFrame, table: Table) -> DataFrame:
+def not_yet_in(rows: DataFrame, table: Table, reread: Reread | None = None) -> DataFrame:
     """The rows whose `seq` the table lacks.
 
     Only the stretch of the log that both cover is joined. The rest, which is all of a new log,
-    passes without a shuffle, and Parquet statistics skip the rest of the table.
+    passes without a shuffle, and Parquet statistics skip the rest of the table. Knowing which
+    lines are `reread` saves the pass over `rows` that finds their stretch.
     """
     if table.latest() is None:
         return rows
-    known = table.read().select("seq").where(_stretch_of(rows))
-    shared = _stretch_of(known)
+    known = table.read().select("seq").where(reread.seqs if reread else _stretch_of(rows))
+    shared = f"{reread.files} AND {_stretch_of(known)}" if reread else _stretch_of(known)
     return rows.where(f"NOT ({shared})").unionByName(rows.where(shared).join(known, "seq", "left_anti"))
 
 
@@ -81,9 +82,9 @@ def _stretch_of(rows: DataFrame) -> str:
 
 def _lines_of(
     log: Log, store: Table, rejects: Table, order: FileOrder | None, growing: bool
-) -> AbstractContextManager[DataFrame]:
+) -> AbstractContextManager[tuple[DataFrame, Reread | None]]:
     if isinstance(log, DataFrame):
-        return nullcontext(log)
+        return nullcontext((log, None))
 
     def withdraw(seqs: Sequence[int]) -> None:
         # This rewrites a table, but is only needed if a file that was taken for closed has grown.
@@ -92,5 +93,5 @@ def _lines_of(
             if not table.read().where(cut_short).isEmpty():
                 table.replace(table.read().where(f"NOT {cut_short}"))
 
-    [[last_seq]] = store.read().select("seq").union(rejects.read().select("seq")).selectExpr("max(seq)").collect()
-    return LogRegister(store.spark, f"{store.path}/_log_files", withdraw).reading(log, last_seq or 0, order, growing)
+    stored = store.read().select("seq").union(rejects.read().select("seq"))
+    return LogRegister(store.spark, f"{store.path}/_log_files", withdraw).reading(log, stored, order, growing)

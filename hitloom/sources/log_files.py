@@ -17,26 +17,25 @@ LINES_PER_BLOCK = 2**38
 # Enough for a row per split of some 200 TB. Broadcasting that is far cheaper than shuffling the log.
 MAX_LISTING_BYTES = 256 * 1024 * 1024
 
-_LOG_FILE = "url_decode(replace(_uri, '+', '%2B')) AS log_file"
-
 
 def scan_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files, folders or glob patterns into `log_file`, `line_no`, `log_no` and `line`.
 
     `line_no` counts from 1 within a file, and `log_no` over all files in the order of their
     paths. Neither depends on how Spark splits the files. Bytes that are not UTF-8 become U+FFFD.
+    A filter on `log_file` skips the lines of other files without reading them.
     """
     lines, splits = _scan(spark, paths)
-    offsets = splits.select("_uri", "_split", "_to_line_no", "_to_log_no")
-    numbered = lookup_join(lines, offsets, ["_uri", "_split"], spread_by="_id", max_bytes=MAX_LISTING_BYTES)
-    return numbered.selectExpr(_LOG_FILE, "_id + _to_line_no AS line_no", "_id + _to_log_no AS log_no", "line")
+    offsets = splits.select("log_file", "_split", "_to_line_no", "_to_log_no")
+    numbered = lookup_join(lines, offsets, ["log_file", "_split"], spread_by="_id", max_bytes=MAX_LISTING_BYTES)
+    return numbered.selectExpr("log_file", "_id + _to_line_no AS line_no", "_id + _to_log_no AS log_no", "line")
 
 
 def _scan(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The lines with their ids, and for each split what to add to an id to get the line's numbers."""
     scanned = spark.read.text(paths if isinstance(paths, str) else list(paths)).selectExpr(
         *aliased(
-            _uri="_metadata.file_path",
+            log_file="url_decode(replace(_metadata.file_path, '+', '%2B'))",
             _split="_metadata.file_block_start",
             _id="monotonically_increasing_id()",
             line="make_valid_utf8(value)",
@@ -44,9 +43,9 @@ def _scan(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, D
     )
     # Another scan could pack the splits differently and hand out other ids.
     lines = materialize(scanned, "lines")
-    splits = lines.groupBy("_uri", "_split").agg(*named(_lines="count(*)", _last_id="max(_id)"))
+    splits = lines.groupBy("log_file", "_split").agg(*named(_lines="count(*)", _last_id="max(_id)"))
     offsets = aliased(
         _to_log_no="sum(_lines) OVER (ORDER BY log_file, _split) - _last_id",
         _to_line_no="sum(_lines) OVER (PARTITION BY log_file ORDER BY _split) - _last_id",
     )
-    return lines, checkpoint(splits.selectExpr("*", _LOG_FILE).selectExpr("*", *offsets))
+    return lines, checkpoint(splits.selectExpr("*", *offsets))

@@ -20,7 +20,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.folders import FileStatus, escape_glob, file_status, last_byte
-from hitloom.functions.sql import named
+from hitloom.functions.sql import named, text
 from hitloom.operators.joins import lookup_join
 from hitloom.session import run_together
 from hitloom.sources.log_files import LINES_PER_BLOCK, MAX_LISTING_BYTES, scan_log_files
@@ -33,6 +33,8 @@ logger = logging.getLogger(__name__)
 FileOrder = Callable[[str], Any]
 
 _COMPRESSED = (".gz", ".bz2", ".zst", ".zstd", ".lz4", ".snappy", ".deflate")
+# A digest is the exclusive or of its lines' hashes.
+_LINE_HASH = "xxhash64(line_no, line)"
 _ENTRIES = columns(
     block=LONG, log_file=TEXT, size=LONG, modified=LONG, lines=LONG, first_line=LONG, digest=LONG, cut_digest=LONG
 )
@@ -44,6 +46,13 @@ def rotation_order(path: str) -> tuple[str, int]:
     return (rotated[1], -1 - int(rotated[2])) if rotated else (path, 0)
 
 
+class Reread(NamedTuple):
+    """Conditions on `log_file` and on `seq`, both of which hold for every line that an earlier run may have stored."""
+
+    files: str = "false"
+    seqs: str = "false"
+
+
 class _Entry(NamedTuple):
     """What is known of a file.
 
@@ -76,34 +85,35 @@ class LogRegister:
 
     @contextmanager
     def reading(
-        self, paths: str | Sequence[str], after_seq: int = 0, order: FileOrder | None = None, growing: bool = False
-    ) -> Iterator[DataFrame]:
+        self, paths: str | Sequence[str], stored: DataFrame, order: FileOrder | None = None, growing: bool = False
+    ) -> Iterator[tuple[DataFrame, Reread]]:
         """Number the lines of new and changed files. They count as stored once the block ends without an error.
 
-        A line gets the same `seq` in every run. New files get blocks beyond `after_seq`, sorted by
+        A line gets the same `seq` in every run. New files get blocks beyond every `stored` one, sorted by
         `order`. Without that they go as in `paths`, and by name within a folder or pattern. If files may be
         `growing`, a last line without its terminator waits for a later run.
         """
         known = {row.block: _Entry(*row) for row in sorted(self.table.read().collect())}
         changed, unchanged = self._compare_statuses(self._list(paths, order), known.values())
         if not changed:
-            yield no_rows(self.spark, LINES)
+            yield no_rows(self.spark, LINES), Reread()
             if known != known | unchanged:
                 self._save(known | unchanged)
             return
 
         lines = scan_log_files(self.spark, [escape_glob(file.path) for file in changed])
         files = self._describe(changed, lines)
-        first_block = 1 + max([after_seq // LINES_PER_BLOCK, *known])
+        first_block = _first_free_block(stored, max(known, default=None))
         others = [entry for block, entry in known.items() if block not in unchanged]
         entries, revised = self._identify(files, lines, others, first_block, growing)
         if revised:
             self.withdraw(revised)
+        reread = _reread([entry for entry in entries if entry.block in known])
 
         # The blocks are fixed before any line is stored, so that a stopped run can be repeated.
         known |= unchanged | {entry.block: entry for entry in entries}
         self._save(known)
-        yield self._numbered(lines, entries, growing)
+        yield self._numbered(lines, entries, growing), reread
         for entry in entries:
             if (file := files[entry.log_file]).is_complete:
                 known[entry.block] = entry._replace(size=file.status.size, modified=file.status.modified)
@@ -149,8 +159,14 @@ class LogRegister:
                 return False
             return file.path.endswith(_COMPRESSED) or last_byte(self.spark, file) in b"\r\n"
 
-        totals = named(lines="count(*)", first_line="max(IF(line_no = 1, xxhash64(line), NULL))")
-        found = {path: rest for path, *rest in lines.groupBy("log_file").agg(*totals).collect()}
+        totals = named(
+            lines="count(*)",
+            first_line="max(IF(line_no = 1, xxhash64(line), NULL))",
+            digest="bit_xor(line_hash)",
+            last_line_hash="max_by(line_hash, line_no)",
+        )
+        hashed = lines.selectExpr("*", f"{_LINE_HASH} AS line_hash")
+        found = {path: rest for path, *rest in hashed.groupBy("log_file").agg(*totals).collect()}
         changed = [file for file in changed if file.path in found]
         endings = run_together(self.spark, *(partial(is_complete, file) for file in changed))
         return {file.path: _ScannedFile(file, *found[file.path], ending) for file, ending in zip(changed, endings)}
@@ -167,9 +183,10 @@ class LogRegister:
         for entry in known:
             by_beginning[entry.first_line if entry.lines else entry.log_file].append(entry)
         candidates = {path: by_beginning[file.first_line] + by_beginning[path] for path, file in files.items()}
-        lengths = {(path, length) for path, file in files.items() for length in (file.whole_lines, file.lines)}
-        lengths |= {(path, entry.lines + cut) for path in files for entry in candidates[path] for cut in (0, 1)}
-        digests = self._digests(lines, lengths)
+        digests = {(path, length): digest for path, file in files.items() for length, digest in file.digests()}
+        lengths = {(path, entry.lines + cut) for path in files for entry in candidates[path] for cut in (0, 1)}
+        if shorter := {(path, length) for path, length in lengths - digests.keys() if 0 < length < files[path].lines}:
+            digests |= self._digests(lines, shorter)
 
         entries, revised, blocks = {}, [], count(first_block)
         for path, file in files.items():
@@ -197,7 +214,7 @@ class LogRegister:
         wanted = local_rows(self.spark, columns(log_file=TEXT, length=LONG), lengths).groupBy("log_file")
         per_file = wanted.agg(*named(lengths="concat_ws(',', collect_list(string(length)))"))
         beginnings = (
-            self._with_file_columns(lines, per_file)
+            self._with_file_columns(lines.where(_in_files(path for path, _ in lengths)), per_file)
             .selectExpr("*", "explode(CAST(split(lengths, ',') AS ARRAY<BIGINT>)) AS length")
             .where("line_no <= length")
             .groupBy("log_file", "length")
@@ -223,8 +240,36 @@ class _ScannedFile(NamedTuple):
     status: FileStatus
     lines: int
     first_line: int
+    digest: int
+    last_line_hash: int
     is_complete: bool
 
     @property
     def whole_lines(self) -> int:
         return self.lines if self.is_complete else self.lines - 1
+
+    def digests(self) -> Iterator[tuple[int, int]]:
+        """The number and the digest of all its lines, and of all but the last."""
+        yield self.lines, self.digest
+        if self.lines > 1:
+            yield self.lines - 1, self.digest ^ self.last_line_hash
+
+
+def _first_free_block(stored: DataFrame, last_known: int | None) -> int:
+    """Only lines beyond the register's last block matter, so Parquet statistics skip all that it has numbered."""
+    beyond = stored if last_known is None else stored.where(f"seq >= {(last_known + 1) * LINES_PER_BLOCK}")
+    [[last_seq]] = beyond.selectExpr("max(seq)").collect()
+    return 1 + ((last_known or 0) if last_seq is None else last_seq // LINES_PER_BLOCK)
+
+
+def _reread(continued: Sequence[_Entry]) -> Reread:
+    if not continued:
+        return Reread()
+    first = min(entry.block for entry in continued) * LINES_PER_BLOCK + 1
+    # An entry does not count a last line that is taken without its terminator.
+    last = max(entry.block * LINES_PER_BLOCK + entry.lines + 1 for entry in continued)
+    return Reread(_in_files(entry.log_file for entry in continued), f"seq BETWEEN {first} AND {last}")
+
+
+def _in_files(paths: Iterable[str]) -> str:
+    return f"log_file IN ({', '.join(map(text, sorted(set(paths))))})"

@@ -1,14 +1,17 @@
 """Reading text logs, ingesting them, resuming, and looking after rejects. All lines are made up."""
 
 import gzip
+from collections.abc import Callable
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from hitloom.plans.ingest import ingest_logs, ingested_lines
 from hitloom.plans.rejects import RejectHistory, recover_rejects
-from hitloom.sources.log_files import scan_log_files
+from hitloom.scratch import unique_name
+from hitloom.sources.log_files import LINES_PER_BLOCK, scan_log_files
 from hitloom.sources.log_register import rotation_order
 from hitloom.sources.schemas import LINES, PAST_REJECTS, REQUESTS
 from hitloom.sources.stores import quarantine, request_store
@@ -22,6 +25,20 @@ def text_of(*targets: str) -> str:
     return "".join(line(request(0, request=target))[2] + "\n" for target in targets)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the scans of `action` deliver, by Spark's own task metrics."""
+    context, tracker, group = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), unique_name("measured")
+    context.setJobGroup(group, group, False)
+    try:
+        action()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    ran = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+
+
 @pytest.fixture
 def paths(tmp_path) -> tuple[str, str]:
     return str(tmp_path / "store"), str(tmp_path / "rejects")
@@ -110,6 +127,35 @@ def test_a_half_written_line_ends_up_stored_once_and_whole(spark, tmp_path, path
     assert found == [(1, "/1", "ua", None), (2, "/2", "ua", None)]
 
 
+def test_an_append_reads_new_lines_five_times_and_no_settled_ones(spark, tmp_path, paths):
+    def ingest() -> None:
+        ingest_logs(spark, f"{tmp_path}/*.log", *paths, append=True)
+
+    (tmp_path / "1.log").write_text(text_of("/old") * 2_000)
+    ingest()
+    (tmp_path / "2.log").write_text(text_of("/growing") * 2)
+    ingest()
+    (tmp_path / "2.log").write_text(text_of("/growing") * 5)
+    (tmp_path / "3.log").write_text(text_of("/new") * 1_000)
+    assert 1_000 < rows_read(spark, ingest) < 5_500
+    assert request_store(spark, paths[0]).read().count() == 3_005
+
+
+def test_empty_repeated_and_unterminated_lines_stay_apart_from_rows_stored_between_runs(spark, frame, tmp_path, paths):
+    log = tmp_path / "it's 100%+.log"
+    log.write_text("\njunk\njunk")
+    ingest_logs(spark, str(log), *paths)
+    ingest_logs(spark, frame(LINES, [(2 * LINES_PER_BLOCK + 1, "other.log", None)]), *paths, append=True)
+    log.write_text("\njunk\njunk\n\njunk\n")
+    (tmp_path / "next.log").write_text("last")
+    (tmp_path / "empty.log").touch()
+    for _ in range(2):
+        ingest_logs(spark, f"{tmp_path}/*.log", *paths, append=True, closed=True)
+    found = rows_of(quarantine(spark, paths[1]).read(), "seq", "line")
+    assert [text for _, text in found] == ["", "junk", "junk", "", "junk", None, "last"]
+    assert found[-1][0] == 3 * LINES_PER_BLOCK + 1
+
+
 def test_earlier_output_is_not_mixed_in_unasked(spark, frame, paths):
     ingest_logs(spark, frame(LINES, [line(request(1))]), *paths)
     with pytest.raises(FileExistsError):
