ingest_rotating_log: number the stored lines without sorting them

Symptom: Following a rotating log of 1,011,400 lines read 15.3 million rows and shuffled 207 MB.
Evidence: Reading store and quarantine back scanned them four times, and shuffled and sorted every full row, only to give each line its place.
Fix: number_rows takes a block size. If one narrow pass shows that each file's ids have no hole or repeat, a line's place is its id plus the file's offset. Other tables are sorted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 934 -> 696 s, shuffle 2.29 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 5.30 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 3253 -> 2408 s, shuffle 14.59 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 41.40 -> 32.80 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 939 -> 709 s, shuffle 2.29 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 5.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -246,7 +246,37 @@ def cut_into_stretches(df: DataFrame, keys: Sequence[str], sample: RowSample, na
     return cuts.assign_ranges(df).withColumnRenamed(_RANGE, name).repartitionById(len(cuts.keys) + 1, name)
 
 
-def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "row_index") -> DataFrame:
-    """Add each row's place in the whole table, from 0 and without holes."""
+def number_rows(
+    df: DataFrame, order_by: Sequence[str], name: str = "row_index", block_size: int | None = None
+) -> DataFrame:
+    """Add each row's place in the whole table, from 0 and without holes.
+
+    Give a `block_size` if the first column of the order is an id that is handed out in blocks of that size.
+    A table whose blocks prove to have neither holes nor repeats is then numbered without shuffling its rows.
+    """
+    if block_size:
+        key = quoted(order_by[0])
+        in_blocks = df.selectExpr("*", f"{key} div {block_size:d} AS _block")
+        if (shifts := _shifts_of_blocks(in_blocks, key)) is not None:
+            shifted = in_blocks.join(F.broadcast(shifts), "_block")
+            return shifted.withColumn(name, F.expr(f"{key} - _first + _before")).drop(*shifts.columns)
     counted = Ordered.of(df, order_by).running({"_count": total("1")})
     return counted.derive(**{name: "_count - 1"}).rows().drop("_count")
+
+
+def _shifts_of_blocks(df: DataFrame, key: str) -> DataFrame | None:
+    """Each `_block` with its `_first` key and the number of rows `_before` it.
+
+    None if a key is null or repeated, if a block has a hole, or if there are more blocks than MAX_RANGES.
+    """
+    # Bitmaps count the distinct keys exactly, and unlike count(DISTINCT) do not shuffle a row for each.
+    distinct = f"bitmap_count(bitmap_construct_agg(bitmap_bit_position({key})))"
+    buckets = df.groupBy("_block", *named(_bucket=f"bitmap_bucket_number({key})")).agg(
+        *named(_first=f"min({key})", _last=f"max({key})", _rows="count(*)", _keys=distinct)
+    )
+    totals = named(_first="min(_first)", _last="max(_last)", _rows="sum(_rows)", _keys="sum(_keys)")
+    blocks = checkpoint(buckets.groupBy("_block").agg(*totals))
+    [[count, unbroken]] = blocks.selectExpr("count(*)", "count_if(_keys = _rows AND _last - _first < _keys)").collect()
+    if unbroken < count or count > MAX_RANGES:
+        return None
+    return blocks.selectExpr("_block", "_first", "sum(_rows) OVER (ORDER BY _block) - _rows AS _before")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.operators.ordering import number_rows
 from hitloom.operators.parsing import parse_lines, rejected_lines
 from hitloom.session import run_together
+from hitloom.sources.log_files import LINES_PER_BLOCK
 from hitloom.sources.log_register import FileOrder, LogRegister, Reread
 from hitloom.sources.stores import quarantine, request_store
 from hitloom.sources.tables import Table
@@ -52,7 +53,8 @@ def ingested_lines(spark: SparkSession, store_path: str, rejects_path: str) -> D
     """Store and quarantine together, by `log_no` from 1: each line's request fields, or else the `line` itself."""
     rejected = quarantine(spark, rejects_path).read().select("seq", "line")
     lines = request_store(spark, store_path).read().unionByName(rejected, allowMissingColumns=True)
-    return number_rows(lines, ["seq"]).selectExpr("row_index + 1 AS log_no", "* EXCEPT (seq, row_index)")
+    numbered = number_rows(lines, ["seq"], block_size=LINES_PER_BLOCK)
+    return numbered.selectExpr("row_index + 1 AS log_no", "* EXCEPT (seq, row_index)")
 
 
 def quarantine_rejects(lines: DataFrame, rejects: Table, reread: Reread | None = None) -> None:

@@ -141,6 +141,16 @@ def test_an_append_reads_new_lines_five_times_and_no_settled_ones(spark, tmp_pat
     assert request_store(spark, paths[0]).read().count() == 3_005
 
 
+def test_lines_of_text_files_are_read_back_in_two_passes(spark, tmp_path, paths):
+    (tmp_path / "1.log").write_text((text_of("/a") + "junk\n") * 300)
+    (tmp_path / "2.log").write_text((text_of("/b") + "\n") * 200)
+    ingest_logs(spark, f"{tmp_path}/*.log", *paths)
+    found = []
+    assert rows_read(spark, lambda: found.extend(ingested_lines(spark, *paths).collect())) < 2_100
+    written = [("/a", None), (None, "junk")] * 300 + [("/b", None), (None, "")] * 200
+    assert sorted((row.log_no, (row.request, row.line)) for row in found) == list(enumerate(written, 1))
+
+
 def test_empty_repeated_and_unterminated_lines_stay_apart_from_rows_stored_between_runs(spark, frame, tmp_path, paths):
     log = tmp_path / "it's 100%+.log"
     log.write_text("\njunk\njunk")

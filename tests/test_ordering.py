@@ -1,5 +1,6 @@
 """Range-wise window calculations equal a plain sort, however the ranges fall."""
 
+import json
 import random
 from datetime import timedelta
 
@@ -68,3 +69,20 @@ def test_first_rows(frame):
     assert rows_of(first_rows(df, ["-n", "name"], 3), "place", "name") == [(1, "c"), (2, "a"), (3, "b")]
     ranked = first_rows_per_group(df, "team", ["-n", "name"], 2)
     assert rows_of(ranked, "team", "place", "name") == [("x", 1, "a"), ("x", 2, "b"), ("y", 1, "c")]
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        pytest.param([-(2**63), -100_000, -1, 0, 1, 131_071, 131_072, 131_073, 2**63 - 1], id="unbroken"),
+        pytest.param([1, 3, 100_001], id="hole"),
+        pytest.param([1, 1, 3], id="repeat that makes up for a hole"),
+        pytest.param([1, 2, None, None], id="nulls"),
+        pytest.param([], id="empty"),
+    ],
+)
+def test_a_block_size_changes_no_row_number(spark, ids):
+    rows = spark.sql(f"SELECT explode(from_json('{json.dumps(ids[::-1])}', 'array<bigint>')) AS id, '' AS text")
+    numbered = number_rows(rows, ["id"], "place", block_size=100_000)
+    assert numbered.dtypes == [("id", "bigint"), ("text", "string"), ("place", "bigint")]
+    assert sorted((row.place, row.id) for row in numbered.collect()) == list(enumerate(ids))
